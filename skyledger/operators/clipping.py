@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.shaping import as_lookup
+from skyledger.schemas import column_names
 from skyledger.sources.workspace import materialize
 
 MAX_VALUES_PER_TASK = 1_000_000
 
+_VALUES_PER_BUNDLE = 100_000
 # Slack for floating-point error, so that a value exactly on the limit is kept.
 _TOLERANCE = 1e-9
 _RESULT = "key string, kept bigint, discarded bigint, mean double, stddev double"
@@ -28,38 +30,40 @@ def sigma_clip(samples: DataFrame, deviations: float = 3.0, max_values_per_task:
     """
     histogram = materialize(samples.toDF("key", "value").groupBy("key", "value").agg(F.count("*").alias("weight")))
     sizes = histogram.groupBy("key").agg(F.count("*").alias("values"), F.sum("weight").alias("total"))
-    large = sizes.where(F.col("values") > max_values_per_task).select("key", "total")
-    if large.isEmpty():
-        return _clip_in_tasks(histogram, deviations)
-    large = materialize(large)
-    return _clip_in_tasks(histogram.join(large, "key", "left_anti"), deviations).unionByName(
+    values, most_values = sizes.agg(F.sum("values"), F.max("values")).first()
+    bundles = max((values or 0) // _VALUES_PER_BUNDLE, 8 * samples.sparkSession.sparkContext.defaultParallelism)
+    if (most_values or 0) <= max_values_per_task:
+        return _clip_in_tasks(histogram, deviations, bundles)
+    large = materialize(sizes.where(F.col("values") > max_values_per_task).select("key", "total"))
+    return _clip_in_tasks(histogram.join(large, "key", "left_anti"), deviations, bundles).unionByName(
         _clip_across_tasks(histogram.join(large, "key"), deviations)
     )
 
 
-def _clip_in_tasks(histogram: DataFrame, deviations: float) -> DataFrame:
-    def clip(one_key: pa.Table) -> pa.Table:
-        return _clip_one_key(one_key, deviations)
+def _clip_in_tasks(histogram: DataFrame, deviations: float, bundles: int) -> DataFrame:
+    """Keys are handed to Python in bundles, since a call per key would cost more than its arithmetic."""
 
-    return histogram.groupBy("key").applyInArrow(clip, _RESULT)
+    def clip(bundle: pa.Table) -> pa.Table:
+        return _clip_bundle(bundle, deviations)
 
+    return histogram.withColumn("bundle", F.pmod(F.xxhash64("key"), bundles)).groupBy("bundle").applyInArrow(clip, _RESULT)
 
-def _clip_one_key(histogram: pa.Table, deviations: float) -> pa.Table:
+
+def _clip_bundle(histogram: pa.Table, deviations: float) -> pa.Table:
     ordered = histogram.sort_by("value")
-    values, weights = ordered["value"].to_numpy(), ordered["weight"].to_numpy()
-    total = weights.sum()
+    keys = ordered["key"].combine_chunks().dictionary_encode()
+    key_no, values, weights = keys.indices.to_numpy(), ordered["value"].to_numpy(), ordered["weight"].to_numpy()
+    total = np.bincount(key_no, weights).astype("int64")
     while True:
-        # Measured from a kept value, equal values have a spread of exactly zero.
-        mean = values[0] + np.average(values - values[0], weights=weights)
-        stddev = np.sqrt(np.average((values - mean) ** 2, weights=weights))
-        outlying = np.abs(values - mean) > deviations * stddev + _TOLERANCE
+        kept = np.bincount(key_no, weights).astype("int64")
+        shares = weights / kept[key_no]
+        mean = np.bincount(key_no, shares * values)
+        distance = np.where(weights > 0, np.abs(values - mean[key_no]), 0.0)
+        stddev = np.sqrt(np.bincount(key_no, shares * distance**2))
+        outlying = distance > deviations * stddev[key_no] + _TOLERANCE
         if not outlying.any():
-            break
-        values, weights = values[~outlying], weights[~outlying]
-    kept = weights.sum()
-    return pa.table(
-        {"key": histogram["key"][:1], "kept": [kept], "discarded": [total - kept], "mean": [mean], "stddev": [stddev]}
-    )
+            return pa.table([keys.dictionary, kept, total - kept, mean, stddev], names=column_names(_RESULT))
+        weights = np.where(outlying, 0, weights)
 
 
 def _clip_across_tasks(histogram: DataFrame, deviations: float) -> DataFrame:

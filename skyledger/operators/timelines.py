@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.shaping import evaluate_once
 
+Totals = Mapping[str, Callable[[str], Column]]
+
 _SLICE = "_slice"
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
 @dataclass(frozen=True)
@@ -68,57 +71,61 @@ def with_earlier_max(rows: DataFrame, timeline: Timeline, column: str, name: str
     return joined.select(*rows.columns, F.greatest(name, "_carried").alias(name))
 
 
-def collapse_runs(
-    rows: DataFrame,
-    timeline: Timeline,
-    state: Sequence[str],
-    totals: Mapping[str, Callable[[str], Column]],
-    peek: str,
-    *,
-    numbered: bool = False,
-) -> DataFrame:
+def collapse_runs(rows: DataFrame, timeline: Timeline, state: Sequence[str], totals: Totals, peek: str) -> DataFrame:
     """One row per maximal run of consecutive rows that are equal in the ``state`` columns, nulls included.
 
     ``totals`` maps columns to aggregates that can be applied to their own results, such as ``F.sum`` or ``F.min``.
-    A run has its keys, its state, those totals, and ``next_<peek>``: the following run's total ``peek``, null for
-    the last run. ``numbered`` adds ``run_no``, from 1 for each key.
+    A run has its keys, its ``run_no`` from 1, its state, those totals, and ``next_<peek>``: the following run's
+    total ``peek``, null for the last run.
     """
-    merged = [aggregate(name).alias(name) for name, aggregate in totals.items()]
-    following, current = f"next_{peek}", F.struct(*state)
-    so_far = (Window.unboundedPreceding, 0)
-
-    # A piece is the part of a run that lies in one slice.
-    inside = timeline.within_slice()
-    opens = (~current.eqNullSafe(F.lag(current).over(inside))).cast("int")
-    pieces = (
+    pieces = _pieces(rows, timeline, state, totals, peek)
+    joined = pieces.join(_seams(pieces, timeline, state, totals, peek).hint("merge"), timeline.slice_keys)
+    whole = F.when(F.col("_next").isNull(), F.col("_last_run")).otherwise(F.struct(*totals, "_next"))
+    return joined.where((F.col("_piece") > 1) | ~F.col("_continues")).select(
+        *timeline.keys,
+        (F.col("_first_run_no") + F.col("_piece") - 1).alias("run_no"),
+        *state,
+        *(whole[name].alias(name) for name in totals),
+        whole["_next"][peek].alias(f"next_{peek}"),
+    )
+
+
+def _pieces(rows: DataFrame, timeline: Timeline, state: Sequence[str], totals: Totals, peek: str) -> DataFrame:
+    """The runs inside each slice, numbered as ``_piece``. ``_next`` is null for a slice's last."""
+    inside, current = timeline.within_slice(), F.struct(*state)
+    return (
         timeline.cut(rows)
-        .withColumn("_opens", opens)
-        .withColumn("_piece", F.sum("_opens").over(inside.rowsBetween(*so_far)))
+        .withColumn("_opens", ~current.eqNullSafe(F.lag(current).over(inside)))
+        .withColumn("_piece", F.count_if("_opens").over(inside.rowsBetween(*_SO_FAR)))
         .groupBy(*timeline.slice_keys, "_piece", *state)
-        .agg(*merged)
+        .agg(*(aggregate(name).alias(name) for name, aggregate in totals.items()))
         .withColumn("_next", F.lead(F.struct(peek)).over(timeline.within_slice("_piece")))
     )
-    is_first = F.col("_piece") == 1
-    at_cut = is_first | F.col("_next").isNull()
 
-    # Only a slice's first and last piece can be part of a longer run. From the first to the last, the run number
-    # advances by the pieces between them.
-    outside = timeline.across_slices("_piece")
+
+def _seams(pieces: DataFrame, timeline: Timeline, state: Sequence[str], totals: Totals, peek: str) -> DataFrame:
+    """What a slice needs to know of the others, worked out from the first and last piece of each.
+
+    That is whether its first piece ``_continues`` an earlier run, the ``_first_run_no``, and the totals of the
+    whole ``_last_run``, which may reach into later slices.
+    """
+    outside, current, is_first = timeline.across_slices("_piece"), F.struct(*state), F.col("_piece") == 1
     continues = current.eqNullSafe(F.lag(current).over(outside))
-    advance = F.when(is_first, (~continues).cast("int")).otherwise(F.col("_piece") - 1)
-    ends = (
-        pieces.where(at_cut)
-        .withColumns({"_advance": advance, "_next": F.coalesce("_next", F.lead(F.struct(peek)).over(outside))})
-        .withColumn("run_no", F.sum("_advance").over(outside.rowsBetween(*so_far)))
+    new_runs = F.when(is_first, (~continues).cast("int")).otherwise(F.col("_piece") - 1)
+    run = Window.partitionBy(*timeline.keys, "_run_no")
+    whole_run = F.struct(
+        *(aggregate(name).over(run).alias(name) for name, aggregate in totals.items()),
+        F.max_by("_next", _SLICE).over(run).alias("_next"),
     )
-    stitched = ends.groupBy(*timeline.keys, "run_no", *state).agg(
-        *merged, F.max_by(F.col("_next")[peek], _SLICE).alias(following)
+    return (
+        pieces.where(is_first | F.col("_next").isNull())
+        .withColumns({"_new_runs": new_runs, "_next": F.coalesce("_next", F.lead(F.struct(peek)).over(outside))})
+        .withColumn("_run_no", F.sum("_new_runs").over(outside.rowsBetween(*_SO_FAR)))
+        .withColumn("_run", whole_run)
+        .groupBy(*timeline.slice_keys)
+        .agg(
+            F.bool_or(F.col("_new_runs") == 0).alias("_continues"),
+            F.min("_run_no").alias("_first_run_no"),
+            F.max_by("_run", "_piece").alias("_last_run"),
+        )
     )
-
-    inner = pieces.where(~at_cut).withColumn(following, F.col("_next")[peek])
-    columns = [*timeline.keys, *state, *totals, following]
-    if numbered:
-        bases = ends.where(is_first).select(*timeline.slice_keys, (F.col("run_no") - 1).alias("_base"))
-        inner = inner.join(bases.hint("merge"), timeline.slice_keys).withColumn("run_no", F.col("_base") + F.col("_piece"))
-        columns.append("run_no")
-    return inner.select(*columns).unionByName(stitched.select(*columns))

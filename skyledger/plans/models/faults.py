@@ -85,7 +85,7 @@ def _learn_normals(readings: DataFrame) -> DataFrame:
     station = Window.partitionBy("station")
     time_of_day = Window.partitionBy("station", "hour_of_day")
     day = Window.partitionBy("station", "day_no")
-    nearby = station.orderBy("hour_no").rowsBetween(-NEIGHBOURS, NEIGHBOURS)
+    nearby = station.orderBy("day_no", "hour_no").rowsBetween(-NEIGHBOURS, NEIGHBOURS)
 
     # An hour's own value is left out of its cycle, or a rarely polled city would explain every spike away.
     cycle = (F.sum("offset").over(time_of_day) - F.col("offset")) / F.count("*").over(time_of_day)

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import DAY, HOUR, clock_from_seconds, clock_literal, clock_seconds
 from skyledger.functions.names import DEFAULT_RULES, NameRule
 from skyledger.operators.names import with_canonical_name
-from skyledger.operators.readings import timed_readings
+from skyledger.operators.readings import local_date, timed_readings
 from skyledger.operators.shaping import as_lookup
-from skyledger.operators.timelines import Timeline, with_neighbours
 from skyledger.sources import tables
 
 STALENESS_CHECKED_AT = datetime(2024, 4, 15)
@@ -55,13 +54,10 @@ def find_gaps(archive: DataFrame, min_seconds: int = HOUR, usual_steps: int = 3)
     Short steps only matter to the median, so they are counted by length. That leaves a city at most one row per
     length up to ``min_seconds`` and one per long step, however often it is polled.
     """
-    seconds, step = F.col("seconds"), F.col("step")
-    times = timed_readings(archive).select("city_name", clock_seconds(F.col("event_time")).alias("seconds")).distinct()
+    step = F.col("step")
     steps = (
-        with_neighbours(times, Timeline(["city_name"], ["seconds"], F.floor(seconds / DAY)), ["seconds"])
-        .withColumn("step", F.col("next.seconds") - seconds)
-        .where(step.isNotNull())
-        .groupBy("city_name", "step", F.when(step > min_seconds, seconds).alias("start"))
+        _steps_between_readings(archive)
+        .groupBy("city_name", "step", F.when(step > min_seconds, F.col("start")).alias("start"))
         .agg(F.count("*").alias("steps"))
     )
     city = Window.partitionBy("city_name")
@@ -79,3 +75,21 @@ def find_gaps(archive: DataFrame, min_seconds: int = HOUR, usual_steps: int = 3)
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each city's history, judged against its own polling rhythm."""
     return find_gaps(tables.stored_readings(spark, data_dir))
+
+
+def _steps_between_readings(archive: DataFrame) -> DataFrame:
+    """The ``start`` and length, in clock seconds, of every ``step`` from one of a city's distinct times to the next.
+
+    Times are gathered per day, so a set has at most 86,400 members and copies never leave the task that read them.
+    """
+    times = F.col("times")
+    days = (
+        timed_readings(archive)
+        .groupBy("city_name", local_date())
+        .agg(F.sort_array(F.collect_set(clock_seconds(F.col("event_time")))).alias("times"))
+    )
+    neighbours = F.arrays_zip(times.alias("start"), F.slice(times, 2, F.size(times)).alias("end"))
+    next_morning = F.lead(F.array_min(times)).over(Window.partitionBy("city_name").orderBy("local_date"))
+    overnight = days.select("city_name", F.array_max(times).alias("start"), next_morning.alias("end"))
+    pairs = days.select("city_name", F.inline(neighbours)).unionByName(overnight).where(F.col("end").isNotNull())
+    return pairs.select("city_name", "start", (F.col("end") - F.col("start")).alias("step"))

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.files import FILE_ROW
@@ -13,7 +13,7 @@ from skyledger.sources import tables
 from skyledger.sources.archive_folder import ArchiveFolder
 from skyledger.sources.packed_files import restored_archive_folder, unpack_files
 from skyledger.sources.table_set import Table, TableSet
-from skyledger.sources.workspace import cached, new_folder
+from skyledger.sources.workspace import new_folder
 
 _LOADED_FILES = Table("file_name string")
 
@@ -34,11 +34,12 @@ class CompactedArchive:
             new = source.read_new(commit.read("loaded"))
             if new is None:
                 return 0
-            with cached(new.rows) as rows:
-                read = rows.count()
-                written = commit.append("readings", with_event_time(rows).select("*", local_date())).count()
-            if written != read:
-                raise RuntimeError(f"compaction read {read} rows but wrote {written}")
+            read = Observation()
+            dated = with_event_time(new.rows.observe(read, F.count("*").alias("rows"))).select("*", local_date())
+            written = commit.append("readings", dated).count()
+            # The count taken in passing is absent for an empty run and too high after a retry; then count again.
+            if (written == 0 or written != read.get["rows"]) and written != new.rows.count():
+                raise RuntimeError(f"compaction wrote {written} rows, which is not what it read")
             commit.append("loaded", new.names)
         return written
 

@@ -54,7 +54,6 @@ def to_versions(readings: DataFrame) -> DataFrame:
         state=["temperature", "humidity"],
         totals={"polls": F.sum, "event_time": F.min},
         peek="event_time",
-        numbered=True,
     )
     return versions.select(
         "city_name",

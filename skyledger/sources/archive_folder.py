@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.csv_text import PART_FILE_PREFIX, PART_FILE_SUFFIX
 from skyledger.functions.json_text import utf8_text
 from skyledger.operators.files import FILE_ROW, rows_of_files, rows_of_lines
-from skyledger.sources.filesystem import Folder, escape_glob
+from skyledger.sources.filesystem import Folder, escape_glob, input_files
 from skyledger.sources.tables import empty_table
 from skyledger.sources.workspace import materialize
 
@@ -42,11 +42,7 @@ class ArchiveFolder:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._whole_file_bytes = whole_file_bytes
-        self._files = self._lines = None
-        if self._folder.exists():
-            pattern = escape_glob(self._folder.path)
-            self._files = spark.read.load(pattern, format="binaryFile", pathGlobFilter=_PART_FILES)
-            self._lines = spark.read.text(pattern, lineSep="\n", pathGlobFilter=_PART_FILES)
+        self._files = self._open("binaryFile") if self._folder.exists() else None
 
     def read(self) -> DataFrame:
         """The rows of all usable files, each with its ``file_name``."""
@@ -60,7 +56,7 @@ class ArchiveFolder:
         if by not in ("name", "modified"):
             raise ValueError(f"files are ordered by 'name' or 'modified', not {by!r}")
         # Scans never show empty files, so the cut is found in the listing that Spark already holds.
-        listed = self._files.inputFiles() if self._files is not None else []
+        listed = input_files(self._files) if self._files is not None else []
         names = (unquote(uri.rpartition("/")[2]) for uri in listed)
         ranks = ((self._folder.modified_millis(name) if by == "modified" else 0, name) for name in names)
         last = heapq.nlargest(count, ranks)
@@ -78,7 +74,7 @@ class ArchiveFolder:
         if self._files is None:
             return None
         listing = self._files.select(_file_name().alias("file_name"), _modified_millis().alias("millis"))
-        new = materialize(listing.join(loaded, "file_name", "left_anti"))
+        new = materialize(listing.join(loaded, "file_name", "left_anti").hint("rebalance"))
         oldest = new.agg(F.min("millis")).first()[0]
         if oldest is None:
             return None
@@ -91,10 +87,15 @@ class ArchiveFolder:
         name = _file_name().alias("file_name")
         is_small = F.col("_metadata.file_size") <= self._whole_file_bytes
         small = self._files.where(chosen & is_small).select(name, utf8_text(F.col("content")).alias("file_text"))
-        line = F.regexp_replace(utf8_text(F.col("value")), r"\r\z", "")
-        large = self._lines.where(chosen & ~is_small).select(name, line.alias("line"))
+        if self._files.where(chosen & ~is_small).isEmpty():
+            return rows_of_files(small)
+        line = F.regexp_replace(utf8_text(F.col("value")), r"\r\z", "").alias("line")
+        large = self._open("text", lineSep="\n").where(chosen & ~is_small).select(name, line)
         return rows_of_files(small).unionByName(rows_of_lines(large))
 
+    def _open(self, file_format: str, **options: str) -> DataFrame:
+        return self._spark.read.load(escape_glob(self._folder.path), file_format, pathGlobFilter=_PART_FILES, **options)
+
 
 def _file_name() -> Column:
     """The name of the file being read. Spark gives it percent-encoded, with plus signs left as they are."""

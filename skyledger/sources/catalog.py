@@ -29,6 +29,11 @@ class History(NamedTuple):
     rows: DataFrame
 
 
+def qualified_name(database: str, table: str) -> str:
+    """A table's name as SQL, whatever characters its parts hold."""
+    return f"{_quoted(database)}.{_quoted(table)}"
+
+
 def register_archive_table(
     spark: SparkSession,
     folder: str,
@@ -43,7 +48,7 @@ def register_archive_table(
     files; a managed one is refused, because dropping it would delete them. ``quoted_line_breaks`` lets a quoted
     field span lines, which suits folders that only the archive stream writes to.
     """
-    name = f"{_quoted(database)}.{_quoted(table)}"
+    name = qualified_name(database, table)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":

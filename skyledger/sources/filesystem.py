@@ -3,7 +3,7 @@
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def escape_glob(path: str) -> str:
@@ -11,6 +11,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """``scan.inputFiles()`` in one call to the JVM instead of one per file. The addresses are percent-encoded."""
+    joined = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils").join(" ", scan._jdf.inputFiles())
+    return joined.split(" ") if joined else []
+
+
 class Folder:
     """A folder on any file system that the session can reach. It need not exist yet."""
 

@@ -3,6 +3,7 @@
 Both give messages in the ``MESSAGE`` schema, so every job runs unchanged on a live topic and on a replay.
 """
 
+import re
 import time
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -111,13 +112,14 @@ class FolderTopic:
         return spark.read.schema(MESSAGE).parquet(escape_glob(self.path))
 
     def stream(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
+        if escape_glob(self.path) != self.path:
+            raise ValueError(f"Spark's file stream repeats files whose path has pattern characters: {self.path}")
         # By default the source forgets files that are a week older than the newest; a replay must not.
         reader = spark.readStream.schema(MESSAGE).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # As a pattern, the path may be a single file or a folder that does not exist yet.
-        parent, slash, name = escape_glob(self.path.rstrip("/")).rpartition("/")
-        messages = reader.parquet(parent + slash + "{" + name.replace(",", r"\,") + "}")
+        messages = reader.parquet(re.sub(r"(\w)(\W*)$", r"[\1]\2", self.path))
         return messages if since is None else messages.where(F.col("msg_time") >= F.lit(since))
 
 

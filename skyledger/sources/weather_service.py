@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ENDPOINT = "https://api.weather.example/current"
+# The cities that are asked for when no poll list is given.
+DEFAULT_POLLED_CITIES = ("Rabat", "Casablanca", "Marrakech")
 
 Transport = Callable[[str, float], tuple[int, str]]
 

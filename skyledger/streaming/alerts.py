@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import has_name, has_plausible_temperature
+from skyledger.operators.latest import top_rows
 from skyledger.operators.messages import accepted_messages
 from skyledger.operators.readings import finite_readings, plausible_readings
 from skyledger.operators.timelines import Timeline, collapse_runs
@@ -12,8 +13,8 @@ from skyledger.sources.table_set import Commit, Snapshot, Table
 from skyledger.sources.workspace import cached
 from skyledger.streaming.view import LiveView
 
-# A batch's span of time is cut into this many slices, whether it covers seconds or a backlog of days.
-SLICES_PER_BATCH = 256
+# A batch is cut into as many slices of time as its busiest city needs to have about this many rows in each.
+ROWS_PER_SLICE = 100_000
 
 
 class HeatAlerts(LiveView):
@@ -39,11 +40,9 @@ class HeatAlerts(LiveView):
 
     def merge(self, batch: DataFrame, commit: Commit) -> None:
         with cached(batch):
-            micros = F.unix_micros("msg_time")
-            span = batch.agg(F.max(micros) - F.min(micros)).first()[0]
-            if span is None:
+            timeline = _arrival_timeline(batch)
+            if timeline is None:
                 return
-            timeline = Timeline(["city_name"], ARRIVAL_COLUMNS, F.floor(micros / (span // SLICES_PER_BATCH + 1)))
             readings = batch.unionByName(commit.read("open").drop("cleared_at"))
             with cached(self._alerts(readings, timeline)) as alerts:
                 commit.append("cleared", alerts.where(F.col("cleared_at").isNotNull()))
@@ -65,6 +64,17 @@ class HeatAlerts(LiveView):
         return runs.where("is_hot").select("city_name", "start.*", "temperature", F.col("next_start.msg_time").alias("cleared_at"))
 
 
+def _arrival_timeline(batch: DataFrame) -> Timeline | None:
+    """Each city's order of arrival, sliced to suit a batch of seconds or a backlog of days; None if it is empty."""
+    micros = F.unix_micros("msg_time")
+    cities = batch.groupBy("city_name").agg(F.count("*").alias("rows"), (F.max(micros) - F.min(micros)).alias("span"))
+    busiest = top_rows(cities, ["rows", "span"], 1).first()
+    if busiest is None:
+        return None
+    slice_micros = (busiest.span + 1) * ROWS_PER_SLICE / busiest.rows
+    return Timeline(["city_name"], ARRIVAL_COLUMNS, F.floor(micros / max(slice_micros, 1.0)))
+
+
 class HistoryAnomalies(LiveView):
     """Live readings more than ``deviations`` from the archive's mean for their city and hour of the day.
 

@@ -1,5 +1,7 @@
 """Compare Spark results with each other and with DuckDB, regardless of row order."""
 
+import contextlib
+import io
 import math
 from datetime import datetime
 from pathlib import Path
@@ -39,6 +41,13 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert_same_rows(table, expected)
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text; once the result has been computed, the plan that really ran."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain(mode=mode)
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -34,7 +34,9 @@ UNKNOWN_NAME = "Unknown"
 
 def strip_spaces(name: Column) -> Column:
     """The name without leading and trailing Unicode white space; ``trim`` would only take U+0020."""
-    return F.btrim(name, F.lit(UNICODE_SPACES))
+    # Trimming by a set of characters is slow, and needless for a name that starts and ends in visible ASCII.
+    is_bare = name.between("!", "~") & F.substring(name, -1, 1).between("!", "~")
+    return F.when(is_bare, name).otherwise(F.btrim(name, F.lit(UNICODE_SPACES)))
 
 
 def fold_name(name: Column) -> Column:

@@ -1,13 +1,14 @@
-"""Find all pairs of texts within two edits of each other, without comparing all pairs.
+"""Find the closest known text within two edits, without comparing all pairs and without missing one.
 
 Both sides are reduced to signatures such that close texts are certain to share one. Only texts that do are
 compared, by their true edit distance.
 
-* A short text's signatures are all ways to delete up to two characters. Two texts that share one are at most four
-  edits apart, so even a common prefix or suffix brings few false candidates.
-* Deletions grow with the square of the length, so a long text is cut into eight segments instead. Two edits touch
-  at most two of them. Its signatures are all ways to leave out two segments, which the other side reproduces for
-  every length and shift that two edits allow.
+* A short text's signatures are all ways to delete up to two characters. Known texts that differ only at the deleted
+  positions are equally far from whatever matches them there, so only the preferred one keeps that signature. A
+  family of look-alikes, such as numbered stations, thus brings a bounded number of candidates however large it is.
+* Deletions grow with the square of the length, so a text too long to be a usual name is cut into eight segments
+  instead. Two edits touch at most two of them. Its signatures are all ways to leave out two segments, which the
+  other side reproduces for every length and shift that two edits allow.
 """
 
 from itertools import combinations
@@ -15,52 +16,69 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.shaping import evaluate_once
+
 MAX_EDITS = 2
 # Known texts up to this length use deletions.
-SHORT_TEXT = 24
+SHORT_TEXT = 48
 
 _SEGMENTS = 8
 
 
-def close_pairs(wanted: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs of ``wanted`` and ``known`` texts, each given as one column of distinct values, with ``edit_distance``."""
-    wanted, known = wanted.toDF("text"), known.toDF("text")
-    length = F.length("text")
-    probes = _deletions(wanted.where(length <= SHORT_TEXT + MAX_EDITS)).unionByName(
-        _omissions(wanted.where(length > SHORT_TEXT - MAX_EDITS), MAX_EDITS)
-    )
-    index = _deletions(known.where(length <= SHORT_TEXT)).unionByName(_omissions(known.where(length > SHORT_TEXT), 0))
+def closest_matches(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """Match one column of distinct texts with two columns: distinct known texts, and a preference of any type.
+
+    Returns each ``wanted`` text that has a match, with the smallest ``edit_distance`` and, among the texts that
+    close, the smallest ``preference`` and its ``known`` text.
+    """
+    wanted, known = _spread(wanted.toDF("text")), _spread(known.toDF("text", "preference"))
+    length, entry = F.length("text"), F.struct("preference", F.col("text").alias("known"))
+
+    short_probes = _deletions(wanted.where(length <= SHORT_TEXT + MAX_EDITS))
+    long_probes = _omissions(wanted.where(length > SHORT_TEXT - MAX_EDITS), MAX_EDITS)
+    probes = short_probes.unionByName(long_probes).select(F.col("text").alias("wanted"), "signature")
+
+    short_index = _deletions(known.where(length <= SHORT_TEXT)).groupBy("signature", "first", "second", length)
+    long_index = _omissions(known.where(length > SHORT_TEXT), 0).select("signature", entry.alias("entry"))
+    index = short_index.agg(F.min(entry).alias("entry")).select("signature", "entry").unionByName(long_index)
+
     # Spark does not see that signatures multiply a side's size, so it must not be left to pick a broadcast.
-    candidates = probes.toDF("wanted", "signature").join(index.toDF("known", "signature").hint("merge"), "signature")
-    compared = (
-        candidates.select("wanted", "known")
-        .distinct()
-        .withColumn("edit_distance", F.levenshtein("wanted", "known", MAX_EDITS))
+    candidates = probes.join(index.hint("merge"), "signature")
+    return (
+        evaluate_once(candidates, "edit_distance", F.levenshtein("wanted", "entry.known", MAX_EDITS))
+        .where(F.col("edit_distance") >= 0)
+        .groupBy("wanted")
+        .agg(F.min(F.struct("edit_distance", "entry.preference", "entry.known")).alias("best"))
+        .select("wanted", "best.*")
     )
-    return compared.where(F.col("edit_distance") >= 0)
+
+
+def _spread(texts: DataFrame) -> DataFrame:
+    """Keep adaptive execution from packing the texts into a few tasks just before they grow a hundredfold."""
+    return texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "text")
 
 
 def _signature(*kept: tuple[Column, Column]) -> Column:
-    """A hash of the text that remains when these ranges, counted from 0 and without their end, are joined."""
-    return F.xxhash64(F.concat(*(F.col("text").substr(start + 1, end - start) for start, end in kept))).alias("signature")
+    """What remains of the text when these ranges, counted from 0 and without their end, are joined."""
+    return F.concat(*(F.col("text").substr(start + 1, end - start) for start, end in kept))
 
 
 def _deletions(texts: DataFrame) -> DataFrame:
     # Positions past the end delete nothing, which yields the text itself and its single deletions.
     length, first, second = F.length("text"), F.col("first"), F.col("second")
-    positions = texts.withColumn("first", F.explode(F.sequence(F.lit(0), length))).withColumn(
-        "second", F.explode(F.sequence(first + 1, F.greatest(first + 1, length)))
+    return (
+        texts.withColumn("first", F.explode(F.sequence(F.lit(0), length)))
+        .withColumn("second", F.explode(F.sequence(first + 1, F.greatest(first + 1, length))))
+        .withColumn("signature", _signature((F.lit(0), first), (first + 1, second), (second + 1, length)))
     )
-    return positions.select("text", _signature((F.lit(0), first), (first + 1, second), (second + 1, length)))
 
 
 def _omissions(texts: DataFrame, edits: int) -> DataFrame:
     """Signatures without two segments, assuming that up to ``edits`` characters were added to or cut from them."""
     changes = range(-edits, edits + 1)
     growths = [(one, two) for one in changes for two in changes if abs(one) + abs(two) <= edits]
-    cases = texts.select("text", _each_pair(growths, "grown_first", "grown_second")).select(
-        "*", _each_pair(list(combinations(range(_SEGMENTS), 2)), "first", "second")
-    )
+    grown = texts.select("*", _each_pair(growths, "grown_first", "grown_second"))
+    cases = grown.select("*", _each_pair(list(combinations(range(_SEGMENTS), 2)), "first", "second"))
     first, second, shift = F.col("first"), F.col("second"), F.col("grown_first")
     growth = shift + F.col("grown_second")
 
@@ -70,7 +88,7 @@ def _omissions(texts: DataFrame, edits: int) -> DataFrame:
     head = (F.lit(0), start_of(first))
     middle = (start_of(first + 1) + shift, start_of(second) + shift)
     tail = (start_of(second + 1) + growth, F.length("text"))
-    return cases.select("text", _signature(head, middle, tail))
+    return cases.select(*texts.columns, first, second, F.hex(F.xxhash64(_signature(head, middle, tail))).alias("signature"))
 
 
 def _each_pair(pairs: list[tuple[int, int]], *names: str) -> Column:

@@ -11,7 +11,14 @@ from skyledger.operators.latest import top_rows
 from skyledger.schemas import ARCHIVE_ROW
 from skyledger.sources import tables
 from skyledger.sources.archive_folder import DEFAULT_FILE_CAP, ArchiveFolder
-from skyledger.sources.catalog import History, load_history, register_archive_table, temporary_table, working_database
+from skyledger.sources.catalog import (
+    History,
+    load_history,
+    register_archive_table,
+    stored_readings_table,
+    temporary_table,
+    working_database,
+)
 from skyledger.sources.packed_files import restored_archive_folder
 from skyledger.sources.workspace import new_folder, unique_name
 
@@ -48,10 +55,18 @@ def archive_files_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rows_of_newest_files(files: DataFrame, count: int = DEFAULT_FILE_CAP) -> DataFrame:
-    """The rows of a packed folder's most recently written part files, which are chosen without reading any text."""
-    parts = files.where(is_part_file(F.col("file_name")))
-    newest = top_rows(parts, ["modified_at", "file_name"], count).select("file_name")
-    return rows_of_files(parts.join(newest, "file_name", "left_semi"))
+    """The rows of a packed folder's most recently written part files.
+
+    The cut is found from names and times alone, and then becomes a filter that lets the scan skip older texts.
+    """
+    parts, micros = files.where(is_part_file(F.col("file_name"))), F.unix_micros("modified_at")
+    newest = top_rows(parts, ["modified_at", "file_name"], count)
+    cut = newest.agg(F.min(F.struct(micros, "file_name"))).first()[0]
+    if cut is None:
+        return rows_of_files(parts.limit(0))
+    first_micros, first_name = cut
+    recent = parts.where(F.col("modified_at") >= F.timestamp_micros(F.lit(first_micros)))
+    return rows_of_files(recent.where((micros > first_micros) | (F.col("file_name") >= first_name)))
 
 
 def archive_newest_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +78,7 @@ def history_source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """A failover drill: what the history loader serves, and from where, as the table and the folder go away."""
     folder, no_table = restored_archive_folder(spark, data_dir), unique_name("missing")
     with (
-        temporary_table(tables.stored_readings(spark, data_dir)) as table,
+        stored_readings_table(spark, data_dir) as table,
         temporary_table(tables.empty_table(spark, ARCHIVE_ROW)) as empty,
     ):
         outcomes = [

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.boards import Watchlist
 from skyledger.operators.latest import DEFAULT_ROW_CAP
-from skyledger.sources import tables
-from skyledger.sources.catalog import load_history, temporary_table
+from skyledger.sources.catalog import load_history, stored_readings_table
 from skyledger.sources.packed_files import restored_archive_folder
 from skyledger.sources.topics import replay
 from skyledger.sources.workspace import unique_name
@@ -30,7 +29,7 @@ def stored_board(
 
     Only the table's newest ``row_cap`` rows count, so a city that has gone quiet drops off the board.
     """
-    with temporary_table(tables.stored_readings(spark, data_dir)) as table:
+    with stored_readings_table(spark, data_dir) as table:
         return watchlist.stored_board(load_history(spark, table, row_cap=row_cap).rows)
 
 

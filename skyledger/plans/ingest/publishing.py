@@ -13,9 +13,9 @@ from skyledger.sources import tables
 from skyledger.sources.catalog import load_history, register_archive_table, working_database
 from skyledger.sources.topics import EARLIEST, FolderTopic, Topic
 from skyledger.sources.weather_service import request_urls
-from skyledger.sources.workspace import new_folder, unique_name
+from skyledger.sources.workspace import materialize, new_folder, unique_name
 from skyledger.streaming.archive import ArchiveSink, run_archive
-from skyledger.streaming.poller import QUARANTINED_FETCH, publish_fetches
+from skyledger.streaming.poller import QUARANTINED_FETCH, publish_fetches, publish_readings
 from skyledger.streaming.running import DRAIN
 
 
@@ -24,11 +24,17 @@ def poll_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_urls(tables.poll_cities(spark, data_dir)).select("city_id", "url")
 
 
-def ingest_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every logged fetch, failed ones as the placeholder, and return each fetch's reading."""
-    fetches = tables.api_responses(spark, data_dir)
-    publish_fetches(fetches, FolderTopic(new_folder(spark, "topic")))
-    return to_readings(fetches).select("fetch_id", *READING_COLUMNS, "is_placeholder")
+def ingest_publish(
+    spark: SparkSession, data_dir: str, topic: Topic | None = None, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """Publish every logged fetch, failed ones as the placeholder, and return each fetch's reading.
+
+    Without a ``topic`` the messages go to a fresh working folder.
+    """
+    readings = to_readings(tables.api_responses(spark, data_dir), zone)
+    readings = materialize(readings.select("fetch_id", *READING_COLUMNS, "is_placeholder"))
+    publish_readings(readings, topic or FolderTopic(new_folder(spark, "topic")))
+    return readings
 
 
 def ingest_without_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:

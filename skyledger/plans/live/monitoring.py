@@ -30,7 +30,7 @@ def approx_frequent_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised at 35 degrees and cleared at 30, open ones included."""
-    return HeatAlerts(spark).drain(replay(spark, data_dir))
+    return HeatAlerts(spark).drain(replay(spark, data_dir, keep_order=True))
 
 
 def stream_history_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

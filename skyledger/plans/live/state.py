@@ -20,7 +20,7 @@ def live_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_tail_latest(spark: SparkSession, data_dir: str, joined_at: datetime = TAIL_JOINED_AT) -> DataFrame:
     """The last reading per city as seen by a reader who joined the topic midway and skipped the backlog."""
-    tail = LiveTail(spark, retained_topic(data_dir))
+    tail = LiveTail(spark, retained_topic(spark, data_dir))
     await_all([tail.start(DRAIN, joined_at)])
     return tail.read()
 
@@ -33,7 +33,7 @@ def live_recent_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_stream_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the feed is live, what it accepted and dropped, and when it last heard anything."""
     health = FeedHealth(spark)
-    health.supervise(retained_topic(data_dir), DRAIN)
+    health.supervise(retained_topic(spark, data_dir), DRAIN)
     return health.read()
 
 

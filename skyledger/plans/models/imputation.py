@@ -49,7 +49,8 @@ def estimate_humidity(archive: DataFrame, trained_until: datetime) -> DataFrame:
             "drift": clamp(days, *DRIFT_DAYS),
         }
     )
-    is_training = F.col("known_humidity").isNotNull() & (F.col("event_time") < clock_literal(trained_until))
+    # Valid times sort as text, and comparing the text lets each scan drop its rows before parsing them.
+    is_training = F.col("known_humidity").isNotNull() & (F.col("creation_time") < trained_until.isoformat(sep=" "))
     # A placeholder is no weather. It is told by name and temperature alone, so no estimate sees its own humidity.
     is_invented = (F.col("city_name") == PLACEHOLDER_CITY) & (F.col("temperature") == PLACEHOLDER_TEMPERATURE)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.names import fold_name
 from skyledger.operators.components import connected_components
-from skyledger.operators.fuzzy import close_pairs
+from skyledger.operators.fuzzy import closest_matches
 from skyledger.operators.names import apply_rule_table
 from skyledger.operators.responses import judge_fetches
 from skyledger.operators.shaping import as_lookup
@@ -37,15 +37,10 @@ def suggest_names(entries: DataFrame, readings: DataFrame) -> DataFrame:
     unmatched = materialize(unmatched.withColumn("wanted", fold_name(F.col("watched_name"))))
 
     preference = F.struct((-F.col("row_count")).alias("rarity"), "raw_name")
-    favourites = spellings.groupBy("known").agg(F.min(preference).alias("spelling"))
-    best = (
-        close_pairs(unmatched.select("wanted").distinct(), favourites.select("known"))
-        .join(as_lookup(favourites), "known")
-        .groupBy("wanted")
-        .agg(F.min(F.struct("edit_distance", "spelling")).alias("best"))
-    )
-    return unmatched.join(as_lookup(best), "wanted", "left").select(
-        "watched_name", F.col("best.spelling.raw_name").alias("suggestion"), "best.edit_distance"
+    favourites = spellings.groupBy("known").agg(F.min(preference))
+    matches = closest_matches(unmatched.select("wanted").distinct(), favourites)
+    return unmatched.join(as_lookup(matches), "wanted", "left").select(
+        "watched_name", F.col("preference.raw_name").alias("suggestion"), "edit_distance"
     )
 
 

@@ -72,10 +72,7 @@ class DailySummary:
 
     def seed(self, archive: DataFrame) -> None:
         """Write the starting table from archived readings. Later calls change nothing."""
-        with self._store.commit() as commit:
-            if not commit.notes.get("seeded"):
-                commit.append("days", self._summarize(archive), combined=True)
-                commit.notes["seeded"] = True
+        self._store.seed("days", self._summarize(archive))
 
     def refresh(self, source: ArchiveFolder) -> None:
         """Fold in the files that were not loaded before."""

@@ -2,22 +2,25 @@
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from math import isqrt
 from typing import Literal, NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.operators.latest import DEFAULT_ROW_CAP, newest_rows
+from skyledger.operators.latest import DEFAULT_ROW_CAP, newest_rows, top_rows
 from skyledger.schemas import ARCHIVE_COLUMNS, ARCHIVE_ROW
 from skyledger.sources.archive_folder import DEFAULT_FILE_CAP, ArchiveFolder
-from skyledger.sources.filesystem import Folder
-from skyledger.sources.tables import empty_table
+from skyledger.sources.filesystem import Folder, input_files
+from skyledger.sources.tables import empty_table, stored_readings
 from skyledger.sources.workspace import shared_root, unique_name
 
 DEFAULT_DATABASE = "weather"
 DEFAULT_TABLE = "archived_readings"
 WORKING_DATABASE = "skyledger_work"
+MIN_FILES_TO_PROBE = 64
 
 _log = logging.getLogger(__name__)
 
@@ -79,10 +82,18 @@ def temporary_table(rows: DataFrame) -> Iterator[str]:
         rows.sparkSession.catalog.dropTempView(name)
 
 
-def read_archive_table(spark: SparkSession, table: str) -> DataFrame:
-    """The five archive columns of a named table, including files added since it was last read."""
+def stored_readings_table(spark: SparkSession, data_dir: str) -> AbstractContextManager[str]:
+    """A data folder's archive under a table name. A view only shows file metadata if it selects it."""
+    return temporary_table(stored_readings(spark, data_dir).select("*", "_metadata"))
+
+
+def read_archive_table(spark: SparkSession, table: str, row_cap: int | None = None) -> DataFrame:
+    """The five archive columns of a named table, or of its newest ``row_cap`` rows. Newly added files are seen."""
     spark.catalog.refreshTable(table)
-    return spark.table(table).select(*ARCHIVE_COLUMNS)
+    rows = spark.table(table)
+    if row_cap is None:
+        return rows.select(*ARCHIVE_COLUMNS)
+    return newest_rows(_without_old_rows(rows, row_cap).select(*ARCHIVE_COLUMNS), row_cap)
 
 
 def load_history(
@@ -99,9 +110,9 @@ def load_history(
     The folder is used if the table is not preferred, missing or lacks a column; an empty table is an answer.
     Without a folder either, the history is empty. ``None`` lifts a cap.
     """
-    rows = _try_table(spark, table) if prefer_table else None
+    rows = _try_table(spark, table, row_cap) if prefer_table else None
     if rows is not None:
-        return History("table", rows if row_cap is None else newest_rows(rows, row_cap))
+        return History("table", rows)
     if folder is None:
         return History("files", empty_table(spark, ARCHIVE_ROW))
     files = ArchiveFolder(spark, folder)
@@ -109,14 +120,32 @@ def load_history(
     return History("files", rows.select(*ARCHIVE_COLUMNS))
 
 
-def _try_table(spark: SparkSession, table: str) -> DataFrame | None:
+def _try_table(spark: SparkSession, table: str, row_cap: int | None) -> DataFrame | None:
     try:
-        return read_archive_table(spark, table) if spark.catalog.tableExists(table) else None
+        return read_archive_table(spark, table, row_cap) if spark.catalog.tableExists(table) else None
     except AnalysisException as error:
         _log.warning("table %s cannot be read: %s", table, error.getCondition())
         return None
 
 
+def _without_old_rows(table: DataFrame, count: int) -> DataFrame:
+    """The table without rows that cannot be among its ``count`` newest.
+
+    If a few of its files already hold that many rows from some time on, nothing older can qualify. An archive is
+    written in time order, so as a pushed filter that time lets a columnar scan skip nearly everything.
+    """
+    files = sorted(input_files(table))
+    if len(files) < MIN_FILES_TO_PROBE:
+        return table
+    names = [uri.rpartition("/")[2] for uri in files[:: -isqrt(len(files))]]
+    try:
+        probed = table.where(F.col("_metadata.file_name").isin(names)).select("creation_time").dropna()
+    except AnalysisException:
+        return table
+    found, oldest = top_rows(probed, ["creation_time"], count).agg(F.count("*"), F.min("creation_time")).first()
+    return table.where(F.col("creation_time") >= oldest) if found == count else table
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 

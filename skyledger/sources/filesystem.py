@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,12 @@ class Folder:
         matches = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
         return matches[-1].getPath().getName() if matches else None
 
+    def file_sizes(self) -> Iterator[int]:
+        """The sizes of the files here, listed only as far as they are asked for."""
+        listing = self._fs.listStatusIterator(self._root)
+        while listing.hasNext():
+            yield listing.next().getLen()
+
     def modified_millis(self, name: str) -> int:
         return self._fs.getFileStatus(self._child(name)).getModificationTime()
 

@@ -43,9 +43,22 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         for name, micros, content in zip(*(column.to_pylist() for column in batch.columns)):
             if "/" in name or name in ("", ".", ".."):
                 raise ValueError(f"{name!r} is not a plain file name")
+            target = f"{root}/{name}"
+            if _is_restored(filesystem, target, content):
+                continue
             with filesystem.open_output_stream(draft, compression=None) as stream:
                 stream.write(content)
             if isinstance(filesystem, arrow_fs.LocalFileSystem):
                 os.utime(draft, ns=(micros * 1000, micros * 1000))
-            filesystem.move(draft, f"{root}/{name}")
+            filesystem.move(draft, target)
         yield pa.record_batch({"files": [batch.num_rows]})
+
+
+def _is_restored(filesystem: arrow_fs.FileSystem, path: str, content: bytes) -> bool:
+    """Whether an earlier attempt wrote this file. A different file of that name is an error, never replaced."""
+    if filesystem.get_file_info(path).type == arrow_fs.FileType.NotFound:
+        return False
+    with filesystem.open_input_stream(path, compression=None) as stream:
+        if stream.read() != content:
+            raise FileExistsError(f"{path} exists with other content")
+    return True

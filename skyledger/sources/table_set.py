@@ -54,6 +54,9 @@ class Snapshot:
         """A table's rows; none if nothing was ever written to it."""
         return self._read_parts(name, self.parts.get(name, []))
 
+    def is_seeded(self, name: str) -> bool:
+        return f"{name}_seeded" in self.notes
+
     def _read_parts(self, name: str, parts: list[dict]) -> DataFrame:
         spark, table = self._owner.spark, self._owner.tables[name]
         if not parts:
@@ -141,6 +144,13 @@ class TableSet:
         self._own_folders |= draft.written
         self._remove_superseded()
 
+    def seed(self, name: str, rows: DataFrame) -> None:
+        """Add a table's starting rows. Only the first call for a table does anything, so a job can always make it."""
+        with self.commit() as commit:
+            if not commit.is_seeded(name):
+                commit.append(name, rows)
+                commit.notes[f"{name}_seeded"] = True
+
     def _remove_superseded(self) -> None:
         """Remove what this very object wrote and no retained commit lists. Files of other runs always stay."""
         if len(self._own_commits) <= self._retained:

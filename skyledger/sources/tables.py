@@ -1,9 +1,16 @@
 """The Parquet tables of a data folder. Each is ``<data_dir>/<name>.parquet``, one file or a folder of them."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.sources.filesystem import Folder
+
+# Spark gives a scan task at least this much of a file, although a tenth of it is already worth a task of JSON parsing.
+_SCAN_TASK_BYTES = 4 << 20
+_PARSE_TASK_BYTES = _SCAN_TASK_BYTES // 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,6 +23,16 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
 
 
+def spread_for_parsing(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Deal out the rows of a table whose scan would leave most cores idle. Any larger table is left as it is."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    sizes = list(islice(Folder(spark, path).file_sizes(), cores))
+    scan_tasks = len(sizes) + sum(sizes) // _SCAN_TASK_BYTES
+    parse_tasks = min(cores, sum(sizes) // _PARSE_TASK_BYTES)
+    return rows.repartition(parse_tasks, key) if parse_tasks >= 4 * max(scan_tasks, 1) else rows
+
+
 def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive table: one row per archived message, unfiltered and without a key."""
     return spark.read.schema(schemas.ARCHIVE_ROW).parquet(table_path(data_dir, "stored_readings"))
@@ -23,12 +40,14 @@ def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained messages of the readings topic."""
-    return spark.read.schema(schemas.MESSAGE).parquet(table_path(data_dir, "topic_messages"))
+    path = table_path(data_dir, "topic_messages")
+    return spread_for_parsing(spark.read.schema(schemas.MESSAGE).parquet(path), path, "msg_offset")
 
 
 def api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of fetches from the weather service."""
-    return spark.read.schema(schemas.FETCH).parquet(table_path(data_dir, "api_responses"))
+    path = table_path(data_dir, "api_responses")
+    return spread_for_parsing(spark.read.schema(schemas.FETCH).parquet(path), path, "fetch_id")
 
 
 def archive_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from skyledger.schemas import MESSAGE, column_names
 from skyledger.sources.filesystem import Folder, escape_glob
-from skyledger.sources.tables import empty_table, table_path
+from skyledger.sources.tables import empty_table, spread_for_parsing, table_path
 
 KAFKA_SCHEME = "kafka://"
 EARLIEST = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
+REPLAY_BYTES_PER_CORE = 256 << 20
+
 # monotonically_increasing_id keeps a row's position within its partition in the lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
@@ -84,11 +86,11 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 class FolderTopic:
     """Messages kept as Parquet, in a folder or a single file. A stream replays them from the first.
 
-    ``files_per_batch`` cuts a replay into several micro-batches, oldest files first.
+    ``bytes_per_batch`` cuts a backlog into micro-batches of whole files, oldest files first.
     """
 
     path: str
-    files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
 
     def publish(self, payloads: DataFrame) -> None:
         # Counting offsets from the current nanosecond keeps them rising without reading earlier messages.
@@ -116,8 +118,8 @@ class FolderTopic:
             raise ValueError(f"Spark's file stream repeats files whose path has pattern characters: {self.path}")
         # By default the source forgets files that are a week older than the newest; a replay must not.
         reader = spark.readStream.schema(MESSAGE).option("maxFileAge", "36500d")
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         # As a pattern, the path may be a single file or a folder that does not exist yet.
         messages = reader.parquet(re.sub(r"(\w)(\W*)$", r"[\1]\2", self.path))
         return messages if since is None else messages.where(F.col("msg_time") >= F.lit(since))
@@ -133,11 +135,18 @@ def open_topic(address: str) -> Topic:
     return KafkaTopic(servers, name)
 
 
-def retained_topic(data_dir: str) -> FolderTopic:
-    """A data folder's retained messages as a topic that can be replayed."""
-    return FolderTopic(table_path(data_dir, "topic_messages"))
+def retained_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
+    """A data folder's retained messages as a topic, replayed in batches that suit the cluster's size."""
+    batch_bytes = REPLAY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return FolderTopic(table_path(data_dir, "topic_messages"), batch_bytes)
+
 
+def replay(spark: SparkSession, data_dir: str, *, keep_order: bool = False) -> DataFrame:
+    """A data folder's retained messages as a stream.
 
-def replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's retained messages as a stream."""
-    return retained_topic(data_dir).stream(spark)
+    The table's files hold them in any order. For a view that needs its batches in order of arrival,
+    ``keep_order`` therefore hands over the whole backlog as one batch.
+    """
+    topic = retained_topic(spark, data_dir)
+    source = FolderTopic(topic.path) if keep_order else topic
+    return spread_for_parsing(source.stream(spark), topic.path, "msg_offset")

@@ -106,14 +106,11 @@ class HistoryAnomalies(LiveView):
             )
             .where((F.col("readings") >= self.MIN_BASELINE_READINGS) & (F.col("baseline_stddev") > self.MIN_BASELINE_STDDEV))
         )
-        with self.store.commit() as commit:
-            if not commit.notes.get("seeded"):
-                commit.replace("baselines", baselines)
-                commit.notes["seeded"] = True
+        self.store.seed("baselines", baselines)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         snapshot = self.store.snapshot()
-        if not snapshot.notes.get("seeded"):
+        if not snapshot.is_seeded("baselines"):
             raise RuntimeError("seed the view with the archive before starting it")
         readings = finite_readings(accepted_messages(messages)).withColumn("hour_of_day", F.hour("event_time"))
         compared = readings.join(snapshot.read("baselines"), ["city_name", "hour_of_day"])

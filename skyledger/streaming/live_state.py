@@ -77,14 +77,17 @@ class LiveSnapshot(LiveView):
     def merge(self, batch: DataFrame, commit: Commit) -> None:
         with cached(batch):
             commit.append("latest", batch.withColumn("messages_seen", F.lit(1)))
-            commit.replace("recent", top_rows(batch.unionByName(commit.read("recent")), ARRIVAL_COLUMNS, self.recent_rows))
-            commit.notes["messages_seen"] = commit.notes.get("messages_seen", 0) + batch.count()
+            candidates = batch.unionByName(commit.read("recent"))
+            commit.replace("recent", top_rows(candidates, ARRIVAL_COLUMNS, self.recent_rows))
 
     def present(self, snapshot: Snapshot) -> DataFrame:
-        latest = with_place(snapshot.read("latest").drop("messages_seen"), ["city_name"])
+        cities = snapshot.read("latest")
+        latest = with_place(cities.drop("messages_seen"), ["city_name"])
         recent = ranked_top(snapshot.read("recent"), ARRIVAL_COLUMNS, self.recent_rows)
-        status = latest.agg(F.max("msg_time").alias("msg_time")).withColumns(
-            {"place": F.lit(1), "messages_seen": F.lit(snapshot.notes.get("messages_seen", 0)).cast("bigint")}
+        status = cities.agg(
+            F.lit(1).alias("place"),
+            F.max("msg_time").alias("msg_time"),
+            F.coalesce(F.sum("messages_seen"), F.lit(0)).alias("messages_seen"),
         )
         sections = (
             latest.withColumn("section", F.lit("latest"))
@@ -173,10 +176,7 @@ class CurrentWeather(LiveView):
 
     def seed(self, archive: DataFrame) -> None:
         """Write the starting table from archived readings. Later calls change nothing."""
-        with self.store.commit() as commit:
-            if not commit.notes.get("seeded"):
-                commit.append("current", self._candidates(archive.where(has_name()), from_archive=True))
-                commit.notes["seeded"] = True
+        self.store.seed("current", self._candidates(archive.where(has_name()), from_archive=True))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return self._candidates(accepted_messages(messages), from_archive=False)

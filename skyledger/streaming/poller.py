@@ -14,7 +14,7 @@ from skyledger.schemas import FETCH, column_names
 from skyledger.sources.filesystem import escape_glob
 from skyledger.sources.topics import Topic
 from skyledger.sources.weather_service import WeatherService, fetch_weather
-from skyledger.sources.workspace import new_folder, unique_name
+from skyledger.sources.workspace import cached, new_folder, unique_name
 from skyledger.streaming.running import BACK_TO_BACK, triggered
 
 QUARANTINED_FETCH = f"{FETCH}, cause string"
@@ -27,6 +27,14 @@ class PublishReport(NamedTuple):
     fetches_failed: int
 
 
+def publish_readings(readings: DataFrame, topic: Topic) -> PublishReport:
+    """Publish one message for each row that ``to_readings`` made, placeholders included."""
+    counts = Observation()
+    counted = readings.observe(counts, F.count("*").alias("sent"), F.count_if("is_placeholder").alias("failed"))
+    topic.publish(encode_readings(counted))
+    return _reported(counts.get["sent"], counts.get["failed"])
+
+
 def publish_fetches(
     fetches: DataFrame, topic: Topic, zone: str = DEFAULT_ZONE, quarantine_folder: str | None = None
 ) -> PublishReport:
@@ -36,17 +44,17 @@ def publish_fetches(
     instead, with its cause and the original response, and only genuine readings reach the topic.
     """
     readings, failed = to_readings(fetches, zone), F.col("is_placeholder")
-    counts = Observation()
-    counted = readings.observe(counts, F.count("*").alias("fetches"), F.count_if(failed).alias("failed"))
     if quarantine_folder is None:
-        topic.publish(encode_readings(counted))
-        report = PublishReport(counts.get["fetches"], counts.get["failed"])
-    else:
-        readings.where(failed).select(*column_names(QUARANTINED_FETCH)).write.mode("append").parquet(quarantine_folder)
-        topic.publish(encode_readings(counted.where(~failed)))
-        report = PublishReport(counts.get["fetches"] - counts.get["failed"], counts.get["failed"])
-    _log.info("sent %d messages; %d fetches failed", *report)
-    return report
+        return publish_readings(readings, topic)
+    with cached(readings.withColumn("body", F.when(failed, F.col("body")))) as judged:
+        judged.where(failed).select(*column_names(QUARANTINED_FETCH)).write.mode("append").parquet(quarantine_folder)
+        topic.publish(encode_readings(judged.where(~failed)))
+        return _reported(*judged.agg(F.count_if(~failed), F.count_if(failed)).first())
+
+
+def _reported(sent: int, failed: int) -> PublishReport:
+    _log.info("sent %d messages; %d fetches failed", sent, failed)
+    return PublishReport(sent, failed)
 
 
 class Poller:

@@ -106,6 +106,14 @@ def test_unpacking_restores_text_and_time(spark, tmp_path):
     assert restored == {(name, modified.timestamp(), text) for name, modified, text in files}
 
 
+def test_unpacking_can_be_repeated_but_replaces_nothing(spark, tmp_path):
+    folder = write_files(tmp_path, {"part-a.csv": LINE})
+    assert unpack_files(frame(spark, [("part-a.csv", START, LINE)], PACKED_FILE), folder) == 1
+    with pytest.raises(PythonException, match="exists with other content"):
+        unpack_files(frame(spark, [("part-a.csv", START, "other")], PACKED_FILE), folder)
+    assert (tmp_path / "part-a.csv").read_text() == LINE
+
+
 def test_unpacking_stays_inside_its_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="not a plain file name"):
         unpack_files(frame(spark, [("../outside.csv", START, LINE)], PACKED_FILE), str(tmp_path / "inside"))

@@ -73,6 +73,14 @@ def test_batches_restarts_and_replays_change_nothing(spark, awkward_dir, topic,
     assert_same_rows(opened("parts").drain(topic.stream(spark)), in_one_batch)
 
 
+@pytest.mark.parametrize("view_type", [LastArrivals, LiveBoard, LiveSnapshot, RecentPerCity, ReportingSessions])
+def test_batches_may_come_out_of_order(spark, awkward_dir, view_type):
+    file_by_file = FolderTopic(tables.table_path(awkward_dir, "topic_messages"), bytes_per_batch=1)
+    view = view_type(spark)
+    assert_same_rows(view.drain(file_by_file.stream(spark)), view_type(spark).drain(replay(spark, awkward_dir)))
+    assert view.store.snapshot().notes["batch_id"] == 1
+
+
 @pytest.mark.parametrize("view_type", [MessageQuarantine, UniqueReadings])
 def test_a_batch_that_was_written_but_not_committed_is_invisible_and_done_again(spark, topic, tmp_path, view_type):
     topic.deliver(messages(spark, [payload(), payload(), b"oops"]))

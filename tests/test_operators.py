@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.clipping import sigma_clip
 from skyledger.operators.components import connected_components
-from skyledger.operators.fuzzy import SHORT_TEXT, close_pairs
+from skyledger.operators.fuzzy import SHORT_TEXT, closest_matches
 from skyledger.operators.names import apply_rule_table
 from skyledger.operators.quantiles import exact_quantiles
 from skyledger.operators.ranking import with_place
@@ -100,7 +100,7 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-def test_no_close_pair_is_missed_at_any_length(spark):
+def test_the_closest_and_then_most_preferred_text_is_found_at_any_length(spark):
     chance, letters = random.Random(3), "abcé🌧"
 
     def edited(text: str) -> str:
@@ -110,12 +110,17 @@ def test_no_close_pair_is_missed_at_any_length(spark):
             text = text[:at] + added + text[at + cut :]
         return text
 
-    lengths = [0, 1, 2, 3, 8, *range(SHORT_TEXT - 2, SHORT_TEXT + 5), 61]
-    known = sorted({"".join(chance.choices(letters, k=length)) for length in lengths})
-    wanted = sorted({edited(text) for text in known for _ in range(80)})
-    near = [(one, other) for one in wanted for other in known if abs(len(one) - len(other)) <= 2]
-    expected = [(*pair, distance) for pair in near if (distance := edit_distance(*pair)) <= 2]
-    assert_same_rows(close_pairs(frame(spark, zip(wanted), "text string"), frame(spark, zip(known), "text string")), expected)
+    lengths = [0, 1, 2, 3, 8, *range(SHORT_TEXT - 2, SHORT_TEXT + 4), SHORT_TEXT + 37]
+    originals = ["".join(chance.choices(letters, k=length)) for length in lengths]
+    known = {text: chance.random() for original in originals for text in (original, edited(original), edited(original))}
+    wanted = sorted({edited(text) for text in originals for _ in range(40)})
+    expected = []
+    for text in wanted:
+        rivals = [(edit_distance(text, other), known[other], other) for other in known if abs(len(text) - len(other)) < 3]
+        if rivals and min(rivals)[0] <= 2:
+            expected.append((text, *min(rivals)))
+    found = closest_matches(frame(spark, zip(wanted), "text string"), frame(spark, known.items(), "text string, rank double"))
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("max_values_per_task", [1000, 20])

@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators.latest import newest_rows
 from skyledger.operators.messages import to_live_rows
 from skyledger.plans import boards, climate, ingest, quality, upkeep
 from skyledger.plans.boards.watchlists import select_watched
 from skyledger.session import session_settings
 from skyledger.sources import tables
-from tests.comparison import plan_of
+from skyledger.sources.catalog import load_history, stored_readings_table
+from tests.comparison import assert_same_rows, plan_of
 
 
 def executed_plan(result) -> str:
@@ -32,6 +34,16 @@ def test_the_stored_board_needs_neither_a_full_sort_nor_a_shuffle(spark, sample_
     assert "TakeOrderedAndProject(limit=500" in plan and "Exchange" not in plan
 
 
+@pytest.mark.parametrize(("row_cap", "is_filtered"), [(20, True), (1000, False)])
+def test_a_table_of_many_files_is_scanned_from_a_probed_time_on(spark, awkward_dir, tmp_path, row_cap, is_filtered):
+    archive = tables.stored_readings(spark, awkward_dir)
+    archive.write.option("maxRecordsPerFile", 20).parquet(tables.table_path(tmp_path, "stored_readings"))
+    with stored_readings_table(spark, str(tmp_path)) as table:
+        newest = load_history(spark, table, row_cap=row_cap).rows
+    assert ("GreaterThanOrEqual(creation_time" in plan_of(newest, "formatted")) == is_filtered
+    assert_same_rows(newest, newest_rows(archive, row_cap))
+
+
 def test_rankings_are_trimmed_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 10, Partial" in plan_of(climate.daily_hottest_cities(spark, sample_dir))
 

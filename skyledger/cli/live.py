@@ -13,8 +13,9 @@ from skyledger.operators.boards import metric_series
 from skyledger.operators.latest import DEFAULT_ROW_CAP
 from skyledger.plans.boards.serving import BOARD_SOURCES, serve_board
 from skyledger.schemas import ARCHIVE_ROW
-from skyledger.sources.archive_folder import DEFAULT_FILE_CAP
+from skyledger.sources.archive_folder import ArchiveFolder
 from skyledger.sources.catalog import load_history, qualified_name
+from skyledger.sources.part_files import DEFAULT_FILE_CAP
 from skyledger.streaming.alerts import HeatAlerts, HistoryAnomalies
 from skyledger.streaming.health import FeedHealth
 from skyledger.streaming.live_state import (
@@ -108,7 +109,8 @@ def board(spark: SparkSession, args: argparse.Namespace) -> None:
     live, table = LiveBoard(spark, args.state, watchlist), qualified_name(args.database, args.table)
 
     def stored() -> DataFrame:
-        history = load_history(spark, table, args.folder, row_cap=args.row_cap, file_cap=args.file_cap)
+        files = ArchiveFolder(spark, args.folder) if args.folder else None
+        history = load_history(spark, table, files, row_cap=args.row_cap, file_cap=args.file_cap)
         return watchlist.stored_board(history.rows)
 
     while True:

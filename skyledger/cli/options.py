@@ -36,7 +36,7 @@ def add_zone(parser: argparse.ArgumentParser) -> None:
 def add_trigger(parser: argparse.ArgumentParser, default: str) -> None:
     parser.add_argument("--every", dest="trigger", default=default, metavar="INTERVAL", help="time between batches")
     parser.add_argument(
-        "--once", dest="trigger", action="store_const", const=DRAIN, default=argparse.SUPPRESS, help="catch up, then stop"
+        "--once", dest="trigger", action="store_const", const=DRAIN, default=argparse.SUPPRESS, help="catch up and stop"
     )
 
 

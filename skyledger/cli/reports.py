@@ -1,11 +1,13 @@
 """The command that runs a named job on a data folder."""
 
 import argparse
+import inspect
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from skyledger.cli import options
-from skyledger.plans import all_jobs
+from skyledger.plans import Job, all_jobs
 
 
 def add_commands(commands) -> None:
@@ -15,14 +17,24 @@ def add_commands(commands) -> None:
     parser.epilog = "jobs:\n" + "\n".join(f"  {name:30}{job.__doc__.splitlines()[0]}" for name, job in jobs.items())
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
     parser.add_argument("--data", required=True, help="folder that holds the tables")
+    parser.add_argument("--at", type=datetime.fromisoformat, help="the job's cutoff or check time, if it has one")
     parser.add_argument("--output", help="write the result as Parquet to this new folder instead of printing it")
     parser.add_argument("--rows", type=int, default=options.SHOWN_ROWS, help="rows to print")
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named job on a data folder."""
-    result = all_jobs()[args.job](spark, args.data)
+    job = all_jobs()[args.job]
+    result = job(spark, args.data, **(_time_setting(job, args.at) if args.at else {}))
     if args.output:
         result.write.parquet(args.output)
     else:
         options.show(result, args.rows)
+
+
+def _time_setting(job: Job, at: datetime) -> dict[str, datetime]:
+    """The keyword argument that moves a job's one point in time, on the clock that the job goes by."""
+    for name, parameter in inspect.signature(job).parameters.items():
+        if isinstance(parameter.default, datetime):
+            return {name: at.replace(tzinfo=at.tzinfo or parameter.default.tzinfo)}
+    raise SystemExit(f"the job {job.__name__} takes no --at")

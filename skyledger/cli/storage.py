@@ -10,7 +10,7 @@ from skyledger.plans.archive.reading import count_table
 from skyledger.plans.upkeep.from_files import CompactedArchive, DailySummary
 from skyledger.plans.upkeep.managed_archive import ManagedArchive
 from skyledger.schemas import ARCHIVE_ROW
-from skyledger.sources.archive_folder import ArchiveFolder
+from skyledger.sources.archive_folder import ArchiveFolder, pack_folder
 from skyledger.sources.catalog import read_archive_table, register_archive_table
 from skyledger.streaming.archive import ARCHIVE_FORMATS, ArchiveSink, run_archive
 from skyledger.streaming.running import BACK_TO_BACK, DRAIN, REFRESH_INTERVAL
@@ -30,6 +30,10 @@ def add_commands(commands) -> None:
     _add_folder(parser)
     options.add_table(parser)
 
+    parser = options.add_command(commands, "pack", pack)
+    _add_folder(parser)
+    parser.add_argument("--into", required=True, help="new Parquet table, such as DATA/archive_files.parquet")
+
     parser = options.add_command(commands, "compact", compact)
     _add_folder(parser)
     parser.add_argument("--into", required=True, help="folder of the compacted table")
@@ -62,6 +66,11 @@ def register(spark: SparkSession, args: argparse.Namespace) -> None:
     options.show(read_archive_table(spark, name))
 
 
+def pack(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the archive's files into a table with one row per file."""
+    pack_folder(spark, args.folder).hint("rebalance").write.parquet(args.into)
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the archive's new CSV files to a Parquet table partitioned by date."""
     print(f"added {CompactedArchive(spark, args.into).refresh(ArchiveFolder(spark, args.folder))} rows")

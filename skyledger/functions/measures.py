@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 TEMPERATURE_RANGE = (-90.0, 60.0)
 HUMIDITY_RANGE = (0, 100)
+KELVIN_OFFSET = 273.15
 
 # The reading that is published for a failed fetch, whichever city was asked for.
 PLACEHOLDER_CITY = "Rabat"
@@ -27,6 +28,11 @@ def has_plausible_temperature() -> Column:
     return F.col("temperature").between(*TEMPERATURE_RANGE)
 
 
+def has_kelvin_temperature() -> Column:
+    """``temperature`` would be plausible if it were in Kelvin; null if it is null."""
+    return (F.col("temperature") - KELVIN_OFFSET).between(*TEMPERATURE_RANGE)
+
+
 def has_plausible_humidity() -> Column:
     """``humidity`` is a percentage; null if it is null."""
     return F.col("humidity").between(*HUMIDITY_RANGE)

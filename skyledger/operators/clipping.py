@@ -10,43 +10,53 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.shaping import as_lookup
+from skyledger.operators.shaping import as_lookup, shuffle_tasks
 from skyledger.schemas import column_names
 from skyledger.sources.workspace import materialize
 
 MAX_VALUES_PER_TASK = 1_000_000
 
 _VALUES_PER_BUNDLE = 100_000
+_BUNDLES_PER_TASK = 8
+# Histogram sizes only choose between two exact methods, so a rough and cheap estimate will do.
+_SIZE_ERROR = 0.15
 # Slack for floating-point error, so that a value exactly on the limit is kept.
 _TOLERANCE = 1e-9
 _RESULT = "key string, kept bigint, discarded bigint, mean double, stddev double"
 
 
-def sigma_clip(samples: DataFrame, deviations: float = 3.0, max_values_per_task: int = MAX_VALUES_PER_TASK) -> DataFrame:
+def sigma_clip(
+    samples: DataFrame, deviations: float = 3.0, max_values_per_task: int = MAX_VALUES_PER_TASK
+) -> DataFrame:
     """Clip finite values, given in two columns as a text key and a value.
 
     Returns per ``key`` the number of ``kept`` and ``discarded`` rows, and the kept values' ``mean`` and population
     ``stddev``. Each pass discards all values more than ``deviations`` from the mean of those still kept.
     """
-    histogram = materialize(samples.toDF("key", "value").groupBy("key", "value").agg(F.count("*").alias("weight")))
-    sizes = histogram.groupBy("key").agg(F.count("*").alias("values"), F.sum("weight").alias("total"))
+    samples = samples.toDF("key", "value")
+    sizes = samples.groupBy("key").agg(F.approx_count_distinct("value", _SIZE_ERROR).alias("values"))
     values, most_values = sizes.agg(F.sum("values"), F.max("values")).first()
-    bundles = max((values or 0) // _VALUES_PER_BUNDLE, 8 * samples.sparkSession.sparkContext.defaultParallelism)
+    bundles = max((values or 0) // _VALUES_PER_BUNDLE, _BUNDLES_PER_TASK * shuffle_tasks(samples))
     if (most_values or 0) <= max_values_per_task:
-        return _clip_in_tasks(histogram, deviations, bundles)
-    large = materialize(sizes.where(F.col("values") > max_values_per_task).select("key", "total"))
-    return _clip_in_tasks(histogram.join(large, "key", "left_anti"), deviations, bundles).unionByName(
-        _clip_across_tasks(histogram.join(large, "key"), deviations)
+        return _clip_in_tasks(_histogram(samples), deviations, bundles)
+    large = materialize(sizes.where(F.col("values") > max_values_per_task).select("key"))
+    return _clip_in_tasks(_histogram(samples.join(large, "key", "left_anti")), deviations, bundles).unionByName(
+        _clip_across_tasks(materialize(_histogram(samples.join(large, "key", "left_semi"))), deviations)
     )
 
 
+def _histogram(samples: DataFrame) -> DataFrame:
+    return samples.groupBy("key", "value").agg(F.count("*").alias("weight"))
+
+
 def _clip_in_tasks(histogram: DataFrame, deviations: float, bundles: int) -> DataFrame:
     """Keys are handed to Python in bundles, since a call per key would cost more than its arithmetic."""
 
     def clip(bundle: pa.Table) -> pa.Table:
         return _clip_bundle(bundle, deviations)
 
-    return histogram.withColumn("bundle", F.pmod(F.xxhash64("key"), bundles)).groupBy("bundle").applyInArrow(clip, _RESULT)
+    bundled = histogram.withColumn("bundle", F.pmod(F.xxhash64("key"), bundles))
+    return bundled.groupBy("bundle").applyInArrow(clip, _RESULT)
 
 
 def _clip_bundle(histogram: pa.Table, deviations: float) -> pa.Table:
@@ -67,18 +77,26 @@ def _clip_bundle(histogram: pa.Table, deviations: float) -> pa.Table:
 
 
 def _clip_across_tasks(histogram: DataFrame, deviations: float) -> DataFrame:
-    columns, weight = histogram.columns, F.col("weight")
-    distance = F.abs(F.col("value") - F.col("mean"))
-    outlying = distance > deviations * F.col("stddev") + _TOLERANCE
+    """The values still kept always form a range, so a pass only stores each key's ``low`` and ``high`` limit."""
+    value, weight, mean = F.col("value"), F.col("weight"), F.col("mean")
+    reach = deviations * F.col("stddev") + _TOLERANCE
+    limits = histogram.groupBy("key").agg(
+        F.sum(weight).alias("total"), F.min(value).alias("low"), F.max(value).alias("high")
+    )
     while True:
-        means = histogram.groupBy("key").agg((F.sum(F.col("value") * weight) / F.sum(weight)).alias("mean"))
+        kept = histogram.join(as_lookup(limits), "key").where(value.between(F.col("low"), F.col("high")))
+        means = kept.groupBy("key").agg((F.sum(value * weight) / F.sum(weight)).alias("mean"))
         moments = materialize(
-            histogram.join(as_lookup(means), "key")
+            kept.join(as_lookup(means), "key")
             .groupBy("key", "total", "mean")
-            .agg(F.sum(weight).alias("kept"), F.sqrt(F.sum(distance * distance * weight) / F.sum(weight)).alias("stddev"))
-            .select("key", "kept", (F.col("total") - F.col("kept")).alias("discarded"), "mean", "stddev")
+            .agg(
+                F.sum(weight).alias("kept"),
+                F.sqrt(F.sum((value - mean) * (value - mean) * weight) / F.sum(weight)).alias("stddev"),
+                F.min(value).alias("least"),
+                F.max(value).alias("greatest"),
+            )
+            .withColumns({"low": F.greatest("least", mean - reach), "high": F.least("greatest", mean + reach)})
         )
-        judged = histogram.join(moments, "key")
-        if judged.where(outlying).isEmpty():
-            return moments
-        histogram = materialize(judged.where(~outlying).select(*columns))
+        if moments.where("least < low OR greatest > high").isEmpty():
+            return moments.withColumn("discarded", F.col("total") - F.col("kept")).select(*column_names(_RESULT))
+        limits = moments.select("key", "total", "low", "high")

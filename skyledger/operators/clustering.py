@@ -29,7 +29,8 @@ def with_cluster(rows: DataFrame, features: Sequence[str], clusters: int) -> Dat
     Clusters are numbered by their centres, so a low number means a low first feature.
     """
     rows = materialize(rows)
-    figures = rows.agg(*(F.struct(F.avg(name), F.stddev_pop(name), F.min(name), F.max(name)) for name in features)).first()
+    described = (F.struct(F.avg(name), F.stddev_pop(name), F.min(name), F.max(name)) for name in features)
+    figures = rows.agg(*described).first()
     varying = {name: figure for name, figure in zip(features, figures) if (figure[1] or 0) > _CONSTANT}
     if not varying:
         return rows.withColumn("cluster_no", F.lit(0))

@@ -16,7 +16,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.shaping import evaluate_once
+from skyledger.operators.shaping import evaluate_once, shuffle_tasks
 
 MAX_EDITS = 2
 # Known texts up to this length use deletions.
@@ -55,7 +55,7 @@ def closest_matches(wanted: DataFrame, known: DataFrame) -> DataFrame:
 
 def _spread(texts: DataFrame) -> DataFrame:
     """Keep adaptive execution from packing the texts into a few tasks just before they grow a hundredfold."""
-    return texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "text")
+    return texts.repartition(shuffle_tasks(texts), "text")
 
 
 def _signature(*kept: tuple[Column, Column]) -> Column:
@@ -88,7 +88,8 @@ def _omissions(texts: DataFrame, edits: int) -> DataFrame:
     head = (F.lit(0), start_of(first))
     middle = (start_of(first + 1) + shift, start_of(second) + shift)
     tail = (start_of(second + 1) + growth, F.length("text"))
-    return cases.select(*texts.columns, first, second, F.hex(F.xxhash64(_signature(head, middle, tail))).alias("signature"))
+    signature = F.hex(F.xxhash64(_signature(head, middle, tail))).alias("signature")
+    return cases.select(*texts.columns, first, second, signature)
 
 
 def _each_pair(pairs: list[tuple[int, int]], *names: str) -> Column:

@@ -12,7 +12,9 @@ from skyledger.operators.shaping import as_lookup, evaluate_once
 MAX_INLINE_RULES = 200
 
 
-def with_canonical_name(rows: DataFrame, source: str = "city_name", rules: Sequence[NameRule] = DEFAULT_RULES) -> DataFrame:
+def with_canonical_name(
+    rows: DataFrame, source: str = "city_name", rules: Sequence[NameRule] = DEFAULT_RULES
+) -> DataFrame:
     """Add ``canonical_name`` for the column ``source``, and the ``rule_no`` that gave it, if any did.
 
     The lowest matching rule wins, and rules apply once. A null name counts as empty.
@@ -50,12 +52,13 @@ def _match_by_join(names: DataFrame, rules: DataFrame) -> DataFrame:
     """The winning rule per folded name, found by looking up the name and its substrings among the rules' texts."""
     widths = rules.where(F.col("match_kind") == "contains").agg(F.collect_set(F.length("match_text"))).scalar()
     starts = F.sequence(F.lit(1), F.length("folded") - F.col("width") + 1)
+    substring = F.substr("folded", "start", "width").alias("match_text")
     substrings = (
         names.withColumn("widths", widths)
         .select("folded", F.explode("widths").alias("width"))
         .where(F.col("width") <= F.length("folded"))
         .withColumn("start", F.explode(starts))
-        .select("folded", F.lit("contains").alias("match_kind"), F.substr("folded", "start", "width").alias("match_text"))
+        .select("folded", F.lit("contains").alias("match_kind"), substring)
     )
     wholes = names.select("folded", F.lit("equals").alias("match_kind"), F.col("folded").alias("match_text"))
     lowest = rules.groupBy("match_kind", "match_text").agg(F.min(F.struct("rule_no", "canonical_name")).alias("rule"))

@@ -38,6 +38,9 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], fractions: Mapping[str
 
 
 def _quantile(is_measure: Column, fraction: float) -> Column:
+    def value_at(index: Column) -> Column:
+        return F.min(F.when(F.col("up_to") > index, F.col("value")))
+
     position = F.when(is_measure, (F.col("total") - 1) * fraction)
-    below, above = (F.min(F.when(F.col("up_to") > index, F.col("value"))) for index in (F.floor(position), F.ceil(position)))
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
     return below + (above - below) * F.max(position - F.floor(position))

@@ -32,4 +32,4 @@ def ranked_top(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     whole_row = F.struct(*order, *(name for name in rows.columns if name not in order))
     ranking = top_rows(rows, order, count).agg(F.sort_array(F.collect_list(whole_row), asc=False).alias("ranking"))
     placed = ranking.select(F.posexplode("ranking").alias("index", "row"))
-    return placed.select((F.col("index") + 1).alias("place"), *(F.col("row")[name].alias(name) for name in rows.columns))
+    return placed.select((F.col("index") + 1).alias("place"), "row.*").select("place", *rows.columns)

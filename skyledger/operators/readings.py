@@ -1,9 +1,18 @@
-"""The selections of readings that reports start from."""
+"""The times of readings, and the selections of readings that reports start from."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import HOUR, clock_period, parse_clock
+from skyledger.functions.clock import (
+    DAY,
+    DEFAULT_ZONE,
+    HOUR,
+    clock_period,
+    clock_seconds,
+    local_seconds,
+    parse_clock,
+    utc_offset_seconds,
+)
 from skyledger.functions.measures import has_finite_temperature, has_plausible_temperature
 from skyledger.operators.shaping import evaluate_once
 
@@ -13,6 +22,28 @@ def with_event_time(readings: DataFrame) -> DataFrame:
     return evaluate_once(readings, "event_time", parse_clock(F.col("creation_time")))
 
 
+def with_utc_time(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Add ``utc_time``, the instant at which the zone's clock showed ``creation_time``, and ``time_status``.
+
+    The status is ``ok``, ``ambiguous`` (shown twice; the earlier instant is given), ``skipped`` (never shown) or
+    ``invalid``. The last two have no instant.
+    """
+    shown, instant = F.col("shown"), F.col("instant")
+    timed = with_event_time(readings).withColumn("shown", clock_seconds(F.col("event_time")))
+    placed = evaluate_once(timed, "instant", F.to_utc_timestamp(F.timestamp_seconds(shown), zone))
+    # A time comes twice if it also fits the offset that is in force a day later.
+    a_day_later = F.timestamp_seconds(F.unix_seconds(instant) + DAY)
+    second_chance = F.timestamp_seconds(shown - utc_offset_seconds(a_day_later, zone))
+    exists = local_seconds(instant, zone) == shown
+    status = (
+        F.when(shown.isNull(), "invalid")
+        .when(~exists, "skipped")
+        .when((second_chance > instant) & (local_seconds(second_chance, zone) == shown), "ambiguous")
+        .otherwise("ok")
+    )
+    return placed.select(*readings.columns, F.when(exists, instant).alias("utc_time"), status.alias("time_status"))
+
+
 def local_date() -> Column:
     """The calendar date of ``event_time``."""
     return F.col("event_time").cast("date").alias("local_date")
@@ -39,4 +70,5 @@ def hourly_means(readings: DataFrame) -> DataFrame:
     However busy a city is, it has 24 rows a day here, so windows over a whole city stay small.
     """
     hour_no = clock_period(F.col("event_time"), HOUR).alias("hour_no")
-    return plausible_readings(readings).groupBy("city_name", hour_no).agg(F.avg("temperature").alias("mean_temperature"))
+    hours = plausible_readings(readings).groupBy("city_name", hour_no)
+    return hours.agg(F.avg("temperature").alias("mean_temperature"))

@@ -1,9 +1,14 @@
-"""Two small ways to steer the physical plan. Neither changes a result."""
+"""Small ways to steer the physical plan. None of them changes a result."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that later filters use instead of computing it again.
 
@@ -14,6 +19,16 @@ def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 
+def branch_where(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like ``where``, for rows that another branch of the plan uses too.
+
+    A plain filter and the branch's own choice of columns would sink to the scan, so the input would be read and
+    parsed twice. A generator that mentions every column holds both back, and the branches share their shuffle.
+    """
+    once_if_wanted = F.explode(F.when(condition, F.array(F.hash(*rows.columns))))
+    return rows.select("*", once_if_wanted).select(*rows.columns)
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join with rows among which one key may be hot.
 

@@ -1,73 +1,102 @@
-"""Order-dependent work per key that never needs one key's rows in one task.
+"""Order-dependent work per key that never needs a hot key's rows in one task.
 
-A window over a whole key stalls on a hot one. These operators cut every key's sequence into slices, such as days,
-and run the window per slice. What crosses a cut is settled by a second window that sees only a row or two per
-slice.
+A window over a whole key stalls on a hot one. These operators cut the sequence of a hot key into slices and run
+the window per slice. What crosses a cut is settled by a second window that sees only a row or two per slice. All
+other keys stay whole and cost one plain window. Where the cuts fall decides the speed, never the result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.operators.shaping import evaluate_once
+from skyledger.operators.shaping import branch_where, evaluate_once, shuffle_tasks
 
 Totals = Mapping[str, Callable[[str], Column]]
 
+PROBED_ROWS_PER_TASK = 200
+
 _SLICE = "_slice"
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_BEFORE = (Window.unboundedPreceding, -1)
+
+
+def probe(rows: DataFrame) -> DataFrame:
+    """A few random rows per shuffle task, from which ``Timeline.fitted`` learns where the hot keys are."""
+    wanted = PROBED_ROWS_PER_TASK * shuffle_tasks(rows)
+    return rows.sample(wanted / max(rows.count(), wanted), seed=0)
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """One sequence per value of ``keys``, sorted by ``order``, in which no two rows tie.
+    """One sequence per non-null value of ``key``, sorted by ``order``, in which no two rows tie.
 
-    ``slice_no`` says where to cut: it never decreases along the order. Keys and slice numbers are not null.
+    ``position`` is a number, such as the time, that never decreases along the order. The sequences of
+    ``hot_keys``, or all sequences if that is None, are cut at every multiple of ``slice_width``.
     """
 
-    keys: Sequence[str]
+    key: str
     order: Sequence[str]
-    slice_no: Column
-
-    def cut(self, rows: DataFrame) -> DataFrame:
-        # Stating up front what a later join would infer keeps all branches of a plan on one shared shuffle.
-        sliced = evaluate_once(rows, _SLICE, self.slice_no)
-        return sliced.where(" AND ".join(f"{name} IS NOT NULL" for name in self.slice_keys))
+    position: Column
+    slice_width: float = float("inf")
+    hot_keys: Sequence | None = None
+
+    def fitted(self, probed: DataFrame) -> "Timeline":
+        """This timeline with cuts that suit the data, given the rows that were made from a ``probe`` of it.
+
+        A key is hot if it would fill half a task, so there are at most twice as many as tasks. The busiest gets
+        about one slice per probed row; stray positions at either end do not widen its slices.
+        """
+        span = F.percentile_approx(self.position, [0.02, 0.98], 1000)
+        keys = probed.groupBy(F.col(self.key).alias("key")).agg(F.count("*").alias("rows"), span.alias("span"))
+        hot = keys.where(F.col("rows") > PROBED_ROWS_PER_TASK / 2).collect()
+        if not hot:
+            return replace(self, hot_keys=())
+        busiest = max(hot, key=lambda found: found.rows)
+        low, high = busiest.span
+        return replace(self, slice_width=max((high - low) / busiest.rows, 1), hot_keys=[found.key for found in hot])
+
+    def cut(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """All rows and those of the hot keys, both shuffled by slice."""
+        is_hot = F.lit(True) if self.hot_keys is None else F.col(self.key).isin(*self.hot_keys)
+        slice_no = F.when(is_hot, F.floor(self.position / self.slice_width)).otherwise(0)
+        # Stating up front what a later join would infer keeps both branches on one shared shuffle.
+        has_keys = F.col(self.key).isNotNull() & F.col(_SLICE).isNotNull()
+        sliced = evaluate_once(rows, _SLICE, slice_no).where(has_keys).repartition(*self.slice_keys)
+        return sliced, sliced.limit(0) if self.hot_keys == () else branch_where(sliced, is_hot)
 
     @property
     def slice_keys(self) -> list[str]:
-        return [*self.keys, _SLICE]
+        return [self.key, _SLICE]
 
     def within_slice(self, *order: str) -> WindowSpec:
         return Window.partitionBy(*self.slice_keys).orderBy(*(order or self.order))
 
     def across_slices(self, *order: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_SLICE, *order)
-
-
-def with_neighbours(rows: DataFrame, timeline: Timeline, columns: Sequence[str]) -> DataFrame:
-    """Add ``previous`` and ``next``: these columns of the adjacent rows, as structs; null at a sequence's ends."""
-    point = F.struct(*columns)
-    inside, outside = timeline.within_slice(), timeline.across_slices(*timeline.order)
-    linked = timeline.cut(rows).withColumns({"previous": F.lag(point).over(inside), "next": F.lead(point).over(inside)})
-    at_cut = F.col("previous").isNull() | F.col("next").isNull()
-    stitched = linked.where(at_cut).withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(point).over(outside)),
-            "next": F.coalesce("next", F.lead(point).over(outside)),
-        }
+        return Window.partitionBy(self.key).orderBy(_SLICE, *order)
+
+
+def with_neighbours(rows: DataFrame, timeline: Timeline, carried: Sequence[str] = ()) -> DataFrame:
+    """Add ``previous`` and ``next``: the adjacent rows' order and ``carried`` columns; null at a sequence's ends."""
+    point, inside, outside = F.struct(*timeline.order, *carried), timeline.within_slice(), timeline.across_slices()
+    sliced, hot = timeline.cut(rows)
+    seams = hot.groupBy(*timeline.slice_keys).agg(
+        F.lag(F.max(point)).over(outside).alias("_before"), F.lead(F.min(point)).over(outside).alias("_after")
+    )
+    linked = sliced.withColumns({"previous": F.lag(point).over(inside), "next": F.lead(point).over(inside)})
+    return linked.join(seams, timeline.slice_keys, "left").select(
+        *rows.columns, F.coalesce("previous", "_before").alias("previous"), F.coalesce("next", "_after").alias("next")
     )
-    return linked.where(~at_cut).unionByName(stitched).drop(_SLICE)
 
 
 def with_earlier_max(rows: DataFrame, timeline: Timeline, column: str, name: str) -> DataFrame:
     """Add as ``name`` the greatest value of a column over all earlier rows; null for a sequence's first row."""
-    before = (Window.unboundedPreceding, -1)
-    local = timeline.cut(rows).withColumn(name, F.max(column).over(timeline.within_slice().rowsBetween(*before)))
-    peaks = local.groupBy(*timeline.slice_keys).agg(F.max(F.greatest(name, column)).alias("_peak"))
-    carried = F.max("_peak").over(timeline.across_slices().rowsBetween(*before)).alias("_carried")
-    joined = local.join(peaks.select(*timeline.slice_keys, carried).hint("merge"), timeline.slice_keys)
+    sliced, hot = timeline.cut(rows)
+    carried = F.max(F.max(column)).over(timeline.across_slices().rowsBetween(*_BEFORE))
+    seams = hot.groupBy(*timeline.slice_keys).agg(carried.alias("_carried"))
+    local = sliced.withColumn(name, F.max(column).over(timeline.within_slice().rowsBetween(*_BEFORE)))
+    joined = local.join(seams, timeline.slice_keys, "left")
     return joined.select(*rows.columns, F.greatest(name, "_carried").alias(name))
 
 
@@ -75,27 +104,26 @@ def collapse_runs(rows: DataFrame, timeline: Timeline, state: Sequence[str], tot
     """One row per maximal run of consecutive rows that are equal in the ``state`` columns, nulls included.
 
     ``totals`` maps columns to aggregates that can be applied to their own results, such as ``F.sum`` or ``F.min``.
-    A run has its keys, its ``run_no`` from 1, its state, those totals, and ``next_<peek>``: the following run's
+    A run has its key, its ``run_no`` from 1, its state, those totals, and ``next_<peek>``: the following run's
     total ``peek``, null for the last run.
     """
-    pieces = _pieces(rows, timeline, state, totals, peek)
-    joined = pieces.join(_seams(pieces, timeline, state, totals, peek).hint("merge"), timeline.slice_keys)
-    whole = F.when(F.col("_next").isNull(), F.col("_last_run")).otherwise(F.struct(*totals, "_next"))
-    return joined.where((F.col("_piece") > 1) | ~F.col("_continues")).select(
-        *timeline.keys,
-        (F.col("_first_run_no") + F.col("_piece") - 1).alias("run_no"),
+    pieces, hot_pieces = (_pieces(part, timeline, state, totals, peek) for part in timeline.cut(rows))
+    joined = pieces.join(_run_seams(hot_pieces, timeline, state, totals, peek), timeline.slice_keys, "left")
+    whole = F.coalesce(F.when(F.col("_next").isNull(), F.col("_last_run")), F.struct(*totals, "_next"))
+    return joined.where((F.col("_piece") > 1) | ~F.col("_continues").eqNullSafe(True)).select(
+        timeline.key,
+        (F.coalesce("_first_run_no", F.lit(1)) + F.col("_piece") - 1).alias("run_no"),
         *state,
         *(whole[name].alias(name) for name in totals),
         whole["_next"][peek].alias(f"next_{peek}"),
     )
 
 
-def _pieces(rows: DataFrame, timeline: Timeline, state: Sequence[str], totals: Totals, peek: str) -> DataFrame:
+def _pieces(sliced: DataFrame, timeline: Timeline, state: Sequence[str], totals: Totals, peek: str) -> DataFrame:
     """The runs inside each slice, numbered as ``_piece``. ``_next`` is null for a slice's last."""
     inside, current = timeline.within_slice(), F.struct(*state)
     return (
-        timeline.cut(rows)
-        .withColumn("_opens", ~current.eqNullSafe(F.lag(current).over(inside)))
+        sliced.withColumn("_opens", ~current.eqNullSafe(F.lag(current).over(inside)))
         .withColumn("_piece", F.count_if("_opens").over(inside.rowsBetween(*_SO_FAR)))
         .groupBy(*timeline.slice_keys, "_piece", *state)
         .agg(*(aggregate(name).alias(name) for name, aggregate in totals.items()))
@@ -103,7 +131,7 @@ def _pieces(rows: DataFrame, timeline: Timeline, state: Sequence[str], totals: T
     )
 
 
-def _seams(pieces: DataFrame, timeline: Timeline, state: Sequence[str], totals: Totals, peek: str) -> DataFrame:
+def _run_seams(pieces: DataFrame, timeline: Timeline, state: Sequence[str], totals: Totals, peek: str) -> DataFrame:
     """What a slice needs to know of the others, worked out from the first and last piece of each.
 
     That is whether its first piece ``_continues`` an earlier run, the ``_first_run_no``, and the totals of the
@@ -112,7 +140,7 @@ def _seams(pieces: DataFrame, timeline: Timeline, state: Sequence[str], totals:
     outside, current, is_first = timeline.across_slices("_piece"), F.struct(*state), F.col("_piece") == 1
     continues = current.eqNullSafe(F.lag(current).over(outside))
     new_runs = F.when(is_first, (~continues).cast("int")).otherwise(F.col("_piece") - 1)
-    run = Window.partitionBy(*timeline.keys, "_run_no")
+    run = Window.partitionBy(timeline.key, "_run_no")
     whole_run = F.struct(
         *(aggregate(name).over(run).alias(name) for name, aggregate in totals.items()),
         F.max_by("_next", _SLICE).over(run).alias("_next"),

@@ -5,12 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.csv_text import is_part_file
-from skyledger.operators.files import rows_of_files
-from skyledger.operators.latest import top_rows
 from skyledger.schemas import ARCHIVE_ROW
 from skyledger.sources import tables
-from skyledger.sources.archive_folder import DEFAULT_FILE_CAP, ArchiveFolder
+from skyledger.sources.archive_folder import ArchiveFolder
 from skyledger.sources.catalog import (
     History,
     load_history,
@@ -19,7 +16,7 @@ from skyledger.sources.catalog import (
     temporary_table,
     working_database,
 )
-from skyledger.sources.packed_files import restored_archive_folder
+from skyledger.sources.packed_files import PackedFiles, restored_archive_folder
 from skyledger.sources.workspace import new_folder, unique_name
 
 PREVIEW_ROWS = 20
@@ -54,39 +51,25 @@ def archive_files_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return ArchiveFolder(spark, restored_archive_folder(spark, data_dir)).read()
 
 
-def rows_of_newest_files(files: DataFrame, count: int = DEFAULT_FILE_CAP) -> DataFrame:
-    """The rows of a packed folder's most recently written part files.
-
-    The cut is found from names and times alone, and then becomes a filter that lets the scan skip older texts.
-    """
-    parts, micros = files.where(is_part_file(F.col("file_name"))), F.unix_micros("modified_at")
-    newest = top_rows(parts, ["modified_at", "file_name"], count)
-    cut = newest.agg(F.min(F.struct(micros, "file_name"))).first()[0]
-    if cut is None:
-        return rows_of_files(parts.limit(0))
-    first_micros, first_name = cut
-    recent = parts.where(F.col("modified_at") >= F.timestamp_micros(F.lit(first_micros)))
-    return rows_of_files(recent.where((micros > first_micros) | (F.col("file_name") >= first_name)))
-
-
 def archive_newest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent history from the 300 most recently written archive files."""
-    return rows_of_newest_files(tables.archive_files(spark, data_dir))
+    return PackedFiles(tables.archive_files(spark, data_dir)).read_last(by="modified")
 
 
 def history_source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """A failover drill: what the history loader serves, and from where, as the table and the folder go away."""
-    folder, no_table = restored_archive_folder(spark, data_dir), unique_name("missing")
+    files = PackedFiles(tables.archive_files(spark, data_dir))
+    no_table, no_folder = unique_name("missing"), ArchiveFolder(spark, new_folder(spark, "missing"))
     with (
         stored_readings_table(spark, data_dir) as table,
         temporary_table(tables.empty_table(spark, ARCHIVE_ROW)) as empty,
     ):
         outcomes = [
-            _describe("table", load_history(spark, table, folder)),
-            _describe("empty_table", load_history(spark, empty, folder)),
-            _describe("missing_table", load_history(spark, no_table, folder)),
-            _describe("table_not_preferred", load_history(spark, table, folder, prefer_table=False)),
-            _describe("nothing", load_history(spark, no_table, new_folder(spark, "missing"))),
+            _describe("table", load_history(spark, table, files)),
+            _describe("empty_table", load_history(spark, empty, files)),
+            _describe("missing_table", load_history(spark, no_table, files)),
+            _describe("table_not_preferred", load_history(spark, table, files, prefer_table=False)),
+            _describe("nothing", load_history(spark, no_table, no_folder)),
         ]
     return reduce(DataFrame.unionByName, outcomes)
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.boards import Watchlist
 from skyledger.operators.latest import DEFAULT_ROW_CAP
+from skyledger.sources.archive_folder import ArchiveFolder
 from skyledger.sources.catalog import load_history, stored_readings_table
 from skyledger.sources.packed_files import restored_archive_folder
+from skyledger.sources.part_files import DEFAULT_FILE_CAP
 from skyledger.sources.topics import replay
 from skyledger.sources.workspace import unique_name
 from skyledger.streaming.live_state import LiveBoard
@@ -33,10 +35,15 @@ def stored_board(
         return watchlist.stored_board(load_history(spark, table, row_cap=row_cap).rows)
 
 
-def stored_board_from_files(spark: SparkSession, data_dir: str, watchlist: Watchlist = Watchlist()) -> DataFrame:
-    """The stored board while the archive table is unavailable and the CSV folder has to serve."""
-    history = load_history(spark, unique_name("missing"), restored_archive_folder(spark, data_dir))
-    return watchlist.stored_board(history.rows)
+def stored_board_from_files(
+    spark: SparkSession, data_dir: str, watchlist: Watchlist = Watchlist(), file_cap: int | None = DEFAULT_FILE_CAP
+) -> DataFrame:
+    """The stored board while the archive table is unavailable and the CSV folder has to serve.
+
+    Only the folder's last ``file_cap`` files by name count.
+    """
+    folder = ArchiveFolder(spark, restored_archive_folder(spark, data_dir, file_cap))
+    return watchlist.stored_board(load_history(spark, unique_name("missing"), folder, file_cap=file_cap).rows)
 
 
 def serve_board(source: str, live: Callable[[], DataFrame], stored: Callable[[], DataFrame]) -> DataFrame:

@@ -110,10 +110,11 @@ def smooth_hourly_means(archive: DataFrame, half_life_hours: float = 6.0) -> Dat
     city = Window.partitionBy("city_name")
     hours_since = F.col("hour_no") - F.lag("hour_no").over(city.orderBy(block, "hour_no"))
     own_weight = F.coalesce(1 - F.pow(0.5, hours_since / half_life_hours), F.lit(1.0))
+    hours_into_block = F.col("hour_no") - block * _HALF_LIVES_PER_BLOCK * half_life_hours
     terms = (
         hourly_means(archive)
         .withColumn("block", F.floor(half_lives / _HALF_LIVES_PER_BLOCK))
-        .withColumn("growth", F.pow(2.0, (F.col("hour_no") - block * _HALF_LIVES_PER_BLOCK * half_life_hours) / half_life_hours))
+        .withColumn("growth", F.pow(2.0, hours_into_block / half_life_hours))
         .withColumn("term", own_weight * F.col("mean_temperature") * F.col("growth"))
     )
     own_block = F.sum("term").over(Window.partitionBy("city_name", block).orderBy("hour_no"))

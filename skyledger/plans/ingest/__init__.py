@@ -1,12 +1,8 @@
 """Jobs on the way in: requests, responses and published messages."""
 
 from skyledger.plans.ingest.fetch_log import fetch_failure_streaks, fetch_health_hourly, fetch_local_times
-from skyledger.plans.ingest.publishing import (
-    fetch_to_board,
-    ingest_publish,
-    ingest_without_placeholders,
-    poll_request_urls,
-)
+from skyledger.plans.ingest.poll_list import poll_list_audit, poll_request_urls
+from skyledger.plans.ingest.publishing import fetch_to_board, ingest_publish, ingest_without_placeholders
 
 __all__ = [
     "fetch_failure_streaks",
@@ -15,5 +11,6 @@ __all__ = [
     "fetch_to_board",
     "ingest_publish",
     "ingest_without_placeholders",
+    "poll_list_audit",
     "poll_request_urls",
 ]

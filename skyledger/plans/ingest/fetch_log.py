@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DEFAULT_ZONE, HOUR, MINUTE, instant_period, local_time_text, utc_offset_seconds
 from skyledger.operators.responses import CLIENT_ERROR, MISSING_KEY, NO_ANSWER, NOT_OBJECT, SERVER_ERROR, judge_fetches
-from skyledger.operators.timelines import Timeline, collapse_runs
+from skyledger.operators.timelines import Timeline, collapse_runs, probe
 from skyledger.sources import tables
 
+_FETCH_ORDER = ("fetched_at", "fetch_id")
 # IANA zone names that Java does not list. Spark resolves all but ROC, an old name of Asia/Taipei.
 _UNLISTED_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST", "ROC")
 
@@ -55,17 +56,9 @@ def fetch_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_failure_streaks(fetches: DataFrame, min_failures: int = 3) -> DataFrame:
     """Each city's runs of consecutive failed fetches; ``recovered_at`` is null while a run lasts."""
-    order = ["fetched_at", "fetch_id"]
-    outcomes = judge_fetches(fetches.where(F.col("city_id").isNotNull())).select(
-        "city_id",
-        *order,
-        F.col("cause").isNotNull().alias("failed"),
-        F.struct(*order).alias("start"),
-        F.lit(1).alias("failures"),
-    )
-    timeline = Timeline(["city_id"], order, instant_period(F.col("fetched_at"), HOUR))
+    timeline = Timeline("city_id", _FETCH_ORDER, F.unix_millis("fetched_at")).fitted(_outcomes(probe(fetches)))
     totals = {"start": F.min, "fetched_at": F.max, "failures": F.sum}
-    runs = collapse_runs(outcomes, timeline, ["failed"], totals, peek="start")
+    runs = collapse_runs(_outcomes(fetches), timeline, ["failed"], totals, peek="start")
     return runs.where(F.col("failed") & (F.col("failures") >= min_failures)).select(
         "city_id",
         F.col("start.fetch_id").alias("first_fetch_id"),
@@ -81,6 +74,16 @@ def fetch_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_failure_streaks(tables.api_responses(spark, data_dir))
 
 
+def _outcomes(fetches: DataFrame) -> DataFrame:
+    return judge_fetches(fetches.where(F.col("city_id").isNotNull())).select(
+        "city_id",
+        *_FETCH_ORDER,
+        F.col("cause").isNotNull().alias("failed"),
+        F.struct(*_FETCH_ORDER).alias("start"),
+        F.lit(1).alias("failures"),
+    )
+
+
 def _is_iana_zone(spark: SparkSession, column: str) -> Column:
     """Tests against the zones that Spark's JVM has rules for; offsets and abbreviations do not count."""
     listed = spark.sql("SELECT java_method('java.time.ZoneId', 'getAvailableZoneIds')").first()[0]

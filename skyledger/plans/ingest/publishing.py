@@ -1,4 +1,4 @@
-"""From the poll list and the service's responses to published messages, and on to the board."""
+"""From the service's responses to published messages, and on to the board."""
 
 from dataclasses import replace
 
@@ -12,18 +12,12 @@ from skyledger.schemas import READING_COLUMNS
 from skyledger.sources import tables
 from skyledger.sources.catalog import load_history, register_archive_table, working_database
 from skyledger.sources.topics import EARLIEST, FolderTopic, Topic
-from skyledger.sources.weather_service import request_urls
 from skyledger.sources.workspace import materialize, new_folder, unique_name
 from skyledger.streaming.archive import ArchiveSink, run_archive
 from skyledger.streaming.poller import QUARANTINED_FETCH, publish_fetches, publish_readings
 from skyledger.streaming.running import DRAIN
 
 
-def poll_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request address for every named city on the poll list, without the access key."""
-    return request_urls(tables.poll_cities(spark, data_dir)).select("city_id", "url")
-
-
 def ingest_publish(
     spark: SparkSession, data_dir: str, topic: Topic | None = None, zone: str = DEFAULT_ZONE
 ) -> DataFrame:

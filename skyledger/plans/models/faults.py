@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, clock_period
 from skyledger.functions.measures import (
-    TEMPERATURE_RANGE,
     clamp,
+    has_kelvin_temperature,
     has_plausible_humidity,
     has_plausible_temperature,
     looks_like_placeholder,
@@ -37,8 +37,6 @@ STUCK_OBSERVED_HOURS, STUCK_SPAN_HOURS = 3, 6
 # The stuck score falls from 1 to 0 as a day's range grows to this share of the city's usual one.
 STUCK_RANGE_SHARE = 0.02
 
-_KELVIN_OFFSET = 273.15
-
 
 def score_faults(archive: DataFrame) -> DataFrame:
     """Every reading with its ``expected_temperature`` and one score from 0 to 1 per kind of fault.
@@ -118,11 +116,12 @@ def _scores() -> dict[str, Column]:
     def noises_off(celsius: Column) -> Column:
         return F.abs(celsius - F.col("expected_temperature")) / F.col("noise")
 
-    is_kelvin = (temperature - _KELVIN_OFFSET).between(*TEMPERATURE_RANGE)
+    is_kelvin = has_kelvin_temperature()
     is_fahrenheit = (noises_off((temperature - 32) / 1.8) < 1) & (noises_off(temperature) > SPIKE_NOISES[1])
     is_impossible = ~has_plausible_humidity() | (~has_plausible_temperature() & ~is_kelvin)
     # Real weather can equal the placeholder, so it is less certainly invented where it is just what was expected.
-    placeholder_score = F.coalesce(FAULTY_FROM + (1 - FAULTY_FROM) * _ramp(noises_off(temperature), 0.0, 2.0), F.lit(1.0))
+    unexpectedness = F.coalesce(_ramp(noises_off(temperature), 0.0, 2.0), F.lit(1.0))
+    placeholder_score = FAULTY_FROM + (1 - FAULTY_FROM) * unexpectedness
     return {
         "unit": F.when(is_kelvin | is_fahrenheit, 1.0),
         "invented": F.when(is_impossible, 1.0).when(looks_like_placeholder(), placeholder_score),

@@ -60,7 +60,9 @@ def forecast_next_hour(archive: DataFrame, trained_until: datetime) -> DataFrame
     )
 
 
-def forecast_hourly_temperature(spark: SparkSession, data_dir: str, trained_until: datetime = TRAINED_UNTIL) -> DataFrame:
+def forecast_hourly_temperature(
+    spark: SparkSession, data_dir: str, trained_until: datetime = TRAINED_UNTIL
+) -> DataFrame:
     """Next-hour forecasts for the archive's last days, beside the truth and the previous hour's value."""
     return forecast_next_hour(tables.stored_readings(spark, data_dir), trained_until)
 

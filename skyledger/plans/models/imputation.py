@@ -85,10 +85,11 @@ def _city_moments(training: DataFrame) -> DataFrame:
 
 def _fit(cities: DataFrame) -> tuple[list[float], float]:
     """The shared slopes of the inputs, and the level of a city about which nothing is known."""
+    pooled = (F.sum(F.col("readings") * F.col("covariances")[pair]) for pair in range(len(_PAIRS)))
     totals = cities.agg(
         F.count("*").alias("cities"),
         F.array(*map(F.avg, _VARIABLES)).alias("means"),
-        F.array(*(F.sum(F.col("readings") * F.col("covariances")[pair]) for pair in range(len(_PAIRS)))).alias("scatter"),
+        F.array(*pooled).alias("scatter"),
     ).first()
     if totals.cities == 0:
         return [0.0] * len(_INPUTS), sum(HUMIDITY_RANGE) / 2

@@ -2,11 +2,17 @@
 
 from skyledger.plans.quality.contents import archive_quality_daily, placeholder_impact, stored_times_to_utc
 from skyledger.plans.quality.coverage import reading_gaps, stale_cities
-from skyledger.plans.quality.delivery import late_arrival_report, topic_archive_reconciliation, topic_offset_audit
+from skyledger.plans.quality.delivery import (
+    delivery_delay_hourly,
+    late_arrival_report,
+    topic_archive_reconciliation,
+    topic_offset_audit,
+)
 from skyledger.plans.quality.spikes import temperature_spikes
 
 __all__ = [
     "archive_quality_daily",
+    "delivery_delay_hourly",
     "late_arrival_report",
     "placeholder_impact",
     "reading_gaps",

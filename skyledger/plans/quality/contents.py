@@ -6,7 +6,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import DAY, DEFAULT_ZONE, clock_seconds, local_seconds, utc_offset_seconds
 from skyledger.functions.measures import (
     PLACEHOLDER_CITY,
     has_name,
@@ -14,8 +13,7 @@ from skyledger.functions.measures import (
     has_plausible_temperature,
     looks_like_placeholder,
 )
-from skyledger.operators.readings import local_date, plausible_readings, with_event_time
-from skyledger.operators.shaping import evaluate_once
+from skyledger.operators.readings import local_date, plausible_readings, with_event_time, with_utc_time
 from skyledger.schemas import ARCHIVE_COLUMNS, READING_COLUMNS
 from skyledger.sources import tables
 
@@ -68,27 +66,6 @@ def placeholder_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_placeholders(tables.stored_readings(spark, data_dir))
 
 
-def with_utc_time(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Add ``utc_time``, the instant at which the zone's clock showed ``creation_time``, and ``time_status``.
-
-    The status is ``ok``, ``ambiguous`` (shown twice; the earlier instant is given), ``skipped`` (never shown) or
-    ``invalid``. The last two have no instant.
-    """
-    shown, instant = F.col("shown"), F.col("instant")
-    timed = with_event_time(readings).withColumn("shown", clock_seconds(F.col("event_time")))
-    placed = evaluate_once(timed, "instant", F.to_utc_timestamp(F.timestamp_seconds(shown), zone))
-    # A time comes twice if it also fits the offset that is in force a day later.
-    second_chance = F.timestamp_seconds(shown - utc_offset_seconds(F.timestamp_seconds(F.unix_seconds(instant) + DAY), zone))
-    exists = local_seconds(instant, zone) == shown
-    status = (
-        F.when(shown.isNull(), "invalid")
-        .when(~exists, "skipped")
-        .when((second_chance > instant) & (local_seconds(second_chance, zone) == shown), "ambiguous")
-        .otherwise("ok")
-    )
-    return placed.select(*readings.columns, F.when(exists, instant).alias("utc_time"), status.alias("time_status"))
-
-
 def stored_times_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived reading with its true UTC instant."""
     return with_utc_time(tables.stored_readings(spark, data_dir).select(*READING_COLUMNS))

@@ -31,9 +31,8 @@ def find_stale_cities(
         .groupBy("city_name")
         .agg(F.max("event_time").alias("last_time"))
     )
-    per_city = (
-        with_canonical_name(per_spelling, rules=rules).groupBy("canonical_name").agg(F.max("last_time").alias("last_time"))
-    )
+    named = with_canonical_name(per_spelling, rules=rules)
+    per_city = named.groupBy("canonical_name").agg(F.max("last_time").alias("last_time"))
     polled = with_canonical_name(cities.where(F.col("city_query").isNotNull()), "city_query", rules)
     silence = clock_seconds(now) - clock_seconds(F.col("last_time"))
     return (
@@ -49,20 +48,14 @@ def stale_cities(spark: SparkSession, data_dir: str, checked_at: datetime = STAL
 
 
 def find_gaps(archive: DataFrame, min_seconds: int = HOUR, usual_steps: int = 3) -> DataFrame:
-    """The steps between a city's readings that exceed both ``min_seconds`` and a multiple of its median step.
-
-    Short steps only matter to the median, so they are counted by length. That leaves a city at most one row per
-    length up to ``min_seconds`` and one per long step, however often it is polled.
-    """
-    step = F.col("step")
-    steps = (
-        _steps_between_readings(archive)
-        .groupBy("city_name", "step", F.when(step > min_seconds, F.col("start")).alias("start"))
-        .agg(F.count("*").alias("steps"))
-    )
-    city = Window.partitionBy("city_name")
+    """The steps between a city's readings that exceed both ``min_seconds`` and a multiple of its median step."""
+    step, city = F.col("step"), Window.partitionBy("city_name")
     reaches_half = 2 * F.sum("steps").over(city.orderBy("step")) >= F.sum("steps").over(city)
-    judged = steps.withColumn("upper_half", F.when(reaches_half, step)).withColumn("usual", F.min("upper_half").over(city))
+    judged = (
+        _count_steps(archive, min_seconds)
+        .withColumn("upper_half", F.when(reaches_half, step))
+        .withColumn("usual", F.min("upper_half").over(city))
+    )
     return judged.where((step > min_seconds) & (step > usual_steps * F.col("usual"))).select(
         "city_name",
         clock_from_seconds(F.col("start")).alias("gap_start"),
@@ -77,19 +70,26 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_gaps(tables.stored_readings(spark, data_dir))
 
 
-def _steps_between_readings(archive: DataFrame) -> DataFrame:
-    """The ``start`` and length, in clock seconds, of every ``step`` from one of a city's distinct times to the next.
+def _count_steps(archive: DataFrame, min_seconds: int) -> DataFrame:
+    """The ``steps`` between a city's distinct times, by their length ``step``; long ones also have their ``start``.
 
     Times are gathered per day, so a set has at most 86,400 members and copies never leave the task that read them.
+    Steps that add up to a day have at most 415 different lengths, so even the busiest city keeps few rows.
     """
-    times = F.col("times")
+    times, step = F.col("times"), (F.col("end") - F.col("start")).alias("step")
     days = (
         timed_readings(archive)
         .groupBy("city_name", local_date())
         .agg(F.sort_array(F.collect_set(clock_seconds(F.col("event_time")))).alias("times"))
     )
     neighbours = F.arrays_zip(times.alias("start"), F.slice(times, 2, F.size(times)).alias("end"))
+    within_days = (
+        days.select("city_name", "local_date", F.inline(neighbours))
+        .groupBy("city_name", "local_date", step, F.when(step > min_seconds, F.col("start")).alias("start"))
+        .agg(F.count("*").alias("steps"))
+        .drop("local_date")
+    )
     next_morning = F.lead(F.array_min(times)).over(Window.partitionBy("city_name").orderBy("local_date"))
-    overnight = days.select("city_name", F.array_max(times).alias("start"), next_morning.alias("end"))
-    pairs = days.select("city_name", F.inline(neighbours)).unionByName(overnight).where(F.col("end").isNotNull())
-    return pairs.select("city_name", "start", (F.col("end") - F.col("start")).alias("step"))
+    nights = days.select("city_name", F.array_max(times).alias("start"), next_morning.alias("end"))
+    overnight = nights.select("city_name", step, "start", F.lit(1).alias("steps"))
+    return within_days.unionByName(overnight).where(F.col("step").isNotNull())

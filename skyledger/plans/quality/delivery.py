@@ -1,18 +1,19 @@
-"""Checks on delivery: lost offsets, late messages, and differences between the topic and the archive."""
+"""Checks on delivery: lost offsets, late and slow messages, and differences between the topic and the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import HOUR, clock_seconds, instant_period
+from skyledger.functions.clock import DEFAULT_ZONE, HOUR, clock_seconds, instant_period
 from skyledger.operators.messages import accepted_messages, to_archive_rows
-from skyledger.operators.readings import local_date, timed_readings, with_event_time
-from skyledger.operators.timelines import Timeline, with_earlier_max, with_neighbours
+from skyledger.operators.quantiles import exact_quantiles
+from skyledger.operators.readings import local_date, timed_readings, with_event_time, with_utc_time
+from skyledger.operators.timelines import Timeline, probe, with_earlier_max, with_neighbours
 from skyledger.schemas import ARRIVAL_COLUMNS, READING_COLUMNS
 from skyledger.sources import tables
 
 _WORD_SHIFT = 6
 _WORD_BITS = 1 << _WORD_SHIFT
-_SLICE_SHIFT = 18
+_WORDS_PER_SLICE = 250_000
 
 
 def audit_offsets(messages: DataFrame) -> DataFrame:
@@ -29,10 +30,11 @@ def audit_offsets(messages: DataFrame) -> DataFrame:
         .agg(F.bin(F.bit_or(bit)).alias("digits"), F.count("*").alias("messages"))
         .withColumns({"first": base + F.instr(F.reverse(digits), "1") - 1, "last": base + F.length(digits) - 1})
     )
-    timeline = Timeline(["partition_no"], ["word_no"], F.shiftright("word_no", _SLICE_SHIFT))
+    timeline = Timeline("partition_no", ["word_no"], F.col("word_no"), _WORDS_PER_SLICE)
     inside = F.transform(F.split(F.btrim(digits, F.lit("0")), "1+"), lambda zeros: F.length(zeros).cast("bigint"))
     before = F.col("first") - F.col("previous.last") - 1
     gaps = F.filter(F.array_append(inside, before), lambda size: size > 0)
+    missing = F.aggregate("sizes", F.lit(0).cast("bigint"), lambda total, size: total + size)
     return (
         with_neighbours(words, timeline, ["last"])
         .withColumn("sizes", gaps)
@@ -42,7 +44,7 @@ def audit_offsets(messages: DataFrame) -> DataFrame:
             F.min("first").alias("first_offset"),
             F.max("last").alias("last_offset"),
             F.sum(F.size("sizes")).alias("gaps"),
-            F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda total, size: total + size)).alias("missing_offsets"),
+            F.sum(missing).alias("missing_offsets"),
             F.coalesce(F.max(F.array_max("sizes")), F.lit(0)).alias("largest_gap"),
         )
     )
@@ -58,13 +60,10 @@ def measure_lateness(messages: DataFrame) -> DataFrame:
 
     ``live_is_outdated`` says that the last arrival, which live views show, is one of them.
     """
-    arrivals = timed_readings(accepted_messages(messages)).select(
-        "city_name", *ARRIVAL_COLUMNS, clock_seconds(F.col("event_time")).alias("seconds")
-    )
-    timeline = Timeline(["city_name"], ARRIVAL_COLUMNS, instant_period(F.col("msg_time"), HOUR))
+    timeline = Timeline("city_name", ARRIVAL_COLUMNS, F.unix_millis("msg_time")).fitted(_arrivals(probe(messages)))
     lag = F.greatest(F.col("newest_before") - F.col("seconds"), F.lit(0))
     return (
-        with_earlier_max(arrivals, timeline, "seconds", "newest_before")
+        with_earlier_max(_arrivals(messages), timeline, "seconds", "newest_before")
         .groupBy("city_name")
         .agg(
             F.count("*").alias("messages"),
@@ -80,6 +79,31 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_lateness(tables.topic_messages(spark, data_dir))
 
 
+def measure_delays(messages: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Per UTC hour of arrival: exact quantiles of the whole seconds from a reading's fetch to the topic.
+
+    The median shows a slow producer or broker, and the upper quantiles show backlogs being sent. A negative delay
+    means that a producer's clock is ahead. Readings whose local time is no single instant are left out.
+    """
+    placed = with_utc_time(accepted_messages(messages), zone).where(F.col("time_status") == "ok")
+    delays = placed.select(
+        F.timestamp_seconds(instant_period(F.col("msg_time"), HOUR) * HOUR).alias("hour_start"),
+        (F.unix_seconds("msg_time") - F.unix_seconds("utc_time")).alias("delay"),
+    )
+    return exact_quantiles(delays, ["hour_start"], {"delay": [0.5, 0.95, 0.99]}).select(
+        "hour_start",
+        F.col("delay_count").alias("messages"),
+        F.col("delay")[0].alias("median_seconds"),
+        F.col("delay")[1].alias("p95_seconds"),
+        F.col("delay")[2].alias("p99_seconds"),
+    )
+
+
+def delivery_delay_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old readings are by the time they reach the topic, hour by hour."""
+    return measure_delays(tables.topic_messages(spark, data_dir))
+
+
 def reconcile(messages: DataFrame, archive: DataFrame) -> DataFrame:
     """Per day: the rows on either side, and how many of them pair up one to one by name, time and measures."""
     delivered = to_archive_rows(messages).select(*READING_COLUMNS, F.lit(True).alias("in_topic"))
@@ -107,3 +131,8 @@ def reconcile(messages: DataFrame, archive: DataFrame) -> DataFrame:
 def topic_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, whether the archive holds what the topic delivered."""
     return reconcile(tables.topic_messages(spark, data_dir), tables.stored_readings(spark, data_dir))
+
+
+def _arrivals(messages: DataFrame) -> DataFrame:
+    seconds = clock_seconds(F.col("event_time")).alias("seconds")
+    return timed_readings(accepted_messages(messages)).select("city_name", *ARRIVAL_COLUMNS, seconds)

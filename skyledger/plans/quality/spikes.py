@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import DAY, HOUR, clock_from_seconds, clock_seconds
+from skyledger.functions.clock import HOUR, clock_from_seconds, clock_seconds
 from skyledger.operators.readings import finite_readings
-from skyledger.operators.timelines import Timeline, with_neighbours
+from skyledger.operators.timelines import Timeline, probe, with_neighbours
 from skyledger.sources import tables
 
 
 def find_spikes(archive: DataFrame, min_jump: float = 10.0, max_distance_seconds: int = 6 * HOUR) -> DataFrame:
     """The points at least ``min_jump`` degrees, to two decimals, above or below both of their near neighbours."""
-    order = ["seconds", "temperature"]
-    seconds, temperature = map(F.col, order)
-    points = finite_readings(archive).select("city_name", clock_seconds(F.col("event_time")).alias("seconds"), temperature)
-    linked = with_neighbours(points.distinct(), Timeline(["city_name"], order, F.floor(seconds / DAY)), order)
+    seconds, temperature = F.col("seconds"), F.col("temperature")
+    timeline = Timeline("city_name", ["seconds", "temperature"], seconds).fitted(_points(probe(archive)))
+    linked = with_neighbours(_points(archive), timeline)
 
     before, after = F.col("previous.temperature"), F.col("next.temperature")
     jump = F.greatest(temperature - F.greatest(before, after), F.least(before, after) - temperature)
@@ -37,3 +36,8 @@ def find_spikes(archive: DataFrame, min_jump: float = 10.0, max_distance_seconds
 def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived temperatures that are ten degrees or more off both neighbours."""
     return find_spikes(tables.stored_readings(spark, data_dir))
+
+
+def _points(archive: DataFrame) -> DataFrame:
+    seconds = clock_seconds(F.col("event_time")).alias("seconds")
+    return finite_readings(archive).select("city_name", seconds, "temperature").distinct()

@@ -11,7 +11,8 @@ from skyledger.operators.splitting import earlier_and_later
 from skyledger.operators.summaries import DAILY_KEYS, DAILY_SUMMARY, merge_summaries, summarize, temperature_figures
 from skyledger.sources import tables
 from skyledger.sources.archive_folder import ArchiveFolder
-from skyledger.sources.packed_files import restored_archive_folder, unpack_files
+from skyledger.sources.packed_files import PackedFiles, restored_archive_folder
+from skyledger.sources.part_files import PartFiles
 from skyledger.sources.table_set import Table, TableSet
 from skyledger.sources.workspace import new_folder
 
@@ -28,7 +29,7 @@ class CompactedArchive:
         readings = Table(f"{FILE_ROW}, local_date date", partition_by=("local_date",))
         self._store = TableSet(spark, folder, {"readings": readings, "loaded": _LOADED_FILES})
 
-    def refresh(self, source: ArchiveFolder) -> int:
+    def refresh(self, source: PartFiles) -> int:
         """Add the rows of new files and return their number. Nothing is committed unless all of them arrived."""
         with self._store.commit() as commit:
             new = source.read_new(commit.read("loaded"))
@@ -74,7 +75,7 @@ class DailySummary:
         """Write the starting table from archived readings. Later calls change nothing."""
         self._store.seed("days", self._summarize(archive))
 
-    def refresh(self, source: ArchiveFolder) -> None:
+    def refresh(self, source: PartFiles) -> None:
         """Fold in the files that were not loaded before."""
         with self._store.commit() as commit:
             new = source.read_new(commit.read("loaded"))
@@ -91,10 +92,13 @@ class DailySummary:
 
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start a daily summary from the archive table, then refresh it twice as the archive files arrive."""
-    summary, inbox = DailySummary(spark, new_folder(spark, "daily_summary")), new_folder(spark, "archive_files")
+    """Start a daily summary from the archive table, then refresh it as the archive files arrive.
+
+    One refresh sees the older half of the files. The next sees them all and loads only the rest.
+    """
+    summary, files = DailySummary(spark, new_folder(spark, "daily_summary")), tables.archive_files(spark, data_dir)
     summary.seed(tables.stored_readings(spark, data_dir))
-    for delivery in earlier_and_later(tables.archive_files(spark, data_dir), "modified_at"):
-        unpack_files(delivery, inbox)
-        summary.refresh(ArchiveFolder(spark, inbox))
+    older_files, _ = earlier_and_later(files, "modified_at")
+    summary.refresh(PackedFiles(older_files))
+    summary.refresh(PackedFiles(files))
     return summary.read()

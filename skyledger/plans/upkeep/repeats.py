@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.readings import local_date, timed_readings
-from skyledger.operators.timelines import Timeline, collapse_runs
+from skyledger.functions.clock import clock_seconds
+from skyledger.operators.readings import timed_readings
+from skyledger.operators.timelines import Timeline, collapse_runs, probe
 from skyledger.schemas import ARCHIVE_ROW
 from skyledger.sources import tables
 from skyledger.sources.table_set import Snapshot, Table, TableSet
 from skyledger.sources.workspace import new_folder
 
-_DEDUPLICATED = {"readings": Table(f"{ARCHIVE_ROW}, copies bigint, conflicting boolean"), "set_aside": Table(ARCHIVE_ROW)}
+_DEDUPLICATED = {
+    "readings": Table(f"{ARCHIVE_ROW}, copies bigint, conflicting boolean"),
+    "set_aside": Table(ARCHIVE_ROW),
+}
+_POLL_ORDER = ("event_time", "temperature", "humidity")
 
 
 def write_deduplicated(archive: DataFrame, folder: str) -> Snapshot:
@@ -38,7 +43,8 @@ def write_deduplicated(archive: DataFrame, folder: str) -> Snapshot:
 
 def archive_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the archive table with one reading per city and second, and return the new table."""
-    return write_deduplicated(tables.stored_readings(spark, data_dir), new_folder(spark, "deduplicated")).read("readings")
+    written = write_deduplicated(tables.stored_readings(spark, data_dir), new_folder(spark, "deduplicated"))
+    return written.read("readings")
 
 
 def to_versions(readings: DataFrame) -> DataFrame:
@@ -46,11 +52,10 @@ def to_versions(readings: DataFrame) -> DataFrame:
 
     A version is valid from its first poll until the next version's first; the last one has no end.
     """
-    order = ["event_time", "temperature", "humidity"]
-    polls = timed_readings(readings).groupBy("city_name", *order).agg(F.count("*").alias("polls"))
+    timeline = Timeline("city_name", _POLL_ORDER, clock_seconds(F.col("event_time"))).fitted(_polls(probe(readings)))
     versions = collapse_runs(
-        polls,
-        Timeline(["city_name"], order, local_date()),
+        _polls(readings),
+        timeline,
         state=["temperature", "humidity"],
         totals={"polls": F.sum, "event_time": F.min},
         peek="event_time",
@@ -69,3 +74,7 @@ def to_versions(readings: DataFrame) -> DataFrame:
 def reading_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as versions of each city's weather, with their intervals of validity."""
     return to_versions(tables.stored_readings(spark, data_dir))
+
+
+def _polls(readings: DataFrame) -> DataFrame:
+    return timed_readings(readings).groupBy("city_name", *_POLL_ORDER).agg(F.count("*").alias("polls"))

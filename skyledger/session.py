@@ -3,16 +3,22 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.app.name": "skyledger",
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Live views run the same plans batch after batch, and together they outgrow the default cache of compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression would take longer than a small batch itself.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(app_name: str = "skyledger") -> SparkSession:
-    """Open or reuse a session. Master, memory and shuffle sizes come from ``spark-submit``."""
-    conf = SparkConf().setAppName(app_name)
-    conf.set("spark.ui.enabled", "false")
-    conf.set("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Open or reuse a session. Master, memory and shuffle sizes come from ``settings`` or from ``spark-submit``."""
+    return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -1,10 +1,7 @@
-"""Read the archive's ``part-*.csv`` files.
-
-A file is usable if it is UTF-8 text with at least one line of five or more fields. Others are skipped whole.
-"""
+"""Read the archive from its folder of CSV files."""
 
 import heapq
-from typing import Literal, NamedTuple
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,82 +9,45 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.csv_text import PART_FILE_PREFIX, PART_FILE_SUFFIX
 from skyledger.functions.json_text import utf8_text
-from skyledger.operators.files import FILE_ROW, rows_of_files, rows_of_lines
+from skyledger.operators.files import rows_of_files, rows_of_lines
 from skyledger.sources.filesystem import Folder, escape_glob, input_files
+from skyledger.sources.part_files import FileOrder, Listing, PartFiles
 from skyledger.sources.tables import empty_table
-from skyledger.sources.workspace import materialize
 
-DEFAULT_FILE_CAP = 300
 # Files up to this size are judged and parsed in one piece, without a shuffle. Larger ones are split over tasks.
 WHOLE_FILE_BYTES = 8 << 20
 
 _PART_FILES = f"{PART_FILE_PREFIX}*{PART_FILE_SUFFIX}"
+_FILE = "content binary, _metadata struct<file_name: string, file_size: bigint, file_modification_time: timestamp>"
 
 
-class NewFiles(NamedTuple):
-    """Files that a job has not loaded yet: their ``file_name``, and the rows of the usable ones."""
-
-    names: DataFrame
-    rows: DataFrame
-
+class ArchiveFolder(PartFiles):
+    """The part files that a folder holds when this object is first read. A missing folder holds none.
 
-class ArchiveFolder:
-    """The part files that a folder holds when this object is made. A missing folder holds none.
-
-    In the folder of a running archive stream only committed files are seen. Every way of choosing files here is
-    a filter on file metadata, which Spark applies before it opens anything.
+    In the folder of a running archive stream only committed files are seen.
     """
 
     def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._whole_file_bytes = whole_file_bytes
-        self._files = self._open("binaryFile") if self._folder.exists() else None
-
-    def read(self) -> DataFrame:
-        """The rows of all usable files, each with its ``file_name``."""
-        return self._read_where(F.lit(True))
-
-    def read_last(self, count: int = DEFAULT_FILE_CAP, by: Literal["name", "modified"] = "name") -> DataFrame:
-        """The rows of the last ``count`` files, among which empty and unusable ones take a place too.
-
-        Part names hold a random id, so only ``by="modified"`` gives the newest files.
-        """
-        if by not in ("name", "modified"):
-            raise ValueError(f"files are ordered by 'name' or 'modified', not {by!r}")
-        # Scans never show empty files, so the cut is found in the listing that Spark already holds.
-        listed = input_files(self._files) if self._files is not None else []
-        names = (unquote(uri.rpartition("/")[2]) for uri in listed)
-        ranks = ((self._folder.modified_millis(name) if by == "modified" else 0, name) for name in names)
-        last = heapq.nlargest(count, ranks)
-        if not last:
-            return empty_table(self._spark, FILE_ROW)
-        first_millis, first_name = last[-1]
-        millis = _modified_millis() if by == "modified" else F.lit(0)
-        return self._read_where((millis > first_millis) | ((millis == first_millis) & (_file_name() >= first_name)))
-
-    def read_new(self, loaded: DataFrame) -> NewFiles | None:
-        """The files whose name is not in ``loaded``, or None if there are none.
-
-        Files older than the oldest new one are not opened, so a run costs what has arrived since the last.
-        """
-        if self._files is None:
-            return None
-        listing = self._files.select(_file_name().alias("file_name"), _modified_millis().alias("millis"))
-        new = materialize(listing.join(loaded, "file_name", "left_anti").hint("rebalance"))
-        oldest = new.agg(F.min("millis")).first()[0]
-        if oldest is None:
-            return None
-        names = new.select("file_name")
-        return NewFiles(names, self._read_where(_modified_millis() >= oldest).join(names, "file_name", "left_semi"))
+
+    @cached_property
+    def _listing(self) -> Listing:
+        files = self._open("binaryFile") if self._folder.exists() else empty_table(self._spark, _FILE)
+        return Listing(files, _file_name(), F.col("_metadata.file_modification_time"))
+
+    def _first_of_last(self, count: int, by: FileOrder) -> tuple[int, str] | None:
+        # Scans never show empty files, so the cut is found in the list of names that Spark already holds.
+        names = (unquote(uri.rpartition("/")[2]) for uri in input_files(self._listing.files))
+        ranks = ((1000 * self._folder.modified_millis(name) if by == "modified" else 0, name) for name in names)
+        return min(heapq.nlargest(count, ranks), default=None)
 
     def _read_where(self, chosen: Column) -> DataFrame:
-        if self._files is None:
-            return empty_table(self._spark, FILE_ROW)
-        name = _file_name().alias("file_name")
+        files, name = self._listing.files, _file_name().alias("file_name")
         is_small = F.col("_metadata.file_size") <= self._whole_file_bytes
-        small = self._files.where(chosen & is_small).select(name, utf8_text(F.col("content")).alias("file_text"))
-        if self._files.where(chosen & ~is_small).isEmpty():
+        small = files.where(chosen & is_small).select(name, utf8_text(F.col("content")).alias("file_text"))
+        if files.where(chosen & ~is_small).isEmpty():
             return rows_of_files(small)
         line = F.regexp_replace(utf8_text(F.col("value")), r"\r\z", "").alias("line")
         large = self._open("text", lineSep="\n").where(chosen & ~is_small).select(name, line)
@@ -97,10 +57,15 @@ class ArchiveFolder:
         return self._spark.read.load(escape_glob(self._folder.path), file_format, pathGlobFilter=_PART_FILES, **options)
 
 
+def pack_folder(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of small text files as one row per file. Spark shows no hidden files and none without a byte."""
+    return spark.read.load(escape_glob(path), "binaryFile").select(
+        _file_name().alias("file_name"),
+        F.col("modificationTime").alias("modified_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
+    )
+
+
 def _file_name() -> Column:
     """The name of the file being read. Spark gives it percent-encoded, with plus signs left as they are."""
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-
-
-def _modified_millis() -> Column:
-    return F.unix_millis("_metadata.file_modification_time")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.latest import DEFAULT_ROW_CAP, newest_rows, top_rows
 from skyledger.schemas import ARCHIVE_COLUMNS, ARCHIVE_ROW
-from skyledger.sources.archive_folder import DEFAULT_FILE_CAP, ArchiveFolder
 from skyledger.sources.filesystem import Folder, input_files
+from skyledger.sources.part_files import DEFAULT_FILE_CAP, PartFiles
 from skyledger.sources.tables import empty_table, stored_readings
 from skyledger.sources.workspace import shared_root, unique_name
 
@@ -22,6 +22,9 @@ DEFAULT_TABLE = "archived_readings"
 WORKING_DATABASE = "skyledger_work"
 MIN_FILES_TO_PROBE = 64
 
+# The CSV parser sets up a buffer per file. At its default size that costs more than parsing a small file.
+_CSV_BUFFER_CHARS = 16_384
+
 _log = logging.getLogger(__name__)
 
 
@@ -59,7 +62,8 @@ def register_archive_table(
         spark.sql(f"DROP TABLE {name}")
     spark.sql(
         f"CREATE TABLE {name} ({ARCHIVE_ROW}) USING csv "
-        f"OPTIONS (multiLine {quoted_line_breaks}) LOCATION {_location(spark, folder)}"
+        f"OPTIONS (multiLine {quoted_line_breaks}, inputBufferSize {_CSV_BUFFER_CHARS}) "
+        f"LOCATION {_location(spark, folder)}"
     )
     return name
 
@@ -99,23 +103,22 @@ def read_archive_table(spark: SparkSession, table: str, row_cap: int | None = No
 def load_history(
     spark: SparkSession,
     table: str,
-    folder: str | None = None,
+    files: PartFiles | None = None,
     *,
     prefer_table: bool = True,
     row_cap: int | None = DEFAULT_ROW_CAP,
     file_cap: int | None = DEFAULT_FILE_CAP,
 ) -> History:
-    """The table's newest ``row_cap`` rows, else all rows of the folder's last ``file_cap`` files by name.
+    """The table's newest ``row_cap`` rows, else all rows of the last ``file_cap`` of the ``files`` by name.
 
-    The folder is used if the table is not preferred, missing or lacks a column; an empty table is an answer.
-    Without a folder either, the history is empty. ``None`` lifts a cap.
+    The files are used if the table is not preferred, missing or lacks a column; an empty table is an answer.
+    Without files either, the history is empty. ``None`` lifts a cap.
     """
     rows = _try_table(spark, table, row_cap) if prefer_table else None
     if rows is not None:
         return History("table", rows)
-    if folder is None:
+    if files is None:
         return History("files", empty_table(spark, ARCHIVE_ROW))
-    files = ArchiveFolder(spark, folder)
     rows = files.read() if file_cap is None else files.read_last(file_cap)
     return History("files", rows.select(*ARCHIVE_COLUMNS))
 

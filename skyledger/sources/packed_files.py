@@ -1,4 +1,4 @@
-"""Restore a folder from its packed form, a table with one row per file."""
+"""The archive folder in packed form: a table with one row per file, which needs no listing however many there are."""
 
 import os
 import uuid
@@ -7,14 +7,41 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.csv_text import is_part_file
+from skyledger.operators.files import rows_of_files
+from skyledger.operators.latest import top_rows
 from skyledger.sources import tables
 from skyledger.sources.filesystem import Folder
+from skyledger.sources.part_files import DEFAULT_FILE_CAP, FileOrder, Listing, PartFiles
 from skyledger.sources.workspace import new_folder
 
 
+class PackedFiles(PartFiles):
+    """The part files among rows of ``file_name``, ``modified_at`` and ``file_text``."""
+
+    def __init__(self, files: DataFrame):
+        self._parts = files.where(is_part_file(F.col("file_name")))
+
+    def last(self, count: int = DEFAULT_FILE_CAP, by: FileOrder = "name") -> DataFrame:
+        """The last ``count`` files, still packed."""
+        return self._parts.where(self._is_among_last(count, by))
+
+    @property
+    def _listing(self) -> Listing:
+        return Listing(self._parts, F.col("file_name"), F.col("modified_at"))
+
+    def _first_of_last(self, count: int, by: FileOrder) -> tuple[int, str] | None:
+        micros = F.unix_micros("modified_at") if by == "modified" else F.lit(0)
+        ranks = self._parts.select(micros.alias("micros"), "file_name")
+        return top_rows(ranks, ranks.columns, count).agg(F.min(F.struct(*ranks.columns))).first()[0]
+
+    def _read_where(self, chosen: Column) -> DataFrame:
+        return rows_of_files(self._parts.where(chosen))
+
+
 def unpack_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``file_text`` to ``folder/file_name`` and return the number of files.
 
@@ -28,10 +55,14 @@ def unpack_files(files: DataFrame, folder: str) -> int:
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def restored_archive_folder(spark: SparkSession, data_dir: str) -> str:
-    """Unpack a data folder's ``archive_files`` into a fresh working folder and return its path."""
-    folder = new_folder(spark, "archive_files")
-    unpack_files(tables.archive_files(spark, data_dir), folder)
+def restored_archive_folder(spark: SparkSession, data_dir: str, file_cap: int | None = None) -> str:
+    """Unpack a data folder's ``archive_files`` into a fresh working folder and return its path.
+
+    For a reader that has a ``file_cap``, only the part files that it would open are written.
+    """
+    files, folder = tables.archive_files(spark, data_dir), new_folder(spark, "archive_files")
+    wanted = files if file_cap is None else PackedFiles(files).last(file_cap)
+    unpack_files(tables.spread_if_small(wanted, tables.table_path(data_dir, "archive_files"), "file_name"), folder)
     return folder
 
 

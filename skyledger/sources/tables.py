@@ -23,7 +23,7 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
 
 
-def spread_for_parsing(rows: DataFrame, path: str, key: str) -> DataFrame:
+def spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:
     """Deal out the rows of a table whose scan would leave most cores idle. Any larger table is left as it is."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -41,13 +41,13 @@ def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained messages of the readings topic."""
     path = table_path(data_dir, "topic_messages")
-    return spread_for_parsing(spark.read.schema(schemas.MESSAGE).parquet(path), path, "msg_offset")
+    return spread_if_small(spark.read.schema(schemas.MESSAGE).parquet(path), path, "msg_offset")
 
 
 def api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of fetches from the weather service."""
     path = table_path(data_dir, "api_responses")
-    return spread_for_parsing(spark.read.schema(schemas.FETCH).parquet(path), path, "fetch_id")
+    return spread_if_small(spark.read.schema(schemas.FETCH).parquet(path), path, "fetch_id")
 
 
 def archive_files(spark: SparkSession, data_dir: str) -> DataFrame:

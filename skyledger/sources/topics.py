@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.schemas import MESSAGE, column_names
 from skyledger.sources.filesystem import Folder, escape_glob
-from skyledger.sources.tables import empty_table, spread_for_parsing, table_path
+from skyledger.sources.tables import empty_table, spread_if_small, table_path
 
 KAFKA_SCHEME = "kafka://"
 EARLIEST = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -149,4 +149,4 @@ def replay(spark: SparkSession, data_dir: str, *, keep_order: bool = False) -> D
     """
     topic = retained_topic(spark, data_dir)
     source = FolderTopic(topic.path) if keep_order else topic
-    return spread_for_parsing(source.stream(spark), topic.path, "msg_offset")
+    return spread_if_small(source.stream(spark), topic.path, "msg_offset")

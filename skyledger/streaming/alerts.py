@@ -4,18 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import has_name, has_plausible_temperature
-from skyledger.operators.latest import top_rows
 from skyledger.operators.messages import accepted_messages
 from skyledger.operators.readings import finite_readings, plausible_readings
-from skyledger.operators.timelines import Timeline, collapse_runs
+from skyledger.operators.timelines import Timeline, collapse_runs, probe
 from skyledger.schemas import ARRIVAL, ARRIVAL_COLUMNS, column_names
 from skyledger.sources.table_set import Commit, Snapshot, Table
 from skyledger.sources.workspace import cached
 from skyledger.streaming.view import LiveView
 
-# A batch is cut into as many slices of time as its busiest city needs to have about this many rows in each.
-ROWS_PER_SLICE = 100_000
-
 
 class HeatAlerts(LiveView):
     """One alert per city from the reading that reaches ``raise_at`` to the next one at or below ``clear_at``.
@@ -34,22 +30,18 @@ class HeatAlerts(LiveView):
         self.clear_at = clear_at
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        decisive = (F.col("temperature") >= self.raise_at) | (F.col("temperature") <= self.clear_at)
-        readings = accepted_messages(messages).where(has_plausible_temperature() & decisive)
-        return readings.select("city_name", *ARRIVAL_COLUMNS, "temperature")
+        return messages
 
     def merge(self, batch: DataFrame, commit: Commit) -> None:
-        with cached(batch):
-            timeline = _arrival_timeline(batch)
-            if timeline is None:
-                return
-            readings = batch.unionByName(commit.read("open").drop("cleared_at"))
-            with cached(self._alerts(readings, timeline)) as alerts:
-                commit.append("cleared", alerts.where(F.col("cleared_at").isNotNull()))
-                commit.replace("open", alerts.where(F.col("cleared_at").isNull()))
+        timeline = Timeline("city_name", ARRIVAL_COLUMNS, F.unix_millis("msg_time"))
+        readings = self._decisive(batch).unionByName(commit.read("open").drop("cleared_at"))
+        with cached(self._alerts(readings, timeline.fitted(self._decisive(probe(batch))))) as alerts:
+            commit.append("cleared", alerts.where(F.col("cleared_at").isNotNull()))
+            commit.replace("open", alerts.where(F.col("cleared_at").isNull()))
 
     def present(self, snapshot: Snapshot) -> DataFrame:
-        return snapshot.read("cleared").unionByName(snapshot.read("open")).select(
+        alerts = snapshot.read("cleared").unionByName(snapshot.read("open"))
+        return alerts.select(
             "city_name",
             "partition_no",
             "msg_offset",
@@ -58,21 +50,17 @@ class HeatAlerts(LiveView):
             F.col("temperature").alias("peak_temperature"),
         )
 
-    def _alerts(self, readings: DataFrame, timeline: Timeline) -> DataFrame:
-        marked = readings.withColumns({"is_hot": F.col("temperature") >= self.raise_at, "start": F.struct(*ARRIVAL_COLUMNS)})
-        runs = collapse_runs(marked, timeline, ["is_hot"], {"start": F.min, "temperature": F.max}, peek="start")
-        return runs.where("is_hot").select("city_name", "start.*", "temperature", F.col("next_start.msg_time").alias("cleared_at"))
-
+    def _decisive(self, messages: DataFrame) -> DataFrame:
+        is_decisive = (F.col("temperature") >= self.raise_at) | (F.col("temperature") <= self.clear_at)
+        readings = accepted_messages(messages).where(has_plausible_temperature() & is_decisive)
+        return readings.select("city_name", *ARRIVAL_COLUMNS, "temperature")
 
-def _arrival_timeline(batch: DataFrame) -> Timeline | None:
-    """Each city's order of arrival, sliced to suit a batch of seconds or a backlog of days; None if it is empty."""
-    micros = F.unix_micros("msg_time")
-    cities = batch.groupBy("city_name").agg(F.count("*").alias("rows"), (F.max(micros) - F.min(micros)).alias("span"))
-    busiest = top_rows(cities, ["rows", "span"], 1).first()
-    if busiest is None:
-        return None
-    slice_micros = (busiest.span + 1) * ROWS_PER_SLICE / busiest.rows
-    return Timeline(["city_name"], ARRIVAL_COLUMNS, F.floor(micros / max(slice_micros, 1.0)))
+    def _alerts(self, readings: DataFrame, timeline: Timeline) -> DataFrame:
+        marks = {"is_hot": F.col("temperature") >= self.raise_at, "start": F.struct(*ARRIVAL_COLUMNS)}
+        totals = {"start": F.min, "temperature": F.max}
+        runs = collapse_runs(readings.withColumns(marks), timeline, ["is_hot"], totals, peek="start")
+        cleared_at = F.col("next_start.msg_time").alias("cleared_at")
+        return runs.where("is_hot").select("city_name", "start.*", "temperature", cleared_at)
 
 
 class HistoryAnomalies(LiveView):
@@ -104,7 +92,8 @@ class HistoryAnomalies(LiveView):
                 F.avg("temperature").alias("baseline_mean"),
                 F.stddev_samp("temperature").alias("baseline_stddev"),
             )
-            .where((F.col("readings") >= self.MIN_BASELINE_READINGS) & (F.col("baseline_stddev") > self.MIN_BASELINE_STDDEV))
+            .where(F.col("readings") >= self.MIN_BASELINE_READINGS)
+            .where(F.col("baseline_stddev") > self.MIN_BASELINE_STDDEV)
         )
         self.store.seed("baselines", baselines)
 

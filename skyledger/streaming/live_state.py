@@ -190,5 +190,5 @@ class CurrentWeather(LiveView):
 
     @staticmethod
     def _candidates(readings: DataFrame, from_archive: bool) -> DataFrame:
-        origin = F.lit(from_archive)
-        return timed_readings(readings).select(*READING_COLUMNS, origin.alias("from_archive"), origin.alias("city_in_archive"))
+        origin = dict.fromkeys(["from_archive", "city_in_archive"], F.lit(from_archive))
+        return timed_readings(readings).select(*READING_COLUMNS).withColumns(origin)

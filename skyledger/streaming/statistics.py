@@ -51,7 +51,11 @@ class SlidingThroughput(LiveView):
     _COUNTERS = ("messages", "accepted", "placeholders", "payload_bytes")
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, slide_seconds: int = 15 * MINUTE, slides_per_window: int = 4
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        slide_seconds: int = 15 * MINUTE,
+        slides_per_window: int = 4,
     ):
         schema = ", ".join(["pane_start timestamp", *(f"{name} bigint" for name in self._COUNTERS)])
         current = partial(greatest_per_key, keys=["pane_start"], order=["messages"])

@@ -22,7 +22,8 @@ ODD_HUMIDITIES = [None, -1, 0, 100, 255]
 ODD_TIMES = [
     *(None, "", "2024-02-30 10:00:00", "2024-03-09 24:00:00", "2024-03-09 23:59:60", "0000-00-00 00:00:00"),
     *("2024-03-09T10:00:00", "2024-3-09 10:00:00", " 2024-03-09 10:00:00", "2024-03-09 10:00:00\n", "2024-03-09"),
-    *("2000-01-01 00:00:00", "1969-12-31 23:59:59", "2024-04-14 02:30:00", "2024-04-15 00:00:00", "2024-04-14 00:00:00"),
+    *("2000-01-01 00:00:00", "1969-12-31 23:59:59", "2024-04-14 02:30:00", "2024-04-15 00:00:00"),
+    "2024-04-14 00:00:00",
     *("2024-04-01 00:00:00", "2024-03-31 23:59:59", "2024-03-10 02:30:00", "2025-01-20 07:08:09", "pending"),
 ]
 BAD_PAYLOADS = [

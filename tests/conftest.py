@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from skyledger.session import build_session
 from skyledger.sources.workspace import CHECKPOINT_SETTING
 from tests.awkward_data import awkward_tables
 from tests.builders import write_data_folder
@@ -11,17 +12,21 @@ from tests.builders import write_data_folder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A session in a zone whose clock changes fall into the test data, since no result may depend on it."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    """A session that retries a failed task, as a cluster does.
+
+    Its zone has clock changes that fall into the test data, since no result may depend on the session's zone.
+    """
+    session = build_session(
+        {
+            "spark.master": "local[*, 2]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.driver.memory": "4g",
+            # The tests are too short for the optimizing compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get(CHECKPOINT_SETTING, None) is None:

@@ -7,9 +7,10 @@ from pyspark.errors import PythonException
 
 from skyledger.plans.archive.reading import count_table
 from skyledger.schemas import ARCHIVE_COLUMNS, PACKED_FILE
-from skyledger.sources.archive_folder import WHOLE_FILE_BYTES, ArchiveFolder
+from skyledger.sources import tables
+from skyledger.sources.archive_folder import WHOLE_FILE_BYTES, ArchiveFolder, pack_folder
 from skyledger.sources.catalog import load_history, register_archive_table, temporary_table
-from skyledger.sources.packed_files import unpack_files
+from skyledger.sources.packed_files import PackedFiles, restored_archive_folder, unpack_files
 from tests.builders import START, frame, readings, write_files
 from tests.comparison import assert_same_rows
 
@@ -89,7 +90,7 @@ def test_a_managed_table_is_not_replaced(spark, folder):
 def test_history_falls_back_when_the_table_is_missing_or_unfit(spark, folder):
     with temporary_table(spark.range(3)) as unfit:
         for table in (unfit, "no_database.no_table"):
-            history = load_history(spark, table, folder, file_cap=None)
+            history = load_history(spark, table, ArchiveFolder(spark, folder), file_cap=None)
             assert (history.origin, history.rows.count()) == ("files", 5)
 
 
@@ -98,6 +99,18 @@ def test_history_caps_table_rows_unless_told_not_to(spark):
         assert [load_history(spark, table, row_cap=cap).rows.count() for cap in (2, None)] == [2, 5]
 
 
+@pytest.mark.parametrize("by", ["name", "modified"])
+def test_a_folder_and_its_packed_form_give_the_same_last_files(spark, awkward_dir, by):
+    packed = PackedFiles(tables.archive_files(spark, awkward_dir))
+    unpacked = ArchiveFolder(spark, restored_archive_folder(spark, awkward_dir))
+    assert_same_rows(unpacked.read_last(40, by), packed.read_last(40, by))
+
+
+def test_packing_undoes_unpacking_for_visible_files_with_content(spark, awkward_dir):
+    visible = tables.archive_files(spark, awkward_dir).where("file_text <> '' AND file_name NOT RLIKE '^[._]'")
+    assert_same_rows(pack_folder(spark, restored_archive_folder(spark, awkward_dir)), visible)
+
+
 def test_unpacking_restores_text_and_time(spark, tmp_path):
     files = [("part-é 1.csv", START, "a\r\nⴰ"), ("_empty.gz", START - timedelta(days=9), "")]
     target = tmp_path / "restored files"

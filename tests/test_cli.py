@@ -30,6 +30,8 @@ def test_from_the_fetch_log_to_both_boards(run):
 
 def test_storing_and_maintaining_the_archive(run):
     assert "|26.5|2|" in run("store --log @log --topic @topic --folder @csv --progress @progress --database stored")
+    run("pack --folder @csv --into @data/archive_files.parquet")
+    assert "|usable|" in run("run archive_file_audit --data @data")
     assert "added2rows" in run("compact --folder @csv --into @compacted")
     assert "|Fès|2024-04-15|1|" in run("summarize --folder @csv --into @summary")
     assert "inserted2readings" in run("backfill --topic @topic --into @managed")
@@ -41,6 +43,12 @@ def test_a_named_job_writes_its_result(spark, run, awkward_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 500
 
 
+def test_a_jobs_point_in_time_can_be_moved(run, awkward_dir):
+    assert "|Fès|NULL|NULL|" in run(f"run stale_cities --data {awkward_dir} --at 1950-01-01 --rows 100")
+    with pytest.raises(SystemExit, match="takes no --at"):
+        run(f"run heat_spells --data {awkward_dir} --at 2024-04-01")
+
+
 def test_every_view_can_be_shown_before_its_first_batch(run):
     assert all(run(f"show {view} --state @{view}").startswith("+-") for view in VIEWS)
 

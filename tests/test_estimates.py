@@ -29,7 +29,8 @@ def assert_frequent_cities(result, counts: Counter, min_share: float):
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
 def test_quantiles_are_real_values_within_one_percent_of_rank(spark, request, folder):
     data_dir, values = request.getfixturevalue(folder), defaultdict(list)
-    for name, temperature in tables.stored_readings(spark, data_dir).select("city_name", "temperature").dropna().collect():
+    named = tables.stored_readings(spark, data_dir).select("city_name", "temperature").dropna()
+    for name, temperature in named.collect():
         if isfinite(temperature):
             values[name].append(temperature)
     rows = approx_temperature_quantiles(spark, data_dir).collect()

@@ -36,7 +36,9 @@ def test_only_exactly_written_real_times_parse(spark):
 
 def test_clock_seconds_convert_back_even_in_the_sessions_spring_gap(spark):
     times = [datetime(2024, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 59, 59), datetime(9999, 12, 31)]
-    there_and_back = evaluate(spark, lambda at: clock.clock_from_seconds(clock.clock_seconds(at)), times, "timestamp_ntz")
+    there_and_back = evaluate(
+        spark, lambda at: clock.clock_from_seconds(clock.clock_seconds(at)), times, "timestamp_ntz"
+    )
     assert list(there_and_back.values()) == times
 
 
@@ -64,5 +66,6 @@ def test_names_lose_all_unicode_padding_and_keep_accents(spark):
 
 
 def test_quoted_commas_do_not_separate_fields(spark):
-    cases = {"a": 1, ",,,,": 5, '"a,b",c': 2, '"a\\",b",c': 2, '"a\\\\",b': 2, 'a,"cut, short': 2, '"' + "x," * 50_000: 1}
+    cases = {"a": 1, ",,,,": 5, '"a,b",c': 2, '"a\\",b",c': 2, '"a\\\\",b': 2, 'a,"cut, short': 2}
+    cases['"' + "x," * 50_000] = 1
     assert evaluate(spark, csv_text.field_count, list(cases)) == cases

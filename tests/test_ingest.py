@@ -105,6 +105,8 @@ def test_kafka_options():
 
 
 def test_kafka_records_become_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    )
     records = frame(spark, [(None, b"{}", "readings", 3, 17, START, 1)], schema)
     assert_same_rows(from_kafka_records(records), [(datetime(2024, 4, 15, 10), 3, 17, b"{}")])

@@ -6,13 +6,20 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
+from skyledger.operators import timelines
 from skyledger.schemas import MESSAGE
 from skyledger.sources import tables
 from skyledger.sources.topics import FolderTopic, replay
-from skyledger.streaming import alerts
 from skyledger.streaming.alerts import HeatAlerts, HistoryAnomalies
 from skyledger.streaming.health import FeedHealth
-from skyledger.streaming.live_state import CurrentWeather, LastArrivals, LiveBoard, LiveSnapshot, LiveTail, RecentPerCity
+from skyledger.streaming.live_state import (
+    CurrentWeather,
+    LastArrivals,
+    LiveBoard,
+    LiveSnapshot,
+    LiveTail,
+    RecentPerCity,
+)
 from skyledger.streaming.running import BACK_TO_BACK, DRAIN
 from skyledger.streaming.screening import MessageQuarantine, UniqueReadings
 from skyledger.streaming.statistics import HourlyCityStats, ReportingSessions, SlidingThroughput
@@ -63,7 +70,7 @@ def test_batches_restarts_and_replays_change_nothing(spark, awkward_dir, topic,
         return view
 
     in_one_batch = opened("whole").drain(replay(spark, awkward_dir))
-    monkeypatch.setattr(alerts, "ROWS_PER_SLICE", 10)
+    monkeypatch.setattr(timelines, "PROBED_ROWS_PER_TASK", 20)
     arrivals = sorted(awkward_tables()["topic_messages"], key=lambda message: message[:3])
 
     topic.deliver(frame(spark, arrivals[:333], MESSAGE))

@@ -68,5 +68,6 @@ def test_a_failed_fetch_becomes_the_placeholder_but_a_null_value_is_no_failure(s
         (500, response()): (*PLACEHOLDER, "server_error"),
         (None, None): (*PLACEHOLDER, "no_answer"),
     }
-    found = to_readings(fetches(spark, cases)).orderBy("fetch_id").select("city_name", "temperature", "humidity", "cause")
+    in_order = to_readings(fetches(spark, cases)).orderBy("fetch_id")
+    found = in_order.select("city_name", "temperature", "humidity", "cause")
     assert dict(zip(cases, map(tuple, found.collect()))) == cases

@@ -82,7 +82,8 @@ def test_a_forecast_uses_nothing_from_its_own_hour_on(spark, awkward_dir):
     changed = archive.withColumn("temperature", F.when(is_changed, -20.0).otherwise(F.col("temperature")))
 
     def predictions(rows):
-        return forecast_next_hour(rows, AWKWARD_SPLIT).where(F.col("hour_start") <= changed_from).drop("actual_temperature")
+        forecasts = forecast_next_hour(rows, AWKWARD_SPLIT)
+        return forecasts.where(F.col("hour_start") <= changed_from).drop("actual_temperature")
 
     assert_same_rows(predictions(changed), predictions(archive))
 
@@ -132,5 +133,6 @@ def test_planted_faults_are_named_and_sound_readings_are_not(spark):
 
 def test_every_reading_gets_a_fault_score(spark, awkward_dir):
     scored = reading_fault_scores(spark, awkward_dir).toArrow()
-    assert_same_rows(scored.select(READING_COLUMNS), tables.stored_readings(spark, awkward_dir).select(*READING_COLUMNS))
+    archive = tables.stored_readings(spark, awkward_dir)
+    assert_same_rows(scored.select(READING_COLUMNS), archive.select(*READING_COLUMNS))
     assert all(0 <= score <= 1 for score in scored["fault_score"].to_pylist())

@@ -21,51 +21,60 @@ from tests.awkward_data import COMMON_NAMES, ODD_NAMES, awkward_tables
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 
-SLICE_WIDTHS = [1, 7, 1000]
+CUTS = [
+    {"slice_width": 1},
+    {"slice_width": 7},
+    {"slice_width": 1000},
+    {"slice_width": 7, "hot_keys": ["sticky", "flat"]},
+    {"hot_keys": ()},
+]
 
 
 def sequences() -> dict[str, list[tuple[int, int | None]]]:
     """(position, value) per key, with runs that are short, long, and as long as the whole sequence."""
     chance = random.Random(1)
     choices = {"mixed": [1, 2, None], "sticky": [1] * 12 + [2], "flat": [None]}
-    series = {key: [(at, chance.choice(pool)) for at in sorted(chance.sample(range(-90, 200), 150))] for key, pool in choices.items()}
+    series = {
+        key: [(at, chance.choice(pool)) for at in sorted(chance.sample(range(-90, 200), 150))]
+        for key, pool in choices.items()
+    }
     return series | {"single": [(5, 1)]}
 
 
-def on_timeline(spark, width):
+def on_timeline(spark, cuts):
     rows = [(key, *point) for key, points in sequences().items() for point in points]
-    return frame(spark, rows, "key string, at int, value int"), Timeline(["key"], ["at"], F.floor(F.col("at") / width))
+    return frame(spark, rows, "key string, at int, value int"), Timeline("key", ["at"], F.col("at"), **cuts)
 
 
-@pytest.mark.parametrize("width", SLICE_WIDTHS)
-def test_neighbours_are_found_across_slices(spark, width):
+@pytest.mark.parametrize("cuts", CUTS)
+def test_neighbours_are_found_across_slices(spark, cuts):
     expected = []
     for key, points in sequences().items():
         positions = [None, *(at for at, _ in points), None]
         expected += [(key, *positions[index : index + 3]) for index in range(len(points))]
-    linked = with_neighbours(*on_timeline(spark, width), ["at"])
+    linked = with_neighbours(*on_timeline(spark, cuts))
     assert_same_rows(linked.selectExpr("key", "previous.at AS before", "at", "next.at AS after"), expected)
 
 
-@pytest.mark.parametrize("width", SLICE_WIDTHS)
-def test_the_earlier_maximum_is_carried_across_slices(spark, width):
+@pytest.mark.parametrize("cuts", CUTS)
+def test_the_earlier_maximum_is_carried_across_slices(spark, cuts):
     expected = [
         (key, at, value, max((earlier for _, earlier in points[:index] if earlier is not None), default=None))
         for key, points in sequences().items()
         for index, (at, value) in enumerate(points)
     ]
-    assert_same_rows(with_earlier_max(*on_timeline(spark, width), "value", "peak"), expected)
+    assert_same_rows(with_earlier_max(*on_timeline(spark, cuts), "value", "peak"), expected)
 
 
-@pytest.mark.parametrize("width", SLICE_WIDTHS)
-def test_runs_are_joined_and_numbered_across_slices(spark, width):
+@pytest.mark.parametrize("cuts", CUTS)
+def test_runs_are_joined_and_numbered_across_slices(spark, cuts):
     expected = []
     for key, points in sequences().items():
         runs = [(value, [at for at, _ in run]) for value, run in groupby(points, key=lambda point: point[1])]
         next_starts = [positions[0] for _, positions in runs[1:]] + [None]
         for number, ((value, positions), next_start) in enumerate(zip(runs, next_starts), 1):
             expected.append((key, number, value, positions[0], len(positions), next_start))
-    rows, timeline = on_timeline(spark, width)
+    rows, timeline = on_timeline(spark, cuts)
     found = collapse_runs(rows.withColumn("size", F.lit(1)), timeline, ["value"], {"at": F.min, "size": F.sum}, "at")
     assert_same_rows(found, expected)
 
@@ -116,11 +125,12 @@ def test_the_closest_and_then_most_preferred_text_is_found_at_any_length(spark):
     wanted = sorted({edited(text) for text in originals for _ in range(40)})
     expected = []
     for text in wanted:
-        rivals = [(edit_distance(text, other), known[other], other) for other in known if abs(len(text) - len(other)) < 3]
+        similar = [other for other in known if abs(len(text) - len(other)) < 3]
+        rivals = [(edit_distance(text, other), known[other], other) for other in similar]
         if rivals and min(rivals)[0] <= 2:
             expected.append((text, *min(rivals)))
-    found = closest_matches(frame(spark, zip(wanted), "text string"), frame(spark, known.items(), "text string, rank double"))
-    assert_same_rows(found, expected)
+    ranked = frame(spark, known.items(), "text string, rank double")
+    assert_same_rows(closest_matches(frame(spark, zip(wanted), "text string"), ranked), expected)
 
 
 @pytest.mark.parametrize("max_values_per_task", [1000, 20])
@@ -139,7 +149,8 @@ def test_clipping_is_the_same_inside_one_task_and_across_tasks(spark, max_values
             earlier, mean, stddev = kept, statistics.fmean(kept), statistics.pstdev(kept)
             kept = [value for value in kept if abs(value - mean) <= 3 * stddev + 1e-9]
         expected.append((key, len(kept), len(values) - len(kept), mean, stddev))
-    rows = frame(spark, [(key, value) for key, values in samples.items() for value in values], "key string, value double")
+    pairs = [(key, value) for key, values in samples.items() for value in values]
+    rows = frame(spark, pairs, "key string, value double")
     assert_same_rows(sigma_clip(rows, max_values_per_task=max_values_per_task), expected)
 
 

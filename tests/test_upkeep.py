@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from skyledger.plans.upkeep import from_files
+from skyledger.plans.upkeep.cleaning import clean_archive
 from skyledger.plans.upkeep.from_files import CompactedArchive, DailySummary
 from skyledger.plans.upkeep.managed_archive import ManagedArchive
 from skyledger.plans.upkeep.repeats import write_deduplicated
@@ -61,7 +62,8 @@ def test_compaction_commits_nothing_if_rows_go_missing(spark, tmp_path, monkeypa
 
 
 def test_the_daily_summary_takes_late_readings_and_each_file_once(spark, tmp_path):
-    source = write_files(tmp_path / "csv", {"part-0.csv": "Rabat,14,2,2024-03-05 23:00:00,\nFès,5,2,2024-03-06 00:00:00,"})
+    lines = "Rabat,14,2,2024-03-05 23:00:00,\nFès,5,2,2024-03-06 00:00:00,"
+    source = write_files(tmp_path / "csv", {"part-0.csv": lines})
     for _ in range(2):
         summary = DailySummary(spark, str(tmp_path / "summary"))
         summary.seed(readings(spark, [MARCH]))
@@ -94,3 +96,12 @@ def test_deduplication_accounts_for_every_row(spark, tmp_path):
     written = write_deduplicated(readings(spark, [MARCH, rival, APRIL, APRIL, UNTIMED]), str(tmp_path))
     assert_same_rows(written.read("readings"), [(*rival, 2, True), (*APRIL, 2, False)])
     assert_same_rows(written.read("set_aside"), [UNTIMED])
+
+
+def test_cleaning_merges_spellings_repairs_units_and_drops_what_is_no_reading(spark):
+    time = "2024-03-05 10:00:00"
+    kept = [("Marrakech", 20.0, 40, time), (" MARRAKESH", 295.15, 255, time), ("Fès", -999.0, 60, time)]
+    junk = [("Rabat", 25.0, 50, time), (" ", 1.0, 1, time), ("Fès", None, -1, time), UNTIMED]
+    never_shown = ("Fès", 1.0, 1, "2024-04-14 02:30:00")
+    expected = [("Marrakesh", datetime(2024, 3, 5, 9), 21.0, 40.0, 2), ("Fès", datetime(2024, 3, 5, 9), None, 60.0, 1)]
+    assert_same_rows(clean_archive(readings(spark, [*kept, *junk, never_shown])), expected)

@@ -95,6 +95,8 @@ def expire(spark: SparkSession, args: argparse.Namespace) -> None:
     managed = _managed_archive(spark, args)
     managed.expire(args.before)
     options.show(managed.tiers())
+    for folder in managed.store.unused_folders():
+        print(f"no longer used: {folder}")
 
 
 def _add_folder(parser: argparse.ArgumentParser) -> None:

@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.shaping import as_lookup, shuffle_tasks
+from skyledger.operators.shaping import shuffle_tasks
 from skyledger.schemas import column_names
-from skyledger.sources.workspace import materialize
+from skyledger.sources.workspace import staged
 
 MAX_VALUES_PER_TASK = 1_000_000
 
@@ -39,9 +39,9 @@ def sigma_clip(
     bundles = max((values or 0) // _VALUES_PER_BUNDLE, _BUNDLES_PER_TASK * shuffle_tasks(samples))
     if (most_values or 0) <= max_values_per_task:
         return _clip_in_tasks(_histogram(samples), deviations, bundles)
-    large = materialize(sizes.where(F.col("values") > max_values_per_task).select("key"))
+    large = staged(sizes.where(F.col("values") > max_values_per_task).select("key"))
     return _clip_in_tasks(_histogram(samples.join(large, "key", "left_anti")), deviations, bundles).unionByName(
-        _clip_across_tasks(materialize(_histogram(samples.join(large, "key", "left_semi"))), deviations)
+        _clip_across_tasks(staged(_histogram(samples.join(large, "key", "left_semi"))), deviations)
     )
 
 
@@ -80,14 +80,13 @@ def _clip_across_tasks(histogram: DataFrame, deviations: float) -> DataFrame:
     """The values still kept always form a range, so a pass only stores each key's ``low`` and ``high`` limit."""
     value, weight, mean = F.col("value"), F.col("weight"), F.col("mean")
     reach = deviations * F.col("stddev") + _TOLERANCE
-    limits = histogram.groupBy("key").agg(
-        F.sum(weight).alias("total"), F.min(value).alias("low"), F.max(value).alias("high")
-    )
+    extent = [F.sum(weight).alias("total"), F.min(value).alias("low"), F.max(value).alias("high")]
+    limits = staged(histogram.groupBy("key").agg(*extent))
     while True:
-        kept = histogram.join(as_lookup(limits), "key").where(value.between(F.col("low"), F.col("high")))
-        means = kept.groupBy("key").agg((F.sum(value * weight) / F.sum(weight)).alias("mean"))
-        moments = materialize(
-            kept.join(as_lookup(means), "key")
+        kept = histogram.join(limits, "key").where(value.between(F.col("low"), F.col("high")))
+        means = staged(kept.groupBy("key").agg((F.sum(value * weight) / F.sum(weight)).alias("mean")))
+        moments = staged(
+            kept.join(means, "key")
             .groupBy("key", "total", "mean")
             .agg(
                 F.sum(weight).alias("kept"),

@@ -9,6 +9,8 @@ compared, by their true edit distance.
 * Deletions grow with the square of the length, so a text too long to be a usual name is cut into eight segments
   instead. Two edits touch at most two of them. Its signatures are all ways to leave out two segments, which the
   other side reproduces for every length and shift that two edits allow.
+* Where so many long texts share a signature that comparing with each would cost more than deletions, those texts
+  use deletions after all. So the candidates of a text are always bounded by its length alone.
 """
 
 from itertools import combinations
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.shaping import evaluate_once, shuffle_tasks
+from skyledger.sources.workspace import staged
 
 MAX_EDITS = 2
 # Known texts up to this length use deletions.
@@ -25,34 +28,50 @@ SHORT_TEXT = 48
 _SEGMENTS = 8
 
 
-def closest_matches(wanted: DataFrame, known: DataFrame) -> DataFrame:
+def closest_matches(wanted: DataFrame, known: DataFrame, crowding: float = 1.0) -> DataFrame:
     """Match one column of distinct texts with two columns: distinct known texts, and a preference of any type.
 
     Returns each ``wanted`` text that has a match, with the smallest ``edit_distance`` and, among the texts that
-    close, the smallest ``preference`` and its ``known`` text.
+    close, the smallest ``preference`` and its ``known`` text. A signature of long texts is crowded once their
+    number exceeds ``crowding`` times their squared length; the result does not depend on that.
     """
-    wanted, known = _spread(wanted.toDF("text")), _spread(known.toDF("text", "preference"))
-    length, entry = F.length("text"), F.struct("preference", F.col("text").alias("known"))
-
-    short_probes = _deletions(wanted.where(length <= SHORT_TEXT + MAX_EDITS))
-    long_probes = _omissions(wanted.where(length > SHORT_TEXT - MAX_EDITS), MAX_EDITS)
-    probes = short_probes.unionByName(long_probes).select(F.col("text").alias("wanted"), "signature")
-
-    short_index = _deletions(known.where(length <= SHORT_TEXT)).groupBy("signature", "first", "second", length)
-    long_index = _omissions(known.where(length > SHORT_TEXT), 0).select("signature", entry.alias("entry"))
-    index = short_index.agg(F.min(entry).alias("entry")).select("signature", "entry").unionByName(long_index)
-
+    probes, index = _signatures(wanted.toDF("text"), known.toDF("text", "preference"), crowding)
     # Spark does not see that signatures multiply a side's size, so it must not be left to pick a broadcast.
     candidates = probes.join(index.hint("merge"), "signature")
     return (
-        evaluate_once(candidates, "edit_distance", F.levenshtein("wanted", "entry.known", MAX_EDITS))
+        evaluate_once(candidates, "edit_distance", F.levenshtein("text", "entry.known", MAX_EDITS))
         .where(F.col("edit_distance") >= 0)
-        .groupBy("wanted")
+        .groupBy(F.col("text").alias("wanted"))
         .agg(F.min(F.struct("edit_distance", "entry.preference", "entry.known")).alias("best"))
         .select("wanted", "best.*")
     )
 
 
+def _signatures(wanted: DataFrame, known: DataFrame, crowding: float) -> tuple[DataFrame, DataFrame]:
+    """Each ``signature`` of a wanted ``text``, and each of a known ``entry``."""
+    length, entry = F.length("text"), F.struct("preference", F.col("text").alias("known"))
+    short_wanted, short_known = wanted.where(length <= SHORT_TEXT + MAX_EDITS), known.where(length <= SHORT_TEXT)
+    probes = _omissions(wanted.where(length > SHORT_TEXT - MAX_EDITS), MAX_EDITS)
+    index = _omissions(known.where(length > SHORT_TEXT), 0)
+
+    sizes = index.groupBy("signature").agg((F.count("*") > crowding * F.pow(F.min(length), 2)).alias("is_crowded"))
+    crowded = staged(sizes.where("is_crowded").select("signature"))
+    if not crowded.isEmpty():
+        short_wanted = short_wanted.unionByName(_texts_with(probes, crowded))
+        short_known = short_known.unionByName(_texts_with(index, crowded))
+        index = index.join(crowded, "signature", "left_anti")
+
+    preferred = _deletions(short_known).groupBy("signature", "first", "second", length).agg(F.min(entry).alias("entry"))
+    return (
+        probes.unionByName(_deletions(short_wanted).select("text", "signature")),
+        index.select("signature", entry.alias("entry")).unionByName(preferred.select("signature", "entry")),
+    )
+
+
+def _texts_with(signed: DataFrame, signatures: DataFrame) -> DataFrame:
+    return signed.join(signatures, "signature", "left_semi").drop("signature").distinct()
+
+
 def _spread(texts: DataFrame) -> DataFrame:
     """Keep adaptive execution from packing the texts into a few tasks just before they grow a hundredfold."""
     return texts.repartition(shuffle_tasks(texts), "text")
@@ -66,10 +85,12 @@ def _signature(*kept: tuple[Column, Column]) -> Column:
 def _deletions(texts: DataFrame) -> DataFrame:
     # Positions past the end delete nothing, which yields the text itself and its single deletions.
     length, first, second = F.length("text"), F.col("first"), F.col("second")
+    rest = _signature((F.lit(0), first), (first + 1, second), (second + 1, length))
     return (
-        texts.withColumn("first", F.explode(F.sequence(F.lit(0), length)))
+        _spread(texts)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), length)))
         .withColumn("second", F.explode(F.sequence(first + 1, F.greatest(first + 1, length))))
-        .withColumn("signature", _signature((F.lit(0), first), (first + 1, second), (second + 1, length)))
+        .withColumn("signature", F.when(F.length(rest) > SHORT_TEXT, F.md5(rest)).otherwise(rest))
     )
 
 
@@ -77,7 +98,7 @@ def _omissions(texts: DataFrame, edits: int) -> DataFrame:
     """Signatures without two segments, assuming that up to ``edits`` characters were added to or cut from them."""
     changes = range(-edits, edits + 1)
     growths = [(one, two) for one in changes for two in changes if abs(one) + abs(two) <= edits]
-    grown = texts.select("*", _each_pair(growths, "grown_first", "grown_second"))
+    grown = _spread(texts).select("*", _each_pair(growths, "grown_first", "grown_second"))
     cases = grown.select("*", _each_pair(list(combinations(range(_SEGMENTS), 2)), "first", "second"))
     first, second, shift = F.col("first"), F.col("second"), F.col("grown_first")
     growth = shift + F.col("grown_second")
@@ -89,7 +110,7 @@ def _omissions(texts: DataFrame, edits: int) -> DataFrame:
     middle = (start_of(first + 1) + shift, start_of(second) + shift)
     tail = (start_of(second + 1) + growth, F.length("text"))
     signature = F.hex(F.xxhash64(_signature(head, middle, tail))).alias("signature")
-    return cases.select(*texts.columns, first, second, signature)
+    return cases.select(*texts.columns, signature)
 
 
 def _each_pair(pairs: list[tuple[int, int]], *names: str) -> Column:

@@ -1,46 +1,49 @@
 """Exact quantiles per key from histograms.
 
 Spark's ``percentile`` keeps all of a key's values on the heap. Here copies of a value are counted before the
-shuffle, and ranks come from a running sum over the distinct values, which spills like any sort.
+shuffle, and ranks come from a running sum over the distinct values, for a hot key in slices of their range.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.timelines import Timeline, with_running_sums
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], fractions: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Per key and for each column in ``fractions``: an array of its linearly interpolated quantiles.
 
-    Nulls are ignored, and ``<column>_count`` is the number of other values. A key without any is left out.
+def exact_quantiles(
+    rows: DataFrame, probed: DataFrame, keys: Sequence[str], fractions: Mapping[str, Sequence[float]]
+) -> DataFrame:
+    """Per key and for each column in ``fractions``: an array of the linearly interpolated quantiles of its values.
+
+    ``probed`` are the rows that a ``probe`` of the input gives. Values are finite or null. Nulls are ignored, and
+    ``<column>_count`` is the number of other values. A key without any is left out.
     """
-    measures = F.array(*(F.col(name).cast("double") for name in fractions))
-    histogram = (
-        rows.select(*keys, F.posexplode(measures).alias("measure", "value"))
-        .where(F.col("value").isNotNull())
-        .groupBy(*keys, "measure", "value")
-        .agg(F.count("*").alias("copies"))
+    measures = list(fractions)
+    ascending = Timeline(keys, ["value"], F.col("value")).fitted(_histogram(probed, keys, measures))
+    ranked = with_running_sums(_histogram(rows, keys, measures), ascending, measures)
+    return ranked.groupBy(*keys).agg(
+        *(F.array(*(_quantile(name, fraction) for fraction in fractions[name])).alias(name) for name in measures),
+        *(F.sum(name).alias(f"{name}_count") for name in measures),
     )
-    ascending = Window.partitionBy(*keys, "measure").orderBy("value")
-    ranked = histogram.repartition(*keys).withColumns(
-        {
-            "up_to": F.sum("copies").over(ascending.rowsBetween(Window.unboundedPreceding, 0)),
-            "total": F.sum("copies").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
+
+
+def _histogram(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Per key and ``value``: how often each measure has it, under that measure's name."""
+    values = F.array(*(F.col(name).cast("double") for name in measures))
+    return (
+        rows.select(*keys, F.posexplode(values).alias("measure", "value"))
+        .where(F.col("value").isNotNull())
+        .groupBy(*keys, "value")
+        .agg(*(F.count_if(F.col("measure") == number).alias(name) for number, name in enumerate(measures)))
     )
-    aggregates = []
-    for measure, (name, wanted) in enumerate(fractions.items()):
-        is_measure = F.col("measure") == measure
-        aggregates.append(F.array(*(_quantile(is_measure, fraction) for fraction in wanted)).alias(name))
-        aggregates.append(F.sum(F.when(is_measure, F.col("copies")).otherwise(0)).alias(f"{name}_count"))
-    return ranked.groupBy(*keys).agg(*aggregates)
 
 
-def _quantile(is_measure: Column, fraction: float) -> Column:
+def _quantile(measure: str, fraction: float) -> Column:
     def value_at(index: Column) -> Column:
-        return F.min(F.when(F.col("up_to") > index, F.col("value")))
+        return F.min(F.when(F.col(f"{measure}_so_far") > index, F.col("value")))
 
-    position = F.when(is_measure, (F.col("total") - 1) * fraction)
+    position = F.when(F.col(measure) > 0, (F.col(f"{measure}_total") - 1) * fraction)
     below, above = value_at(F.floor(position)), value_at(F.ceil(position))
     return below + (above - below) * F.max(position - F.floor(position))

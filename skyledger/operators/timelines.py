@@ -20,6 +20,7 @@ PROBED_ROWS_PER_TASK = 200
 _SLICE = "_slice"
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def probe(rows: DataFrame) -> DataFrame:
@@ -30,51 +31,54 @@ def probe(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Timeline:
-    """One sequence per non-null value of ``key``, sorted by ``order``, in which no two rows tie.
+    """One sequence per value of ``keys``, none of them null, sorted by ``order``, in which no two rows tie.
 
-    ``position`` is a number, such as the time, that never decreases along the order. The sequences of
-    ``hot_keys``, or all sequences if that is None, are cut at every multiple of ``slice_width``.
+    ``position`` is a number, such as the time, that never decreases along the order. The sequences whose keys
+    hash to one of ``hot_keys``, or all sequences if that is None, are cut at every multiple of ``slice_width``.
     """
 
-    key: str
+    keys: Sequence[str]
     order: Sequence[str]
     position: Column
-    slice_width: float = float("inf")
-    hot_keys: Sequence | None = None
+    slice_width: float = 1.0
+    hot_keys: tuple[int, ...] | None = None
 
     def fitted(self, probed: DataFrame) -> "Timeline":
         """This timeline with cuts that suit the data, given the rows that were made from a ``probe`` of it.
 
-        A key is hot if it would fill half a task, so there are at most twice as many as tasks. The busiest gets
-        about one slice per probed row; stray positions at either end do not widen its slices.
+        A key is hot if it would fill half a task, so their number is bounded by that of the tasks. The busiest
+        gets about one slice per probed row; stray positions at either end do not widen its slices.
         """
-        span = F.percentile_approx(self.position, [0.02, 0.98], 1000)
-        keys = probed.groupBy(F.col(self.key).alias("key")).agg(F.count("*").alias("rows"), span.alias("span"))
-        hot = keys.where(F.col("rows") > PROBED_ROWS_PER_TASK / 2).collect()
+        span = F.percentile_approx(self.position, [0.02, 0.98], 1000).alias("span")
+        sizes = probed.groupBy(F.xxhash64(*self.keys).alias("key")).agg(F.count("*").alias("rows"), span)
+        hot = sizes.where(F.col("rows") > PROBED_ROWS_PER_TASK / 2).collect()
         if not hot:
             return replace(self, hot_keys=())
         busiest = max(hot, key=lambda found: found.rows)
         low, high = busiest.span
-        return replace(self, slice_width=max((high - low) / busiest.rows, 1), hot_keys=[found.key for found in hot])
+        return replace(self, slice_width=(high - low) / busiest.rows or 1.0, hot_keys=tuple(found.key for found in hot))
 
     def cut(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """All rows and those of the hot keys, both shuffled by slice."""
-        is_hot = F.lit(True) if self.hot_keys is None else F.col(self.key).isin(*self.hot_keys)
-        slice_no = F.when(is_hot, F.floor(self.position / self.slice_width)).otherwise(0)
+        if self.hot_keys == ():
+            whole = rows.repartition(*self.keys).withColumn(_SLICE, F.lit(0))
+            return whole, whole.limit(0)
+        is_hot = F.lit(True) if self.hot_keys is None else F.xxhash64(*self.keys).isin(*self.hot_keys)
+        numbered = evaluate_once(rows, _SLICE, F.when(is_hot, F.floor(self.position / self.slice_width)).otherwise(0))
         # Stating up front what a later join would infer keeps both branches on one shared shuffle.
-        has_keys = F.col(self.key).isNotNull() & F.col(_SLICE).isNotNull()
-        sliced = evaluate_once(rows, _SLICE, slice_no).where(has_keys).repartition(*self.slice_keys)
-        return sliced, sliced.limit(0) if self.hot_keys == () else branch_where(sliced, is_hot)
+        has_keys = " AND ".join(f"{name} IS NOT NULL" for name in self.slice_keys)
+        sliced = numbered.where(has_keys).repartition(*self.slice_keys)
+        return sliced, branch_where(sliced, is_hot)
 
     @property
     def slice_keys(self) -> list[str]:
-        return [self.key, _SLICE]
+        return [*self.keys, _SLICE]
 
     def within_slice(self, *order: str) -> WindowSpec:
         return Window.partitionBy(*self.slice_keys).orderBy(*(order or self.order))
 
     def across_slices(self, *order: str) -> WindowSpec:
-        return Window.partitionBy(self.key).orderBy(_SLICE, *order)
+        return Window.partitionBy(*self.keys).orderBy(_SLICE, *order)
 
 
 def with_neighbours(rows: DataFrame, timeline: Timeline, carried: Sequence[str] = ()) -> DataFrame:
@@ -100,18 +104,36 @@ def with_earlier_max(rows: DataFrame, timeline: Timeline, column: str, name: str
     return joined.select(*rows.columns, F.greatest(name, "_carried").alias(name))
 
 
+def with_running_sums(rows: DataFrame, timeline: Timeline, counts: Sequence[str]) -> DataFrame:
+    """For each of these columns add ``<name>_so_far``, its sum up to and including the row, and ``<name>_total``."""
+
+    def sums(window: WindowSpec, so_far: tuple[int, int], prefix: str) -> dict[str, Column]:
+        frames = {"so_far": window.rowsBetween(*so_far), "total": window.rowsBetween(*_ALL)}
+        return {f"{prefix}{name}_{part}": F.sum(name).over(frames[part]) for name in counts for part in frames}
+
+    sliced, hot = timeline.cut(rows)
+    per_slice = hot.groupBy(*timeline.slice_keys).agg(*(F.sum(name).alias(name) for name in counts))
+    seams = per_slice.withColumns(sums(timeline.across_slices(), _BEFORE, "_")).drop(*counts)
+    joined = sliced.withColumns(sums(timeline.within_slice(), _SO_FAR, "")).join(seams, timeline.slice_keys, "left")
+    return joined.select(
+        *rows.columns,
+        *((F.zeroifnull(f"_{name}_so_far") + F.col(f"{name}_so_far")).alias(f"{name}_so_far") for name in counts),
+        *(F.coalesce(f"_{name}_total", f"{name}_total").alias(f"{name}_total") for name in counts),
+    )
+
+
 def collapse_runs(rows: DataFrame, timeline: Timeline, state: Sequence[str], totals: Totals, peek: str) -> DataFrame:
     """One row per maximal run of consecutive rows that are equal in the ``state`` columns, nulls included.
 
     ``totals`` maps columns to aggregates that can be applied to their own results, such as ``F.sum`` or ``F.min``.
-    A run has its key, its ``run_no`` from 1, its state, those totals, and ``next_<peek>``: the following run's
+    A run has its keys, its ``run_no`` from 1, its state, those totals, and ``next_<peek>``: the following run's
     total ``peek``, null for the last run.
     """
     pieces, hot_pieces = (_pieces(part, timeline, state, totals, peek) for part in timeline.cut(rows))
     joined = pieces.join(_run_seams(hot_pieces, timeline, state, totals, peek), timeline.slice_keys, "left")
     whole = F.coalesce(F.when(F.col("_next").isNull(), F.col("_last_run")), F.struct(*totals, "_next"))
     return joined.where((F.col("_piece") > 1) | ~F.col("_continues").eqNullSafe(True)).select(
-        timeline.key,
+        *timeline.keys,
         (F.coalesce("_first_run_no", F.lit(1)) + F.col("_piece") - 1).alias("run_no"),
         *state,
         *(whole[name].alias(name) for name in totals),
@@ -140,7 +162,7 @@ def _run_seams(pieces: DataFrame, timeline: Timeline, state: Sequence[str], tota
     outside, current, is_first = timeline.across_slices("_piece"), F.struct(*state), F.col("_piece") == 1
     continues = current.eqNullSafe(F.lag(current).over(outside))
     new_runs = F.when(is_first, (~continues).cast("int")).otherwise(F.col("_piece") - 1)
-    run = Window.partitionBy(timeline.key, "_run_no")
+    run = Window.partitionBy(*timeline.keys, "_run_no")
     whole_run = F.struct(
         *(aggregate(name).over(run).alias(name) for name, aggregate in totals.items()),
         F.max_by("_next", _SLICE).over(run).alias("_next"),

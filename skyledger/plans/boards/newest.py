@@ -12,11 +12,13 @@ from skyledger.operators.names import with_canonical_name
 from skyledger.operators.ranking import ranked_top, with_place
 from skyledger.schemas import ARCHIVE_COLUMNS, READING_COLUMNS
 from skyledger.sources import tables
+from skyledger.sources.catalog import read_archive_table, stored_readings_table
 
 
 def newest_readings(spark: SparkSession, data_dir: str, count: int = DEFAULT_ROW_CAP) -> DataFrame:
     """The 500 newest archived readings across all cities. Times compare as text, so junk can lead."""
-    return ranked_top(tables.stored_readings(spark, data_dir), STORED_ORDER, count)
+    with stored_readings_table(spark, data_dir) as table:
+        return ranked_top(read_archive_table(spark, table, count), STORED_ORDER, count)
 
 
 def latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:

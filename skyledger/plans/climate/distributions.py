@@ -7,6 +7,7 @@ from skyledger.functions.measures import has_finite_temperature
 from skyledger.operators.clipping import sigma_clip
 from skyledger.operators.quantiles import exact_quantiles
 from skyledger.operators.readings import finite_readings, local_date, timed_readings
+from skyledger.operators.timelines import probe
 from skyledger.sources import tables
 
 # A sketch of 2^14 registers has a standard error of 0.8%.
@@ -15,9 +16,8 @@ _SKETCH_BITS = 14
 
 def profile_hours(archive: DataFrame) -> DataFrame:
     """Per city and hour of the day: the exact 10%, 50% and 90% quantiles of temperature and the median humidity."""
-    keys = ["city_name", "hour_of_day"]
-    readings = finite_readings(archive).withColumn("hour_of_day", F.hour("event_time"))
-    quantiles = exact_quantiles(readings, keys, {"temperature": [0.1, 0.5, 0.9], "humidity": [0.5]})
+    keys, fractions = ["city_name", "hour_of_day"], {"temperature": [0.1, 0.5, 0.9], "humidity": [0.5]}
+    quantiles = exact_quantiles(_by_hour_of_day(archive), _by_hour_of_day(probe(archive)), keys, fractions)
     return quantiles.select(
         *keys,
         F.col("temperature_count").alias("readings"),
@@ -83,5 +83,9 @@ def approx_reporting_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_reporting_cities(tables.stored_readings(spark, data_dir))
 
 
+def _by_hour_of_day(archive: DataFrame) -> DataFrame:
+    return finite_readings(archive).withColumn("hour_of_day", F.hour("event_time"))
+
+
 def _named_temperatures(archive: DataFrame) -> DataFrame:
     return archive.where(F.col("city_name").isNotNull() & has_finite_temperature()).select("city_name", "temperature")

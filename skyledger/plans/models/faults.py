@@ -1,8 +1,8 @@
 """Score every reading for the faults that sensors and pollers have.
 
 A city's normal is learned from one row per hour: its daily cycle, the level around each hour, how far hours usually
-stray from both, and its usual daily range. Medians and trimmed means keep the faults themselves out of it. All
-spellings of a city share one normal.
+stray from both, and how much of a day it usually spends on one value. Medians and trimmed means keep the faults
+themselves out of it. All spellings of a city share one normal.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,8 +34,10 @@ MIN_NOISE = 1.0
 SPIKE_NOISES = (2.0, 6.0)
 # A day can only look stuck if it has this many observed hours, spread over this many.
 STUCK_OBSERVED_HOURS, STUCK_SPAN_HOURS = 3, 6
-# The stuck score falls from 1 to 0 as a day's range grows to this share of the city's usual one.
-STUCK_RANGE_SHARE = 0.02
+# The stuck score rises from 0 to 1 as these shares of the hours that usually move stay on one value.
+STUCK_SHARES = (0.2, 0.7)
+# Temperatures this close are one value.
+SAME_VALUE = 0.005
 
 
 def score_faults(archive: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def score_faults(archive: DataFrame) -> DataFrame:
 
     * ``unit_score``: it makes sense as Kelvin or Fahrenheit and not as Celsius.
     * ``invented_score``: it is the placeholder, or holds a value that no sensor measures, such as -999.
-    * ``stuck_score``: the city's temperature did not move all day.
+    * ``stuck_score``: it has the value on which its city stayed for most of the day.
     * ``spike_score``: it is far from what the neighbouring hours and the time of day suggest.
 
     ``fault_score`` is the greatest of them, and ``likely_fault`` names it from ``FAULTY_FROM`` on.
@@ -71,42 +73,51 @@ def reading_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _learn_normals(readings: DataFrame) -> DataFrame:
-    """Per station and observed hour: ``expected_temperature``, the station's ``noise`` and the day's ``stillness``."""
-    count, low, high = F.count("*"), F.min("temperature"), F.max("temperature")
-    trimmed_mean = F.when(count > 2, (F.sum("temperature") - low - high) / (count - 2)).otherwise(F.avg("temperature"))
+    """One row per station and observed hour, with all that its readings are compared with."""
+    count, extremes = F.count("*"), F.min("temperature") + F.max("temperature")
+    trimmed_mean = F.when(count > 2, (F.sum("temperature") - extremes) / (count - 2)).otherwise(F.avg("temperature"))
     hours = (
         readings.where(has_plausible_temperature() & ~looks_like_placeholder())
         .dropna(subset=["station", "event_time"])
         .groupBy("station", "hour_no")
-        .agg(trimmed_mean.alias("centre"), low.alias("low"), high.alias("high"))
+        .agg(trimmed_mean.alias("centre"))
+        .withColumns({"hour_of_day": F.pmod("hour_no", 24), "day_no": F.floor(F.col("hour_no") / 24)})
     )
-    station = Window.partitionBy("station")
+    normals = _with_stillness(_with_expectation(hours))
+    return normals.select("station", "hour_no", "expected_temperature", "noise", "day_median", "stillness")
+
+
+def _with_expectation(hours: DataFrame) -> DataFrame:
+    """Add ``expected_temperature``, the nearby level plus the daily cycle, and the station's ``noise`` around it."""
+    centre, station = F.col("centre"), Window.partitionBy("station")
     time_of_day = Window.partitionBy("station", "hour_of_day")
-    day = Window.partitionBy("station", "day_no")
     nearby = station.orderBy("day_no", "hour_no").rowsBetween(-NEIGHBOURS, NEIGHBOURS)
-
     # An hour's own value is left out of its cycle, or a rarely polled city would explain every spike away.
-    cycle = (F.sum("offset").over(time_of_day) - F.col("offset")) / F.count("*").over(time_of_day)
+    days = F.count("*").over(time_of_day)
+    cycle = (F.sum(centre).over(time_of_day) - centre - (days - 1) * F.avg(centre).over(station)) / days
     level = F.get("levels", F.shiftright(F.size("levels"), 1))
+    stray = clamp(F.abs(centre - F.col("expected_temperature")), 0.0, SPIKE_NOISES[1] * MIN_NOISE)
+    return (
+        hours.withColumn("cycle", cycle)
+        .withColumn("levels", F.sort_array(F.collect_list(centre - F.col("cycle")).over(nearby)))
+        .withColumn("expected_temperature", F.when(F.size("levels") > NEIGHBOURS, level + F.col("cycle")))
+        .withColumn("noise", MIN_NOISE + F.avg(stray).over(station))
+    )
+
+
+def _with_stillness(hours: DataFrame) -> DataFrame:
+    """Add ``day_median``, and as ``stillness`` how unusually many of the day's hours stay on it, from 0 to 1."""
+    day, hour_no = Window.partitionBy("station", "day_no"), F.col("hour_no")
     covers_day = (F.count("*").over(day) >= STUCK_OBSERVED_HOURS) & (
-        F.max("hour_no").over(day) - F.min("hour_no").over(day) >= STUCK_SPAN_HOURS
+        F.max(hour_no).over(day) - F.min(hour_no).over(day) >= STUCK_SPAN_HOURS
     )
-    stray = clamp(F.abs(F.col("centre") - F.col("expected_temperature")), 0.0, SPIKE_NOISES[1] * MIN_NOISE)
-    range_share = F.col("day_range") / F.greatest(F.avg("day_range").over(station), F.lit(MIN_NOISE))
+    stays = (F.abs(F.col("centre") - F.col("day_median")) < SAME_VALUE).cast("int")
+    # No weather stays on one value for half of every day, so a sensor that is always stuck is still found.
+    usual_share = F.least(F.avg("share").over(Window.partitionBy("station")), F.lit(0.5))
     return (
-        hours.withColumns({"hour_of_day": F.pmod("hour_no", 24), "day_no": F.floor(F.col("hour_no") / 24)})
-        .withColumn("offset", F.col("centre") - F.avg("centre").over(station))
-        .withColumn("cycle", cycle)
-        .withColumn("levels", F.sort_array(F.collect_list(F.col("centre") - F.col("cycle")).over(nearby)))
-        .withColumn("expected_temperature", F.when(F.size("levels") > NEIGHBOURS, level + F.col("cycle")))
-        .withColumn("day_range", F.when(covers_day, F.max("high").over(day) - F.min("low").over(day)))
-        .select(
-            "station",
-            "hour_no",
-            "expected_temperature",
-            (MIN_NOISE + F.avg(stray).over(station)).alias("noise"),
-            (1 - _ramp(range_share, 0.0, STUCK_RANGE_SHARE)).alias("stillness"),
-        )
+        hours.withColumn("day_median", F.median("centre").over(day))
+        .withColumn("share", F.when(covers_day, F.avg(stays).over(day)))
+        .withColumn("stillness", _ramp((F.col("share") - usual_share) / (1 - usual_share), *STUCK_SHARES))
     )
 
 
@@ -125,7 +136,7 @@ def _scores() -> dict[str, Column]:
     return {
         "unit": F.when(is_kelvin | is_fahrenheit, 1.0),
         "invented": F.when(is_impossible, 1.0).when(looks_like_placeholder(), placeholder_score),
-        "stuck": F.when(has_plausible_temperature() & ~looks_like_placeholder(), F.col("stillness")),
+        "stuck": F.when(F.abs(temperature - F.col("day_median")) < SAME_VALUE, F.col("stillness")),
         "spike": F.when(has_plausible_temperature(), _ramp(noises_off(temperature), *SPIKE_NOISES)),
     }
 

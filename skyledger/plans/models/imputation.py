@@ -23,7 +23,7 @@ from skyledger.functions.measures import (
 )
 from skyledger.operators.readings import plausible_readings
 from skyledger.sources import tables
-from skyledger.sources.workspace import materialize
+from skyledger.sources.workspace import staged
 
 TRAINED_UNTIL = datetime(2024, 4, 8)
 
@@ -78,7 +78,7 @@ def _city_moments(training: DataFrame) -> DataFrame:
     """Per city: its ``readings``, each variable's mean under its own name, and the pairs' ``covariances``."""
     covariances = F.array(*(F.covar_pop(_VARIABLES[one], _VARIABLES[two]) for one, two in _PAIRS))
     means = (F.avg(name).alias(name) for name in _VARIABLES)
-    return materialize(
+    return staged(
         training.groupBy("city_name").agg(F.count("*").alias("readings"), *means, covariances.alias("covariances"))
     )
 

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, HOUR, clock_from_seconds, clock_literal, clock_seconds
 from skyledger.functions.names import DEFAULT_RULES, NameRule
+from skyledger.operators.bitmaps import WORD_BITS, pack_into_words
 from skyledger.operators.names import with_canonical_name
-from skyledger.operators.readings import local_date, timed_readings
+from skyledger.operators.readings import timed_readings
 from skyledger.operators.shaping import as_lookup
 from skyledger.sources import tables
 
@@ -49,6 +50,8 @@ def stale_cities(spark: SparkSession, data_dir: str, checked_at: datetime = STAL
 
 def find_gaps(archive: DataFrame, min_seconds: int = HOUR, usual_steps: int = 3) -> DataFrame:
     """The steps between a city's readings that exceed both ``min_seconds`` and a multiple of its median step."""
+    if min_seconds < WORD_BITS:
+        raise ValueError(f"min_seconds must be at least {WORD_BITS}")
     step, city = F.col("step"), Window.partitionBy("city_name")
     reaches_half = 2 * F.sum("steps").over(city.orderBy("step")) >= F.sum("steps").over(city)
     judged = (
@@ -73,23 +76,20 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def _count_steps(archive: DataFrame, min_seconds: int) -> DataFrame:
     """The ``steps`` between a city's distinct times, by their length ``step``; long ones also have their ``start``.
 
-    Times are gathered per day, so a set has at most 86,400 members and copies never leave the task that read them.
-    Steps that add up to a day have at most 415 different lengths, so even the busiest city keeps few rows.
+    Times are packed first, so however often a city is polled its window sees less than a row per minute.
     """
-    times, step = F.col("times"), (F.col("end") - F.col("start")).alias("step")
-    days = (
-        timed_readings(archive)
-        .groupBy("city_name", local_date())
-        .agg(F.sort_array(F.collect_set(clock_seconds(F.col("event_time")))).alias("times"))
-    )
-    neighbours = F.arrays_zip(times.alias("start"), F.slice(times, 2, F.size(times)).alias("end"))
-    within_days = (
-        days.select("city_name", "local_date", F.inline(neighbours))
-        .groupBy("city_name", "local_date", step, F.when(step > min_seconds, F.col("start")).alias("start"))
-        .agg(F.count("*").alias("steps"))
-        .drop("local_date")
+    words = pack_into_words(timed_readings(archive), "city_name", clock_seconds(F.col("event_time")))
+    to_next_word = F.lead("first").over(Window.partitionBy("city_name").orderBy("word_no")) - F.col("last")
+
+    def steps_of(length: Column | int, count: Column | int = 1) -> Column:
+        return F.struct(F.lit(length).cast("bigint").alias("step"), F.lit(count).alias("steps"))
+
+    across_holes = F.transform("holes", lambda hole: steps_of(hole + 1))
+    others = F.array(steps_of(1, F.col("members") - 1 - F.size("holes")), steps_of(F.col("to_next_word")))
+    return (
+        words.withColumn("to_next_word", to_next_word)
+        .select("city_name", "last", F.inline(F.concat(across_holes, others)))
+        .where(F.col("step").isNotNull() & (F.col("steps") > 0))
+        .groupBy("city_name", "step", F.when(F.col("step") > min_seconds, F.col("last")).alias("start"))
+        .agg(F.sum("steps").alias("steps"))
     )
-    next_morning = F.lead(F.array_min(times)).over(Window.partitionBy("city_name").orderBy("local_date"))
-    nights = days.select("city_name", F.array_max(times).alias("start"), next_morning.alias("end"))
-    overnight = nights.select("city_name", step, "start", F.lit(1).alias("steps"))
-    return within_days.unionByName(overnight).where(F.col("step").isNotNull())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DEFAULT_ZONE, HOUR, clock_seconds, instant_period
+from skyledger.operators.bitmaps import pack_into_words
 from skyledger.operators.messages import accepted_messages, to_archive_rows
 from skyledger.operators.quantiles import exact_quantiles
 from skyledger.operators.readings import local_date, timed_readings, with_event_time, with_utc_time
@@ -11,36 +12,24 @@ from skyledger.operators.timelines import Timeline, probe, with_earlier_max, wit
 from skyledger.schemas import ARRIVAL_COLUMNS, READING_COLUMNS
 from skyledger.sources import tables
 
-_WORD_SHIFT = 6
-_WORD_BITS = 1 << _WORD_SHIFT
 _WORDS_PER_SLICE = 250_000
 
 
 def audit_offsets(messages: DataFrame) -> DataFrame:
     """Per partition: its messages, its range of offsets, and the gaps in that range.
 
-    Offsets are dense, so each task packs them into 64-bit words before the shuffle. Gaps inside a word are runs of
-    zeros; gaps between words come from comparing neighbours.
+    Gaps lie either inside one word of packed offsets or between two neighbouring words.
     """
-    word_no = F.shiftright("msg_offset", _WORD_SHIFT).alias("word_no")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("msg_offset", _WORD_BITS).cast("int"))
-    digits, base = F.col("digits"), F.col("word_no") * _WORD_BITS
-    words = (
-        messages.groupBy("partition_no", word_no)
-        .agg(F.bin(F.bit_or(bit)).alias("digits"), F.count("*").alias("messages"))
-        .withColumns({"first": base + F.instr(F.reverse(digits), "1") - 1, "last": base + F.length(digits) - 1})
-    )
-    timeline = Timeline("partition_no", ["word_no"], F.col("word_no"), _WORDS_PER_SLICE)
-    inside = F.transform(F.split(F.btrim(digits, F.lit("0")), "1+"), lambda zeros: F.length(zeros).cast("bigint"))
+    words = pack_into_words(messages, "partition_no", F.col("msg_offset"))
+    timeline = Timeline(["partition_no"], ["word_no"], F.col("word_no"), _WORDS_PER_SLICE)
     before = F.col("first") - F.col("previous.last") - 1
-    gaps = F.filter(F.array_append(inside, before), lambda size: size > 0)
     missing = F.aggregate("sizes", F.lit(0).cast("bigint"), lambda total, size: total + size)
     return (
         with_neighbours(words, timeline, ["last"])
-        .withColumn("sizes", gaps)
+        .withColumn("sizes", F.when(before > 0, F.array_append("holes", before)).otherwise(F.col("holes")))
         .groupBy("partition_no")
         .agg(
-            F.sum("messages").alias("messages"),
+            F.sum("members").alias("messages"),
             F.min("first").alias("first_offset"),
             F.max("last").alias("last_offset"),
             F.sum(F.size("sizes")).alias("gaps"),
@@ -60,7 +49,7 @@ def measure_lateness(messages: DataFrame) -> DataFrame:
 
     ``live_is_outdated`` says that the last arrival, which live views show, is one of them.
     """
-    timeline = Timeline("city_name", ARRIVAL_COLUMNS, F.unix_millis("msg_time")).fitted(_arrivals(probe(messages)))
+    timeline = Timeline(["city_name"], ARRIVAL_COLUMNS, F.unix_millis("msg_time")).fitted(_arrivals(probe(messages)))
     lag = F.greatest(F.col("newest_before") - F.col("seconds"), F.lit(0))
     return (
         with_earlier_max(_arrivals(messages), timeline, "seconds", "newest_before")
@@ -85,12 +74,8 @@ def measure_delays(messages: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     The median shows a slow producer or broker, and the upper quantiles show backlogs being sent. A negative delay
     means that a producer's clock is ahead. Readings whose local time is no single instant are left out.
     """
-    placed = with_utc_time(accepted_messages(messages), zone).where(F.col("time_status") == "ok")
-    delays = placed.select(
-        F.timestamp_seconds(instant_period(F.col("msg_time"), HOUR) * HOUR).alias("hour_start"),
-        (F.unix_seconds("msg_time") - F.unix_seconds("utc_time")).alias("delay"),
-    )
-    return exact_quantiles(delays, ["hour_start"], {"delay": [0.5, 0.95, 0.99]}).select(
+    delays, probed = _delays(messages, zone), _delays(probe(messages), zone)
+    return exact_quantiles(delays, probed, ["hour_start"], {"delay": [0.5, 0.95, 0.99]}).select(
         "hour_start",
         F.col("delay_count").alias("messages"),
         F.col("delay")[0].alias("median_seconds"),
@@ -136,3 +121,11 @@ def topic_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 def _arrivals(messages: DataFrame) -> DataFrame:
     seconds = clock_seconds(F.col("event_time")).alias("seconds")
     return timed_readings(accepted_messages(messages)).select("city_name", *ARRIVAL_COLUMNS, seconds)
+
+
+def _delays(messages: DataFrame, zone: str) -> DataFrame:
+    placed = with_utc_time(accepted_messages(messages), zone).where(F.col("time_status") == "ok")
+    return placed.select(
+        F.timestamp_seconds(instant_period(F.col("msg_time"), HOUR) * HOUR).alias("hour_start"),
+        (F.unix_seconds("msg_time") - F.unix_seconds("utc_time")).alias("delay"),
+    )

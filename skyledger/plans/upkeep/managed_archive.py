@@ -20,7 +20,7 @@ from skyledger.operators.summaries import (
 from skyledger.schemas import ARCHIVE_ROW, READING_COLUMNS
 from skyledger.sources import tables
 from skyledger.sources.table_set import Table, TableSet
-from skyledger.sources.workspace import materialize, new_folder
+from skyledger.sources.workspace import new_folder, staged
 
 RETENTION_CUTOFF = datetime(2024, 4, 1)
 
@@ -45,7 +45,7 @@ class ManagedArchive:
         """
         with self.store.commit() as commit:
             retained = F.col("creation_time") >= commit.notes.get("expired_before", "")
-            offered = materialize(timed_readings(to_archive_rows(messages)).where(retained).select(*READING_COLUMNS))
+            offered = staged(timed_readings(to_archive_rows(messages)).where(retained).select(*READING_COLUMNS))
             return commit.append("raw", _not_yet_stored(offered, commit.read("raw")))
 
     def expire(self, before: datetime) -> None:

@@ -52,7 +52,7 @@ def to_versions(readings: DataFrame) -> DataFrame:
 
     A version is valid from its first poll until the next version's first; the last one has no end.
     """
-    timeline = Timeline("city_name", _POLL_ORDER, clock_seconds(F.col("event_time"))).fitted(_polls(probe(readings)))
+    timeline = Timeline(["city_name"], _POLL_ORDER, clock_seconds(F.col("event_time"))).fitted(_polls(probe(readings)))
     versions = collapse_runs(
         _polls(readings),
         timeline,

@@ -35,6 +35,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 
+    def names(self) -> list[str]:
+        """The folder's entries; none if it does not exist."""
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._root)] if self.exists() else []
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in the folder that matches a glob pattern, if any does."""
         matches = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))

@@ -9,7 +9,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.workspace import materialize
+from skyledger.sources.workspace import staged
 
 DEFAULT_FILE_CAP = 300
 
@@ -52,7 +52,7 @@ class PartFiles(ABC):
         """
         files, name, modified_at = self._listing
         present = files.select(name.alias("file_name"), F.unix_micros(modified_at).alias("micros"))
-        new = materialize(present.join(loaded, "file_name", "left_anti").hint("rebalance"))
+        new = staged(present.join(loaded, "file_name", "left_anti").hint("rebalance"))
         oldest = new.agg(F.min("micros")).first()[0]
         if oldest is None:
             return None

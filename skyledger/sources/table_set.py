@@ -77,8 +77,8 @@ class Commit(Snapshot):
         self.written: set[str] = set()
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Make these rows the table's whole content."""
-        self.parts[name] = [self._write(name, rows, generation=0)]
+        """Make these rows the table's whole content. Later appends are merged without rewriting them."""
+        self.parts[name] = [self._write(name, rows, generation=None)]
 
     def append(self, name: str, rows: DataFrame, *, combined: bool = False) -> DataFrame:
         """Add rows and return them as stored. The table's ``combine`` runs first unless they are ``combined``."""
@@ -95,7 +95,7 @@ class Commit(Snapshot):
         """Make the table a writable copy of existing Parquet data, which is shared and never changed."""
         self.parts[name] = [{"link": Folder(self._owner.spark, path).path, "generation": None}]
 
-    def _write(self, name: str, rows: DataFrame, generation: int) -> dict:
+    def _write(self, name: str, rows: DataFrame, generation: int | None) -> dict:
         table, folder = self._owner.tables[name], unique_name(name)
         rows = rows.select(*column_names(table.schema))
         if table.partition_by:
@@ -151,6 +151,11 @@ class TableSet:
                 commit.append(name, rows)
                 commit.notes[f"{name}_seeded"] = True
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the newest commit does not list. They can be deleted while nobody reads or writes."""
+        listed = {part.get("folder") for parts in self.snapshot().parts.values() for part in parts}
+        return [f"{self.data.path}/{name}" for name in self.data.names() if name not in listed]
+
     def _remove_superseded(self) -> None:
         """Remove what this very object wrote and no retained commit lists. Files of other runs always stay."""
         if len(self._own_commits) <= self._retained:

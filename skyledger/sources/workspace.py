@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources.filesystem import escape_glob
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,6 +41,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, as a Parquet table. That suits many rows, and a join can go by the table's true size."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "staged")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that the block uses several times. Their lineage stays, so lost blocks are recomputed."""

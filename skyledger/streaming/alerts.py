@@ -33,7 +33,7 @@ class HeatAlerts(LiveView):
         return messages
 
     def merge(self, batch: DataFrame, commit: Commit) -> None:
-        timeline = Timeline("city_name", ARRIVAL_COLUMNS, F.unix_millis("msg_time"))
+        timeline = Timeline(["city_name"], ARRIVAL_COLUMNS, F.unix_millis("msg_time"))
         readings = self._decisive(batch).unionByName(commit.read("open").drop("cleared_at"))
         with cached(self._alerts(readings, timeline.fitted(self._decisive(probe(batch))))) as alerts:
             commit.append("cleared", alerts.where(F.col("cleared_at").isNotNull()))

@@ -24,8 +24,8 @@ def skewed_rows(spark, hot_position: str):
 @pytest.mark.parametrize("shape", HOT_POSITIONS)
 def test_only_the_hot_key_is_cut_and_no_task_gets_much_more_than_its_share(spark, shape):
     rows = skewed_rows(spark, HOT_POSITIONS[shape])
-    timeline = Timeline("key", ["at", "id"], F.col("at")).fitted(probe(rows))
-    assert timeline.hot_keys == [-1]
+    timeline = Timeline(["key"], ["at", "id"], F.col("at")).fitted(probe(rows))
+    assert timeline.hot_keys == rows.where("key = -1").select(F.xxhash64("key")).first()
     sliced, _ = timeline.cut(rows)
     task = F.pmod(F.hash(*timeline.slice_keys), shuffle_tasks(rows))
     loads = [row["count"] for row in sliced.groupBy(task).count().collect()]
@@ -35,4 +35,4 @@ def test_only_the_hot_key_is_cut_and_no_task_gets_much_more_than_its_share(spark
 
 def test_nothing_is_cut_without_a_hot_key(spark):
     rows = spark.range(ROWS).selectExpr("id % 3000 AS key", "id AS at")
-    assert Timeline("key", ["at"], F.col("at")).fitted(probe(rows)).hot_keys == ()
+    assert Timeline(["key"], ["at"], F.col("at")).fitted(probe(rows)).hot_keys == ()

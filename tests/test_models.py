@@ -115,15 +115,16 @@ def test_planted_faults_are_named_and_sound_readings_are_not(spark):
     chance, rows, expected = random.Random(6), [], []
     for hour in range(14 * 24):
         celsius = round(12 + hour / 100 + 6 * math.sin(math.tau * hour / 24) + chance.gauss(0, 0.3), 2)
-        planted = {
+        planted = dict.fromkeys(range(144, 168), (13.0, 60, "stuck")) | {
             30: (celsius + 273.15, 60, "unit"),
             60: (celsius * 1.8 + 32, 60, "unit"),
             90: (25.0, 50, "invented"),
             100: (-999.0, 60, "invented"),
             110: (celsius, 255, "invented"),
+            155: (31.0, 60, "spike"),
             200: (celsius + 15, 60, "spike"),
             260: (celsius - 12, 60, "spike"),
-        } | dict.fromkeys(range(144, 168), (13.0, 60, "stuck"))
+        }
         temperature, humidity, fault = planted.get(hour, (celsius, 60, None))
         time = str(datetime(2024, 3, 1) + timedelta(hours=hour))
         rows.append((" rabat" if hour == 200 else "Rabat", temperature, humidity, time))

@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
@@ -14,7 +14,14 @@ from skyledger.operators.fuzzy import SHORT_TEXT, closest_matches
 from skyledger.operators.names import apply_rule_table
 from skyledger.operators.quantiles import exact_quantiles
 from skyledger.operators.ranking import with_place
-from skyledger.operators.timelines import Timeline, collapse_runs, with_earlier_max, with_neighbours
+from skyledger.operators.timelines import (
+    Timeline,
+    collapse_runs,
+    probe,
+    with_earlier_max,
+    with_neighbours,
+    with_running_sums,
+)
 from skyledger.schemas import NAME_RULE
 from skyledger.session import session_settings
 from tests.awkward_data import COMMON_NAMES, ODD_NAMES, awkward_tables
@@ -25,8 +32,8 @@ CUTS = [
     {"slice_width": 1},
     {"slice_width": 7},
     {"slice_width": 1000},
-    {"slice_width": 7, "hot_keys": ["sticky", "flat"]},
-    {"hot_keys": ()},
+    {"hot": ["sticky", "flat"]},
+    {"hot": []},
 ]
 
 
@@ -41,9 +48,11 @@ def sequences() -> dict[str, list[tuple[int, int | None]]]:
     return series | {"single": [(5, 1)]}
 
 
-def on_timeline(spark, cuts):
+def on_timeline(spark, slice_width=1, hot=None):
     rows = [(key, *point) for key, points in sequences().items() for point in points]
-    return frame(spark, rows, "key string, at int, value int"), Timeline("key", ["at"], F.col("at"), **cuts)
+    table = frame(spark, rows, "key string, at int, value int")
+    timeline = Timeline(["key"], ["at"], F.col("at"), slice_width)
+    return table, timeline if hot is None else timeline.fitted(table.where(F.col("key").isin(hot)))
 
 
 @pytest.mark.parametrize("cuts", CUTS)
@@ -52,7 +61,7 @@ def test_neighbours_are_found_across_slices(spark, cuts):
     for key, points in sequences().items():
         positions = [None, *(at for at, _ in points), None]
         expected += [(key, *positions[index : index + 3]) for index in range(len(points))]
-    linked = with_neighbours(*on_timeline(spark, cuts))
+    linked = with_neighbours(*on_timeline(spark, **cuts))
     assert_same_rows(linked.selectExpr("key", "previous.at AS before", "at", "next.at AS after"), expected)
 
 
@@ -63,7 +72,7 @@ def test_the_earlier_maximum_is_carried_across_slices(spark, cuts):
         for key, points in sequences().items()
         for index, (at, value) in enumerate(points)
     ]
-    assert_same_rows(with_earlier_max(*on_timeline(spark, cuts), "value", "peak"), expected)
+    assert_same_rows(with_earlier_max(*on_timeline(spark, **cuts), "value", "peak"), expected)
 
 
 @pytest.mark.parametrize("cuts", CUTS)
@@ -74,11 +83,21 @@ def test_runs_are_joined_and_numbered_across_slices(spark, cuts):
         next_starts = [positions[0] for _, positions in runs[1:]] + [None]
         for number, ((value, positions), next_start) in enumerate(zip(runs, next_starts), 1):
             expected.append((key, number, value, positions[0], len(positions), next_start))
-    rows, timeline = on_timeline(spark, cuts)
+    rows, timeline = on_timeline(spark, **cuts)
     found = collapse_runs(rows.withColumn("size", F.lit(1)), timeline, ["value"], {"at": F.min, "size": F.sum}, "at")
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("cuts", CUTS)
+def test_running_sums_are_carried_across_slices(spark, cuts):
+    expected = []
+    for key, points in sequences().items():
+        sums = list(accumulate(value or 0 for _, value in points))
+        expected += [(key, at, value or 0, so_far, sums[-1]) for (at, value), so_far in zip(points, sums)]
+    rows, timeline = on_timeline(spark, **cuts)
+    assert_same_rows(with_running_sums(rows.fillna(0), timeline, ["value"]), expected)
+
+
 def test_places_continue_across_partitions(spark):
     names = sorted({name for name in ODD_NAMES if name is not None} | {f"city {number}" for number in range(300)})
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -109,7 +128,8 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-def test_the_closest_and_then_most_preferred_text_is_found_at_any_length(spark):
+@pytest.mark.parametrize("crowding", [1.0, 1.5 / SHORT_TEXT**2])
+def test_the_closest_and_then_most_preferred_text_is_found_at_any_length(spark, crowding):
     chance, letters = random.Random(3), "abcé🌧"
 
     def edited(text: str) -> str:
@@ -130,7 +150,7 @@ def test_the_closest_and_then_most_preferred_text_is_found_at_any_length(spark):
         if rivals and min(rivals)[0] <= 2:
             expected.append((text, *min(rivals)))
     ranked = frame(spark, known.items(), "text string, rank double")
-    assert_same_rows(closest_matches(frame(spark, zip(wanted), "text string"), ranked), expected)
+    assert_same_rows(closest_matches(frame(spark, zip(wanted), "text string"), ranked, crowding), expected)
 
 
 @pytest.mark.parametrize("max_values_per_task", [1000, 20])
@@ -154,11 +174,16 @@ def test_clipping_is_the_same_inside_one_task_and_across_tasks(spark, max_values
     assert_same_rows(sigma_clip(rows, max_values_per_task=max_values_per_task), expected)
 
 
-def test_quantiles_interpolate_like_numpy(spark):
+@pytest.mark.parametrize("hot_size", [3, 5000])
+def test_quantiles_interpolate_like_numpy(spark, hot_size):
     fractions = [0.0, 0.1, 0.5, 0.75, 1.0]
     groups = {size: random.Random(size).choices([1.0, 2.5, 2.5, 9.0, -4.0], k=size) for size in (1, 2, 11, 40)}
+    groups[hot_size] = np.random.default_rng(7).normal(size=hot_size).tolist()
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
-    for row in exact_quantiles(frame(spark, rows, "key int, x double"), ["key"], {"x": fractions}).collect():
+    table = frame(spark, rows, "key int, x double")
+    found = exact_quantiles(table, probe(table), ["key"], {"x": fractions}).collect()
+    assert {row.key for row in found} == set(groups)
+    for row in found:
         assert (row.x, row.x_count) == (pytest.approx(np.quantile(groups[row.key], fractions)), row.key)
 
 

@@ -53,6 +53,9 @@ def test_a_run_removes_only_its_own_superseded_folders(spark, tmp_path):
         replace_with(store, total)
     remaining = set((tmp_path / "data").iterdir())
     assert of_earlier_run < remaining and len(remaining) == 3
+    (current,) = store.snapshot().parts["plain"]
+    unused = {path.rpartition("/")[2] for path in store.unused_folders()}
+    assert unused == {path.name for path in remaining} - {current["folder"]}
     assert_same_rows(store.snapshot().read("plain"), [("a", 4)])
 
 

@@ -12,17 +12,27 @@ def utf8_text(raw: Column) -> Column:
 
 
 def parse_document(text: Column, fields: str) -> Column:
-    """Parse JSON text, in one pass, into ``(value, complete)``.
+    """Parse JSON text into a document whose ``value`` counts only if the document ``is_well_formed``.
 
-    ``complete`` is true for one well-formed JSON value and null otherwise. Only then does ``value`` count: it
-    holds the declared ``fields`` of an object, a mistyped one as null, and is null for a list or a scalar.
+    ``value`` holds the declared ``fields`` of an object, a mistyped one as null, and is null for a list or a scalar.
 
     On its own ``from_json`` answers alike for broken text, a list and an empty object, and overlooks whatever
     follows the first value. Parsing the text as a member of a wrapper tells them apart, since the parser
-    reaches the wrapper's last member only after exactly one whole value.
+    reaches the wrapper's last member only after one whole value.
     """
     wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    return F.from_json(wrapped, f"value struct<{fields}>, complete boolean", _STRICT)
+    options = {**_STRICT, "columnNameOfCorruptRecord": "flawed_text"}
+    return F.from_json(wrapped, f"value struct<{fields}>, complete boolean, flawed_text string", options)
+
+
+def is_well_formed(document: Column) -> Column:
+    """The text behind a parsed document is valid JSON. Never null.
+
+    The parser carries on after a mistyped field, and in the same way after some syntax errors. So the few texts in
+    which it met any flaw are read a second time, for their syntax alone.
+    """
+    checked_again = F.from_json(document["flawed_text"], "complete boolean", _STRICT)["complete"]
+    return document["complete"].isNotNull() & (document["flawed_text"].isNull() | checked_again.isNotNull())
 
 
 def encode_object(**fields: Column) -> Column:

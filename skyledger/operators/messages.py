@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DEFAULT_ZONE, archive_date_text, date_or_time_prefix, local_time_text
 from skyledger.functions.csv_text import as_archived
-from skyledger.functions.json_text import encode_object, parse_document, utf8_text
+from skyledger.functions.json_text import encode_object, is_well_formed, parse_document, utf8_text
 from skyledger.functions.measures import has_name
 from skyledger.operators.shaping import evaluate_once
 from skyledger.schemas import ARRIVAL_COLUMNS, PAYLOAD_JSON
@@ -32,15 +32,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     nulls, and ``defect`` says why: ``undecodable`` or ``not_object``.
     """
     parsed = evaluate_once(messages, "document", parse_document(utf8_text(F.col("payload")), PAYLOAD_JSON))
-    complete, value = F.col("document.complete"), F.col("document.value")
-    return parsed.select(
+    is_json, value = F.col("is_json"), F.col("document.value")
+    return evaluate_once(parsed, "is_json", is_well_formed(F.col("document"))).select(
         *messages.columns,
-        F.when(complete, value["CityName"]).alias("city_name"),
-        F.when(complete, value["Temperature"]).alias("temperature"),
-        F.when(complete, value["Humidity"]).alias("humidity"),
-        F.when(complete, value["CreationTime"]).alias("creation_time"),
-        F.when(complete, value["CreationDate"]).alias("creation_date"),
-        F.when(complete.isNull(), UNDECODABLE).when(value.isNull(), NOT_OBJECT).alias("defect"),
+        F.when(is_json, value["CityName"]).alias("city_name"),
+        F.when(is_json, value["Temperature"]).alias("temperature"),
+        F.when(is_json, value["Humidity"]).alias("humidity"),
+        F.when(is_json, value["CreationTime"]).alias("creation_time"),
+        F.when(is_json, value["CreationDate"]).alias("creation_date"),
+        F.when(~is_json, UNDECODABLE).when(value.isNull(), NOT_OBJECT).alias("defect"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DEFAULT_ZONE, local_time_text
-from skyledger.functions.json_text import parse_document
+from skyledger.functions.json_text import is_well_formed, parse_document
 from skyledger.functions.measures import PLACEHOLDER_CITY, PLACEHOLDER_HUMIDITY, PLACEHOLDER_TEMPERATURE
 from skyledger.operators.shaping import evaluate_once
 from skyledger.schemas import RESPONSE_JSON
@@ -27,10 +27,10 @@ def judge_fetches(fetches: DataFrame) -> DataFrame:
         F.when(status.isNull(), NO_ANSWER)
         .when(status.between(400, 499), CLIENT_ERROR)
         .when(status.between(500, 599), SERVER_ERROR)
-        .when(F.col("document.complete").isNull() | answer.isNull(), NOT_OBJECT)
+        .when(~is_well_formed(F.col("document")) | answer.isNull(), NOT_OBJECT)
         .when(_lacks_a_key(F.col("body"), answer), MISSING_KEY)
     )
-    return parsed.select(*fetches.columns, answer.alias("answer"), cause.alias("cause"))
+    return evaluate_once(parsed, "cause", cause).select(*fetches.columns, answer.alias("answer"), "cause")
 
 
 def to_readings(fetches: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

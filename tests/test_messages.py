@@ -1,7 +1,7 @@
 import json
 
 from skyledger.operators.messages import decode_messages, encode_readings, to_archive_rows, to_live_rows
-from skyledger.operators.responses import to_readings
+from skyledger.operators.responses import judge_fetches, to_readings
 from skyledger.schemas import ARCHIVE_COLUMNS, READING_COLUMNS
 from tests.awkward_data import ODD_NAMES
 from tests.builders import fetches, messages, payload, readings, response
@@ -36,6 +36,32 @@ def test_a_bad_field_nulls_itself_and_a_bad_payload_everything(spark):
     assert dict(zip(cases, map(tuple, decoded.collect()))) == cases
 
 
+def damaged(text: str) -> list[str]:
+    """Every way to cut the text short, or to lose or replace one character. All are made up for the tests."""
+    replaced = {text[:at] + mark + text[at + 1 :] for at in range(len(text)) for mark in ["", *'{}[]",:-n\n']}
+    return sorted(replaced | {text[:end] for end in range(len(text))})
+
+
+def is_json(text: str | bytes) -> bool:
+    try:
+        json.loads(text)
+    except ValueError:
+        return False
+    return True
+
+
+def test_a_payload_is_undecodable_exactly_if_a_strict_parser_refuses_it(spark):
+    texts = [text.encode() for text in damaged(payload(temperature=None, humidity=[1], Origin={"a": True}).decode())]
+    found = decode_messages(messages(spark, texts)).where("defect = 'undecodable'").select("payload")
+    assert_same_rows(found, [(text,) for text in texts if not is_json(text)])
+
+
+def test_a_damaged_body_is_no_object_exactly_if_a_strict_parser_refuses_it(spark):
+    bodies = damaged(response(humidity=None))
+    found = judge_fetches(fetches(spark, [(200, body) for body in bodies])).where("cause = 'not_object'")
+    assert_same_rows(found.select("body"), [(body,) for body in bodies if not is_json(body)])
+
+
 def test_readings_survive_encoding(spark):
     rows = [(name, number / 7, number, TIME) for number, name in enumerate(ODD_NAMES)] + [NOTHING]
     encoded = encode_readings(readings(spark, rows))

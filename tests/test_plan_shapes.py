@@ -1,5 +1,7 @@
 """The properties of physical plans on which behaviour at scale depends."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,7 +28,10 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
 
 def test_a_payload_is_parsed_once_however_many_fields_are_filtered(spark, sample_dir):
     rows = to_live_rows(tables.topic_messages(spark, sample_dir)).where("temperature > 3 AND humidity < 90")
-    assert plan_of(rows, "formatted").count("from_json") == 1
+    plan = plan_of(rows, "formatted")
+    assert plan.count("from_json") == 2
+    # The second call reads only the text that the first one found flawed.
+    assert len(re.findall(r"from_json\(StructField\(complete,[^#]*#\d+\.flawed_text", plan)) == 1
 
 
 def test_the_stored_board_needs_neither_a_full_sort_nor_a_shuffle(spark, sample_dir):

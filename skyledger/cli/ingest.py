@@ -69,7 +69,7 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def store(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take a fetch log through the topic, the archive and its table to the board."""
-    archive, watchlist = ArchiveSink(args.folder, args.progress), options.watchlist_of(args)
+    archive, watchlist = ArchiveSink(args.folder, args.progress), options.watchlist_of(spark, args)
     fetches = _fetch_log(spark, args.log)
     options.show(store_and_show(fetches, args.topic, archive, args.database, args.table, watchlist, args.zone))
 

@@ -33,9 +33,9 @@ from skyledger.streaming.statistics import FrequentCities, HourlyCityStats, Repo
 from skyledger.streaming.view import LiveView
 
 VIEWS: dict[str, Callable[[SparkSession, argparse.Namespace], LiveView]] = {
-    "board": lambda spark, args: LiveBoard(spark, args.state, options.watchlist_of(args)),
+    "board": lambda spark, args: LiveBoard(spark, args.state, options.watchlist_of(spark, args)),
     "snapshot": lambda spark, args: LiveSnapshot(spark, args.state, args.recent_rows, args.zone),
-    "health": lambda spark, args: FeedHealth(spark, args.state, options.watchlist_of(args), args.zone),
+    "health": lambda spark, args: FeedHealth(spark, args.state, options.watchlist_of(spark, args), args.zone),
     "recent": lambda spark, args: RecentPerCity(spark, args.state, args.rows_per_city),
     "current": lambda spark, args: CurrentWeather(spark, args.state),
     "quarantine": lambda spark, args: MessageQuarantine(spark, args.state),
@@ -105,7 +105,7 @@ def tail(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def board(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the latest reading of each watched city, and say which source served it."""
-    watchlist = options.watchlist_of(args)
+    watchlist = options.watchlist_of(spark, args)
     live, table = LiveBoard(spark, args.state, watchlist), qualified_name(args.database, args.table)
 
     def stored() -> DataFrame:

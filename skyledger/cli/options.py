@@ -6,7 +6,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.clock import DEFAULT_ZONE
+from skyledger.functions.names import DEFAULT_RULES
 from skyledger.operators.boards import DEFAULT_CITIES, Watchlist
+from skyledger.operators.names import MAX_INLINE_RULES, short_rule_list
+from skyledger.schemas import NAME_RULE
 from skyledger.sources.catalog import DEFAULT_DATABASE, DEFAULT_TABLE
 from skyledger.sources.topics import open_topic
 from skyledger.streaming.running import DRAIN
@@ -47,13 +50,17 @@ def add_table(parser: argparse.ArgumentParser) -> None:
 
 def add_watchlist(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--watch", nargs="+", default=DEFAULT_CITIES, metavar="CITY", help="cities in display order")
+    parser.add_argument("--rules", help="Parquet table of name rules to use instead of the built-in ones")
     parser.add_argument(
         "--alias-winner", choices=("spelling", "newest"), default="spelling", help="which spelling of a city is shown"
     )
 
 
-def watchlist_of(args: argparse.Namespace) -> Watchlist:
-    return Watchlist(tuple(args.watch), alias_winner=args.alias_winner)
+def watchlist_of(spark: SparkSession, args: argparse.Namespace) -> Watchlist:
+    rules = short_rule_list(spark.read.schema(NAME_RULE).parquet(args.rules)) if args.rules else DEFAULT_RULES
+    if rules is None:
+        raise SystemExit(f"a board takes at most {MAX_INLINE_RULES} name rules")
+    return Watchlist(tuple(args.watch), rules, args.alias_winner)
 
 
 def optional_cap(text: str) -> int | None:

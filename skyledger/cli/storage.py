@@ -22,7 +22,7 @@ def add_commands(commands) -> None:
     options.add_trigger(parser, BACK_TO_BACK)
     _add_folder(parser)
     parser.add_argument("--progress", required=True, help="folder of the saved progress")
-    parser.add_argument("--format", choices=ARCHIVE_FORMATS, default="csv", help="file format")
+    parser.add_argument("--format", nargs="+", choices=ARCHIVE_FORMATS, default=["csv"], help="several get subfolders")
     parser.add_argument("--show-every", default=REFRESH_INTERVAL, metavar="INTERVAL", help="pace of the console")
     parser.add_argument("--quiet", action="store_true", help="show no batches")
 
@@ -54,9 +54,12 @@ def add_commands(commands) -> None:
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append every message of the topic to the archive, and show the batches."""
-    sink = ArchiveSink(args.folder, args.progress, args.format, args.trigger)
+    sinks = []
+    for file_format in args.format:
+        subfolder = f"/{file_format}" if len(args.format) > 1 else ""
+        sinks.append(ArchiveSink(args.folder + subfolder, args.progress + subfolder, file_format, args.trigger))
     console_trigger = DRAIN if args.trigger == DRAIN else args.show_every
-    run_archive(args.topic.stream(spark), [sink], None if args.quiet else console_trigger)
+    run_archive(args.topic.stream(spark), sinks, None if args.quiet else console_trigger)
 
 
 def register(spark: SparkSession, args: argparse.Namespace) -> None:

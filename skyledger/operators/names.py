@@ -23,6 +23,12 @@ def with_canonical_name(
     return _named_by_rule(folded.withColumn("rule", first_matching_rule(F.col("folded"), rules)), source)
 
 
+def short_rule_list(rule_table: DataFrame, max_rules: int = MAX_INLINE_RULES) -> list[NameRule] | None:
+    """The rules of a table that are switched on, or None if they are more than ``max_rules``."""
+    rules = [NameRule(*rule) for rule in _switched_on(rule_table).limit(max_rules + 1).collect()]
+    return rules if len(rules) <= max_rules else None
+
+
 def apply_rule_table(
     names: DataFrame, rule_table: DataFrame, source: str = "city_name", max_inline_rules: int = MAX_INLINE_RULES
 ) -> DataFrame:
@@ -30,15 +36,18 @@ def apply_rule_table(
 
     Rules with a null or of another kind than ``equals`` and ``contains`` are switched off.
     """
-    active = rule_table.select(*NameRule._fields).dropna().where(F.col("match_kind").isin(*MATCH_KINDS))
-    few = active.limit(max_inline_rules + 1).collect()
-    if len(few) <= max_inline_rules:
-        return with_canonical_name(names, source, [NameRule(*rule) for rule in few])
+    rules = short_rule_list(rule_table, max_inline_rules)
+    if rules is not None:
+        return with_canonical_name(names, source, rules)
     folded = _with_folded(names, source)
-    matches = _match_by_join(folded.select("folded").distinct(), active)
+    matches = _match_by_join(folded.select("folded").distinct(), _switched_on(rule_table))
     return _named_by_rule(folded.join(as_lookup(matches), "folded", "left"), source)
 
 
+def _switched_on(rule_table: DataFrame) -> DataFrame:
+    return rule_table.select(*NameRule._fields).dropna().where(F.col("match_kind").isin(*MATCH_KINDS))
+
+
 def _with_folded(rows: DataFrame, source: str) -> DataFrame:
     return evaluate_once(rows, "folded", fold_name(F.coalesce(source, F.lit(""))))
 

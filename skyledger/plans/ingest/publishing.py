@@ -12,7 +12,7 @@ from skyledger.schemas import READING_COLUMNS
 from skyledger.sources import tables
 from skyledger.sources.catalog import load_history, register_archive_table, working_database
 from skyledger.sources.topics import EARLIEST, FolderTopic, Topic
-from skyledger.sources.workspace import materialize, new_folder, unique_name
+from skyledger.sources.workspace import new_folder, staged, unique_name
 from skyledger.streaming.archive import ArchiveSink, run_archive
 from skyledger.streaming.poller import QUARANTINED_FETCH, publish_fetches, publish_readings
 from skyledger.streaming.running import DRAIN
@@ -26,7 +26,7 @@ def ingest_publish(
     Without a ``topic`` the messages go to a fresh working folder.
     """
     readings = to_readings(tables.api_responses(spark, data_dir), zone)
-    readings = materialize(readings.select("fetch_id", *READING_COLUMNS, "is_placeholder"))
+    readings = staged(readings.select("fetch_id", *READING_COLUMNS, "is_placeholder"))
     publish_readings(readings, topic or FolderTopic(new_folder(spark, "topic")))
     return readings
 

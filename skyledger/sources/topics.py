@@ -8,6 +8,7 @@ import time
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,13 +127,14 @@ class FolderTopic:
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``; any other address is a folder."""
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value&...]``; any other address is a folder."""
     if not address.startswith(KAFKA_SCHEME):
         return FolderTopic(address)
-    servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
+    location, _, options = address.removeprefix(KAFKA_SCHEME).partition("?")
+    servers, _, name = location.partition("/")
     if not servers or not name:
-        raise ValueError(f"expected {KAFKA_SCHEME}host:port/topic, got {address!r}")
-    return KafkaTopic(servers, name)
+        raise ValueError(f"expected {KAFKA_SCHEME}host:port/topic, got {location!r}")
+    return KafkaTopic(servers, name, dict(parse_qsl(options)))
 
 
 def retained_topic(spark: SparkSession, data_dir: str) -> FolderTopic:

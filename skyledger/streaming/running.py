@@ -1,6 +1,6 @@
 """Start streaming queries and wait for them."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -19,19 +19,11 @@ def triggered(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
 
 
 def start_file_sink(
-    rows: DataFrame,
-    folder: str,
-    progress_folder: str,
-    trigger: str = REFRESH_INTERVAL,
-    *,
-    file_format: str = "parquet",
-    partition_by: Sequence[str] = (),
+    rows: DataFrame, folder: str, progress_folder: str, trigger: str = REFRESH_INTERVAL, *, file_format: str = "parquet"
 ) -> StreamingQuery:
     """Append a stream to files, each row exactly once, also across restarts from ``progress_folder``."""
     writer = rows.writeStream.format(file_format).option("checkpointLocation", progress_folder)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return triggered(writer, trigger).start(folder)
+    return triggered(writer, trigger).start(folder, queryName=f"{file_format} files in {folder}")
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:

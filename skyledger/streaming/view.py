@@ -57,6 +57,7 @@ class LiveView(ABC):
         writer = (
             self.prepare(messages)
             .writeStream.outputMode(self.output_mode)
+            .queryName(f"{type(self).__name__} in {self.folder}")
             .foreachBatch(self.apply_batch)
             .option("checkpointLocation", f"{self.folder}/progress")
         )

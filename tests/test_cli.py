@@ -3,7 +3,8 @@ import pytest
 from skyledger.cli import build_parser, main
 from skyledger.cli.ingest import ACCESS_KEY_VARIABLE
 from skyledger.cli.live import VIEWS
-from tests.builders import fetches, response
+from skyledger.schemas import NAME_RULE
+from tests.builders import fetches, frame, response
 
 
 @pytest.fixture
@@ -28,6 +29,14 @@ def test_from_the_fetch_log_to_both_boards(run):
     assert "|live|3|Marrakesh|" in run("board --state @board --database cli")
 
 
+def test_several_formats_and_a_board_with_its_own_name_rules(spark, run, tmp_path):
+    run("publish --log @log --topic @topic")
+    run("archive --topic @topic --folder @files --progress @progress --format csv orc --once --quiet")
+    assert spark.read.orc(f"{tmp_path}/files/orc").count() == 2
+    frame(spark, [(1, "equals", "fès", "Fez")], NAME_RULE).write.parquet(f"{tmp_path}/rules")
+    assert "|stored|1|Fez|" in run("board --database absent --folder @files/csv --rules @rules --watch Fez")
+
+
 def test_storing_and_maintaining_the_archive(run):
     assert "|26.5|2|" in run("store --log @log --topic @topic --folder @csv --progress @progress --database stored")
     run("pack --folder @csv --into @data/archive_files.parquet")

@@ -91,6 +91,7 @@ def test_a_quarantine_takes_the_failures_with_their_response(spark, topic, tmp_p
 
 def test_topic_addresses():
     assert open_topic("kafka://one:9092,two:9092/readings") == KafkaTopic("one:9092,two:9092", "readings")
+    assert open_topic("kafka://one:9092/readings?minPartitions=64").options == {"minPartitions": "64"}
     assert open_topic("hdfs:///topics/readings") == FolderTopic("hdfs:///topics/readings")
     with pytest.raises(ValueError, match="host:port/topic"):
         open_topic("kafka://one:9092")

@@ -12,21 +12,24 @@ WORD_BITS = 1 << _WORD_SHIFT
 
 
 def pack_into_words(rows: DataFrame, key: str, number: Column) -> DataFrame:
-    """One row per key and ``word_no``, which stands for 64 consecutive numbers of which at least one is present.
+    """One ``word`` per key and ``word_no``, which stands for 64 consecutive numbers of which some are present."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, WORD_BITS).cast("int"))
+    return rows.groupBy(key, F.shiftright(number, _WORD_SHIFT).alias("word_no")).agg(F.bit_or(bit).alias("word"))
+
 
-    It has the count of distinct ``members``, the ``first`` and ``last`` of them, and as ``holes`` the length of
-    each run of absent numbers in between.
+def describe_words(words: DataFrame) -> DataFrame:
+    """Replace each ``word`` by what it holds.
+
+    That is the count of its ``members``, the ``first`` and ``last`` of them, and as ``holes`` the length of each
+    run of absent numbers in between.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, WORD_BITS).cast("int"))
-    words = rows.groupBy(key, F.shiftright(number, _WORD_SHIFT).alias("word_no")).agg(F.bit_or(bit).alias("word"))
     members, digits, base = F.bit_count("word"), F.bin("word"), F.col("word_no") * WORD_BITS
     runs_of_zeros = F.array_remove(F.split(F.btrim(digits, F.lit("0")), "1+"), "")
     holes = F.transform(runs_of_zeros, lambda zeros: F.length(zeros).cast("bigint"))
-    return words.select(
-        key,
-        "word_no",
-        members.alias("members"),
-        (base + F.octet_length(F.substring_index(digits, "1", -1))).alias("first"),
-        (base + F.octet_length(digits) - 1).alias("last"),
-        F.when(members > 1, holes).otherwise(F.array()).alias("holes"),
-    )
+    described = {
+        "members": members,
+        "first": base + F.octet_length(F.substring_index(digits, "1", -1)),
+        "last": base + F.octet_length(digits) - 1,
+        "holes": F.when(members > 1, holes).otherwise(F.array()),
+    }
+    return words.withColumns(described).drop("word")

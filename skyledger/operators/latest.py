@@ -10,13 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.shaping import shuffle_tasks
+from skyledger.operators.shaping import in_fewer_tasks
 
 DEFAULT_ROW_CAP = 500
 STORED_ORDER = ("creation_time", "city_name", "temperature", "humidity", "creation_date")
 
-_TASKS_PER_CORE = 3
-
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """Each key's one whole row that is greatest by ``order``, with any aggregates over the key as ``totals``.
@@ -40,10 +38,9 @@ def newest_per_name(readings: DataFrame) -> DataFrame:
 def top_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The ``count`` greatest rows. Each task keeps only that many, and nothing is sorted as a whole.
 
-    One task merges what the others kept, so their number is tied to the cluster's size and not to the table's.
+    One task merges what the others kept, so their number must not grow with the table.
     """
-    tasks = max(shuffle_tasks(rows), _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.coalesce(tasks).orderBy(*map(F.desc, order)).limit(count)
+    return in_fewer_tasks(rows).orderBy(*map(F.desc, order)).limit(count)
 
 
 def newest_rows(readings: DataFrame, count: int = DEFAULT_ROW_CAP) -> DataFrame:

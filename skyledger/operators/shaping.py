@@ -3,12 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_TASKS_PER_CORE = 3
+
 
 def shuffle_tasks(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """Merge tasks, without a shuffle, until their number follows the cluster's size and not the table's."""
+    return rows.coalesce(max(shuffle_tasks(rows), _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that later filters use instead of computing it again.
 

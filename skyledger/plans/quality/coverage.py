@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, HOUR, clock_from_seconds, clock_literal, clock_seconds
 from skyledger.functions.names import DEFAULT_RULES, NameRule
-from skyledger.operators.bitmaps import WORD_BITS, pack_into_words
+from skyledger.operators.bitmaps import WORD_BITS, describe_words, pack_into_words
 from skyledger.operators.names import with_canonical_name
 from skyledger.operators.readings import timed_readings
 from skyledger.operators.shaping import as_lookup
@@ -87,7 +87,8 @@ def _count_steps(archive: DataFrame, min_seconds: int) -> DataFrame:
     across_holes = F.transform("holes", lambda hole: steps_of(hole + 1))
     others = F.array(steps_of(1, F.col("members") - 1 - F.size("holes")), steps_of(F.col("to_next_word")))
     return (
-        words.withColumn("to_next_word", to_next_word)
+        describe_words(words.repartition("city_name"))
+        .withColumn("to_next_word", to_next_word)
         .select("city_name", "last", F.inline(F.concat(across_holes, others)))
         .where(F.col("step").isNotNull() & (F.col("steps") > 0))
         .groupBy("city_name", "step", F.when(F.col("step") > min_seconds, F.col("last")).alias("start"))

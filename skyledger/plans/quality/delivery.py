@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DEFAULT_ZONE, HOUR, clock_seconds, instant_period
-from skyledger.operators.bitmaps import pack_into_words
+from skyledger.operators.bitmaps import describe_words, pack_into_words
 from skyledger.operators.messages import accepted_messages, to_archive_rows
 from skyledger.operators.quantiles import exact_quantiles
 from skyledger.operators.readings import local_date, timed_readings, with_event_time, with_utc_time
@@ -20,7 +20,7 @@ def audit_offsets(messages: DataFrame) -> DataFrame:
 
     Gaps lie either inside one word of packed offsets or between two neighbouring words.
     """
-    words = pack_into_words(messages, "partition_no", F.col("msg_offset"))
+    words = describe_words(pack_into_words(messages, "partition_no", F.col("msg_offset")))
     timeline = Timeline(["partition_no"], ["word_no"], F.col("word_no"), _WORDS_PER_SLICE)
     before = F.col("first") - F.col("previous.last") - 1
     missing = F.aggregate("sizes", F.lit(0).cast("bigint"), lambda total, size: total + size)

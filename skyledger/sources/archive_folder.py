@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.csv_text import PART_FILE_PREFIX, PART_FILE_SUFFIX
 from skyledger.functions.json_text import utf8_text
 from skyledger.operators.files import rows_of_files, rows_of_lines
+from skyledger.operators.shaping import in_fewer_tasks
 from skyledger.sources.filesystem import Folder, escape_glob, input_files
 from skyledger.sources.part_files import FileOrder, Listing, PartFiles
 from skyledger.sources.tables import empty_table
@@ -46,7 +47,9 @@ class ArchiveFolder(PartFiles):
     def _read_where(self, chosen: Column) -> DataFrame:
         files, name = self._listing.files, _file_name().alias("file_name")
         is_small = F.col("_metadata.file_size") <= self._whole_file_bytes
-        small = files.where(chosen & is_small).select(name, utf8_text(F.col("content")).alias("file_text"))
+        text = utf8_text(F.col("content")).alias("file_text")
+        # Spark starts a task for every 32 files, however tiny they are.
+        small = in_fewer_tasks(files.where(chosen & is_small).select(name, text))
         if files.where(chosen & ~is_small).isEmpty():
             return rows_of_files(small)
         line = F.regexp_replace(utf8_text(F.col("value")), r"\r\z", "").alias("line")

@@ -9,6 +9,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.shaping import in_fewer_tasks
 from skyledger.sources.workspace import staged
 
 DEFAULT_FILE_CAP = 300
@@ -51,7 +52,7 @@ class PartFiles(ABC):
         Files older than the oldest new one are not read, so a run costs what has arrived since the last.
         """
         files, name, modified_at = self._listing
-        present = files.select(name.alias("file_name"), F.unix_micros(modified_at).alias("micros"))
+        present = in_fewer_tasks(files.select(name.alias("file_name"), F.unix_micros(modified_at).alias("micros")))
         new = staged(present.join(loaded, "file_name", "left_anti").hint("rebalance"))
         oldest = new.agg(F.min("micros")).first()[0]
         if oldest is None:

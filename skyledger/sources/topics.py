@@ -126,6 +126,13 @@ class FolderTopic:
         return messages if since is None else messages.where(F.col("msg_time") >= F.lit(since))
 
 
+class RetainedTopic(FolderTopic):
+    """A topic that no longer grows. Its size is known, so a small one is still parsed on all cores."""
+
+    def stream(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
+        return spread_if_small(super().stream(spark, since), self.path, "msg_offset")
+
+
 def open_topic(address: str) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name[?option=value&...]``; any other address is a folder."""
     if not address.startswith(KAFKA_SCHEME):
@@ -137,18 +144,16 @@ def open_topic(address: str) -> Topic:
     return KafkaTopic(servers, name, dict(parse_qsl(options)))
 
 
-def retained_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    """A data folder's retained messages as a topic, replayed in batches that suit the cluster's size."""
-    batch_bytes = REPLAY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return FolderTopic(table_path(data_dir, "topic_messages"), batch_bytes)
-
-
-def replay(spark: SparkSession, data_dir: str, *, keep_order: bool = False) -> DataFrame:
-    """A data folder's retained messages as a stream.
+def retained_topic(spark: SparkSession, data_dir: str, *, keep_order: bool = False) -> RetainedTopic:
+    """A data folder's retained messages as a topic, replayed in batches that suit the cluster's size.
 
     The table's files hold them in any order. For a view that needs its batches in order of arrival,
     ``keep_order`` therefore hands over the whole backlog as one batch.
     """
-    topic = retained_topic(spark, data_dir)
-    source = FolderTopic(topic.path) if keep_order else topic
-    return spread_if_small(source.stream(spark), topic.path, "msg_offset")
+    batch_bytes = None if keep_order else REPLAY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return RetainedTopic(table_path(data_dir, "topic_messages"), batch_bytes)
+
+
+def replay(spark: SparkSession, data_dir: str, *, keep_order: bool = False) -> DataFrame:
+    """All of a data folder's ``retained_topic`` as a stream."""
+    return retained_topic(spark, data_dir, keep_order=keep_order).stream(spark)

@@ -11,10 +11,10 @@ from skyledger.cli import options
 from skyledger.functions.clock import local_time_text
 from skyledger.operators.boards import metric_series
 from skyledger.operators.latest import DEFAULT_ROW_CAP
-from skyledger.plans.boards.serving import BOARD_SOURCES, serve_board
+from skyledger.plans.boards.serving import BOARD_SOURCES, read_stored_board, serve_board
 from skyledger.schemas import ARCHIVE_ROW
 from skyledger.sources.archive_folder import ArchiveFolder
-from skyledger.sources.catalog import load_history, qualified_name
+from skyledger.sources.catalog import qualified_name
 from skyledger.sources.part_files import DEFAULT_FILE_CAP
 from skyledger.streaming.alerts import HeatAlerts, HistoryAnomalies
 from skyledger.streaming.health import FeedHealth
@@ -110,8 +110,7 @@ def board(spark: SparkSession, args: argparse.Namespace) -> None:
 
     def stored() -> DataFrame:
         files = ArchiveFolder(spark, args.folder) if args.folder else None
-        history = load_history(spark, table, files, row_cap=args.row_cap, file_cap=args.file_cap)
-        return watchlist.stored_board(history.rows)
+        return read_stored_board(spark, table, files, watchlist=watchlist, row_cap=args.row_cap, file_cap=args.file_cap)
 
     while True:
         rows = serve_board(args.source, live.read, stored)

@@ -11,7 +11,7 @@ from skyledger.operators.boards import DEFAULT_CITIES, Watchlist
 from skyledger.operators.names import MAX_INLINE_RULES, short_rule_list
 from skyledger.schemas import NAME_RULE
 from skyledger.sources.catalog import DEFAULT_DATABASE, DEFAULT_TABLE
-from skyledger.sources.topics import open_topic
+from skyledger.sources.topics import Topic, open_topic
 from skyledger.streaming.running import DRAIN
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
@@ -29,7 +29,7 @@ def add_command(commands, name: str, handler: Handler) -> argparse.ArgumentParse
 
 
 def add_topic(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--topic", required=True, type=open_topic, help="kafka://host:port/name, or a folder")
+    parser.add_argument("--topic", required=True, type=_topic, help="kafka://host:port/name, or a folder")
 
 
 def add_zone(parser: argparse.ArgumentParser) -> None:
@@ -70,3 +70,10 @@ def optional_cap(text: str) -> int | None:
 
 def show(rows: DataFrame, count: int = SHOWN_ROWS) -> None:
     rows.show(count, truncate=False)
+
+
+def _topic(address: str) -> Topic:
+    try:
+        return open_topic(address)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error

@@ -11,7 +11,7 @@ from skyledger.operators.latest import DEFAULT_ROW_CAP
 from skyledger.sources.archive_folder import ArchiveFolder
 from skyledger.sources.catalog import load_history, stored_readings_table
 from skyledger.sources.packed_files import restored_archive_folder
-from skyledger.sources.part_files import DEFAULT_FILE_CAP
+from skyledger.sources.part_files import DEFAULT_FILE_CAP, PartFiles
 from skyledger.sources.topics import replay
 from skyledger.sources.workspace import unique_name
 from skyledger.streaming.live_state import LiveBoard
@@ -24,6 +24,19 @@ def live_board(spark: SparkSession, data_dir: str, watchlist: Watchlist = Watchl
     return LiveBoard(spark, watchlist=watchlist).drain(replay(spark, data_dir))
 
 
+def read_stored_board(
+    spark: SparkSession,
+    table: str,
+    files: PartFiles | None = None,
+    *,
+    watchlist: Watchlist = Watchlist(),
+    row_cap: int | None = DEFAULT_ROW_CAP,
+    file_cap: int | None = DEFAULT_FILE_CAP,
+) -> DataFrame:
+    """The board from the named archive table, or from the ``files`` if that is unavailable; empty without either."""
+    return watchlist.stored_board(load_history(spark, table, files, row_cap=row_cap, file_cap=file_cap).rows)
+
+
 def stored_board(
     spark: SparkSession, data_dir: str, watchlist: Watchlist = Watchlist(), row_cap: int | None = DEFAULT_ROW_CAP
 ) -> DataFrame:
@@ -32,7 +45,7 @@ def stored_board(
     Only the table's newest ``row_cap`` rows count, so a city that has gone quiet drops off the board.
     """
     with stored_readings_table(spark, data_dir) as table:
-        return watchlist.stored_board(load_history(spark, table, row_cap=row_cap).rows)
+        return read_stored_board(spark, table, watchlist=watchlist, row_cap=row_cap)
 
 
 def stored_board_from_files(
@@ -43,7 +56,7 @@ def stored_board_from_files(
     Only the folder's last ``file_cap`` files by name count.
     """
     folder = ArchiveFolder(spark, restored_archive_folder(spark, data_dir, file_cap))
-    return watchlist.stored_board(load_history(spark, unique_name("missing"), folder, file_cap=file_cap).rows)
+    return read_stored_board(spark, unique_name("missing"), folder, watchlist=watchlist, file_cap=file_cap)
 
 
 def serve_board(source: str, live: Callable[[], DataFrame], stored: Callable[[], DataFrame]) -> DataFrame:

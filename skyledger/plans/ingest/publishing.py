@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import DEFAULT_ZONE
 from skyledger.operators.boards import Watchlist
 from skyledger.operators.responses import to_readings
+from skyledger.plans.boards.serving import read_stored_board
 from skyledger.schemas import READING_COLUMNS
 from skyledger.sources import tables
-from skyledger.sources.catalog import load_history, register_archive_table, working_database
+from skyledger.sources.catalog import register_archive_table, working_database
 from skyledger.sources.topics import EARLIEST, FolderTopic, Topic
 from skyledger.sources.workspace import new_folder, staged, unique_name
 from skyledger.streaming.archive import ArchiveSink, run_archive
@@ -58,7 +59,7 @@ def store_and_show(
     publish_fetches(fetches, topic, zone)
     run_archive(topic.stream(spark, since=EARLIEST), [replace(archive, trigger=DRAIN)], console_trigger=None)
     name = register_archive_table(spark, archive.folder, database, table, quoted_line_breaks=True)
-    board = watchlist.stored_board(load_history(spark, name).rows)
+    board = read_stored_board(spark, name, watchlist=watchlist)
     return board.withColumn("archived_rows", spark.table(name).agg(F.count("*")).scalar())
 
 

@@ -1,3 +1,4 @@
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from skyledger.sources.topics import FolderTopic
 from skyledger.streaming.archive import ArchiveSink, run_archive, start_archive
 from skyledger.streaming.running import DRAIN, await_all
 from tests.builders import messages, payload
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -29,6 +31,15 @@ def test_restarts_neither_lose_nor_repeat_a_message(spark, topic, tmp_path):
     assert ArchiveFolder(spark, sink.folder).read().count() == 4
 
 
+def test_any_mix_of_special_characters_survives_the_csv_archive(spark, topic):
+    # These names are made up for the test.
+    names = ["".join(characters) for characters in product('é,"\\ \n\r#', repeat=3)]
+    topic.deliver(messages(spark, [payload(name) for name in names]))
+    archive = ArchiveSink.for_one_run(spark)
+    run_archive(topic.stream(spark), [archive], console_trigger=None)
+    assert_same_rows(archive.read(spark).select("city_name"), [(name.strip() or None,) for name in names])
+
+
 def test_a_path_that_spark_would_stream_twice_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="pattern characters"):
         FolderTopic(str(tmp_path / "topic [a]")).stream(spark)

@@ -70,3 +70,9 @@ def test_polling_needs_the_access_key(run, monkeypatch):
 
 def test_live_views_refresh_every_ten_seconds_by_default():
     assert build_parser().parse_args("follow board --topic topic --state state".split()).trigger == "10 seconds"
+
+
+def test_a_bad_topic_address_says_what_is_expected(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args("tail --topic kafka://broker".split())
+    assert "expected kafka://host:port/topic" in capsys.readouterr().err

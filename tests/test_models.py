@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import defaultdict
 from datetime import datetime, timedelta
 from itertools import product
 
@@ -13,12 +14,13 @@ from skyledger.functions.measures import has_plausible_humidity
 from skyledger.operators.clustering import with_cluster
 from skyledger.operators.readings import plausible_readings
 from skyledger.plans.models import climate_clusters, forecast_hourly_temperature, impute_humidity, reading_fault_scores
-from skyledger.plans.models.climate_types import FEATURES
+from skyledger.plans.models.climate_types import FEATURES, cluster_cities
 from skyledger.plans.models.faults import score_faults
 from skyledger.plans.models.forecast import forecast_next_hour
 from skyledger.plans.models.imputation import estimate_humidity
 from skyledger.schemas import READING_COLUMNS
 from skyledger.sources import tables
+from tests.awkward_data import awkward_tables
 from tests.builders import frame, readings
 from tests.comparison import assert_same_rows
 
@@ -41,6 +43,18 @@ def test_climate_clusters_are_tight_settled_and_repeatable(spark, sample_dir):
     assert_same_rows(climate_clusters(spark, sample_dir), result)
 
 
+def test_cities_are_described_by_their_plausible_readings_only(spark, awkward_dir):
+    used = defaultdict(list)
+    for name, temperature, humidity, *_ in awkward_tables()["stored_readings"]:
+        if None not in (name, temperature, humidity) and -90 <= temperature <= 60 and 0 <= humidity <= 100:
+            used[name].append((temperature, humidity))
+    measures = {name: np.array(pairs).T for name, pairs in used.items() if len(pairs) >= 15}
+    expected = [(name, heat.mean(), heat.std(), damp.mean()) for name, (heat, damp) in measures.items()]
+    found = cluster_cities(tables.stored_readings(spark, awkward_dir), min_readings=15).toArrow()
+    assert_same_rows(found.drop_columns("cluster_no"), expected)
+    assert set(found["cluster_no"].to_pylist()) == {0, 1, 2, 3}
+
+
 def test_clustering_finds_the_best_of_all_partitions_and_ignores_a_constant(spark):
     points = np.random.default_rng(5).normal(size=(8, 2)) * [1, 100]
     rows = frame(spark, [(x, y, 0.1) for x, y in points], "x double, y double, same double")

@@ -7,9 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.session import session_settings
 from skyledger.sources.filesystem import escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Nothing reads the shuffles behind a written table again, so Spark may free their disk space at once.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -45,7 +48,8 @@ def staged(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, as a Parquet table. That suits many rows, and a join can go by the table's true size."""
     spark = rows.sparkSession
     folder = new_folder(spark, "staged")
-    rows.write.parquet(folder)
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 

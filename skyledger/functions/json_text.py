@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING = r'"((?:[^"\\]++|\\.)*+")'
 
 
 def utf8_text(raw: Column) -> Column:
@@ -12,7 +13,7 @@ def utf8_text(raw: Column) -> Column:
 
 
 def parse_document(text: Column, fields: str) -> Column:
-    """Parse JSON text into a document whose ``value`` counts only if the document ``is_well_formed``.
+    """Parse JSON text into a document whose ``value`` counts only if the text ``is_well_formed``.
 
     ``value`` holds the declared ``fields`` of an object, a mistyped one as null, and is null for a list or a scalar.
 
@@ -25,14 +26,41 @@ def parse_document(text: Column, fields: str) -> Column:
     return F.from_json(wrapped, f"value struct<{fields}>, complete boolean, flawed_text string", options)
 
 
-def is_well_formed(document: Column) -> Column:
-    """The text behind a parsed document is valid JSON. Never null.
+def is_well_formed(text: Column, document: Column) -> Column:
+    """The text that was parsed into a document is exactly one valid JSON value. Never null.
 
-    The parser carries on after a mistyped field, and in the same way after some syntax errors. So the few texts in
-    which it met any flaw are read a second time, for their syntax alone.
+    The parser carries on after some syntax errors, and a text may go on with members that pass for the wrapper's. So
+    the text is read again inside a list, for its syntax alone: nothing can follow a value both in an object and in a
+    list. A flawless object whose only closing brace ends the text has no room for more and is spared that.
     """
-    checked_again = F.from_json(document["flawed_text"], "complete boolean", _STRICT)["complete"]
-    return document["complete"].isNotNull() & (document["flawed_text"].isNull() | checked_again.isNotNull())
+    is_flat = text.startswith("{") & (F.instr(text, "}") == F.length(text))
+    in_list = F.concat(F.lit('{"skipped":['), text, F.lit('],"complete":true}'))
+    fits_list = F.from_json(in_list, "complete boolean", _STRICT)["complete"].isNotNull()
+    return document["complete"].isNotNull() & ((document["flawed_text"].isNull() & is_flat) | fits_list)
+
+
+def typed_members(text: Column) -> Column:
+    """The ``name`` and ``kind`` of every member of a valid JSON object, in order and with repeats.
+
+    A kind is ``text``, ``integer``, ``decimal``, ``boolean``, ``null``, ``object`` or ``list``, by how the value is
+    written. Parsed into a map, "1" and 1 look alike, so every string is first given a leading mark.
+    """
+
+    def describe(member: Column) -> Column:
+        initial = member["value"].substr(1, 1)
+        kind = (
+            F.when(initial.isNull(), "null")
+            .when(initial == "s", "text")
+            .when(initial == "{", "object")
+            .when(initial == "[", "list")
+            .when(initial.isin("t", "f"), "boolean")
+            .when(member["value"].rlike(r"\A-?\d+\z"), "integer")
+            .otherwise("decimal")
+        )
+        return F.struct(F.substr(member["key"], F.lit(2)).alias("name"), kind.alias("kind"))
+
+    marked = F.regexp_replace(text, _STRING, '"s$1')
+    return F.transform(F.map_entries(F.from_json(marked, "map<string, string>", _STRICT)), describe)
 
 
 def encode_object(**fields: Column) -> Column:

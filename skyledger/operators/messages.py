@@ -31,9 +31,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     No message is dropped. An absent or mistyped field is null. A payload that is not a JSON object has only
     nulls, and ``defect`` says why: ``undecodable`` or ``not_object``.
     """
-    parsed = evaluate_once(messages, "document", parse_document(utf8_text(F.col("payload")), PAYLOAD_JSON))
-    is_json, value = F.col("is_json"), F.col("document.value")
-    return evaluate_once(parsed, "is_json", is_well_formed(F.col("document"))).select(
+    payload, is_json, value = F.col("payload"), F.col("is_json"), F.col("document.value")
+    parsed = evaluate_once(messages, "document", parse_document(utf8_text(payload), PAYLOAD_JSON))
+    return evaluate_once(parsed, "is_json", is_well_formed(payload.cast("string"), F.col("document"))).select(
         *messages.columns,
         F.when(is_json, value["CityName"]).alias("city_name"),
         F.when(is_json, value["Temperature"]).alias("temperature"),

@@ -16,18 +16,18 @@ NOT_OBJECT = "not_object"
 MISSING_KEY = "missing_key"
 
 
-def judge_fetches(fetches: DataFrame) -> DataFrame:
-    """Add ``answer``, the parsed body, and ``cause``, the first reason why the fetch failed; null if it did not.
+def judge_fetches(fetches: DataFrame, fields: str = RESPONSE_JSON) -> DataFrame:
+    """Add ``answer``, the body's ``fields``, and ``cause``, the first reason why the fetch failed; null if it did not.
 
     A key that holds null or a mistyped value is present, so such a fetch succeeds with a null in its reading.
     """
-    parsed = evaluate_once(fetches, "document", parse_document(F.col("body"), RESPONSE_JSON))
+    parsed = evaluate_once(fetches, "document", parse_document(F.col("body"), fields))
     status, answer = F.col("http_status"), F.col("document.value")
     cause = (
         F.when(status.isNull(), NO_ANSWER)
         .when(status.between(400, 499), CLIENT_ERROR)
         .when(status.between(500, 599), SERVER_ERROR)
-        .when(~is_well_formed(F.col("document")) | answer.isNull(), NOT_OBJECT)
+        .when(~is_well_formed(F.col("body"), F.col("document")) | answer.isNull(), NOT_OBJECT)
         .when(_lacks_a_key(F.col("body"), answer), MISSING_KEY)
     )
     return evaluate_once(parsed, "cause", cause).select(*fetches.columns, answer.alias("answer"), "cause")

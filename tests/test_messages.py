@@ -28,6 +28,10 @@ def test_a_bad_field_nulls_itself_and_a_bad_payload_everything(spark):
         b"null": (*NOTHING, "not_object"),
         payload()[:-1]: (*NOTHING, "undecodable"),
         payload() + b" and more": (*NOTHING, "undecodable"),
+        payload() + b',"x":1': (*NOTHING, "undecodable"),
+        payload() + b',"complete":true} junk': (*NOTHING, "undecodable"),
+        b'1,"value":' + payload("Ghost"): (*NOTHING, "undecodable"),
+        b'"Rabat", "Temperature": 20.5': (*NOTHING, "undecodable"),
         b'{"CityName": "R\xffbat"}': (*NOTHING, "undecodable"),
         b"": (*NOTHING, "undecodable"),
         None: (*NOTHING, "undecodable"),
@@ -37,9 +41,13 @@ def test_a_bad_field_nulls_itself_and_a_bad_payload_everything(spark):
 
 
 def damaged(text: str) -> list[str]:
-    """Every way to cut the text short, or to lose or replace one character. All are made up for the tests."""
+    """Ways to cut the text at either end, change one character or add to its ends. All are made up for the tests."""
     replaced = {text[:at] + mark + text[at + 1 :] for at in range(len(text)) for mark in ["", *'{}[]",:-n\n']}
-    return sorted(replaced | {text[:end] for end in range(len(text))})
+    cut = {part for at in range(len(text)) for part in (text[:at], text[at:])}
+    prefixes = ["", " ", "[", "{}", "{},", '{"a":', '1,"value":', '{},"value":', '1],"x":[', '1,"complete":true}']
+    suffixes = ["", "\n", "]", "}", ",", ",{}", ',"x":1', ',"x":{}', ',"complete":true}', '],"complete":true}']
+    extended = {prefix + text + suffix + more for prefix in prefixes for suffix in suffixes for more in suffixes}
+    return sorted(replaced | cut | extended)
 
 
 def is_json(text: str | bytes) -> bool:
@@ -59,7 +67,7 @@ def test_a_payload_is_undecodable_exactly_if_a_strict_parser_refuses_it(spark):
 def test_a_damaged_body_is_no_object_exactly_if_a_strict_parser_refuses_it(spark):
     bodies = damaged(response(humidity=None))
     found = judge_fetches(fetches(spark, [(200, body) for body in bodies])).where("cause = 'not_object'")
-    assert_same_rows(found.select("body"), [(body,) for body in bodies if not is_json(body)])
+    assert_same_rows(found.select("body"), [(body,) for body in bodies if not is_json(body) or body[0] == "["])
 
 
 def test_readings_survive_encoding(spark):

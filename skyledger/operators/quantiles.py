@@ -21,7 +21,7 @@ def exact_quantiles(
     ``<column>_count`` is the number of other values. A key without any is left out.
     """
     measures = list(fractions)
-    ascending = Timeline(keys, ["value"], F.col("value")).fitted(_histogram(probed, keys, measures))
+    ascending = Timeline(keys, ["value"]).fitted(_histogram(probed, keys, measures))
     ranked = with_running_sums(_histogram(rows, keys, measures), ascending, measures)
     return ranked.groupBy(*keys).agg(
         *(F.array(*(_quantile(name, fraction) for fraction in fractions[name])).alias(name) for name in measures),

@@ -5,11 +5,13 @@ the window per slice. What crosses a cut is settled by a second window that sees
 other keys stay whole and cost one plain window. Where the cuts fall decides the speed, never the result.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from skyledger.operators.shaping import branch_where, evaluate_once, shuffle_tasks
 
@@ -17,6 +19,7 @@ Totals = Mapping[str, Callable[[str], Column]]
 
 PROBED_ROWS_PER_TASK = 200
 
+_MAX_CUTS = 1 << 16
 _SLICE = "_slice"
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -33,30 +36,31 @@ def probe(rows: DataFrame) -> DataFrame:
 class Timeline:
     """One sequence per value of ``keys``, none of them null, sorted by ``order``, in which no two rows tie.
 
-    ``position`` is a number, such as the time, that never decreases along the order. The sequences whose keys
-    hash to one of ``hot_keys``, or all sequences if that is None, are cut at every multiple of ``slice_width``.
+    A ``fitted`` timeline cuts the sequences whose keys hash to one of ``hot_keys``, each at its own quantiles. Any
+    other cuts all sequences at every multiple of ``slice_width`` in ``position``, a number that never decreases along
+    the order.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    position: Column
+    position: Column | None = None
     slice_width: float = 1.0
     hot_keys: tuple[int, ...] | None = None
 
     def fitted(self, probed: DataFrame) -> "Timeline":
         """This timeline with cuts that suit the data, given the rows that were made from a ``probe`` of it.
 
-        A key is hot if it would fill half a task, so their number is bounded by that of the tasks. The busiest
-        gets about one slice per probed row; stray positions at either end do not widen its slices.
+        A key is hot if it would fill half a task, so their number is bounded by that of the tasks. Its cuts are some
+        of its own probed rows, so its slices are alike in size however it bunches in time.
         """
-        span = F.percentile_approx(self.position, [0.02, 0.98], 1000).alias("span")
-        sizes = probed.groupBy(F.xxhash64(*self.keys).alias("key")).agg(F.count("*").alias("rows"), span)
-        hot = sizes.where(F.col("rows") > PROBED_ROWS_PER_TASK / 2).collect()
-        if not hot:
-            return replace(self, hot_keys=())
-        busiest = max(hot, key=lambda found: found.rows)
-        low, high = busiest.span
-        return replace(self, slice_width=(high - low) / busiest.rows or 1.0, hot_keys=tuple(found.key for found in hot))
+        point = F.struct(F.xxhash64(*self.keys).alias("_key"), *self.order)
+        stride = max(2, math.ceil(PROBED_ROWS_PER_TASK * shuffle_tasks(probed) / _MAX_CUTS))
+        per_key = probed.groupBy(point["_key"].alias("key")).agg(F.sort_array(F.collect_list(point)).alias("points"))
+        thinned = F.to_json(F.filter("points", lambda _, index: index % stride == 0))
+        hot = dict(per_key.where(F.size("points") > PROBED_ROWS_PER_TASK / 2).select("key", thinned).collect())
+        listed = F.from_json(F.lit(f"[{','.join(hot.values())}]"), ArrayType(per_key.schema["points"].dataType))
+        position = _count_up_to(F.sort_array(F.flatten(listed)), point, PROBED_ROWS_PER_TASK * shuffle_tasks(probed))
+        return replace(self, position=position, slice_width=1.0, hot_keys=tuple(hot))
 
     def cut(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """All rows and those of the hot keys, both shuffled by slice."""
@@ -81,6 +85,15 @@ class Timeline:
         return Window.partitionBy(*self.keys).orderBy(_SLICE, *order)
 
 
+def _count_up_to(ascending: Column, value: Column, max_size: int) -> Column:
+    """How many elements of a sorted array are at most the value, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(max_size.bit_length()))]), F.lit(0), advance)
+
+
 def with_neighbours(rows: DataFrame, timeline: Timeline, carried: Sequence[str] = ()) -> DataFrame:
     """Add ``previous`` and ``next``: the adjacent rows' order and ``carried`` columns; null at a sequence's ends."""
     point, inside, outside = F.struct(*timeline.order, *carried), timeline.within_slice(), timeline.across_slices()

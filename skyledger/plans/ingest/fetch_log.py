@@ -56,7 +56,7 @@ def fetch_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_failure_streaks(fetches: DataFrame, min_failures: int = 3) -> DataFrame:
     """Each city's runs of consecutive failed fetches; ``recovered_at`` is null while a run lasts."""
-    timeline = Timeline(["city_id"], _FETCH_ORDER, F.unix_millis("fetched_at")).fitted(_outcomes(probe(fetches)))
+    timeline = Timeline(["city_id"], _FETCH_ORDER).fitted(_outcomes(probe(fetches)))
     totals = {"start": F.min, "fetched_at": F.max, "failures": F.sum}
     runs = collapse_runs(_outcomes(fetches), timeline, ["failed"], totals, peek="start")
     return runs.where(F.col("failed") & (F.col("failures") >= min_failures)).select(

@@ -49,7 +49,7 @@ def measure_lateness(messages: DataFrame) -> DataFrame:
 
     ``live_is_outdated`` says that the last arrival, which live views show, is one of them.
     """
-    timeline = Timeline(["city_name"], ARRIVAL_COLUMNS, F.unix_millis("msg_time")).fitted(_arrivals(probe(messages)))
+    timeline = Timeline(["city_name"], ARRIVAL_COLUMNS).fitted(_arrivals(probe(messages)))
     lag = F.greatest(F.col("newest_before") - F.col("seconds"), F.lit(0))
     return (
         with_earlier_max(_arrivals(messages), timeline, "seconds", "newest_before")

@@ -12,7 +12,7 @@ from skyledger.sources import tables
 def find_spikes(archive: DataFrame, min_jump: float = 10.0, max_distance_seconds: int = 6 * HOUR) -> DataFrame:
     """The points at least ``min_jump`` degrees, to two decimals, above or below both of their near neighbours."""
     seconds, temperature = F.col("seconds"), F.col("temperature")
-    timeline = Timeline(["city_name"], ["seconds", "temperature"], seconds).fitted(_points(probe(archive)))
+    timeline = Timeline(["city_name"], ["seconds", "temperature"]).fitted(_points(probe(archive)))
     linked = with_neighbours(_points(archive), timeline)
 
     before, after = F.col("previous.temperature"), F.col("next.temperature")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import clock_seconds
 from skyledger.operators.readings import timed_readings
 from skyledger.operators.timelines import Timeline, collapse_runs, probe
 from skyledger.schemas import ARCHIVE_ROW
@@ -52,7 +51,7 @@ def to_versions(readings: DataFrame) -> DataFrame:
 
     A version is valid from its first poll until the next version's first; the last one has no end.
     """
-    timeline = Timeline(["city_name"], _POLL_ORDER, clock_seconds(F.col("event_time"))).fitted(_polls(probe(readings)))
+    timeline = Timeline(["city_name"], _POLL_ORDER).fitted(_polls(probe(readings)))
     versions = collapse_runs(
         _polls(readings),
         timeline,

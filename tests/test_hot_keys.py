@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.shaping import shuffle_tasks
 from skyledger.operators.timelines import Timeline, probe
+from skyledger.session import session_settings
 
 ROWS = 60_000
 
@@ -13,6 +14,8 @@ HOT_POSITIONS = {
     "steady": "id * 1000",
     "in one burst": "5000000 + id div 3",
     "with times that are years off": "IF(id % 600 = 0, -1000000000000, id * 1000)",
+    "in two distant bursts": "IF(id % 2 = 0, 0, 1000000000000) + id div 3",
+    "all at one time": "7",
 }
 
 
@@ -21,18 +24,31 @@ def skewed_rows(spark, hot_position: str):
     return spark.range(ROWS, numPartitions=4).selectExpr("id", key, position)
 
 
+def task_loads(rows, timeline: Timeline) -> list[int]:
+    sliced, _ = timeline.cut(rows)
+    task = F.pmod(F.hash(*timeline.slice_keys), shuffle_tasks(rows))
+    return [row["count"] for row in sliced.groupBy(task).count().collect()]
+
+
 @pytest.mark.parametrize("shape", HOT_POSITIONS)
 def test_only_the_hot_key_is_cut_and_no_task_gets_much_more_than_its_share(spark, shape):
     rows = skewed_rows(spark, HOT_POSITIONS[shape])
-    timeline = Timeline(["key"], ["at", "id"], F.col("at")).fitted(probe(rows))
+    timeline = Timeline(["key"], ["at", "id"]).fitted(probe(rows))
     assert timeline.hot_keys == rows.where("key = -1").select(F.xxhash64("key")).first()
-    sliced, _ = timeline.cut(rows)
-    task = F.pmod(F.hash(*timeline.slice_keys), shuffle_tasks(rows))
-    loads = [row["count"] for row in sliced.groupBy(task).count().collect()]
+    loads = task_loads(rows, timeline)
     assert sum(loads) == ROWS
     assert max(loads) < 1.3 * ROWS / shuffle_tasks(rows)
 
 
+def test_hot_keys_with_different_spans_are_each_cut_evenly(spark):
+    key = "CASE WHEN id % 10 < 3 THEN -1 WHEN id % 10 < 5 THEN -2 ELSE id % 30000 END AS key"
+    rows = spark.range(400_000, numPartitions=4).selectExpr("id", key, "IF(key = -2, id div 1000, id * 9000) AS at")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        timeline = Timeline(["key"], ["at", "id"]).fitted(probe(rows))
+        assert len(timeline.hot_keys) == 2
+        assert max(task_loads(rows, timeline)) < 1.5 * 400_000 / 32
+
+
 def test_nothing_is_cut_without_a_hot_key(spark):
     rows = spark.range(ROWS).selectExpr("id % 3000 AS key", "id AS at")
-    assert Timeline(["key"], ["at"], F.col("at")).fitted(probe(rows)).hot_keys == ()
+    assert Timeline(["key"], ["at"]).fitted(probe(rows)).hot_keys == ()

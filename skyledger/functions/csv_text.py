@@ -3,11 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.schemas import ARCHIVE_COLUMNS, ARCHIVE_ROW
+from skyledger.schemas import ARCHIVE_COLUMNS
 
 PART_FILE_PREFIX = "part-"
 PART_FILE_SUFFIX = ".csv"
 
+FILLED_LINE = r"[^\x00-\x20]"
+ARCHIVE_FIELDS = ", ".join(f"{name} string" for name in ARCHIVE_COLUMNS)
+# The type of each number field and how it must be written. Left to itself, Spark reads 72F as 72 and 0x1p3 as 8.
+NUMBER_FIELDS = {
+    "temperature": ("double", r"\A\s*[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|Inf|Infinity)\s*\z"),
+    "humidity": ("int", r"\A[+-]?\d+\z"),
+}
+
 _PADDING = "".join(map(chr, range(ord(" ") + 1)))
 # A quoted field; one that was cut short runs to the end of the line.
 _QUOTED_FIELD = r'(?s)(?<![^,])"[^"\\]*+(?:\\.?[^"\\]*+)*+"?'
@@ -25,12 +33,18 @@ def as_archived(text: Column) -> Column:
 
 def is_filled(line: Column) -> Column:
     """The line holds more than padding."""
-    return line.rlike(r"[^\x00-\x20]")
+    return line.rlike(FILLED_LINE)
+
+
+def without_carriage_return(line: Column) -> Column:
+    """A line without the CR of a CRLF, also where the file was cut off between the two."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def filled_lines(file_text: Column) -> Column:
-    """The non-blank lines of a file whose lines end in LF or CRLF."""
-    return F.filter(F.split(F.replace(file_text, F.lit("\r\n"), F.lit("\n")), "\n"), is_filled)
+    """The non-blank lines of a file, as Spark's line reader gives them too: without a leading byte order mark."""
+    text = F.when(file_text.startswith("\ufeff"), F.substr(file_text, F.lit(2))).otherwise(file_text)
+    return F.transform(F.filter(F.split(text, "\n"), is_filled), without_carriage_return)
 
 
 def field_count(line: Column) -> Column:
@@ -44,6 +58,14 @@ def is_full_width(line: Column) -> Column:
     return field_count(line) >= len(ARCHIVE_COLUMNS)
 
 
-def parse_archive_line(line: Column) -> Column:
-    """A line as a typed archive row. Missing, empty and mistyped fields are null; extra ones are ignored."""
-    return F.from_csv(line, ARCHIVE_ROW)
+def split_archive_line(line: Column) -> Column:
+    """A line's five fields as text. Missing and empty ones are null; extra ones are ignored."""
+    return F.from_csv(line, ARCHIVE_FIELDS)
+
+
+def typed_field_sql(name: str) -> str:
+    """SQL that turns the text of an archive field into its value; a mistyped number is null."""
+    if name not in NUMBER_FIELDS:
+        return name
+    number_type, shape = NUMBER_FIELDS[name]
+    return f"CASE WHEN {name} RLIKE r'{shape}' THEN try_cast({name} AS {number_type}) END AS {name}"

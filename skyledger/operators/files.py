@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.csv_text import filled_lines, is_filled, is_full_width, parse_archive_line
+from skyledger.functions.csv_text import (
+    filled_lines,
+    is_filled,
+    is_full_width,
+    split_archive_line,
+    typed_field_sql,
+    without_carriage_return,
+)
 from skyledger.operators.shaping import as_lookup, evaluate_once
-from skyledger.schemas import ARCHIVE_ROW
+from skyledger.schemas import ARCHIVE_COLUMNS, ARCHIVE_ROW
 
 FILE_ROW = f"file_name string, {ARCHIVE_ROW}"
 
@@ -24,8 +31,10 @@ def rows_of_lines(lines: DataFrame) -> DataFrame:
         (F.bool_or(is_full_width(line)) & F.bool_and(line.isNotNull())).alias("usable")
     )
     usable = as_lookup(verdicts.where("usable").select("file_name"))
-    return _typed(lines.where(is_filled(line)).join(usable, "file_name", "left_semi"))
+    filled = lines.where(is_filled(line)).withColumn("line", without_carriage_return(line))
+    return _typed(filled.join(usable, "file_name", "left_semi"))
 
 
 def _typed(lines: DataFrame) -> DataFrame:
-    return evaluate_once(lines, "row", parse_archive_line(F.col("line"))).select("file_name", "row.*")
+    fields = evaluate_once(lines, "row", split_archive_line(F.col("line"))).select("file_name", "row.*")
+    return fields.selectExpr("file_name", *map(typed_field_sql, ARCHIVE_COLUMNS))

@@ -11,6 +11,7 @@ from skyledger.sources.archive_folder import ArchiveFolder
 from skyledger.sources.catalog import (
     History,
     load_history,
+    refresh_archive_table,
     register_archive_table,
     stored_readings_table,
     temporary_table,
@@ -24,7 +25,7 @@ PREVIEW_ROWS = 20
 
 def count_table(spark: SparkSession, table: str) -> DataFrame:
     """The rows of an archive table and the non-null values of each column, including newly added files."""
-    spark.catalog.refreshTable(table)
+    refresh_archive_table(spark, table)
     return spark.sql(
         """
         SELECT count(*) AS row_count, count(city_name) AS name_rows, count(temperature) AS temperature_rows,

@@ -55,7 +55,7 @@ def stored_board_from_files(
 
     Only the folder's last ``file_cap`` files by name count.
     """
-    folder = ArchiveFolder(spark, restored_archive_folder(spark, data_dir, file_cap))
+    folder = ArchiveFolder(spark, restored_archive_folder(spark, data_dir))
     return read_stored_board(spark, unique_name("missing"), folder, watchlist=watchlist, file_cap=file_cap)
 
 

@@ -1,9 +1,10 @@
 """Read the archive from its folder of CSV files."""
 
-import heapq
-from functools import cached_property
-from urllib.parse import unquote
+from collections.abc import Iterator
+from functools import cached_property, partial
 
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +13,14 @@ from skyledger.functions.json_text import utf8_text
 from skyledger.operators.files import rows_of_files, rows_of_lines
 from skyledger.operators.shaping import in_fewer_tasks
 from skyledger.sources.filesystem import Folder, escape_glob, input_files
-from skyledger.sources.part_files import FileOrder, Listing, PartFiles
+from skyledger.sources.part_files import Listing, PartFiles
 from skyledger.sources.tables import empty_table
 
 # Files up to this size are judged and parsed in one piece, without a shuffle. Larger ones are split over tasks.
 WHOLE_FILE_BYTES = 8 << 20
 
 _PART_FILES = f"{PART_FILE_PREFIX}*{PART_FILE_SUFFIX}"
+_TIMED_NAME = "file_name string, micros bigint"
 _FILE = "content binary, _metadata struct<file_name: string, file_size: bigint, file_modification_time: timestamp>"
 
 
@@ -38,11 +40,15 @@ class ArchiveFolder(PartFiles):
         files = self._open("binaryFile") if self._folder.exists() else empty_table(self._spark, _FILE)
         return Listing(files, _file_name(), F.col("_metadata.file_modification_time"))
 
-    def _first_of_last(self, count: int, by: FileOrder) -> tuple[int, str] | None:
-        # Scans never show empty files, so the cut is found in the list of names that Spark already holds.
-        names = (unquote(uri.rpartition("/")[2]) for uri in input_files(self._listing.files))
-        ranks = ((1000 * self._folder.modified_millis(name) if by == "modified" else 0, name) for name in names)
-        return min(heapq.nlargest(count, ranks), default=None)
+    def _names(self) -> DataFrame:
+        return input_files(self._listing.files).select(_decoded(F.substring_index("uri", "/", -1)).alias("file_name"))
+
+    def _names_and_times(self) -> DataFrame:
+        # Scans never show empty files, so tasks look up the times of those.
+        files, name, modified_at = self._listing
+        filled = in_fewer_tasks(files.select(name.alias("file_name"), F.unix_micros(modified_at).alias("micros")))
+        empty = self._names().join(filled, "file_name", "left_anti")
+        return filled.union(empty.mapInArrow(partial(_look_up_times, self._folder.uri()), _TIMED_NAME))
 
     def _read_where(self, chosen: Column) -> DataFrame:
         files, name = self._listing.files, _file_name().alias("file_name")
@@ -52,7 +58,7 @@ class ArchiveFolder(PartFiles):
         small = in_fewer_tasks(files.where(chosen & is_small).select(name, text))
         if files.where(chosen & ~is_small).isEmpty():
             return rows_of_files(small)
-        line = F.regexp_replace(utf8_text(F.col("value")), r"\r\z", "").alias("line")
+        line = utf8_text(F.col("value")).alias("line")
         large = self._open("text", lineSep="\n").where(chosen & ~is_small).select(name, line)
         return rows_of_files(small).unionByName(rows_of_lines(large))
 
@@ -70,5 +76,19 @@ def pack_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _file_name() -> Column:
-    """The name of the file being read. Spark gives it percent-encoded, with plus signs left as they are."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    """The name of the file being read."""
+    return _decoded(F.col("_metadata.file_name"))
+
+
+def _decoded(name: Column) -> Column:
+    """Spark gives names percent-encoded, with plus signs left as they are."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def _look_up_times(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Times are cut to milliseconds, as in Spark's own listing. A file that has gone meanwhile counts as oldest."""
+    filesystem, root = arrow_fs.FileSystem.from_uri(uri)
+    for batch in batches:
+        entries = filesystem.get_file_info([f"{root}/{name}" for name in batch["file_name"].to_pylist()])
+        micros = [(entry.mtime_ns or 0) // 1_000_000 * 1000 for entry in entries]
+        yield batch.append_column("micros", pa.array(micros, pa.int64()))

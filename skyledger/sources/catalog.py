@@ -3,16 +3,16 @@
 import logging
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
-from math import isqrt
 from typing import Literal, NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.csv_text import ARCHIVE_FIELDS, FILLED_LINE, typed_field_sql
 from skyledger.operators.latest import DEFAULT_ROW_CAP, newest_rows, top_rows
 from skyledger.schemas import ARCHIVE_COLUMNS, ARCHIVE_ROW
-from skyledger.sources.filesystem import Folder, input_files
+from skyledger.sources.filesystem import Folder, some_file_names
 from skyledger.sources.part_files import DEFAULT_FILE_CAP, PartFiles
 from skyledger.sources.tables import empty_table, stored_readings
 from skyledger.sources.workspace import shared_root, unique_name
@@ -20,7 +20,14 @@ from skyledger.sources.workspace import shared_root, unique_name
 DEFAULT_DATABASE = "weather"
 DEFAULT_TABLE = "archived_readings"
 WORKING_DATABASE = "skyledger_work"
-MIN_FILES_TO_PROBE = 64
+MIN_PROBED_FILES = 8
+
+_RAW_TABLE_SUFFIXES = ("__fields", "__misnamed")
+_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_VISIBLE_FILES = "pathGlobFilter '[!._]*'"
+# The endings at which Spark's text readers would start to decompress a file.
+_COMPRESSED_NAME = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+_COLUMNAR_ENDINGS = (".parquet", ".orc")
 
 # The CSV parser sets up a buffer per file. At its default size that costs more than parsing a small file.
 _CSV_BUFFER_CHARS = 16_384
@@ -48,26 +55,50 @@ def register_archive_table(
     *,
     quoted_line_breaks: bool = False,
 ) -> str:
-    """Declare an external table over a CSV folder, without copying data, and return its quoted name.
+    """Declare the five typed columns over a CSV folder, without copying data, and return their quoted name.
+
+    The name holds every file that does not start with ``.`` or ``_``, as UTF-8 text whatever its ending. Only a file
+    that is still being copied, ``*._COPYING_``, is hidden by Spark itself. Spark's CSV tables take ``72F`` for a number
+    and ``.gz`` for proof of compression, so the name is a view that types the fields of external tables of raw text.
 
-    The table holds every file that is not hidden. An earlier external table of that name is dropped and keeps its
-    files; a managed one is refused, because dropping it would delete them. ``quoted_line_breaks`` lets a quoted
-    field span lines, which suits folders that only the archive stream writes to.
+    An earlier table of that name is dropped and keeps its files; a managed one is refused, because dropping it would
+    delete them. ``quoted_line_breaks`` lets a quoted field span lines. It is for folders that only the archive stream
+    writes to, and spares them the search for files with other endings.
     """
-    name = qualified_name(database, table)
+    name, fields, misnamed = (qualified_name(database, table + suffix) for suffix in ("", *_RAW_TABLE_SUFFIXES))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table and will not be replaced")
-        spark.sql(f"DROP TABLE {name}")
+    _drop_keeping_files(spark, [name, fields, misnamed])
+    location, is_misnamed = _location(spark, folder), f"_metadata.file_name RLIKE r'{_COMPRESSED_NAME}'"
     spark.sql(
-        f"CREATE TABLE {name} ({ARCHIVE_ROW}) USING csv "
-        f"OPTIONS (multiLine {quoted_line_breaks}, inputBufferSize {_CSV_BUFFER_CHARS}) "
-        f"LOCATION {_location(spark, folder)}"
+        f"CREATE TABLE {fields} ({ARCHIVE_FIELDS}) USING csv LOCATION {location} "
+        f"OPTIONS ({_VISIBLE_FILES}, multiLine {quoted_line_breaks}, inputBufferSize {_CSV_BUFFER_CHARS})"
     )
+    raw_rows = f"SELECT * FROM {fields}"
+    if not quoted_line_breaks:
+        spark.sql(
+            f"CREATE TABLE {misnamed} ({_WHOLE_FILE}) USING binaryFile LOCATION {location} OPTIONS ({_VISIBLE_FILES})"
+        )
+        raw_rows += rf"""
+            WHERE NOT {is_misnamed}
+            UNION ALL
+            SELECT inline(array(from_csv(line, '{ARCHIVE_FIELDS}')))
+            FROM (SELECT explode(split(validate_utf8(content), r'\r?\n')) AS line FROM {misnamed} WHERE {is_misnamed})
+            WHERE line RLIKE r'{FILLED_LINE}'
+        """
+    spark.sql(f"CREATE VIEW {name} AS SELECT {', '.join(map(typed_field_sql, ARCHIVE_COLUMNS))} FROM ({raw_rows})")
     return name
 
 
+def refresh_archive_table(spark: SparkSession, table: str) -> None:
+    """Let a table, and the raw tables behind a registered one, see the files that were added since it was last read."""
+    spark.catalog.refreshTable(table)
+    found = spark.catalog.getTable(table)
+    if found.tableType == "VIEW":
+        for raw_table in (qualified_name(found.database, found.name + suffix) for suffix in _RAW_TABLE_SUFFIXES):
+            if spark.catalog.tableExists(raw_table):
+                spark.catalog.refreshTable(raw_table)
+
+
 def working_database(spark: SparkSession) -> str:
     """The database for tables that belong to one run. It lives in the shared working folder."""
     location = f"{shared_root(spark)}/skyledger/{WORKING_DATABASE}.db"
@@ -93,7 +124,7 @@ def stored_readings_table(spark: SparkSession, data_dir: str) -> AbstractContext
 
 def read_archive_table(spark: SparkSession, table: str, row_cap: int | None = None) -> DataFrame:
     """The five archive columns of a named table, or of its newest ``row_cap`` rows. Newly added files are seen."""
-    spark.catalog.refreshTable(table)
+    refresh_archive_table(spark, table)
     rows = spark.table(table)
     if row_cap is None:
         return rows.select(*ARCHIVE_COLUMNS)
@@ -135,12 +166,12 @@ def _without_old_rows(table: DataFrame, count: int) -> DataFrame:
     """The table without rows that cannot be among its ``count`` newest.
 
     If a few of its files already hold that many rows from some time on, nothing older can qualify. An archive is
-    written in time order, so as a pushed filter that time lets a columnar scan skip nearly everything.
+    written in time order, so as a pushed filter that time lets a columnar scan skip nearly everything. Text files
+    cannot be skipped and are not probed.
     """
-    files = sorted(input_files(table))
-    if len(files) < MIN_FILES_TO_PROBE:
+    names = [name for name in some_file_names(table) if name.endswith(_COLUMNAR_ENDINGS)]
+    if len(names) < MIN_PROBED_FILES:
         return table
-    names = [uri.rpartition("/")[2] for uri in files[:: -isqrt(len(files))]]
     try:
         probed = table.where(F.col("_metadata.file_name").isin(names)).select("creation_time").dropna()
     except AnalysisException:
@@ -149,6 +180,15 @@ def _without_old_rows(table: DataFrame, count: int) -> DataFrame:
     return table.where(F.col("creation_time") >= oldest) if found == count else table
 
 
+def _drop_keeping_files(spark: SparkSession, names: list[str]) -> None:
+    kinds = {name: spark.catalog.getTable(name).tableType for name in names if spark.catalog.tableExists(name)}
+    for name, kind in kinds.items():
+        if kind not in ("EXTERNAL", "VIEW"):
+            raise ValueError(f"{name} is not an external table and will not be replaced")
+    for name, kind in kinds.items():
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 

@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
+from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +13,20 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """``scan.inputFiles()`` in one call to the JVM instead of one per file. The addresses are percent-encoded."""
-    joined = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils").join(" ", scan._jdf.inputFiles())
-    return joined.split(" ") if joined else []
+def input_files(scan: DataFrame) -> DataFrame:
+    """The percent-encoded ``uri`` of every file behind a scan, empty ones too, dealt out to tasks inside the JVM."""
+    spark = scan.sparkSession
+    iterators = getattr(spark._jvm, "org.apache.commons.collections4.IteratorUtils")
+    uris = spark.sparkContext._jsc.parallelize(iterators.toList(iterators.getIterator(scan._jdf.inputFiles())))
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris.rdd(), as_text).toDF(), spark).toDF("uri")
+
+
+def some_file_names(scan: DataFrame) -> list[str]:
+    """The percent-encoded names of about the square root of a scan's files. The others never leave the JVM."""
+    uris = scan._jdf.inputFiles()
+    count = len(uris)
+    return [uris[index].rpartition("/")[2] for index in range(0, count, isqrt(count) or 1)]
 
 
 class Folder:
@@ -29,8 +40,8 @@ class Folder:
         self.path: str = self._root.toString()
 
     def uri(self) -> str:
-        """The folder's percent-encoded address, for libraries other than Hadoop."""
-        return self._root.toUri().toASCIIString()
+        """The folder's percent-encoded address, as Arrow takes it."""
+        return self._root.toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
     def exists(self) -> bool:
         return self._fs.exists(self._root)
@@ -50,8 +61,8 @@ class Folder:
         while listing.hasNext():
             yield listing.next().getLen()
 
-    def modified_millis(self, name: str) -> int:
-        return self._fs.getFileStatus(self._child(name)).getModificationTime()
+    def holds(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.csv_text import is_part_file
 from skyledger.operators.files import rows_of_files
-from skyledger.operators.latest import top_rows
 from skyledger.sources import tables
 from skyledger.sources.filesystem import Folder
-from skyledger.sources.part_files import DEFAULT_FILE_CAP, FileOrder, Listing, PartFiles
+from skyledger.sources.part_files import Listing, PartFiles
 from skyledger.sources.workspace import new_folder
 
 
@@ -25,18 +24,15 @@ class PackedFiles(PartFiles):
     def __init__(self, files: DataFrame):
         self._parts = files.where(is_part_file(F.col("file_name")))
 
-    def last(self, count: int = DEFAULT_FILE_CAP, by: FileOrder = "name") -> DataFrame:
-        """The last ``count`` files, still packed."""
-        return self._parts.where(self._is_among_last(count, by))
-
     @property
     def _listing(self) -> Listing:
         return Listing(self._parts, F.col("file_name"), F.col("modified_at"))
 
-    def _first_of_last(self, count: int, by: FileOrder) -> tuple[int, str] | None:
-        micros = F.unix_micros("modified_at") if by == "modified" else F.lit(0)
-        ranks = self._parts.select(micros.alias("micros"), "file_name")
-        return top_rows(ranks, ranks.columns, count).agg(F.min(F.struct(*ranks.columns))).first()[0]
+    def _names(self) -> DataFrame:
+        return self._parts.select("file_name")
+
+    def _names_and_times(self) -> DataFrame:
+        return self._parts.select("file_name", F.unix_micros("modified_at").alias("micros"))
 
     def _read_where(self, chosen: Column) -> DataFrame:
         return rows_of_files(self._parts.where(chosen))
@@ -49,26 +45,24 @@ def unpack_files(files: DataFrame, folder: str) -> int:
     name only once it is complete, which makes retried tasks harmless. Mounted file systems also get
     ``modified_at`` back; HDFS and object stores keep the time of writing.
     """
-    uri = Folder(files.sparkSession, folder).uri().replace("s3a://", "s3://", 1)
+    uri = Folder(files.sparkSession, folder).uri()
     contents = files.select("file_name", F.unix_micros("modified_at"), F.col("file_text").cast("binary"))
     written = contents.mapInArrow(partial(_write_files, uri), "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def restored_archive_folder(spark: SparkSession, data_dir: str, file_cap: int | None = None) -> str:
-    """Unpack a data folder's ``archive_files`` into a fresh working folder and return its path.
-
-    For a reader that has a ``file_cap``, only the part files that it would open are written.
-    """
+def restored_archive_folder(spark: SparkSession, data_dir: str) -> str:
+    """Unpack all of a data folder's ``archive_files`` into a fresh working folder and return its path."""
     files, folder = tables.archive_files(spark, data_dir), new_folder(spark, "archive_files")
-    wanted = files if file_cap is None else PackedFiles(files).last(file_cap)
-    unpack_files(tables.spread_if_small(wanted, tables.table_path(data_dir, "archive_files"), "file_name"), folder)
+    unpack_files(tables.spread_if_small(files, tables.table_path(data_dir, "archive_files"), "file_name"), folder)
     return folder
 
 
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, root = arrow_fs.FileSystem.from_uri(uri)
     filesystem.create_dir(root)
+    # An object store shows a file only once it is complete, and renaming there would copy it.
+    needs_draft = filesystem.type_name in ("local", "hdfs")
     draft = f"{root}/.unpacking-{uuid.uuid4().hex}"
     for batch in batches:
         for name, micros, content in zip(*(column.to_pylist() for column in batch.columns)):
@@ -77,11 +71,12 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             target = f"{root}/{name}"
             if _is_restored(filesystem, target, content):
                 continue
-            with filesystem.open_output_stream(draft, compression=None) as stream:
+            with filesystem.open_output_stream(draft if needs_draft else target, compression=None) as stream:
                 stream.write(content)
             if isinstance(filesystem, arrow_fs.LocalFileSystem):
                 os.utime(draft, ns=(micros * 1000, micros * 1000))
-            filesystem.move(draft, target)
+            if needs_draft:
+                filesystem.move(draft, target)
         yield pa.record_batch({"files": [batch.num_rows]})
 
 

@@ -9,6 +9,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.latest import top_rows
 from skyledger.operators.shaping import in_fewer_tasks
 from skyledger.sources.workspace import staged
 
@@ -63,7 +64,9 @@ class PartFiles(ABC):
     def _is_among_last(self, count: int, by: FileOrder) -> Column:
         if by not in ("name", "modified"):
             raise ValueError(f"files are ordered by 'name' or 'modified', not {by!r}")
-        cut = self._first_of_last(count, by)
+        ranks = self._names().withColumn("micros", F.lit(0)) if by == "name" else self._names_and_times()
+        order = ["micros", "file_name"]
+        cut = top_rows(ranks, order, count).agg(F.min(F.struct(*order))).first()[0]
         if cut is None:
             return F.lit(False)
         (_, name, modified_at), (first_micros, first_name) = self._listing, cut
@@ -78,8 +81,12 @@ class PartFiles(ABC):
         """The files to choose among."""
 
     @abstractmethod
-    def _first_of_last(self, count: int, by: FileOrder) -> tuple[int, str] | None:
-        """The time in microseconds (0 when going by name) and the name of the first of the last ``count`` files."""
+    def _names(self) -> DataFrame:
+        """The ``file_name`` of every part file, empty ones included."""
+
+    @abstractmethod
+    def _names_and_times(self) -> DataFrame:
+        """The same, with the time of modification in ``micros``."""
 
     @abstractmethod
     def _read_where(self, chosen: Column) -> DataFrame:

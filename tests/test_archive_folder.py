@@ -6,10 +6,12 @@ import pytest
 from pyspark.errors import PythonException
 
 from skyledger.plans.archive.reading import count_table
+from skyledger.plans.boards import serving
 from skyledger.schemas import ARCHIVE_COLUMNS, PACKED_FILE
 from skyledger.sources import tables
 from skyledger.sources.archive_folder import WHOLE_FILE_BYTES, ArchiveFolder, pack_folder
 from skyledger.sources.catalog import load_history, register_archive_table, temporary_table
+from skyledger.sources.filesystem import Folder
 from skyledger.sources.packed_files import PackedFiles, restored_archive_folder, unpack_files
 from tests.builders import START, frame, readings, write_files
 from tests.comparison import assert_same_rows
@@ -50,6 +52,41 @@ def test_unusable_files_are_skipped_whole_at_any_size(spark, folder, whole_file_
     assert_same_rows(ArchiveFolder(spark, folder, whole_file_bytes).read(), expected)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
+def test_small_and_large_files_follow_one_line_rule(spark, tmp_path, whole_file_bytes):
+    files = {"part-cut.csv": "Fes,1,2,t,\r", "part-marked.csv": "\ufeffFes,1,2,t,d\r\n\r\n"}
+    rows = ArchiveFolder(spark, write_files(tmp_path, files), whole_file_bytes).read()
+    assert_same_rows(rows.drop("file_name"), [("Fes", 1.0, 2, "t", None), ("Fes", 1.0, 2, "t", "d")])
+
+
+def test_mistyped_numbers_are_null_in_the_folder_and_in_its_table(spark, tmp_path):
+    fields = {"72F,4.0": (None, None), "12d,٤": (None, None), "0x1p3,3000000000": (None, None), "-.5E1,+7": (-5.0, 7)}
+    folder = write_files(tmp_path, {"part-a.csv": "".join(f"Fes,{text},t,d\n" for text in fields)})
+    table = spark.table(register_archive_table(spark, folder, "registered", "numbers"))
+    for rows in (ArchiveFolder(spark, folder).read(), table):
+        assert_same_rows(rows.select("temperature", "humidity"), list(fields.values()))
+
+
+def test_the_table_holds_every_visible_file_whatever_its_ending(spark, tmp_path):
+    names = ["export.csv.gz", "old.bz2", "a.ZST", "a=b.csv", "no ending", "_a=b.csv", "_metadata", "_a=b.gz", ".b.gz"]
+    folder = write_files(tmp_path, {name: f"{name},1\r\n\n" for name in names})
+    table = spark.table(register_archive_table(spark, folder, "registered", "endings"))
+    assert_same_rows(table, [(name, 1.0, None, None, None) for name in names if name[0] not in "._"])
+
+
+def test_an_earlier_external_table_is_replaced_and_keeps_its_files(spark, tmp_path):
+    folder = write_files(tmp_path, {"part-a.csv": LINE})
+    spark.catalog.createTable("default.earlier", folder, "text")
+    assert_same_rows(spark.table(register_archive_table(spark, folder, "default", "earlier")), [ROW])
+
+
+def test_the_board_picks_its_files_from_the_whole_folder(spark, awkward_dir, monkeypatch):
+    opened = []
+    monkeypatch.setattr(serving, "ArchiveFolder", lambda _, path: opened.append(path) or ArchiveFolder(spark, path))
+    serving.stored_board_from_files(spark, awkward_dir)
+    assert len(Folder(spark, *opened).names()) == tables.archive_files(spark, awkward_dir).count() > 300
+
+
 def test_empty_and_narrow_files_take_a_place_among_the_last(spark, folder):
     files = ArchiveFolder(spark, folder)
     assert rows_per_file(files.read_last(3)) == {"part-e.csv": 1}

@@ -3,10 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.latest import top_rows
 
-def earlier_and_later(rows: DataFrame, instant: str) -> tuple[DataFrame, DataFrame]:
-    """The rows up to the middle of their span of time, and the rest."""
-    micros = F.unix_micros(instant)
-    first, last = rows.agg(F.min(micros), F.max(micros)).first()
-    is_earlier = micros <= (0 if first is None else (first + last) // 2)
-    return rows.where(is_earlier), rows.where(~is_earlier.eqNullSafe(True))
+_DRAWN_KEYS = 101
+
+
+def earlier_and_later(rows: DataFrame, instant: str, *tie_breakers: str) -> tuple[DataFrame, DataFrame]:
+    """About the first half of the rows in this order, and the rest. Two different keys give two non-empty parts."""
+    key = F.struct(F.unix_micros(instant), *tie_breakers)
+    drawn = top_rows(rows.select(key.alias("key"), F.xxhash64(key).alias("draw")), ["draw"], _DRAWN_KEYS)
+    keys = drawn.agg(F.sort_array(F.collect_set("key"))).first()[0]
+    if not keys:
+        return rows, rows
+    is_earlier = key <= F.struct(*map(F.lit, keys[(len(keys) - 1) // 2])).cast(drawn.schema["key"].dataType)
+    return rows.where(is_earlier), rows.where(~is_earlier)

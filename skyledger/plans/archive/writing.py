@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.splitting import earlier_and_later
+from skyledger.schemas import ARRIVAL_COLUMNS
 from skyledger.sources import tables
 from skyledger.sources.topics import FolderTopic, replay
 from skyledger.sources.workspace import new_folder
@@ -26,7 +27,7 @@ def archive_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     The second half arrives while the stream is down. A last restart finds nothing new and must add nothing.
     """
     topic, archive = FolderTopic(new_folder(spark, "topic")), ArchiveSink.for_one_run(spark)
-    for delivery in earlier_and_later(tables.topic_messages(spark, data_dir), "msg_time"):
+    for delivery in earlier_and_later(tables.topic_messages(spark, data_dir), *ARRIVAL_COLUMNS):
         topic.deliver(delivery)
         run_archive(topic.stream(spark), [archive], console_trigger=None)
     run_archive(topic.stream(spark), [archive], console_trigger=None)

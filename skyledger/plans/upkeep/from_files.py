@@ -98,7 +98,7 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     summary, files = DailySummary(spark, new_folder(spark, "daily_summary")), tables.archive_files(spark, data_dir)
     summary.seed(tables.stored_readings(spark, data_dir))
-    older_files, _ = earlier_and_later(files, "modified_at")
+    older_files, _ = earlier_and_later(files, "modified_at", "file_name")
     summary.refresh(PackedFiles(older_files))
     summary.refresh(PackedFiles(files))
     return summary.read()

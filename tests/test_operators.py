@@ -14,6 +14,7 @@ from skyledger.operators.fuzzy import SHORT_TEXT, closest_matches
 from skyledger.operators.names import apply_rule_table
 from skyledger.operators.quantiles import exact_quantiles
 from skyledger.operators.ranking import with_place
+from skyledger.operators.splitting import earlier_and_later
 from skyledger.operators.timelines import (
     Timeline,
     collapse_runs,
@@ -25,7 +26,7 @@ from skyledger.operators.timelines import (
 from skyledger.schemas import NAME_RULE
 from skyledger.session import session_settings
 from tests.awkward_data import COMMON_NAMES, ODD_NAMES, awkward_tables
-from tests.builders import frame
+from tests.builders import START, frame
 from tests.comparison import assert_same_rows
 
 CUTS = [
@@ -98,6 +99,14 @@ def test_running_sums_are_carried_across_slices(spark, cuts):
     assert_same_rows(with_running_sums(rows.fillna(0), timeline, ["value"]), expected)
 
 
+@pytest.mark.parametrize("count", [2, 4, 500])
+def test_rows_of_one_instant_still_split_into_an_earlier_and_a_later_part(spark, count):
+    tied = frame(spark, [(START, f"name {number:03}") for number in range(count)], "at timestamp, name string")
+    earlier, later = ([row.name for row in part.collect()] for part in earlier_and_later(tied, "at", "name"))
+    assert max(earlier) < min(later) and len(earlier) + len(later) == count
+    assert count / 3 < len(earlier) < 2 * count / 3
+
+
 def test_places_continue_across_partitions(spark):
     names = sorted({name for name in ODD_NAMES if name is not None} | {f"city {number}" for number in range(300)})
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

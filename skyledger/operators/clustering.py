@@ -15,7 +15,8 @@ from skyledger.sources.workspace import materialize
 
 MAX_GRID_CELLS = 32_768
 STARTS = 24
-MAX_STEPS = 100
+# Steps spent on one start. They only choose where the steps over all points begin, which run until the centres settle.
+STEPS_PER_START = 100
 
 # A feature whose standard deviation is smaller than this only varies by floating-point error.
 _CONSTANT = 1e-9
@@ -54,8 +55,11 @@ def _nearest(axes: Sequence[Column], centres: np.ndarray) -> Column:
 
 
 def _refine(rows: DataFrame, axes: Sequence[Column], centres: np.ndarray, clusters: int) -> np.ndarray:
-    """Lloyd's steps over all points. While a cluster is missing, the farthest point starts a new one."""
-    for _ in range(MAX_STEPS):
+    """Lloyd's steps over all points. While a cluster is missing, the farthest point starts a new one.
+
+    Every step that moves a centre lowers the summed squared distance, so the centres always settle.
+    """
+    while True:
         assigned = rows.withColumn("nearest", _nearest(axes, centres))
         groups = sorted(
             assigned.groupBy("nearest.cluster_no")
@@ -70,9 +74,8 @@ def _refine(rows: DataFrame, axes: Sequence[Column], centres: np.ndarray, cluste
         if len(moved) < clusters and farthest.distance > _CONSTANT**2:
             moved = np.vstack([moved, farthest.point])
         elif moved.shape == centres.shape and np.abs(moved - centres).max() < _SETTLED:
-            break
+            return centres
         centres = moved
-    return centres
 
 
 def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
@@ -87,7 +90,7 @@ def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.nd
         while len(centres) < clusters and odds.any():
             centres = np.vstack([centres, generator.choice(points, p=odds / odds.sum())])
             odds = weights * distances(centres).min(axis=1)
-        for _ in range(MAX_STEPS):
+        for _ in range(STEPS_PER_START):
             labels = distances(centres).argmin(axis=1)
             shares = (labels == np.unique(labels)[:, None]) * weights
             earlier, centres = centres, shares @ points / shares.sum(axis=1, keepdims=True)

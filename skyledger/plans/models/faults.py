@@ -32,6 +32,8 @@ NEIGHBOURS = 3
 MIN_NOISE = 1.0
 # The spike score rises from 0 to 1 between these multiples of the city's noise.
 SPIKE_NOISES = (2.0, 6.0)
+# Taken as Fahrenheit, a reading must come within this many noises of what was expected.
+FAHRENHEIT_NOISES = 3.0
 # A day can only look stuck if it has this many observed hours, spread over this many.
 STUCK_OBSERVED_HOURS, STUCK_SPAN_HOURS = 3, 6
 # The stuck score rises from 0 to 1 as these shares of the hours that usually move stay on one value.
@@ -50,10 +52,9 @@ def score_faults(archive: DataFrame) -> DataFrame:
 
     ``fault_score`` is the greatest of them, and ``likely_fault`` names it from ``FAULTY_FROM`` on.
     """
-    named = with_canonical_name(archive.select(*READING_COLUMNS))
-    stations = evaluate_once(named, "station", F.when(F.col("city_name") != "", F.lower("canonical_name")))
-    readings = with_event_time(stations).withColumn("hour_no", clock_period(F.col("event_time"), HOUR))
-    compared = readings.join(_learn_normals(readings), ["station", "hour_no"], "left")
+    timed = with_event_time(archive.select(*READING_COLUMNS))
+    readings = timed.withColumn("hour_no", clock_period(F.col("event_time"), HOUR))
+    compared = _with_station(readings).join(_learn_normals(readings), ["station", "hour_no"], "left")
 
     scores = {f"{kind}_score": F.coalesce(score, F.lit(0.0)) for kind, score in _scores().items()}
     worst = F.greatest(*scores)
@@ -72,13 +73,27 @@ def reading_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_faults(tables.stored_readings(spark, data_dir))
 
 
+def _with_station(rows: DataFrame) -> DataFrame:
+    station = F.when(F.col("city_name") != "", F.lower("canonical_name"))
+    return evaluate_once(with_canonical_name(rows), "station", station)
+
+
 def _learn_normals(readings: DataFrame) -> DataFrame:
-    """One row per station and observed hour, with all that its readings are compared with."""
-    count, extremes = F.count("*"), F.min("temperature") + F.max("temperature")
-    trimmed_mean = F.when(count > 2, (F.sum("temperature") - extremes) / (count - 2)).otherwise(F.avg("temperature"))
+    """One row per station and hour with any reading, with all that its readings are compared with.
+
+    An hour without a believable reading has no ``centre``. It teaches nothing and takes all from its neighbours.
+    """
+    believable = F.when(has_plausible_temperature() & ~looks_like_placeholder(), F.col("temperature"))
+    per_spelling = (
+        readings.where((F.col("city_name") != "") & F.col("event_time").isNotNull())
+        .groupBy("city_name", "hour_no")
+        .agg(*(aggregate(believable).alias(aggregate.__name__) for aggregate in (F.count, F.sum, F.min, F.max)))
+    )
+    count, total, extremes = F.sum("count"), F.sum("sum"), F.min("min") + F.max("max")
+    trimmed_mean = F.when(count > 2, (total - extremes) / (count - 2)).when(count > 0, total / count)
     hours = (
-        readings.where(has_plausible_temperature() & ~looks_like_placeholder())
-        .dropna(subset=["station", "event_time"])
+        _with_station(per_spelling)
+        .repartition("station")
         .groupBy("station", "hour_no")
         .agg(trimmed_mean.alias("centre"))
         .withColumns({"hour_of_day": F.pmod("hour_no", 24), "day_no": F.floor(F.col("hour_no") / 24)})
@@ -91,24 +106,27 @@ def _with_expectation(hours: DataFrame) -> DataFrame:
     """Add ``expected_temperature``, the nearby level plus the daily cycle, and the station's ``noise`` around it."""
     centre, station = F.col("centre"), Window.partitionBy("station")
     time_of_day = Window.partitionBy("station", "hour_of_day")
-    nearby = station.orderBy("day_no", "hour_no").rowsBetween(-NEIGHBOURS, NEIGHBOURS)
+    in_order = station.orderBy("day_no", "hour_no")
+    nearby, so_far = in_order.rowsBetween(-NEIGHBOURS, NEIGHBOURS), in_order.rowsBetween(Window.unboundedPreceding, 0)
     # An hour's own value is left out of its cycle, or a rarely polled city would explain every spike away.
-    days = F.count("*").over(time_of_day)
-    cycle = (F.sum(centre).over(time_of_day) - centre - (days - 1) * F.avg(centre).over(station)) / days
-    level = F.get("levels", F.shiftright(F.size("levels"), 1))
+    other_days = F.count(centre).over(time_of_day) - centre.isNotNull().cast("int")
+    on_other_days = F.zeroifnull(F.sum(centre).over(time_of_day)) - F.zeroifnull(centre)
+    cycle = (on_other_days - other_days * F.avg(centre).over(station)) / (other_days + 1)
+    median = F.get("levels", F.shiftright(F.size("levels"), 1))
+    level = F.when(centre.isNull(), F.last(median, True).over(so_far)).when(F.size("levels") > NEIGHBOURS, median)
     stray = clamp(F.abs(centre - F.col("expected_temperature")), 0.0, SPIKE_NOISES[1] * MIN_NOISE)
     return (
         hours.withColumn("cycle", cycle)
         .withColumn("levels", F.sort_array(F.collect_list(centre - F.col("cycle")).over(nearby)))
-        .withColumn("expected_temperature", F.when(F.size("levels") > NEIGHBOURS, level + F.col("cycle")))
+        .withColumn("expected_temperature", level + F.col("cycle"))
         .withColumn("noise", MIN_NOISE + F.avg(stray).over(station))
     )
 
 
 def _with_stillness(hours: DataFrame) -> DataFrame:
     """Add ``day_median``, and as ``stillness`` how unusually many of the day's hours stay on it, from 0 to 1."""
-    day, hour_no = Window.partitionBy("station", "day_no"), F.col("hour_no")
-    covers_day = (F.count("*").over(day) >= STUCK_OBSERVED_HOURS) & (
+    day, hour_no = Window.partitionBy("station", "day_no"), F.when(F.col("centre").isNotNull(), F.col("hour_no"))
+    covers_day = (F.count(hour_no).over(day) >= STUCK_OBSERVED_HOURS) & (
         F.max(hour_no).over(day) - F.min(hour_no).over(day) >= STUCK_SPAN_HOURS
     )
     stays = (F.abs(F.col("centre") - F.col("day_median")) < SAME_VALUE).cast("int")
@@ -128,8 +146,9 @@ def _scores() -> dict[str, Column]:
         return F.abs(celsius - F.col("expected_temperature")) / F.col("noise")
 
     is_kelvin = has_kelvin_temperature()
-    is_fahrenheit = (noises_off((temperature - 32) / 1.8) < 1) & (noises_off(temperature) > SPIKE_NOISES[1])
-    is_impossible = ~has_plausible_humidity() | (~has_plausible_temperature() & ~is_kelvin)
+    fits_converted = noises_off((temperature - 32) / 1.8) < FAHRENHEIT_NOISES
+    is_fahrenheit = (fits_converted & (noises_off(temperature) > SPIKE_NOISES[1])).eqNullSafe(True)
+    is_impossible = ~has_plausible_humidity() | (~has_plausible_temperature() & ~is_kelvin & ~is_fahrenheit)
     # Real weather can equal the placeholder, so it is less certainly invented where it is just what was expected.
     unexpectedness = F.coalesce(_ramp(noises_off(temperature), 0.0, 2.0), F.lit(1.0))
     placeholder_score = FAULTY_FROM + (1 - FAULTY_FROM) * unexpectedness

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import has_plausible_humidity
+from skyledger.operators import clustering
 from skyledger.operators.clustering import with_cluster
 from skyledger.operators.readings import plausible_readings
 from skyledger.plans.models import climate_clusters, forecast_hourly_temperature, impute_humidity, reading_fault_scores
@@ -146,6 +147,27 @@ def test_planted_faults_are_named_and_sound_readings_are_not(spark):
     assert_same_rows(score_faults(readings(spark, rows)).select("creation_time", "likely_fault"), expected)
 
 
+def test_fahrenheit_is_found_from_freezing_to_scorching(spark):
+    # Made-up weather, polled hourly, with a lone hour and a run of hours in the wrong unit.
+    chance, rows, expected = random.Random(7), [], []
+    for fahrenheit, hour in product(range(40, 111, 5), range(14 * 24)):
+        celsius = (fahrenheit - 32) / 1.8 + 4 * math.sin(math.tau * hour / 24) + chance.gauss(0, 0.3)
+        is_planted = hour == 96 or (fahrenheit >= 70 and 200 <= hour < 212)
+        time = str(datetime(2024, 3, 1) + timedelta(hours=hour))
+        rows.append((f"Around {fahrenheit}", round(celsius * 1.8 + 32 if is_planted else celsius, 2), 60, time))
+        expected += [(rows[-1][0], time, "unit")] * is_planted
+    faults = score_faults(readings(spark, rows)).select("city_name", "creation_time", "likely_fault")
+    assert_same_rows(faults.dropna(), expected)
+
+
+def test_clustering_goes_on_until_it_has_settled_however_bad_the_start(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_best_start", lambda points, weights, clusters: points[:clusters])
+    clustered = with_cluster(spark.range(1200, numPartitions=1), ["id"], 12).toPandas()
+    centres = clustered.groupby("cluster_no").id.mean().to_numpy()
+    distances = np.abs(clustered.id.to_numpy()[:, None] - centres)
+    assert distances[clustered.index, clustered.cluster_no] == pytest.approx(distances.min(axis=1))
+
+
 def test_every_reading_gets_a_fault_score(spark, awkward_dir):
     scored = reading_fault_scores(spark, awkward_dir).toArrow()
     archive = tables.stored_readings(spark, awkward_dir)

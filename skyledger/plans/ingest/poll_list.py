@@ -51,15 +51,19 @@ def poll_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usual_answers(fetches: DataFrame, rules: Sequence[NameRule]) -> DataFrame:
-    """Per entry: its counts, and the city behind its commonest non-blank answer; a tie goes to the greater name."""
+    """Per entry: its counts, and the city that most non-blank answers name; a tie goes to the greater name."""
     name = F.when(F.col("cause").isNull(), F.nullif(strip_spaces(F.col("answer.name")), F.lit("")))
     per_name = (
         judge_fetches(fetches)
         .groupBy("city_id", name.alias("name"))
         .agg(F.count("*").alias("fetches"), F.count("cause").alias("failures"))
-        .withColumn("answers", F.when(F.col("name").isNotNull(), F.col("fetches")))
     )
     totals = {"fetches": F.sum("fetches"), "failures": F.sum("failures")}
-    usual = with_canonical_name(greatest_per_key(per_name, ["city_id"], ["answers", "name"], **totals), "name", rules)
-    answered_as = F.when(F.col("name").isNotNull(), F.col("canonical_name")).alias("answered_as")
-    return usual.select("city_id", *totals, answered_as)
+    per_city = (
+        with_canonical_name(per_name, "name", rules)
+        .groupBy("city_id", F.when(F.col("name").isNotNull(), F.col("canonical_name")).alias("answered_as"))
+        .agg(*(total.alias(column) for column, total in totals.items()))
+        .withColumn("answers", F.when(F.col("answered_as").isNotNull(), F.col("fetches")))
+    )
+    usual = greatest_per_key(per_city, ["city_id"], ["answers", "answered_as"], **totals)
+    return usual.select("city_id", *totals, "answered_as")

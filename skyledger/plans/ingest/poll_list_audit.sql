@@ -5,13 +5,17 @@ WITH counts AS (
     SELECT city_id, regexp_replace(city_name, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS answer
     FROM judged_fetches
     WHERE cause IS NULL
-), usual AS (
-    SELECT city_id, answer FROM answers WHERE answer <> '' GROUP BY city_id, answer
-    QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY count(*) DESC, answer DESC) = 1
-), entries AS (
-    SELECT city_id, city_query, coalesce(fetches, 0) AS fetches, coalesce(failures, 0) AS failures, coalesce(
+), named AS (
+    SELECT city_id, coalesce(
         (SELECT arg_min(home_name, slot) FROM home_cities WHERE regexp_matches(lower(answer), pattern)), answer
     ) AS answered_as
+    FROM answers
+    WHERE answer <> ''
+), usual AS (
+    SELECT city_id, answered_as FROM named GROUP BY city_id, answered_as
+    QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY count(*) DESC, answered_as DESC) = 1
+), entries AS (
+    SELECT city_id, city_query, coalesce(fetches, 0) AS fetches, coalesce(failures, 0) AS failures, answered_as
     FROM poll_cities LEFT JOIN counts USING (city_id) LEFT JOIN usual USING (city_id)
 ), compared AS (
     SELECT *, (

@@ -1,11 +1,12 @@
 """The archive as analysts need it. The archive itself keeps every message, however bad."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import DEFAULT_ZONE
+from skyledger.functions.clock import DAY, DEFAULT_ZONE, clock_period, instant_period
 from skyledger.functions.measures import (
     KELVIN_OFFSET,
     has_kelvin_temperature,
@@ -15,28 +16,40 @@ from skyledger.functions.measures import (
 )
 from skyledger.functions.names import DEFAULT_RULES, NameRule, strip_spaces
 from skyledger.operators.names import with_canonical_name
-from skyledger.operators.readings import with_utc_time
+from skyledger.operators.readings import with_event_time, with_utc_time
 from skyledger.sources import tables
 
+# A day is stray if it lies this many interquartile ranges, and at least this many days, outside the quartiles.
+STRAY_RANGES, STRAY_DAYS = 3, 30
+
 
 def clean_archive(archive: DataFrame, rules: Sequence[NameRule] = DEFAULT_RULES, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """One row per canonical city and UTC instant, with the mean measures of the ``readings`` behind it.
+    """One row per city and UTC instant, with the mean measures of the distinct ``readings`` behind it.
+
+    Canonical names that differ only in case are one city, shown in its commonest form. Kelvin becomes Celsius, and
+    other impossible measures become null. Rows with the placeholder's values are left out, and so are those without a
+    name, without a time that the zone's clock showed, or without any measure.
 
-    Kelvin becomes Celsius, and other impossible measures become null. Rows with the placeholder's values are left
-    out, and so are those without a name, without a time that the zone's clock showed, or without any measure.
+    ``time_status`` is ``ok`` unless the instant cannot be trusted. It is ``stray`` far from the rest of the archive,
+    as after a clock reset. It is ``ambiguous`` where the clock showed the time twice: the row has the earlier instant
+    and may mix readings from both.
     """
     celsius = F.when(has_plausible_temperature(), F.col("temperature")).when(
         has_kelvin_temperature(), F.col("temperature") - KELVIN_OFFSET
     )
     repaired = (
-        archive.where((strip_spaces(F.col("city_name")) != "") & ~looks_like_placeholder())
+        archive.where(~looks_like_placeholder())
         .withColumns({"temperature": celsius, "humidity": plausible_humidity()})
         .dropna(how="all", subset=["temperature", "humidity"])
     )
     placed = with_utc_time(repaired, zone).where(F.col("utc_time").isNotNull())
+    is_usual = instant_period(F.col("utc_time"), DAY).between(*_usual_days(archive))
+    time_status = F.when(is_usual, F.col("time_status")).otherwise("stray")
     return (
-        with_canonical_name(placed, rules=rules)
-        .groupBy(F.col("canonical_name").alias("city_name"), "utc_time")
+        placed.join(_city_of_spelling(archive, rules), "city_name")
+        .select(F.col("city").alias("city_name"), "utc_time", "time_status", "temperature", "humidity")
+        .distinct()
+        .groupBy("city_name", "utc_time", time_status.alias("time_status"))
         .agg(
             F.avg("temperature").alias("temperature"),
             F.avg("humidity").alias("humidity"),
@@ -48,3 +61,21 @@ def clean_archive(archive: DataFrame, rules: Sequence[NameRule] = DEFAULT_RULES,
 def cleaned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive with canonical names, UTC times and sound units, and without placeholders, junk and repeats."""
     return clean_archive(tables.stored_readings(spark, data_dir))
+
+
+def _city_of_spelling(archive: DataFrame, rules: Sequence[NameRule]) -> DataFrame:
+    """Each non-blank ``city_name`` with its ``city``. Between equally common forms of a city the smaller wins."""
+    counts = archive.groupBy("city_name").count()
+    spellings = with_canonical_name(counts, rules=rules).where(strip_spaces(F.col("city_name")) != "")
+    forms = spellings.withColumn("count", F.sum("count").over(Window.partitionBy("canonical_name")))
+    commonest_first = Window.partitionBy(F.lower("canonical_name")).orderBy(F.desc("count"), "canonical_name")
+    return forms.select("city_name", F.first("canonical_name").over(commonest_first).alias("city"))
+
+
+def _usual_days(archive: DataFrame) -> tuple[int, int]:
+    """The first and last day since 1970 that is not stray. The quartiles come from one count per calendar day."""
+    day = clock_period(F.col("event_time"), DAY).alias("day")
+    days = with_event_time(archive).groupBy(day).count()
+    low, high = days.agg(F.percentile("day", [0.25, 0.75], F.col("count"))).first()[0] or (0, 0)
+    margin = max(STRAY_RANGES * (high - low), STRAY_DAYS)
+    return math.ceil(low - margin), math.floor(high + margin)

@@ -103,5 +103,6 @@ def test_cleaning_merges_spellings_repairs_units_and_drops_what_is_no_reading(sp
     kept = [("Marrakech", 20.0, 40, time), (" MARRAKESH", 295.15, 255, time), ("Fès", -999.0, 60, time)]
     junk = [("Rabat", 25.0, 50, time), (" ", 1.0, 1, time), ("Fès", None, -1, time), UNTIMED]
     never_shown = ("Fès", 1.0, 1, "2024-04-14 02:30:00")
-    expected = [("Marrakesh", datetime(2024, 3, 5, 9), 21.0, 40.0, 2), ("Fès", datetime(2024, 3, 5, 9), None, 60.0, 1)]
+    instant = datetime(2024, 3, 5, 9)
+    expected = [("Marrakesh", instant, "ok", 21.0, 40.0, 2), ("Fès", instant, "ok", None, 60.0, 1)]
     assert_same_rows(clean_archive(readings(spark, [*kept, *junk, never_shown])), expected)

@@ -17,6 +17,8 @@ from skyledger.sources.archive_folder import ArchiveFolder
 from skyledger.sources.catalog import qualified_name
 from skyledger.sources.part_files import DEFAULT_FILE_CAP
 from skyledger.streaming.alerts import HeatAlerts, HistoryAnomalies
+from skyledger.streaming.dashboard import REFRESH_SECONDS, Dashboard
+from skyledger.streaming.following import RETRY_SECONDS
 from skyledger.streaming.health import FeedHealth
 from skyledger.streaming.live_state import (
     DEFAULT_RECENT_ROWS,
@@ -27,10 +29,10 @@ from skyledger.streaming.live_state import (
     LiveTail,
     RecentPerCity,
 )
-from skyledger.streaming.running import REFRESH_INTERVAL, await_all
+from skyledger.streaming.running import REFRESH_INTERVAL
 from skyledger.streaming.screening import MessageQuarantine, UniqueReadings
 from skyledger.streaming.statistics import FrequentCities, HourlyCityStats, ReportingSessions, SlidingThroughput
-from skyledger.streaming.view import LiveView
+from skyledger.streaming.view import LiveView, last_error
 
 VIEWS: dict[str, Callable[[SparkSession, argparse.Namespace], LiveView]] = {
     "board": lambda spark, args: LiveBoard(spark, args.state, options.watchlist_of(spark, args)),
@@ -60,6 +62,14 @@ def add_commands(commands) -> None:
     _add_view(parser)
     parser.add_argument("--rows", type=int, default=options.SHOWN_ROWS, help="rows to print")
 
+    parser = options.add_command(commands, "dashboard", dashboard)
+    options.add_topic(parser)
+    options.add_watchlist(parser)
+    options.add_zone(parser)
+    parser.add_argument("--state", help="folder that keeps the board between runs")
+    parser.add_argument("--refresh", type=float, default=REFRESH_SECONDS, help="seconds between updates")
+    parser.add_argument("--retry", type=float, default=RETRY_SECONDS, help="seconds to pause after a failed read")
+
     parser = options.add_command(commands, "tail", tail)
     options.add_topic(parser)
     parser.add_argument("--refresh", type=float, default=10.0, metavar="SECONDS", help="time between updates")
@@ -78,21 +88,29 @@ def add_commands(commands) -> None:
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep a live view current from the topic."""
+    """Keep a live view current from the topic, and resume after every failure."""
     view = VIEWS[args.view](spark, args)
     if args.seed:
         if not isinstance(view, CurrentWeather | HistoryAnomalies):
             raise SystemExit(f"the view {args.view!r} takes no --seed")
         view.seed(spark.read.schema(ARCHIVE_ROW).parquet(args.seed))
-    if isinstance(view, FeedHealth):
-        view.supervise(args.topic, args.trigger)
-    else:
-        await_all([view.start(args.topic.stream(spark), args.trigger)])
+    view.supervise(args.topic, args.trigger)
 
 
 def show(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print a live view as of its last whole batch."""
-    options.show(VIEWS[args.view](spark, args).read(), args.rows)
+    """Print a live view as of its last whole batch, and the error that has held it up since, if any."""
+    view = VIEWS[args.view](spark, args)
+    snapshot = view.store.snapshot()
+    options.show(view.present(snapshot), args.rows)
+    if last_error(snapshot):
+        print(f"reading has failed: {last_error(snapshot)}")
+
+
+def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow the topic and keep printing the live board with its status, through any outage."""
+    watchlist = options.watchlist_of(spark, args)
+    for rows in Dashboard(spark, args.topic, watchlist, args.refresh, args.retry, args.state, args.zone).refreshes():
+        options.show(rows, len(watchlist.cities))
 
 
 def tail(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -83,6 +83,16 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def stream_parquet(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
+    """A stream of all Parquet files that are or will be at a path."""
+    if escape_glob(path) != path:
+        raise ValueError(f"Spark's file stream repeats files whose path has pattern characters: {path}")
+    # By default the source forgets files that are a week older than the newest; a replay must not.
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
+    # As a pattern, the path may be a single file or a folder that does not exist yet.
+    return reader.parquet(re.sub(r"(\w)(\W*)$", r"[\1]\2", path))
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """Messages kept as Parquet, in a folder or a single file. A stream replays them from the first.
@@ -115,14 +125,8 @@ class FolderTopic:
         return spark.read.schema(MESSAGE).parquet(escape_glob(self.path))
 
     def stream(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
-        if escape_glob(self.path) != self.path:
-            raise ValueError(f"Spark's file stream repeats files whose path has pattern characters: {self.path}")
-        # By default the source forgets files that are a week older than the newest; a replay must not.
-        reader = spark.readStream.schema(MESSAGE).option("maxFileAge", "36500d")
-        if self.bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
-        # As a pattern, the path may be a single file or a folder that does not exist yet.
-        messages = reader.parquet(re.sub(r"(\w)(\W*)$", r"[\1]\2", self.path))
+        limit = {"maxBytesPerTrigger": self.bytes_per_batch} if self.bytes_per_batch else {}
+        messages = stream_parquet(spark, self.path, MESSAGE, **limit)
         return messages if since is None else messages.where(F.col("msg_time") >= F.lit(since))
 
 
@@ -144,16 +148,12 @@ def open_topic(address: str) -> Topic:
     return KafkaTopic(servers, name, dict(parse_qsl(options)))
 
 
-def retained_topic(spark: SparkSession, data_dir: str, *, keep_order: bool = False) -> RetainedTopic:
-    """A data folder's retained messages as a topic, replayed in batches that suit the cluster's size.
-
-    The table's files hold them in any order. For a view that needs its batches in order of arrival,
-    ``keep_order`` therefore hands over the whole backlog as one batch.
-    """
-    batch_bytes = None if keep_order else REPLAY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def retained_topic(spark: SparkSession, data_dir: str) -> RetainedTopic:
+    """A data folder's retained messages as a topic, replayed file by file in batches that suit the cluster's size."""
+    batch_bytes = REPLAY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return RetainedTopic(table_path(data_dir, "topic_messages"), batch_bytes)
 
 
-def replay(spark: SparkSession, data_dir: str, *, keep_order: bool = False) -> DataFrame:
+def replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of a data folder's ``retained_topic`` as a stream."""
-    return retained_topic(spark, data_dir, keep_order=keep_order).stream(spark)
+    return retained_topic(spark, data_dir).stream(spark)

@@ -1,47 +1,56 @@
 """Alerts on live readings: cities that turn hot, and temperatures far from a city's normal."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import has_name, has_plausible_temperature
 from skyledger.operators.messages import accepted_messages
 from skyledger.operators.readings import finite_readings, plausible_readings
+from skyledger.operators.shaping import as_lookup
 from skyledger.operators.timelines import Timeline, collapse_runs, probe
 from skyledger.schemas import ARRIVAL, ARRIVAL_COLUMNS, column_names
 from skyledger.sources.table_set import Commit, Snapshot, Table
 from skyledger.sources.workspace import cached
 from skyledger.streaming.view import LiveView
 
+# An alert has the arrival of the message that raised it, and its peak as temperature.
+_DECISIVE_READING = f"city_name string, {ARRIVAL}, temperature double"
+_ALERT = f"{_DECISIVE_READING}, last_hot_at timestamp, cleared_at timestamp"
+
 
 class HeatAlerts(LiveView):
     """One alert per city from the reading that reaches ``raise_at`` to the next one at or below ``clear_at``.
 
     Readings between the two limits change nothing, so an alert is simply a run of hot readings among the hot and
-    the cool ones. An open alert enters the next batch as one hot reading with its peak. Batches are taken to
-    follow the order of arrival, as they do on a topic.
+    the cool ones. Those are kept, because a batch may reach back in time, as when one partition lags. The alerts that
+    a batch touches are withdrawn and worked out again. One whose hot readings all precede the batch enters as a single
+    reading with its peak, so batches that come in order never read old readings.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, raise_at: float = 35.0, clear_at: float = 30.0):
         if clear_at >= raise_at:
             raise ValueError("clear_at must be below raise_at")
-        alerts = Table(f"city_name string, {ARRIVAL}, temperature double, cleared_at timestamp")
-        super().__init__(spark, folder, {"open": alerts, "cleared": alerts})
+        tables = {"readings": Table(_DECISIVE_READING), "alerts": Table(f"{_ALERT}, sign bigint", _net_of_withdrawals)}
+        super().__init__(spark, folder, tables)
         self.raise_at = raise_at
         self.clear_at = clear_at
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return messages
+        is_decisive = (F.col("temperature") >= self.raise_at) | (F.col("temperature") <= self.clear_at)
+        readings = accepted_messages(messages).where(has_plausible_temperature() & is_decisive)
+        return readings.select(*column_names(_DECISIVE_READING))
 
     def merge(self, batch: DataFrame, commit: Commit) -> None:
-        timeline = Timeline(["city_name"], ARRIVAL_COLUMNS, F.unix_millis("msg_time"))
-        readings = self._decisive(batch).unionByName(commit.read("open").drop("cleared_at"))
-        with cached(self._alerts(readings, timeline.fitted(self._decisive(probe(batch))))) as alerts:
-            commit.append("cleared", alerts.where(F.col("cleared_at").isNotNull()))
-            commit.replace("open", alerts.where(F.col("cleared_at").isNull()))
+        arrived = commit.append("readings", batch)
+        reach = arrived.groupBy("city_name").agg(F.min("msg_time").alias("reach"))
+        recent_alerts = commit.read("alerts").where(_lasts_until(_earliest(arrived)))
+        with cached(recent_alerts.join(as_lookup(reach), "city_name").where(_lasts_until(F.col("reach")))) as touched:
+            with cached(_readings_to_judge(commit.read("readings"), reach, touched)) as readings:
+                issued = self._alerts(readings).withColumn("sign", F.lit(1))
+                commit.append("alerts", issued.unionByName(touched.drop("reach").withColumn("sign", F.lit(-1))))
 
     def present(self, snapshot: Snapshot) -> DataFrame:
-        alerts = snapshot.read("cleared").unionByName(snapshot.read("open"))
-        return alerts.select(
+        return snapshot.read("alerts").select(
             "city_name",
             "partition_no",
             "msg_offset",
@@ -50,17 +59,37 @@ class HeatAlerts(LiveView):
             F.col("temperature").alias("peak_temperature"),
         )
 
-    def _decisive(self, messages: DataFrame) -> DataFrame:
-        is_decisive = (F.col("temperature") >= self.raise_at) | (F.col("temperature") <= self.clear_at)
-        readings = accepted_messages(messages).where(has_plausible_temperature() & is_decisive)
-        return readings.select("city_name", *ARRIVAL_COLUMNS, "temperature")
-
-    def _alerts(self, readings: DataFrame, timeline: Timeline) -> DataFrame:
+    def _alerts(self, readings: DataFrame) -> DataFrame:
+        timeline = Timeline(["city_name"], ARRIVAL_COLUMNS).fitted(probe(readings))
         marks = {"is_hot": F.col("temperature") >= self.raise_at, "start": F.struct(*ARRIVAL_COLUMNS)}
-        totals = {"start": F.min, "temperature": F.max}
+        totals = {"start": F.min, "temperature": F.max, "last_hot_at": F.max}
         runs = collapse_runs(readings.withColumns(marks), timeline, ["is_hot"], totals, peek="start")
         cleared_at = F.col("next_start.msg_time").alias("cleared_at")
-        return runs.where("is_hot").select("city_name", "start.*", "temperature", cleared_at)
+        return runs.where("is_hot").select("city_name", "start.*", "temperature", "last_hot_at", cleared_at)
+
+
+def _readings_to_judge(readings: DataFrame, reach: DataFrame, touched: DataFrame) -> DataFrame:
+    """Each city's readings from its ``reach`` on, or from the start of an alert that the batch breaks into."""
+    arrival, is_intact = F.struct(*ARRIVAL_COLUMNS), F.col("last_hot_at") < F.col("reach")
+    # Without partition and offset, a time comes before all arrivals at that time.
+    starts = reach.toDF("city_name", "msg_time").unionByName(touched.where(~is_intact), allowMissingColumns=True)
+    restarts = starts.groupBy("city_name").agg(F.min(arrival).alias("restart"))
+    recent = readings.where(F.col("msg_time") >= _earliest(starts)).withColumn("last_hot_at", F.col("msg_time"))
+    replayed = recent.join(as_lookup(restarts), "city_name").where(arrival >= F.col("restart")).drop("restart")
+    return replayed.unionByName(touched.where(is_intact).select(*replayed.columns))
+
+
+def _net_of_withdrawals(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy(*column_names(_ALERT)).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
+
+
+def _lasts_until(instant: Column) -> Column:
+    return F.col("cleared_at").isNull() | (F.col("cleared_at") >= instant)
+
+
+def _earliest(rows: DataFrame) -> Column:
+    """The least ``msg_time`` as a constant, by which a scan can skip older files."""
+    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.min("msg_time"))).first()[0]).cast("bigint"))
 
 
 class HistoryAnomalies(LiveView):

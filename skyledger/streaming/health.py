@@ -1,28 +1,18 @@
 """Whether the live feed is up, and what it accepts and drops."""
 
-import logging
-import time
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.clock import DEFAULT_ZONE, local_time_text
 from skyledger.functions.measures import has_name
 from skyledger.operators.boards import Watchlist
 from skyledger.operators.messages import NOT_OBJECT, UNDECODABLE, decode_messages
-from skyledger.sources.table_set import Commit, Snapshot, Table, TableSet
-from skyledger.sources.topics import Topic
-from skyledger.streaming.running import DRAIN, REFRESH_INTERVAL
-from skyledger.streaming.view import SMALL_STATE, LiveView
+from skyledger.sources.table_set import Commit, Snapshot, Table
+from skyledger.streaming.view import SMALL_STATE, LiveView, last_error
 
 _COUNTERS = ("messages_sent", "messages_seen", "undecodable", "not_objects", "nameless")
 _STATE = ", ".join([*(f"{name} bigint" for name in _COUNTERS), "last_event timestamp", "has_board boolean"])
 
-_log = logging.getLogger(__name__)
-
 
 class FeedHealth(LiveView):
     """One row: the feed's state, its counters, when it last heard anything, and the last consumer error.
@@ -43,7 +33,6 @@ class FeedHealth(LiveView):
         super().__init__(spark, folder, {"counters": Table(_STATE)})
         self.watchlist = watchlist
         self.zone = zone
-        self._errors = TableSet(spark, f"{self.folder}/errors", {})
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         defect = F.col("defect")
@@ -66,36 +55,5 @@ class FeedHealth(LiveView):
             F.when(F.bool_or("has_board"), "live").otherwise("warming_up").alias("feed_state"),
             *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTERS),
             local_time_text(F.max("last_event"), self.zone).alias("last_event_local"),
-            F.lit(self._errors.snapshot().notes.get("error")).cast("string").alias("consumer_error"),
+            F.lit(last_error(snapshot)).cast("string").alias("consumer_error"),
         )
-
-    def supervise(self, topic: Topic, trigger: str = REFRESH_INTERVAL, retry_seconds: float = 1.0) -> None:
-        """Follow the topic until the query is stopped, starting again after every failure.
-
-        A start-up or read error is shown as ``consumer_error`` until a read succeeds. A single drain is not
-        retried: its error is recorded and raised.
-        """
-        while True:
-            try:
-                self._follow(self.start(topic.stream(self.spark), trigger))
-                return
-            except (PySparkException, Py4JJavaError) as error:
-                self._record_error(str(error).strip().partition("\n")[0])
-                if trigger == DRAIN:
-                    raise
-                _log.warning("the feed failed and will be restarted", exc_info=True)
-                time.sleep(retry_seconds)
-
-    def _follow(self, query: StreamingQuery) -> None:
-        try:
-            while query.lastProgress is None and not query.awaitTermination(0.2):
-                continue
-            self._record_error(None)
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-    def _record_error(self, text: str | None) -> None:
-        with self._errors.commit() as commit:
-            if text != commit.notes.get("error"):
-                commit.notes["error"] = text

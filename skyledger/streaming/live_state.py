@@ -11,19 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.clock import DEFAULT_ZONE
+from skyledger.functions.clock import DEFAULT_ZONE, local_time_text
 from skyledger.functions.measures import has_name
 from skyledger.operators.boards import BOARD, Watchlist
 from skyledger.operators.latest import greatest_per_key, top_per_key, top_rows
 from skyledger.operators.messages import accepted_messages, received_at, to_live_rows
 from skyledger.operators.ranking import ranked_top, with_place
 from skyledger.operators.readings import timed_readings
-from skyledger.schemas import ARCHIVE_COLUMNS, ARRIVAL_COLUMNS, LIVE_ROW, READING, READING_COLUMNS
+from skyledger.schemas import ARCHIVE_COLUMNS, ARRIVAL_COLUMNS, LIVE_ROW, READING, READING_COLUMNS, column_names
 from skyledger.sources.table_set import Commit, Snapshot, Table
 from skyledger.sources.topics import Topic
 from skyledger.sources.workspace import cached
 from skyledger.streaming.running import REFRESH_INTERVAL
-from skyledger.streaming.view import LARGE_STATE, SMALL_STATE, LiveView
+from skyledger.streaming.view import LARGE_STATE, SMALL_STATE, LiveView, last_error
 
 DEFAULT_RECENT_ROWS = 200
 DEFAULT_ROWS_PER_CITY = 20
@@ -33,30 +33,58 @@ _last_per_city = partial(greatest_per_key, keys=["city_name"], order=ARRIVAL_COL
 
 
 class LiveBoard(LiveView):
-    """The last reading received for each watched city. The state is one row per watched city."""
+    """The last reading received for each watched city.
+
+    The state is one row per watched city and one without a slot for all others, each with its share of the counters.
+    """
 
     output_mode = "complete"
     settings = SMALL_STATE
 
     def __init__(self, spark: SparkSession, folder: str | None = None, watchlist: Watchlist = Watchlist()):
-        super().__init__(spark, folder, {"board": Table(BOARD)})
+        super().__init__(spark, folder, {"board": Table(f"{BOARD}, messages_seen bigint, last_event timestamp")})
         self.watchlist = watchlist
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return self.watchlist.board(to_live_rows(messages), ARRIVAL_COLUMNS)
+        readings = self.watchlist.with_slot(to_live_rows(messages))
+        counters = {"messages_seen": F.count("*"), "last_event": F.max("msg_time")}
+        shown = greatest_per_key(readings, ["slot"], self.watchlist.precedence(ARRIVAL_COLUMNS), **counters)
+        return self.watchlist.display(shown, *counters)
 
     def merge(self, batch: DataFrame, commit: Commit) -> None:
         commit.replace("board", batch)
 
     def present(self, snapshot: Snapshot) -> DataFrame:
-        return self.watchlist.in_order(snapshot.read("board"))
+        watched = snapshot.read("board").where(F.col("slot").isNotNull())
+        return self.watchlist.in_order(watched.select(*column_names(BOARD)))
+
+    def read_with_status(self, zone: str = DEFAULT_ZONE) -> DataFrame:
+        """The board's rows, each with the feed's counters and last error from the same commit.
+
+        While no watched city has reported there is one row, with nulls for the board and the state ``warming_up``.
+        """
+        snapshot, is_watched = self.store.snapshot(), F.col("slot").isNotNull()
+        state = snapshot.read("board").agg(
+            F.sort_array(F.collect_list(F.when(is_watched, F.struct(*column_names(BOARD))))).alias("board"),
+            F.zeroifnull(F.sum("messages_seen")).alias("messages_seen"),
+            local_time_text(F.max("last_event"), zone).alias("last_event_local"),
+        )
+        error = F.lit(last_error(snapshot)).cast("string")
+        return state.select(
+            F.inline_outer("board"),
+            F.when(F.size("board") > 0, "live").otherwise("warming_up").alias("feed_state"),
+            "messages_seen",
+            "last_event_local",
+            error.isNotNull().alias("has_error"),
+            error.alias("consumer_error"),
+        )
 
 
 class LiveSnapshot(LiveView):
     """The last reading per city, the most recent readings overall and the counters, all as of one moment.
 
     The result has a ``section`` for each: ``latest`` ranked by name, ``recent`` from the last arrival backwards,
-    and one ``status`` row.
+    and one ``status`` row. A reader who needs fewer takes them one by one from ``store.snapshot()``.
     """
 
     def __init__(
@@ -80,15 +108,22 @@ class LiveSnapshot(LiveView):
             candidates = batch.unionByName(commit.read("recent"))
             commit.replace("recent", top_rows(candidates, ARRIVAL_COLUMNS, self.recent_rows))
 
+    def latest(self, snapshot: Snapshot) -> DataFrame:
+        """The last reading of every city, in no order."""
+        return snapshot.read("latest").drop("messages_seen")
+
+    def recent(self, snapshot: Snapshot) -> DataFrame:
+        """The most recent readings, with their ``place``."""
+        return ranked_top(snapshot.read("recent"), ARRIVAL_COLUMNS, self.recent_rows)
+
+    def status(self, snapshot: Snapshot) -> DataFrame:
+        """One row: the last ``msg_time`` and the ``messages_seen``."""
+        seen = F.zeroifnull(F.sum("messages_seen"))
+        return snapshot.read("latest").agg(F.max("msg_time").alias("msg_time"), seen.alias("messages_seen"))
+
     def present(self, snapshot: Snapshot) -> DataFrame:
-        cities = snapshot.read("latest")
-        latest = with_place(cities.drop("messages_seen"), ["city_name"])
-        recent = ranked_top(snapshot.read("recent"), ARRIVAL_COLUMNS, self.recent_rows)
-        status = cities.agg(
-            F.lit(1).alias("place"),
-            F.max("msg_time").alias("msg_time"),
-            F.coalesce(F.sum("messages_seen"), F.lit(0)).alias("messages_seen"),
-        )
+        latest = with_place(self.latest(snapshot), ["city_name"])
+        recent, status = self.recent(snapshot), self.status(snapshot).withColumn("place", F.lit(1))
         sections = (
             latest.withColumn("section", F.lit("latest"))
             .unionByName(recent.withColumn("section", F.lit("recent")))

@@ -1,15 +1,19 @@
 """The base of every result that is kept current from the topic."""
 
+import json
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from typing import ClassVar
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.session import session_settings
+from skyledger.sources.filesystem import Folder
 from skyledger.sources.table_set import Commit, Snapshot, Table, TableSet
 from skyledger.sources.workspace import new_folder
+from skyledger.streaming.following import RETRY_SECONDS, Follower
 from skyledger.streaming.running import DRAIN, REFRESH_INTERVAL, await_all, triggered
 
 # For aggregates with a few keys whatever the volume: tasks reduce their rows first, so one state partition will do.
@@ -24,6 +28,11 @@ LARGE_STATE = {
 }
 
 
+class StreamSource(Protocol):
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """Open the stream. This is called again for every restart."""
+
+
 class LiveView(ABC):
     """A streaming query together with the tables it maintains, all under one folder.
 
@@ -39,6 +48,8 @@ class LiveView(ABC):
         self.spark = spark
         self.folder = folder or new_folder(spark, type(self).__name__)
         self.store = TableSet(spark, self.folder, tables)
+        self._progress = Folder(spark, f"{self.folder}/progress")
+        self._writing = threading.Lock()
 
     @abstractmethod
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -54,6 +65,7 @@ class LiveView(ABC):
 
     def start(self, messages: DataFrame, trigger: str = REFRESH_INTERVAL) -> StreamingQuery:
         """Follow a stream of messages, from where an earlier run in this folder stopped."""
+        self._checked_query_id(self.store.snapshot())
         writer = (
             self.prepare(messages)
             .writeStream.outputMode(self.output_mode)
@@ -66,10 +78,11 @@ class LiveView(ABC):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a micro-batch unless it was merged before."""
-        with self.store.commit() as commit:
+        with self._writing, self.store.commit() as commit:
+            query_id = self._checked_query_id(commit)
             if batch_id > commit.notes.get("batch_id", -1):
                 self.merge(batch, commit)
-                commit.notes["batch_id"] = batch_id
+                commit.notes |= {"query_id": query_id, "batch_id": batch_id, "error": None}
             elif self.output_mode != "append":
                 # Spark's own state only advances when the batch is computed.
                 batch.write.format("noop").mode("append").save()
@@ -82,3 +95,37 @@ class LiveView(ABC):
         """Process all that the stream holds now and return the result."""
         await_all([self.start(messages, DRAIN)])
         return self.read()
+
+    def follower(
+        self, source: StreamSource, trigger: str = REFRESH_INTERVAL, retry_seconds: float = RETRY_SECONDS
+    ) -> Follower:
+        """A follower that restarts the view after every failure. A single drain is not retried but raises.
+
+        The error is committed with the view's tables, where ``last_error`` finds it until a read succeeds.
+        """
+        pause = None if trigger == DRAIN else retry_seconds
+        return Follower(lambda: self.start(source.stream(self.spark), trigger), self._record_error, pause)
+
+    def supervise(
+        self, source: StreamSource, trigger: str = REFRESH_INTERVAL, retry_seconds: float = RETRY_SECONDS
+    ) -> None:
+        """Run a ``follower`` until the query is stopped or has drained the source."""
+        with self.follower(source, trigger, retry_seconds) as follower:
+            follower.attend()
+
+    def _record_error(self, text: str | None) -> None:
+        with self._writing, self.store.commit() as commit:
+            if text != last_error(commit):
+                commit.notes["error"] = text
+
+    def _checked_query_id(self, snapshot: Snapshot) -> str | None:
+        """The id under which Spark saves the progress. Batch numbers only mean something together with it."""
+        saved = json.loads(self._progress.read_text("metadata"))["id"] if self._progress.holds("metadata") else None
+        if snapshot.notes.get("query_id", saved) != saved:
+            raise RuntimeError(f"{self._progress.path} was reset or replaced; restore it or start in a new folder")
+        return saved
+
+
+def last_error(snapshot: Snapshot) -> str | None:
+    """The error that stopped a view's reading, unless it has read again since."""
+    return snapshot.notes.get("error")

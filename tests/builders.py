@@ -32,6 +32,12 @@ def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
 
 
+def parquet_bytes(table: pa.Table) -> bytes:
+    stream = pa.BufferOutputStream()
+    pq.write_table(table, stream)
+    return stream.getvalue().to_pybytes()
+
+
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
@@ -52,8 +58,8 @@ def messages(spark: SparkSession, payloads: Iterable[bytes | None], first_offset
     return frame(spark, [(START + timedelta(seconds=at), 0, at, body) for at, body in numbered], schemas.MESSAGE)
 
 
-def response(name="Rabat", temperature=20.5, humidity=70) -> str:
-    return json.dumps({"name": name, "main": {"temp": temperature, "humidity": humidity}})
+def response(name="Rabat", temperature=20.5, humidity=70, **extra) -> str:
+    return json.dumps({"name": name, "main": {"temp": temperature, "humidity": humidity}} | extra)
 
 
 def fetches(spark: SparkSession, answers: Iterable[tuple[int | None, str | None]]) -> DataFrame:

@@ -1,6 +1,10 @@
 """Live views give one result however the messages are batched, and whenever they crash."""
 
+import random
+import shutil
+from contextlib import closing
 from datetime import timedelta
+from itertools import islice
 from pathlib import Path
 
 import pytest
@@ -11,6 +15,7 @@ from skyledger.schemas import MESSAGE
 from skyledger.sources import tables
 from skyledger.sources.topics import FolderTopic, replay
 from skyledger.streaming.alerts import HeatAlerts, HistoryAnomalies
+from skyledger.streaming.dashboard import Dashboard
 from skyledger.streaming.health import FeedHealth
 from skyledger.streaming.live_state import (
     CurrentWeather,
@@ -24,7 +29,7 @@ from skyledger.streaming.running import BACK_TO_BACK, DRAIN
 from skyledger.streaming.screening import MessageQuarantine, UniqueReadings
 from skyledger.streaming.statistics import HourlyCityStats, ReportingSessions, SlidingThroughput
 from tests.awkward_data import awkward_tables
-from tests.builders import START, frame, messages, payload
+from tests.builders import START, arrow_table, frame, messages, parquet_bytes, payload
 from tests.comparison import assert_same_rows
 
 EXACT_VIEWS = [
@@ -80,7 +85,9 @@ def test_batches_restarts_and_replays_change_nothing(spark, awkward_dir, topic,
     assert_same_rows(opened("parts").drain(topic.stream(spark)), in_one_batch)
 
 
-@pytest.mark.parametrize("view_type", [LastArrivals, LiveBoard, LiveSnapshot, RecentPerCity, ReportingSessions])
+@pytest.mark.parametrize(
+    "view_type", [HeatAlerts, LastArrivals, LiveBoard, LiveSnapshot, RecentPerCity, ReportingSessions]
+)
 def test_batches_may_come_out_of_order(spark, awkward_dir, view_type):
     file_by_file = FolderTopic(tables.table_path(awkward_dir, "topic_messages"), bytes_per_batch=1)
     view = view_type(spark)
@@ -117,6 +124,58 @@ def test_an_alert_stays_open_between_the_limits_and_across_restarts(spark, topic
     assert_same_rows(after([36, 30, 34, 99, 37], 4), [(1, True, 38.0), (8, False, 37.0)])
 
 
+def test_a_lagging_partition_splits_an_alert(spark, topic):
+    view = HeatAlerts(spark)
+    for partition, points in enumerate([[(0, 36), (2, 37)], [(1, 20)]]):
+        sent = [(START + timedelta(seconds=at), partition, at, payload("Fès", value)) for at, value in points]
+        topic.deliver(frame(spark, sent, MESSAGE))
+        alerts = view.drain(topic.stream(spark)).selectExpr("msg_offset", "second(cleared_at)", "peak_temperature")
+    assert_same_rows(alerts, [(0, 1, 36.0), (2, None, 37.0)])
+
+
+def test_alerts_do_not_depend_on_how_far_batches_overlap(spark, topic):
+    chance, view = random.Random(0), HeatAlerts(spark)
+    sent = [
+        (START + timedelta(seconds=at // 40), chance.randrange(3), at, payload(str(chance.randrange(20)), temperature))
+        for at, temperature in enumerate(chance.choices([20, 33, 35, 36, 37, 38, 39], k=900))
+    ]
+    delivered = sorted(sent, key=lambda message: message[2] + chance.choice([0] * 30 + [60, 400]))
+    for batch_id in range(9):
+        view.apply_batch(view.prepare(frame(spark, delivered[100 * batch_id :][:100], MESSAGE)), batch_id)
+    topic.deliver(frame(spark, sent, MESSAGE))
+    assert_same_rows(view.read(), HeatAlerts(spark).drain(topic.stream(spark)))
+
+
+def test_tables_without_their_progress_are_refused(spark, topic, tmp_path):
+    topic.deliver(messages(spark, [payload()]))
+    LiveSnapshot(spark, str(tmp_path / "view")).drain(topic.stream(spark))
+    shutil.copytree(tmp_path / "view", tmp_path / "reset", ignore=shutil.ignore_patterns("progress"))
+    view = LiveSnapshot(spark, str(tmp_path / "reset"))
+    with pytest.raises(RuntimeError, match="was reset or replaced"):
+        view.supervise(topic)
+    with pytest.raises(RuntimeError, match="was reset or replaced"):
+        view.apply_batch(view.prepare(messages(spark, [payload("Fès")])), 0)
+
+
+def test_the_dashboard_stays_up_through_a_read_error_and_resumes_unaided(spark, topic):
+    def shown_once(condition) -> tuple:
+        rows = (board.first() for board in islice(refreshes, 300))
+        row = next(row for row in rows if condition(row))
+        return row.feed_state, row.temperature, row.messages_seen, row.has_error
+
+    later = arrow_table([(START + timedelta(hours=1), 0, 9, payload(temperature=2.0))], MESSAGE)
+    with closing(Dashboard(spark, topic, refresh_seconds=0.1, retry_seconds=0.2).refreshes()) as refreshes:
+        assert shown_once(lambda row: True) == ("warming_up", None, 0, False)
+        topic.deliver(messages(spark, [payload(temperature=1.0), payload("Unwatched"), b"oops"]))
+        assert shown_once(lambda row: row.messages_seen == 2) == ("live", 1.0, 2, False)
+        # The next file is corrupted for this test and then restored.
+        Path(topic.path, "later.parquet").write_bytes(bytes(len(parquet_bytes(later))))
+        assert shown_once(lambda row: row.has_error) == ("live", 1.0, 2, True)
+        Path(topic.path, "later.parquet").write_bytes(parquet_bytes(later))
+        assert shown_once(lambda row: not row.has_error) == ("live", 2.0, 3, False)
+    assert spark.streams.active == []
+
+
 def test_the_tail_skips_the_backlog_starts_once_and_forgets_on_stop(spark, topic):
     tail = LiveTail(spark, topic)
     topic.deliver(messages(spark, [payload("Backlog"), payload("Fès")]))

@@ -6,12 +6,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.cli import options
+from skyledger.plans.ingest.observations import ObservationTable
 from skyledger.plans.ingest.publishing import store_and_show
 from skyledger.schemas import FETCH, POLL_CITY
 from skyledger.sources.weather_service import DEFAULT_POLLED_CITIES, WeatherService
 from skyledger.streaming.archive import ArchiveSink
 from skyledger.streaming.poller import Poller, publish_fetches
 from skyledger.streaming.running import BACK_TO_BACK, DRAIN, await_all
+from skyledger.streaming.send_log import FetchLog, SendLog
 
 ACCESS_KEY_VARIABLE = "WEATHER_API_KEY"
 
@@ -25,14 +27,24 @@ def add_commands(commands) -> None:
     listed = parser.add_mutually_exclusive_group()
     listed.add_argument("--cities", nargs="+", default=DEFAULT_POLLED_CITIES, metavar="CITY", help="names to ask for")
     listed.add_argument("--poll-list", help="Parquet table with city_id and city_query")
-    parser.add_argument("--pause", type=float, default=WeatherService.pause_seconds, help="seconds after a request")
+    parser.add_argument("--rate", type=float, help="requests per second; by default a sweep takes at most ten seconds")
     parser.add_argument("--timeout", type=float, default=WeatherService.timeout_seconds, help="seconds to wait")
-    parser.add_argument("--connections", type=int, default=WeatherService.connections, help="tasks that ask at once")
 
     parser = options.add_command(commands, "publish", publish)
     _add_publishing(parser)
     parser.add_argument("--log", required=True, help="the fetch log")
 
+    parser = options.add_command(commands, "send", send)
+    options.add_topic(parser)
+    options.add_zone(parser)
+    options.add_trigger(parser, BACK_TO_BACK)
+    parser.add_argument("--log", required=True, help="folder in which finished fetches appear")
+    parser.add_argument("--state", required=True, help="folder of the send log and saved progress")
+
+    parser = options.add_command(commands, "observe", observe)
+    parser.add_argument("--log", required=True, help="the fetch log")
+    parser.add_argument("--into", required=True, help="folder of the observation table")
+
     parser = options.add_command(commands, "store", store)
     options.add_topic(parser)
     options.add_zone(parser)
@@ -48,14 +60,12 @@ def poll(spark: SparkSession, args: argparse.Namespace) -> None:
     access_key = os.environ.get(ACCESS_KEY_VARIABLE)
     if not access_key:
         raise SystemExit(f"set {ACCESS_KEY_VARIABLE} to the weather service's access key")
-    service = WeatherService(
-        access_key, args.endpoint, timeout_seconds=args.timeout, pause_seconds=args.pause, connections=args.connections
-    )
+    service = WeatherService(access_key, args.endpoint, timeout_seconds=args.timeout)
     if args.poll_list:
         cities = spark.read.schema(POLL_CITY).parquet(args.poll_list)
     else:
         cities = spark.createDataFrame([(number, name, None) for number, name in enumerate(args.cities, 1)], POLL_CITY)
-    poller = Poller(cities, service, args.topic, args.log, args.zone, args.quarantine)
+    poller = Poller(cities, service, args.topic, args.log, args.zone, args.quarantine, args.rate)
     if args.trigger == DRAIN:
         poller.sweep()
     else:
@@ -67,6 +77,18 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_fetches(_fetch_log(spark, args.log), args.topic, args.zone, args.quarantine)
 
 
+def send(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the fetches of a growing log as they appear, and keep a numbered log of what was sent."""
+    sent = SendLog(spark, args.topic, args.state, args.zone)
+    sent.supervise(FetchLog(args.log), args.trigger)
+    options.show(sent.read().orderBy("message_no", ascending=False))
+
+
+def observe(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a fetch log into the typed table of distinct observations."""
+    print(f"loaded {ObservationTable(spark, args.into).load(_fetch_log(spark, args.log))} fetches")
+
+
 def store(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take a fetch log through the topic, the archive and its table to the board."""
     archive, watchlist = ArchiveSink(args.folder, args.progress), options.watchlist_of(spark, args)

@@ -2,13 +2,14 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DEFAULT_ZONE
 from skyledger.operators.boards import Watchlist
+from skyledger.operators.latest import newest_rows
 from skyledger.operators.responses import to_readings
-from skyledger.plans.boards.serving import read_stored_board
+from skyledger.operators.splitting import earlier_and_later
 from skyledger.schemas import READING_COLUMNS
 from skyledger.sources import tables
 from skyledger.sources.catalog import register_archive_table, working_database
@@ -17,6 +18,7 @@ from skyledger.sources.workspace import new_folder, staged, unique_name
 from skyledger.streaming.archive import ArchiveSink, run_archive
 from skyledger.streaming.poller import QUARANTINED_FETCH, publish_fetches, publish_readings
 from skyledger.streaming.running import DRAIN
+from skyledger.streaming.send_log import FetchLog, SendLog
 
 
 def ingest_publish(
@@ -42,6 +44,19 @@ def ingest_without_placeholders(spark: SparkSession, data_dir: str) -> DataFrame
     return failed.select("fetch_id", "city_query", "fetched_at", "cause", published)
 
 
+def publish_as_fetched(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
+    """Publish the logged fetches as they come in, and return the numbered log of what was sent for which request.
+
+    The fetches are replayed in their order of arrival: the earlier half is published before the later one exists.
+    """
+    finished = FetchLog(new_folder(spark, "fetch_log"))
+    sent = SendLog(spark, topic or FolderTopic(new_folder(spark, "topic")))
+    for arrivals in earlier_and_later(tables.api_responses(spark, data_dir), "fetched_at", "fetch_id"):
+        finished.append(arrivals)
+        sent.supervise(finished, DRAIN)
+    return sent.read()
+
+
 def store_and_show(
     fetches: DataFrame,
     topic: Topic,
@@ -59,8 +74,9 @@ def store_and_show(
     publish_fetches(fetches, topic, zone)
     run_archive(topic.stream(spark, since=EARLIEST), [replace(archive, trigger=DRAIN)], console_trigger=None)
     name = register_archive_table(spark, archive.folder, database, table, quoted_line_breaks=True)
-    board = read_stored_board(spark, name, watchlist=watchlist)
-    return board.withColumn("archived_rows", spark.table(name).agg(F.count("*")).scalar())
+    size = Observation()
+    newest = staged(newest_rows(spark.table(name).observe(size, F.count("*").alias("rows"))))
+    return watchlist.stored_board(newest).withColumn("archived_rows", F.lit(size.get["rows"]).cast("bigint"))
 
 
 def fetch_to_board(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,14 @@ from skyledger.plans.quality.delivery import (
     topic_archive_reconciliation,
     topic_offset_audit,
 )
+from skyledger.plans.quality.schema_drift import message_schema_drift
 from skyledger.plans.quality.spikes import temperature_spikes
 
 __all__ = [
     "archive_quality_daily",
     "delivery_delay_hourly",
     "late_arrival_report",
+    "message_schema_drift",
     "placeholder_impact",
     "reading_gaps",
     "stale_cities",

@@ -8,9 +8,15 @@ ARRIVAL = "msg_time timestamp, partition_no bigint, msg_offset bigint"
 MESSAGE = f"{ARRIVAL}, payload binary"
 LIVE_ROW = f"{ARRIVAL}, {ARCHIVE_ROW}"
 
-# JSON field names on the wire: a message's payload, and the part of a service response that is used.
+# JSON field names on the wire: a message's payload, and the parts of a service response that are used.
 PAYLOAD_JSON = "CityName string, Temperature double, Humidity int, CreationTime string, CreationDate string"
 RESPONSE_JSON = "name string, main struct<temp: double, humidity: int>"
+LOCATED_RESPONSE_JSON = f"{RESPONSE_JSON}, coord struct<lat: double, lon: double>"
+# A string field would take a number's digits too; a variant keeps the value's type.
+OBSERVATION_JSON = (
+    "name variant, dt bigint, coord struct<lat: double, lon: double>, "
+    "main struct<temp: double, humidity: int, pressure: int>, wind struct<speed: double>, weather variant"
+)
 
 FETCH = (
     "fetch_id bigint, city_id bigint, city_query string, http_status int, "

@@ -1,9 +1,11 @@
 """Fetch the current weather for a table of cities from an HTTP service, in parallel tasks."""
 
+import math
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import partial
 from http.client import HTTPException
@@ -19,6 +21,7 @@ DEFAULT_POLLED_CITIES = ("Rabat", "Casablanca", "Marrakech")
 
 Transport = Callable[[str, float], tuple[int, str]]
 
+_RATE_PER_TASK = 100
 _ANSWER = pa.schema(
     [("http_status", pa.int32()), ("body", pa.string()), ("error_text", pa.string()), ("fetched_ns", pa.int64())]
 )
@@ -37,19 +40,12 @@ def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
 
 @dataclass(frozen=True)
 class WeatherService:
-    """Where and how fast to ask.
-
-    Each of ``connections`` tasks pauses after every request, so the service sees at most
-    ``connections / pause_seconds`` requests a second. The access key is added inside the task: it is in no
-    column, query plan or recorded answer.
-    """
+    """Where to ask. The access key is added inside the task: it is in no column, query plan or recorded answer."""
 
     access_key: str = field(repr=False)
     endpoint: str = DEFAULT_ENDPOINT
     key_parameter: str = "appid"
     timeout_seconds: float = 10.0
-    pause_seconds: float = 1.0
-    connections: int = 8
     transport: Transport = http_get
 
     def __post_init__(self) -> None:
@@ -76,10 +72,16 @@ def request_urls(cities: DataFrame, endpoint: str = DEFAULT_ENDPOINT) -> DataFra
     return cities.where(F.col("city_query") != "").select("city_id", "city_query", url.alias("url"))
 
 
-def fetch_weather(cities: DataFrame, service: WeatherService) -> DataFrame:
-    """One row of the fetch log per listed city. Every action on the result asks again, so write it once."""
-    requests = request_urls(cities, service.endpoint).repartition(service.connections)
-    return requests.mapInArrow(partial(_ask_all, service), _FETCHED).select(
+def fetch_weather(cities: DataFrame, service: WeatherService, requests_per_second: float = 1.0) -> DataFrame:
+    """One row of the fetch log per listed city. Every action on the result asks again, so write it once.
+
+    The rate decides the number of tasks. Each starts its requests at an even pace, whether or not the earlier ones
+    have been answered, so a slow answer holds up no other.
+    """
+    tasks = math.ceil(requests_per_second / _RATE_PER_TASK)
+    tasks = min(tasks, cities.sparkSession.sparkContext.defaultParallelism)
+    requests = request_urls(cities, service.endpoint).repartition(tasks)
+    return requests.mapInArrow(partial(_ask_all, service, tasks / requests_per_second), _FETCHED).select(
         F.xxhash64("city_id", "fetched_ns").alias("fetch_id"),
         "city_id",
         "city_query",
@@ -90,12 +92,13 @@ def fetch_weather(cities: DataFrame, service: WeatherService) -> DataFrame:
     )
 
 
-def _ask_all(service: WeatherService, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ask_all(service: WeatherService, pause: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         outcomes = []
-        for url in batch["url"].to_pylist():
-            outcomes.append(service.ask(url))
-            time.sleep(service.pause_seconds)
-        answers = pa.RecordBatch.from_pylist(outcomes, _ANSWER)
+        with ThreadPoolExecutor(math.ceil(service.timeout_seconds * _RATE_PER_TASK)) as connections:
+            for url in batch["url"].to_pylist():
+                time.sleep(pause if outcomes else 0)
+                outcomes.append(connections.submit(service.ask, url))
+        answers = pa.RecordBatch.from_pylist([outcome.result() for outcome in outcomes], _ANSWER)
         asked = batch.select(["city_id", "city_query"])
         yield pa.record_batch(asked.columns + answers.columns, names=asked.column_names + answers.column_names)

@@ -1,6 +1,10 @@
 """Poll the weather service and publish the readings to the topic."""
 
 import logging
+import math
+import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -9,16 +13,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.clock import DEFAULT_ZONE
 from skyledger.operators.messages import encode_readings
+from skyledger.operators.ranking import with_place
 from skyledger.operators.responses import to_readings
 from skyledger.schemas import FETCH, column_names
 from skyledger.sources.filesystem import escape_glob
 from skyledger.sources.topics import Topic
-from skyledger.sources.weather_service import WeatherService, fetch_weather
+from skyledger.sources.weather_service import WeatherService, fetch_weather, request_urls
 from skyledger.sources.workspace import cached, new_folder, unique_name
 from skyledger.streaming.running import BACK_TO_BACK, triggered
 
 QUARANTINED_FETCH = f"{FETCH}, cause string"
 
+# Unless a rate is given, a sweep takes this long, which is one refresh of the board.
+SWEEP_SECONDS = 10.0
+MIN_REQUESTS_PER_SECOND = 1.0
+
 _log = logging.getLogger(__name__)
 
 
@@ -60,8 +69,12 @@ def _reported(sent: int, failed: int) -> PublishReport:
 class Poller:
     """Asks for every listed city, sweep after sweep.
 
-    A sweep's responses are written to the fetch log before anything is published. Publishing reads that log, so a
-    lost executor never causes a second, different answer for a city that was already published.
+    A sweep goes out in chunks of ``chunk_seconds`` worth of requests. Each chunk is published as soon as it has its
+    answers, while the next ones are under way; at one request a second that is reading by reading. The rate defaults
+    to what brings the whole list around once per board refresh.
+
+    A chunk's responses are written to the fetch log before they are published. Publishing reads that log, so a lost
+    executor never causes a second, different answer for a city that was already published.
     """
 
     def __init__(
@@ -72,6 +85,8 @@ class Poller:
         log_folder: str,
         zone: str = DEFAULT_ZONE,
         quarantine_folder: str | None = None,
+        requests_per_second: float | None = None,
+        chunk_seconds: float = 1.0,
     ):
         self._spark = cities.sparkSession
         self._cities = cities
@@ -80,13 +95,25 @@ class Poller:
         self._log_folder = log_folder
         self._zone = zone
         self._quarantine_folder = quarantine_folder
+        self._requests_per_second = requests_per_second
+        self._chunk_seconds = chunk_seconds
+        self._next_start = -math.inf
+        self._pacing, self._publishing = threading.Lock(), threading.Lock()
 
     def sweep(self) -> PublishReport:
         """Ask for every city once and publish the answers."""
-        path = f"{self._log_folder}/{unique_name('sweep')}"
-        fetch_weather(self._cities, self._service).write.parquet(path)
-        fetches = self._spark.read.schema(FETCH).parquet(escape_glob(path))
-        return publish_fetches(fetches, self._topic, self._zone, self._quarantine_folder)
+        listed = with_place(request_urls(self._cities).drop("url"), ["city_id"])
+        count = listed.count()
+        rate = self._requests_per_second or max(count / SWEEP_SECONDS, MIN_REQUESTS_PER_SECOND)
+        size = math.ceil(rate * self._chunk_seconds)
+
+        def poll_chunk(skipped: int) -> PublishReport:
+            self._await_turn(min(size, count - skipped) / rate)
+            return self._poll(listed.where(F.col("place").between(skipped + 1, skipped + size)), rate)
+
+        with ThreadPoolExecutor(2 + math.ceil(self._service.timeout_seconds * rate / size)) as under_way:
+            reports = list(under_way.map(poll_chunk, range(0, count, size)))
+        return PublishReport(sum(sent for sent, _ in reports), sum(failed for _, failed in reports))
 
     def start(self, trigger: str = BACK_TO_BACK) -> StreamingQuery:
         """Sweep once per trigger until the query is stopped."""
@@ -101,3 +128,16 @@ class Poller:
     def fetch_log(self) -> DataFrame:
         """The responses of all sweeps so far."""
         return self._spark.read.schema(FETCH).parquet(escape_glob(self._log_folder), recursiveFileLookup=True)
+
+    def _await_turn(self, seconds: float) -> None:
+        """Wait until the previous chunk has had its time, and claim the next ``seconds``."""
+        with self._pacing:
+            time.sleep(max(self._next_start - time.monotonic(), 0))
+            self._next_start = time.monotonic() + seconds
+
+    def _poll(self, cities: DataFrame, rate: float) -> PublishReport:
+        path = f"{self._log_folder}/{unique_name('chunk')}"
+        fetch_weather(cities, self._service, rate).write.parquet(path)
+        fetches = self._spark.read.schema(FETCH).parquet(escape_glob(path))
+        with self._publishing:
+            return publish_fetches(fetches, self._topic, self._zone, self._quarantine_folder)

@@ -38,6 +38,13 @@ BAD_BODIES = [
     *('{"name": "Fès", "main": null}', '{"name": "Fès", "main": {"temp": 1}}', '{"name": "Fès", "main": "off"}'),
     *('{"main": {"name": "Fès", "temp": 1, "humidity": 2}}', response(None, None, None), response(7, "1", 2.5)),
 ]
+POSITIONS = [(34, -6.8), (34.000001, -6.8), (34.002, -6.8), (34.02, -6.8), (33.6, -7.6), (90, 5), (0, 180), (0, -180)]
+BODY_DETAILS = {
+    "coord": [*({"lat": lat, "lon": lon} for lat, lon in [*POSITIONS, (91, 0), ("34", 1)]), None, [34, -6.8]],
+    "dt": [1710000000, 1710000000, 1710000600, 0, -1, 253402300799, 253402300800, 1.0, "5", None],
+    "wind": [{"speed": 3.5}, {"speed": 4}, {"speed": "calm"}, 7],
+    "weather": [[{"main": "Rain"}, 5], [{"main": 800}], ['{"main": "Text"}'], [], {"main": "Clear"}],
+}
 ODD_LINES = [
     *("", "  ", ",,,,", "Rabat,1", "CityName,Temperature,Humidity,CreationTime,CreationDate", '"Cut, short'),
     *('"Port \\"Vel\\", Old",warm,47.5,2024-03-09 10:00:00,', '"a,b,c,d,e",1,2', " Fès ,NaN,3,,x,extra", '"",1,2,3,4'),
@@ -45,7 +52,7 @@ ODD_LINES = [
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
-    chance = random.Random(seed)
+    chance, detail_chance = random.Random(seed), random.Random(seed)
 
     def pick(common: list, odd: list):
         return chance.choice(odd if chance.random() < 0.25 else common)
@@ -66,6 +73,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         name, temperature, *rest = row
         return payload(name, temperature if temperature is None or math.isfinite(temperature) else None, *rest)
 
+    def body() -> str:
+        details = {key: detail_chance.choice(values) for key, values in BODY_DETAILS.items()}
+        return response(pick(COMMON_NAMES, ODD_NAMES), chance.choice(COMMON_TEMPERATURES), **details)
+
     def line() -> str:
         fields = [chance.choice(values) for values in (COMMON_NAMES, COMMON_TEMPERATURES, COMMON_HUMIDITIES)]
         fields += [datetime(2024, 3, 12) + offset(72), chance.choice(["", "2024-03-12T10:00:00.000Z"])]
@@ -85,7 +96,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             chance.choice([1, 1, 2, 3, 4, 5, 6, 999, None]),
             pick(COMMON_NAMES, ODD_NAMES),
             pick([200], [None, 204, 399, 400, 499, 500, 599, 600]),
-            pick([response(pick(COMMON_NAMES, ODD_NAMES), chance.choice(COMMON_TEMPERATURES))], BAD_BODIES),
+            pick([body()], BAD_BODIES),
             None,
             fetch_start + offset(14) + timedelta(microseconds=chance.choice([0, 999_999])),
         )

@@ -2,13 +2,15 @@
 
 import contextlib
 import io
+import itertools
 import math
+from collections.abc import Iterator
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -48,6 +50,23 @@ def plan_of(result: DataFrame, mode: str = "simple") -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
+@contextlib.contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the physical plan of everything that ran inside it, writes and micro-batches included."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest_first() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList().reverseIterator()
+        while executions.hasNext():
+            yield executions.next()
+
+    before = next((execution.executionId() for execution in newest_first()), -1)
+    yield plans
+    recent = itertools.takewhile(lambda execution: execution.executionId() > before, newest_first())
+    plans += [execution.physicalPlanDescription() for execution in recent]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -47,6 +47,11 @@ def test_storing_and_maintaining_the_archive(run):
     assert "|Fès|summary|1|1|" in run("expire --into @managed --before 2024-05-01")
 
 
+def test_sending_and_observing_a_fetch_log(run):
+    assert "|2|1|Casablanca|Fès|14.5|" in run("send --log @log --topic @topic --state @sent --once")
+    assert "loaded0fetches" in run("observe --log @log --into @observations")
+
+
 def test_a_named_job_writes_its_result(spark, run, awkward_dir, tmp_path):
     run(f"run newest_readings --data {awkward_dir} --output @result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 500

@@ -1,3 +1,4 @@
+import glob
 import io
 import time
 import urllib.error
@@ -7,10 +8,12 @@ from datetime import datetime
 import pytest
 
 from skyledger.operators.messages import decode_messages
+from skyledger.plans.ingest.observations import ObservationTable
 from skyledger.schemas import POLL_CITY
 from skyledger.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
 from skyledger.sources.weather_service import WeatherService, fetch_weather, http_get
 from skyledger.streaming.poller import Poller, publish_fetches
+from skyledger.streaming.send_log import FetchLog, SendLog
 from tests.builders import START, fetches, frame, response
 from tests.comparison import assert_same_rows, plan_of
 
@@ -24,7 +27,7 @@ def topic(tmp_path):
     return FolderTopic(str(tmp_path / "topic"))
 
 
-def made_up_service(**settings) -> WeatherService:
+def made_up_service() -> WeatherService:
     body = response("Marrakesh", 26.0, 30)
 
     def transport(url, timeout_seconds):
@@ -33,7 +36,7 @@ def made_up_service(**settings) -> WeatherService:
             raise TimeoutError(f"no answer from {url}")
         return (200, body) if "q=Marrakech&" in url else (404, f"nothing at {url}")
 
-    return WeatherService(ACCESS_KEY, transport=transport, **({"pause_seconds": 0, "connections": 2} | settings))
+    return WeatherService(ACCESS_KEY, transport=transport)
 
 
 def published(spark, topic):
@@ -67,10 +70,59 @@ def test_the_access_key_is_required_and_appears_nowhere(spark):
     assert "TimeoutError" in everything and "real" not in everything
 
 
-def test_requests_of_one_connection_are_spaced_by_the_pause(spark):
-    log = fetch_weather(frame(spark, CITIES, POLL_CITY), made_up_service(pause_seconds=0.2, connections=1))
+def test_requests_are_spaced_by_the_rate_and_not_by_slow_answers(spark):
+    def slow_transport(url, timeout_seconds):
+        time.sleep(2)
+        return 404, ""
+
+    log = fetch_weather(frame(spark, CITIES, POLL_CITY), WeatherService(ACCESS_KEY, transport=slow_transport), 2)
     times = sorted(row.fetched_at.timestamp() for row in log.collect())
-    assert len(times) == 3 and all(later - earlier >= 0.199 for earlier, later in zip(times, times[1:]))
+    assert [later - earlier for earlier, later in zip(times, times[1:])] == pytest.approx([0.5, 0.5], abs=0.2)
+
+
+def test_readings_are_published_while_an_earlier_request_is_outstanding(spark, topic, tmp_path):
+    def transport(url, timeout_seconds, folder=topic.path, body=response("Answered")):
+        deadline = time.monotonic() + 60
+        while "q=Marrakech&" in url and not glob.glob(f"{folder}/part-*"):
+            if time.monotonic() > deadline:
+                raise TimeoutError("nothing was published meanwhile")
+            time.sleep(0.05)
+        return 200, body
+
+    service = WeatherService(ACCESS_KEY, transport=transport)
+    assert Poller(frame(spark, CITIES[:2], POLL_CITY), service, topic, str(tmp_path / "log")).sweep() == (2, 0)
+
+
+def test_a_long_list_is_swept_in_chunks_that_cover_it_once(spark, topic, tmp_path):
+    cities = frame(spark, [(number, f"Town {number}") for number in range(250)], POLL_CITY)
+    log = tmp_path / "log"
+    poller = Poller(cities, made_up_service(), topic, str(log), requests_per_second=400, chunk_seconds=0.25)
+    assert poller.sweep() == (250, 250) and len(list(log.iterdir())) == 3
+    assert_same_rows(poller.fetch_log().select("city_id"), cities.select("city_id"))
+
+
+def test_fetches_are_published_and_numbered_as_they_finish(spark, topic, tmp_path):
+    log = fetches(spark, [(200, response("First")), (None, None), (200, response("Third"))])
+    finished = FetchLog(str(tmp_path / "log"))
+    for portion, total in [("fetch_id < 2", 2), ("fetch_id = 2", 3), ("false", 3)]:
+        finished.append(log.where(portion))
+        sent = SendLog(spark, topic, str(tmp_path / "sent")).drain(finished.stream(spark))
+        assert published(spark, topic).count() == sent.count() == total
+    assert_same_rows(sent.select("message_no", "city_name"), [(1, "First"), (2, "Rabat"), (3, "Third")])
+
+
+def test_observations_take_the_newest_body_whole_and_each_fetch_once(spark, tmp_path):
+    bodies = [
+        response("Fès", dt=60, wind={"speed": 1}, weather=[{"main": "Rain"}]),
+        response("Fès", 21.0, 47.5, dt=60, wind={"speed": "1"}, weather=[{"main": "Clear"}, {"main": "Mist"}]),
+        response(7, dt=60),
+        response("Fès", dt=60.0),
+    ]
+    log, table = fetches(spark, [(200, body) for body in bodies]), ObservationTable(spark, str(tmp_path))
+    assert [table.load(log.where("fetch_id > 0")), table.load(log), table.load(log)] == [1, 1, 0]
+    expected = ("Fès", datetime(1970, 1, 1, 0, 1), None, None, 21.0, None, None, None, "Clear", 2)
+    assert_same_rows(table.read().drop("first_fetched_at"), [expected])
+    assert table.store.snapshot().number == 2
 
 
 def test_an_error_status_is_an_answer(monkeypatch):

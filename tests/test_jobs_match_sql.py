@@ -1,10 +1,10 @@
-"""Every job with an exact result returns what its SQL says, and does so with a plan that scales."""
+"""Every job with an exact result returns what its SQL says, and does so with plans that scale, staged ones too."""
 
 import pytest
 
 from skyledger.plans import all_jobs
 from skyledger.plans.expected import expected_sql, has_expected_sql
-from tests.comparison import assert_same_table, plan_of, run_sql
+from tests.comparison import assert_same_table, recorded_plans, run_sql
 
 JOBS = all_jobs()
 EXACT_JOBS = [name for name, job in JOBS.items() if has_expected_sql(job)]
@@ -17,10 +17,9 @@ UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalP
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_job_matches_its_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    result = JOBS[name](spark, data_dir)
-    assert_same_table(result, run_sql(expected_sql(JOBS[name]), data_dir))
-    plan = plan_of(result)
-    assert [operator for operator in UNWANTED_OPERATORS if operator in plan] == []
+    with recorded_plans(spark) as plans:
+        assert_same_table(JOBS[name](spark, data_dir), run_sql(expected_sql(JOBS[name]), data_dir))
+    assert plans and [operator for operator in UNWANTED_OPERATORS if operator in "".join(plans)] == []
 
 
 @pytest.mark.parametrize("name", OPEN_JOBS)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.latest import newest_rows
 from skyledger.operators.messages import to_live_rows
-from skyledger.plans import boards, climate, ingest, quality, upkeep
+from skyledger.plans import boards, climate, ingest, live, quality, upkeep
 from skyledger.plans.boards.watchlists import select_watched
+from skyledger.schemas import ARCHIVE_ROW
 from skyledger.session import session_settings
 from skyledger.sources import tables
-from skyledger.sources.catalog import load_history, stored_readings_table
-from tests.comparison import assert_same_rows, plan_of
+from skyledger.sources.catalog import load_history, stored_readings_table, temporary_table
+from tests.comparison import assert_same_rows, plan_of, recorded_plans
 
 
 def executed_plan(result) -> str:
@@ -30,8 +31,8 @@ def test_a_payload_is_parsed_once_however_many_fields_are_filtered(spark, sample
     rows = to_live_rows(tables.topic_messages(spark, sample_dir)).where("temperature > 3 AND humidity < 90")
     plan = plan_of(rows, "formatted")
     assert plan.count("from_json") == 2
-    # The second call reads only the text that the first one found flawed.
-    assert len(re.findall(r"from_json\(StructField\(complete,[^#]*#\d+\.flawed_text", plan)) == 1
+    # The second call only checks syntax, and only where the first one leaves a doubt.
+    assert len(re.findall(r"flawed_text\).* OR isnotnull\(from_json\(StructField\(complete,", plan)) == 1
 
 
 def test_the_stored_board_needs_neither_a_full_sort_nor_a_shuffle(spark, sample_dir):
@@ -49,6 +50,13 @@ def test_a_table_of_many_files_is_scanned_from_a_probed_time_on(spark, awkward_d
     assert_same_rows(newest, newest_rows(archive, row_cap))
 
 
+def test_a_table_of_text_files_is_not_probed(spark, awkward_dir, tmp_path):
+    tables.stored_readings(spark, awkward_dir).write.option("maxRecordsPerFile", 20).csv(str(tmp_path / "csv"))
+    with temporary_table(spark.read.csv(str(tmp_path / "csv"), ARCHIVE_ROW).select("*", "_metadata")) as table:
+        newest = load_history(spark, table, row_cap=20).rows
+    assert "GreaterThanOrEqual(creation_time" not in plan_of(newest, "formatted")
+
+
 def test_rankings_are_trimmed_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 10, Partial" in plan_of(climate.daily_hottest_cities(spark, sample_dir))
 
@@ -68,6 +76,13 @@ def test_sliced_sequences_scan_their_table_once(spark, awkward_dir, job):
     assert executed_plan(job(spark, awkward_dir)).count("FileScan") == 1
 
 
+@pytest.mark.parametrize("job, scanned", [(live.stream_heat_alerts, "payload"), (ingest.fetch_to_board, "Scan csv")])
+def test_staged_jobs_read_their_input_once(spark, awkward_dir, job, scanned):
+    with recorded_plans(spark) as plans:
+        job(spark, awkward_dir).collect()
+    assert sum(scanned in plan for plan in plans) == 1
+
+
 def test_a_hot_city_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
     name = F.when(F.col("id") % 3 == 0, "Rabat").otherwise(F.col("id").cast("string")).alias("city_name")
     archive = spark.range(30_000, numPartitions=8).select(name, F.xxhash64("id").alias("filler"))

@@ -57,6 +57,11 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
     )
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as prefix trees of tokens."""
+    return build_chat_trees(corpus.conversations(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the training mix takes."""
     sizes = mixing.document_sizes(corpus.documents(spark, data_dir))

@@ -5,6 +5,8 @@ data folder with the labels and the benchmark. The four filters return rows of t
 columns are called, and every stage turns an empty table into an empty one. Texts of any length are used whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm import corpus, mixing, quality
@@ -12,6 +14,7 @@ from skyledger.llm.decontamination import BenchmarkIndex
 from skyledger.llm.exact_dedup import drop_exact_copies
 from skyledger.llm.near_dedup import drop_near_duplicates
 from skyledger.llm.reports import SOURCE_WEIGHTS
+from skyledger.session import build_session
 from skyledger.sources.workspace import staged
 
 
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder with the documents, the labels and the benchmark")
+    parser.add_argument("output", help="new folder for the mix")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)

@@ -3,10 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.session import session_settings
 from skyledger.sources.tables import table_path
+from skyledger.sources.workspace import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 _FOLDS = 5
+# Spark sizes its batches for short rows. With documents, each default batch takes tens of megabytes several times over.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +36,12 @@ def conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "conversations"))
 
 
+def staged_from_texts(rows: DataFrame) -> DataFrame:
+    """Like ``staged``, for a pass over whole texts, which are read and handed to Python in small batches."""
+    with session_settings(rows.sparkSession, _SMALL_BATCHES):
+        return staged(rows)
+
+
 def is_held_out() -> Column:
     """True for a fixed fifth of all ``doc_id``, which models are tested on and never learn from. False for null."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % _FOLDS).eqNullSafe(0)

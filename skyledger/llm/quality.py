@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.corpus import staged_from_texts
 from skyledger.llm.text_features import FEATURES, text_features
 from skyledger.sources.workspace import staged
 
@@ -46,7 +47,7 @@ class QualityModel:
 
 def measure(docs: DataFrame) -> DataFrame:
     """A stored table of each row's ``doc_id`` and ``features``."""
-    return staged(docs.select("doc_id", text_features("text").alias("features")))
+    return staged_from_texts(docs.select("doc_id", text_features("text").alias("features")))
 
 
 def train_from_labels(measured: DataFrame, labels: DataFrame, max_pairs: int = 100_000) -> QualityModel:

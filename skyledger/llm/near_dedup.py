@@ -5,7 +5,8 @@
 3. Each member of a bucket is paired with its hub only, so a bucket of any size costs one pair per member.
 4. A pair must pass the collision-corrected estimate before its texts are fetched and their full sets compared.
 5. Where a bucket's other members are left in different groups, two of them may still be alike, as when thousands
-   share a boilerplate passage. An exact prefix filter finds those pairs, and they go through step 4 as well.
+   share a boilerplate passage. An exact prefix filter finds those pairs, and they go through step 4 as well. Where
+   many remain, they take turns, and groups that have merged meanwhile are not compared again.
 
 No step lists a bucket or a group in one task: buckets are aggregated, and Spark splits the joins on hot ones.
 """
@@ -18,6 +19,9 @@ from skyledger.operators.components import connected_components
 from skyledger.operators.shaping import as_lookup
 from skyledger.sources.workspace import staged
 
+_FIRST_LEADERS = 32
+_PREFIX_COLUMNS = ("shingle", "doc_id", "size", "reach")
+
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row of ``doc_id`` and ``text``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -27,7 +31,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     A null or blank text has no shingles and is its own group. Texts of any length are compared whole. A row without
     an id is linked with nothing: it is kept, with a null ``component_id``. A repeated row gets its result each time.
-    Other columns are ignored, and an empty table gives an empty result.
+    An id is one node, so different texts under one id may join their groups. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     texts = docs.select("doc_id", "text")
     sketches = staged(_sketched(texts, similarity).drop("text"))
@@ -80,10 +85,16 @@ def _link_groups(members: DataFrame, suspects: DataFrame, similarity: Similarity
     groups = staged(connected_components(_confirmed(spokes, suspects, similarity)))
 
     prefixes = staged(_rare_prefixes(_unsettled(spokes, groups).join(suspects, "doc_id"), similarity))
-    if prefixes.isEmpty():
-        return groups
-    further_links = _confirmed(_pairs_across_groups(prefixes, similarity), suspects, similarity)
-    return groups if further_links.isEmpty() else connected_components(groups.union(further_links))
+    leaders, is_open = _FIRST_LEADERS, not prefixes.isEmpty()
+    while is_open:
+        contenders = _contenders(prefixes, similarity, leaders)
+        links = _confirmed(_pairs_with_leaders(contenders, similarity), suspects, similarity)
+        if not links.isEmpty():
+            groups = staged(connected_components(groups.union(links)))
+        waiting = contenders.where(~F.col("leads"))
+        prefixes = _with_component(waiting.select(*_PREFIX_COLUMNS), groups)
+        leaders, is_open = 4 * leaders, not waiting.where("is_stray").isEmpty()
+    return groups
 
 
 def _confirmed(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
@@ -99,10 +110,14 @@ def _confirmed(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
     return staged(verified.select("doc_id", "other_id"))
 
 
+def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    joined = rows.join(groups, F.col("doc_id") == F.col("node"), "left")
+    return joined.select(*rows.columns, F.coalesce("component", "doc_id").alias("component"))
+
+
 def _unsettled(spokes: DataFrame, groups: DataFrame) -> DataFrame:
     """The documents, with their ``component``, that share a bucket with another group's document besides the hub."""
-    grouped = spokes.join(groups, F.col("doc_id") == F.col("node"), "left")
-    grouped = grouped.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    grouped = _with_component(spokes.select("bucket", "doc_id"), groups)
     return grouped.join(_spanning_groups(grouped, "bucket"), "bucket").select("doc_id", "component").distinct()
 
 
@@ -126,19 +141,30 @@ def _rare_prefixes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return ranked.where(similarity.is_enough(F.col("reach"), F.col("size"), F.col("reach"))).drop("frequency")
 
 
-def _pairs_across_groups(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Documents of different groups that share a prefix shingle and whose reach allows them to be similar.
+def _contenders(prefixes: DataFrame, similarity: Similarity, leaders: int) -> DataFrame:
+    """The prefix rows that reach far enough for the smallest set under their shingle.
 
-    The group with the most documents under a shingle stands on one side only, so its members never meet each other.
+    A row ``is_stray`` outside the group with the most documents there. About ``leaders`` strays per shingle are drawn,
+    or all if there are fewer; each of them ``leads``. The draw goes by document, so the same few lead everywhere.
     """
     per_group = prefixes.groupBy("shingle", "component").agg(F.count("*").alias("count"), F.min("size").alias("size"))
     per_shingle = per_group.groupBy("shingle").agg(
-        F.max(F.struct("count", "component"))["component"].alias("main"), F.min("size").alias("smallest")
+        F.max(F.struct("count", "component"))["component"].alias("main"),
+        (F.sum("count") - F.max("count")).alias("strays"),
+        F.min("size").alias("smallest"),
     )
     has_a_chance = similarity.is_enough(F.col("reach"), F.col("size"), F.col("smallest"))
-    viable = staged(prefixes.join(as_lookup(per_shingle), "shingle").where(has_a_chance))
-    strays = viable.where(F.col("component") != F.col("main")).select("shingle", F.struct("*").alias("other"))
+    viable = prefixes.join(as_lookup(per_shingle.where(F.col("strays") > 0)), "shingle").where(has_a_chance)
+    is_stray, draw = F.col("component") != F.col("main"), F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)
+    leads = is_stray & (draw * F.col("strays") < leaders)
+    return staged(viable.select(*_PREFIX_COLUMNS, "component", is_stray.alias("is_stray"), leads.alias("leads")))
+
+
+def _pairs_with_leaders(contenders: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each leader with the documents of other groups under its shingle, where both reach far enough to be similar."""
+    leaders = contenders.where("leads").select("shingle", F.struct("*").alias("other"))
+    own, other = F.col("component"), F.col("other.component")
+    once_per_pair = F.when(F.col("leads"), own < other).otherwise(own != other)
     may_be_similar = similarity.is_enough(F.least("reach", "other.reach"), F.col("size"), F.col("other.size"))
-    once_per_pair = (F.col("component") == F.col("main")) | (F.col("component") < F.col("other.component"))
-    pairs = viable.join(strays, "shingle").where(once_per_pair & may_be_similar)
+    pairs = contenders.join(leaders, "shingle").where(once_per_pair & may_be_similar)
     return pairs.select("doc_id", F.col("other.doc_id").alias("other_id"))

@@ -66,6 +66,13 @@ def test_no_link_is_lost_at_the_threshold_in_chains_or_in_crowded_buckets(spark)
     assert found(spark, numbered(texts)) == brute_force(numbered(texts))
 
 
+def test_a_crowd_in_which_few_pairs_are_similar_is_settled_in_turns(spark):
+    chance, original = random.Random(4), prose("absent original", 100)
+    changes = [chance.sample(range(5, 95), 3) for _ in range(300)]
+    texts = [[f"{word}{places}" if n in places else word for n, word in enumerate(original)] for places in changes]
+    assert found(spark, numbered(texts)) == brute_force(numbered(texts))
+
+
 def test_texts_assembled_from_common_parts_under_other_settings(spark):
     chance, parts = random.Random(3), [prose(("part", number), 12) for number in range(14)]
     rows = numbered([sum(chance.sample(parts, chance.randint(3, 7)), []) for _ in range(120)])

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.shaping import in_fewer_tasks
-
 DEFAULT_ROW_CAP = 500
 STORED_ORDER = ("creation_time", "city_name", "temperature", "humidity", "creation_date")
 
+_MAX_MERGED_ROWS = 10_000_000
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """Each key's one whole row that is greatest by ``order``, with any aggregates over the key as ``totals``.
@@ -38,9 +38,10 @@ def newest_per_name(readings: DataFrame) -> DataFrame:
 def top_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The ``count`` greatest rows. Each task keeps only that many, and nothing is sorted as a whole.
 
-    One task merges what the others kept, so their number must not grow with the table.
+    One task merges what the others kept. The scan keeps its own tasks unless they would hand that one more than ten
+    million rows, which for a board takes 20,000 of them.
     """
-    return in_fewer_tasks(rows).orderBy(*map(F.desc, order)).limit(count)
+    return rows.coalesce(1 + _MAX_MERGED_ROWS // max(count, 1)).orderBy(*map(F.desc, order)).limit(count)
 
 
 def newest_rows(readings: DataFrame, count: int = DEFAULT_ROW_CAP) -> DataFrame:

@@ -1,5 +1,7 @@
 """Working space for intermediate results, in the shared folder named by ``spark.checkpoint.dir``."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -16,13 +18,17 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a single-machine session may leave it unset. It gets a fresh folder that lasts until the process ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="skyledger-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")

@@ -122,7 +122,8 @@ def _ranked_slots(quotas: DataFrame) -> DataFrame:
     strides = quotas.select("first_point", "blocks", start.alias("start")).repartition(shuffle_tasks(quotas), "start")
     point = F.explode(F.sequence("start", F.least(F.col("start") + stride - 1, last_point)))
     slot = F.conv(F.reverse(F.lpad(F.bin("point"), bits, "0")), 2, 10).cast("long")
-    slots = strides.select("first_point", point.alias("point")).select("first_point", slot.alias("slot"))
+    # Unless they are stored, Spark takes the slots to be as few as their sources, and broadcasts them.
+    slots = staged(strides.select("first_point", point.alias("point")).select("first_point", slot.alias("slot")))
     return with_totals_before(slots, {"block": F.lit(1)}, ["first_point"], F.shiftright("slot", bits // 2), ["slot"])
 
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from skyledger.llm import corpus, quality, reports
+from skyledger.llm import corpus, mixing, quality, reports
 from skyledger.llm.decontamination import BenchmarkIndex
 from skyledger.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from skyledger.llm.near_dedup import find_near_duplicates
@@ -22,6 +22,14 @@ def test_mixing_and_licence_scans_run_neither_python_nor_cross_joins(spark, samp
     assert plans and re.findall("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans)) == []
 
 
+def test_many_slots_from_few_sources_are_not_broadcast(spark, sample_dir):
+    sizes = mixing.document_sizes(corpus.documents(spark, sample_dir))
+    targets = mixing.source_targets(sizes, mixing.cycled_weights(sizes, [1]))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10kb"}):
+        plan = plan_of(mixing.schedule_blocks(sizes, targets, block_words=4))
+    assert set(re.findall(r"BroadcastHashJoin \[(?:coalesce\()?(\w+)", plan)) == {"source"}
+
+
 def test_filters_read_each_text_once_and_shuffle_nothing(spark, sample_dir):
     docs, model = corpus.documents(spark, sample_dir), quality.QualityModel((1.0,) * len(FEATURES), 0.0, 0.0)
     for kept in (model.keep_good(docs), BenchmarkIndex(corpus.benchmark(spark, sample_dir)).drop_contaminated(docs)):

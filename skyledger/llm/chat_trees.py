@@ -9,6 +9,7 @@ ranges split an opening that many conversations share over as many tasks as it n
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import takewhile
 
 import numpy as np
@@ -17,38 +18,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
-from skyledger.llm.chat_template import ChatTokenizer, EncodedTurn, parse_turns, unescape
+from skyledger.llm.chat_template import TURN_END, TURN_START, ChatTokenizer, EncodedTurn, parse_turns, unescape
 from skyledger.llm.vocabulary import ENGLISH, read_ranks
 from skyledger.llm.words import merge_spans
+from skyledger.operators.timelines import Timeline, probe, with_running_sums
 
 _BATCH_TOKENS = 1 << 18
+_MARKER_BYTES = len(TURN_START + TURN_END) + 2
+_PART = {"part": pa.int64(), "is_whole": pa.bool_()}
 _INTERVAL = {"start": pa.int32(), "end": pa.int32()}
 _NODE = pa.struct({**_INTERVAL, "ancestors": pa.list_(pa.struct(_INTERVAL)), "n_conversations": pa.int32()})
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 
 Turn = tuple[str, str]
-Conversation = tuple[object, list[Turn]]
+Conversation = tuple[dict, list[Turn]]
 
 
 def build_chat_trees(
-    turns: DataFrame, vocabulary: str = ENGLISH, max_tokens: int = 32_768, max_conversations: int = 1024
+    turns: DataFrame,
+    vocabulary: str = ENGLISH,
+    max_tokens: int = 32_768,
+    max_conversations: int = 1024,
+    part_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. Returns one row per tree:
 
     * ``token_ids``, ``position_ids`` and ``loss_mask``, of equal length;
     * ``nodes``, one per turn: its tokens from ``start`` to before ``end``, the intervals of its ``ancestors``, and the
       ``n_conversations`` that hold it, by which its loss can be weighted;
-    * ``conversations``: each ``conv_id`` with the index of its ``last_node``.
+    * ``conversations``: each ``conv_id`` and ``part``, whether that ``is_whole``, and the index of its ``last_node``.
 
     A tree ends before it would exceed ``max_tokens`` or ``max_conversations``, and the next repeats the shared turns.
-    Where trees end also depends on the partitioning; what is read back does not. A conversation is one record and is
-    never cut: one that is longer than ``max_tokens`` is a tree of its own.
+    Where trees end also depends on the partitioning; what is read back does not. A conversation that is longer than
+    ``max_tokens`` is a tree of its own. One that even exceeds ``part_bytes`` continues, from the next turn on, in
+    further parts with rising numbers. Each is a sequence of its own, so no task has to hold a whole conversation.
 
     Rows are ordered by ``turn``, null last, and ties by role and text. A null role or text is empty, a repeated row is
     a further turn, and a null ``conv_id`` is an id like any other. Other columns are ignored; no rows give no trees.
     """
     ranks = turns.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
-    member = pa.struct({"conv_id": to_arrow_type(turns.schema["conv_id"].dataType), "last_node": pa.int32()})
+    member = pa.struct({"conv_id": to_arrow_type(turns.schema["conv_id"].dataType), **_PART, "last_node": pa.int32()})
     fields = {"token_ids": pa.int32(), "position_ids": pa.int32(), "loss_mask": pa.bool_(), "nodes": _NODE}
     schema = pa.schema({name: pa.list_(element) for name, element in {**fields, "conversations": member}.items()})
 
@@ -62,17 +71,19 @@ def build_chat_trees(
                 rows, tokens = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return _depth_first(turns).mapInArrow(grow_trees, from_arrow_schema(schema))
+    return _depth_first(turns, part_bytes).mapInArrow(grow_trees, from_arrow_schema(schema))
 
 
 def read_chat_trees(trees: DataFrame, vocabulary: str = ENGLISH) -> DataFrame:
-    """Decode each conversation from the tokens that its last turn attends to.
+    """Decode each conversation, or each part of one, from the tokens that its last turn attends to.
 
-    Returns ``conv_id``, the ``formatted`` text, the original ``turns`` and the unescaped ``loss_text`` under the mask.
+    Returns ``conv_id``, ``part``, ``is_whole``, the ``formatted`` text, the original ``turns`` and the unescaped
+    ``loss_text`` under the mask.
     """
     ranks = trees.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
     id_type = to_arrow_type(trees.schema["conversations"].dataType.elementType["conv_id"].dataType)
-    schema = pa.schema({"conv_id": id_type, "formatted": pa.string(), "turns": _TURNS, "loss_text": pa.string()})
+    texts = {"formatted": pa.string(), "turns": _TURNS, "loss_text": pa.string()}
+    schema = pa.schema({"conv_id": id_type, **_PART, **texts})
 
     def decode_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, rows, characters = ChatTokenizer(ranks.value), [], 0
@@ -88,20 +99,27 @@ def read_chat_trees(trees: DataFrame, vocabulary: str = ENGLISH) -> DataFrame:
     return needed.mapInArrow(decode_trees, from_arrow_schema(schema))
 
 
-def _depth_first(turns: DataFrame) -> DataFrame:
-    """One row per conversation, next to those with which it shares the most opening turns."""
+def _depth_first(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """One row per conversation or part, next to those with which it shares the most opening turns."""
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", role, text)))
-    conversations = turns.groupBy("conv_id").agg(in_order.alias("turns"))
+    order = ["is_last", "turn", "role", "text"]
+    keyed = turns.select(F.struct("conv_id").alias("key"), F.col("turn").isNull().alias("is_last"), "turn", role, text)
+    sized = keyed.withColumn("size", F.octet_length("role") + F.octet_length("text") + _MARKER_BYTES)
+    timeline = replace(Timeline(["key"], order[:2]).fitted(probe(keyed.select("key", *order[:2]))), order=order)
+    part = F.floor((F.col("size_so_far") - F.col("size")) / part_bytes).alias("part")
+    parts = with_running_sums(sized, timeline, ["size"]).groupBy("key", part).agg(
+        (F.sum("size") == F.max("size_total")).alias("is_whole"),
+        F.sort_array(F.collect_list(F.struct(*order))).alias("turns"),
+    )
     path = F.transform("turns", lambda turn: F.xxhash64(turn.role, turn.text))
-    ordered = conversations.withColumn("path", path).orderBy("path", "conv_id")
-    return ordered.select("conv_id", "turns.role", "turns.text")
+    ordered = parts.withColumn("path", path).orderBy("path", "key", "part")
+    return ordered.select(F.struct("key.conv_id", *_PART).alias("name"), "turns.role", "turns.text")
 
 
 def _each_conversation(batches: Iterator[pa.RecordBatch]) -> Iterator[Conversation]:
     for batch in batches:
-        for conv_id, roles, texts in zip(*batch.columns):
-            yield conv_id.as_py(), list(zip(roles.as_py(), texts.as_py()))
+        for name, roles, texts in zip(*batch.columns):
+            yield name.as_py(), list(zip(roles.as_py(), texts.as_py()))
 
 
 class _Tree:
@@ -115,13 +133,13 @@ class _Tree:
     def shared_turns(self, turns: list[Turn]) -> int:
         return len(list(takewhile(lambda pair: pair[0] == pair[1], zip(self._turns, turns))))
 
-    def add(self, conv_id: object, turns: list[Turn], unshared: list[EncodedTurn]) -> None:
+    def add(self, name: dict, turns: list[Turn], unshared: list[EncodedTurn]) -> None:
         self._turns, self._branch = turns, self._branch[: len(turns) - len(unshared)]
         for turn in unshared:
             self._extend_branch(turn)
         for index in self._branch:
             self.nodes[index]["n_conversations"] += 1
-        self.conversations.append((conv_id, self._branch[-1]))
+        self.conversations.append(name | {"last_node": self._branch[-1]})
 
     def _extend_branch(self, turn: EncodedTurn) -> None:
         parent = self.nodes[self._branch[-1]] if self._branch else None
@@ -138,14 +156,14 @@ def _trees(
     conversations: Iterator[Conversation], tokenizer: ChatTokenizer, max_tokens: int, max_conversations: int
 ) -> Iterator[_Tree]:
     tree = _Tree()
-    for conv_id, turns in conversations:
+    for name, turns in conversations:
         shared = tree.shared_turns(turns)
         unshared = [tokenizer.encode(*turn) for turn in turns[shared:]]
         size = len(tree.token_ids) + sum(len(turn.token_ids) for turn in unshared)
         if tree.conversations and (not shared or size > max_tokens or len(tree.conversations) == max_conversations):
             yield tree
             tree, unshared = _Tree(), [tokenizer.encode(*turn) for turn in turns[:shared]] + unshared
-        tree.add(conv_id, turns, unshared)
+        tree.add(name, turns, unshared)
     if tree.conversations:
         yield tree
 
@@ -158,8 +176,7 @@ def _decode(tokenizer: ChatTokenizer, token_ids, loss_mask, nodes, conversations
         tokens = token_ids[seen].tolist()
         learned = np.flatnonzero(np.diff(loss_mask[seen], prepend=False, append=False)).reshape(-1, 2)
         formatted = tokenizer.decode(tokens)
-        yield {
-            "conv_id": member["conv_id"],
+        yield member | {
             "formatted": formatted,
             "turns": parse_turns(formatted),
             "loss_text": "".join(unescape(tokenizer.decode(tokens[start:end])) for start, end in learned),

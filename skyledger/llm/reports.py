@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import corpus, mixing, quality
+from skyledger.llm.chat_digests import digest_conversations
 from skyledger.llm.chat_trees import build_chat_trees, read_chat_trees
 from skyledger.llm.decontamination import BenchmarkIndex
 from skyledger.llm.exact_dedup import find_exact_copies
@@ -46,15 +47,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Every conversation as it is read back from the prefix trees that the turns were formatted into."""
-    listing = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return read_chat_trees(build_chat_trees(turns)).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        _sha256(F.array_join(listing, "")).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        _sha256(F.col("loss_text")).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
+    return digest_conversations(read_chat_trees(build_chat_trees(turns)))
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:

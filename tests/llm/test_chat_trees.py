@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyledger.llm import corpus
+from skyledger.llm.chat_digests import digest_conversations
 from skyledger.llm.chat_template import ChatTokenizer, escape, unescape
 from skyledger.llm.chat_trees import build_chat_trees, read_chat_trees
 from skyledger.llm.reports import chat_round_trip
@@ -66,6 +67,14 @@ def test_odd_rows_and_clashing_columns(spark):
     assert len(report) == 5 and {row[:5] for row in report} == expected_digests(rows)
 
 
+def test_a_conversation_with_most_of_the_rows_is_formatted_in_bounded_parts(spark):
+    endless = [(-1, turn**2, ["user", "assistant"][turn % 2], " ".join(prose(turn, 10))) for turn in range(3000)]
+    rows = branching_chats() + endless + [(-1, None, "user", "bye")]
+    trees = build_chat_trees(table(spark, rows, TURNS), max_tokens=1000, part_bytes=2000)
+    assert max(len(tree.token_ids) for tree in trees.collect()) <= 1000
+    assert {row[:5] for row in digest_conversations(read_chat_trees(trees)).collect()} == expected_digests(rows)
+
+
 def test_the_template(spark):
     trees = build_chat_trees(table(spark, [(1, 0, "user", "Hi <|x"), (1, 1, "assistant", "Hello")], TURNS))
     formatted = "<|im_start|>user\nHi <\\|x<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n"

@@ -75,11 +75,11 @@ def request_urls(cities: DataFrame, endpoint: str = DEFAULT_ENDPOINT) -> DataFra
 def fetch_weather(cities: DataFrame, service: WeatherService, requests_per_second: float = 1.0) -> DataFrame:
     """One row of the fetch log per listed city. Every action on the result asks again, so write it once.
 
-    The rate decides the number of tasks. Each starts its requests at an even pace, whether or not the earlier ones
-    have been answered, so a slow answer holds up no other.
+    The rate decides the number of tasks, up to a quarter of the cores. Each starts its requests at an even pace,
+    whether or not the earlier ones have been answered, so a slow answer holds up no other.
     """
-    tasks = math.ceil(requests_per_second / _RATE_PER_TASK)
-    tasks = min(tasks, cities.sparkSession.sparkContext.defaultParallelism)
+    cores = cities.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(min(requests_per_second / _RATE_PER_TASK, cores / 4))
     requests = request_urls(cities, service.endpoint).repartition(tasks)
     return requests.mapInArrow(partial(_ask_all, service, tasks / requests_per_second), _FETCHED).select(
         F.xxhash64("city_id", "fetched_ns").alias("fetch_id"),

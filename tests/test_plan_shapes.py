@@ -72,8 +72,11 @@ def test_rankings_are_trimmed_before_the_shuffle(spark, sample_dir):
         upkeep.reading_change_history,
     ],
 )
-def test_sliced_sequences_scan_their_table_once(spark, awkward_dir, job):
-    assert executed_plan(job(spark, awkward_dir)).count("FileScan") == 1
+def test_sliced_sequences_scan_their_table_once_after_a_count_and_a_sample(spark, awkward_dir, job):
+    with recorded_plans(spark) as beforehand:
+        result = job(spark, awkward_dir)
+    assert len(beforehand) <= 2 and all("Sample" in plan or "ReadSchema: struct<>" in plan for plan in beforehand)
+    assert executed_plan(result).count("FileScan") == 1
 
 
 @pytest.mark.parametrize("job, scanned", [(live.stream_heat_alerts, "payload"), (ingest.fetch_to_board, "Scan csv")])

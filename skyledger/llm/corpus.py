@@ -3,17 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.session import session_settings
 from skyledger.sources.tables import table_path
-from skyledger.sources.workspace import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 _FOLDS = 5
-# Spark sizes its batches for short rows. With documents, each default batch takes tens of megabytes several times over.
-_SMALL_BATCHES = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
-}
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +30,13 @@ def conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "conversations"))
 
 
-def staged_from_texts(rows: DataFrame) -> DataFrame:
-    """Like ``staged``, for a pass over whole texts, which are read and handed to Python in small batches."""
-    with session_settings(rows.sparkSession, _SMALL_BATCHES):
-        return staged(rows)
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have rows handed to Python 8 MB at a time from now on, unless the session has its own limit.
+
+    Spark's default suits short rows. A batch of documents would be held several times over, outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "8m")
 
 
 def is_held_out() -> Column:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.corpus import staged_from_texts
+from skyledger.llm.corpus import limit_arrow_batches
 from skyledger.llm.text_features import FEATURES, text_features
 from skyledger.sources.workspace import staged
 
@@ -42,25 +42,28 @@ class QualityModel:
 
     def keep_good(self, docs: DataFrame) -> DataFrame:
         """The rows, with all their columns, whose ``text`` passes. Measuring again is cheaper than shuffling texts."""
+        limit_arrow_batches(docs.sparkSession)
         return docs.where(self.score(text_features("text")) >= PASS_MARK)
 
 
 def measure(docs: DataFrame) -> DataFrame:
     """A stored table of each row's ``doc_id`` and ``features``."""
-    return staged_from_texts(docs.select("doc_id", text_features("text").alias("features")))
+    limit_arrow_batches(docs.sparkSession)
+    return staged(docs.select("doc_id", text_features("text").alias("features")))
 
 
 def train_from_labels(measured: DataFrame, labels: DataFrame, max_pairs: int = 100_000) -> QualityModel:
     """Learn from rows of ``doc_id`` and ``quality``: any document with 1 is preferred to any with 0.
 
-    The weights are fitted to at most ``max_pairs`` such pairs. The quantile is the one that all labels agree with best.
+    The weights are fitted to at most ``max_pairs`` such pairs, made from at most a quarter as many documents of each
+    kind. The quantile is taken over all documents, and is the one that all labels agree with best.
     """
     verdicts = labels.select("doc_id", F.col("quality").cast("int")).where(F.col("quality").isin(0, 1))
     per_document = verdicts.groupBy("doc_id").agg(F.max("quality").alias("good"), (1 - F.min("quality")).alias("bad"))
     judged = staged(measured.join(per_document, "doc_id", "left"))
     good, bad = (_sample(judged.where(F.col(kind) == 1), max_pairs // 4) for kind in ("good", "bad"))
     pairs = min(max_pairs, len(good) * len(bad))
-    # The samples are in random order. Each lap through the good ones meets the bad ones at a new offset.
+    # Both samples, which are in random order, are cycled through; one slips by a place whenever pairs would repeat.
     step = np.arange(pairs)
     laps = step // max(np.lcm(len(good), len(bad)), 1)
     weights = fit_weights(good[step % max(len(good), 1)] - bad[(step + laps) % max(len(bad), 1)])

@@ -17,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.corpus import limit_arrow_batches
 from skyledger.llm.lattice import PieceTrie, trie_edges
 from skyledger.llm.vocabulary import MULTILINGUAL, read_ranks
 from skyledger.llm.words import Words, slices_of, split_words, text_bytes
@@ -27,6 +28,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 # The share of each language's probability that is spread evenly over all pieces, so that none is impossible.
 _SMOOTHING = 0.001
+# A longer run of letters counts as several words, which bounds the steps of the forward algorithm.
+_MAX_WORD_LETTERS = 200
 _TEXT_SLICE_BYTES = 12 << 20
 _LATTICE_BYTES = 1 << 16
 
@@ -45,6 +48,7 @@ class LanguageModel:
         A null text, a text without a letter and any text under a model without languages get ``und`` and 0. A tie goes
         to the first language in order. Every row is judged on its own, repeated or not, and by its text alone.
         """
+        limit_arrow_batches(docs.sparkSession)
         languages = self.languages
         model = docs.sparkSession.sparkContext.broadcast((self.trie, self.log_probs))
 
@@ -66,6 +70,7 @@ def train_language_model(examples: DataFrame, vocabulary: str = MULTILINGUAL, pa
     Rows with a null ``lang`` or without letters teach nothing, a repeated row counts each time, and other columns are
     ignored. An empty table gives a model without languages.
     """
+    limit_arrow_batches(examples.sparkSession)
     ranks = read_ranks(vocabulary)
     labelled = examples.where(F.col("lang").isNotNull()).select("lang", F.make_valid_utf8("text").alias("text"))
     partial_counts = labelled.mapInArrow(_count_words, "lang string, word string, count long")
@@ -87,7 +92,8 @@ def train_language_model(examples: DataFrame, vocabulary: str = MULTILINGUAL, pa
 def _letter_words(texts: pa.Array) -> tuple[Words, Words]:
     """The texts split at white space, and each distinct such chunk split into its lowered runs of letters."""
     chunks = split_words(texts)
-    return chunks, split_words(pc.replace_substring_regex(pc.utf8_lower(chunks.distinct), r"[^\pL\pM]+", " "))
+    letters = pc.replace_substring_regex(pc.utf8_lower(chunks.distinct), r"[^\pL\pM]+", " ")
+    return chunks, split_words(pc.replace_substring_regex(letters, f"[^ ]{{{_MAX_WORD_LETTERS}}}", r"\0 "))
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:

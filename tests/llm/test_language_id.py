@@ -57,7 +57,7 @@ def test_odd_rows_and_clashing_columns(spark):
     assert model.languages == ("de", "en", "tied")
 
     rows = [(1, None), (2, ""), (3, "12 + 3 \u0301"), (None, "THE NIGHT!!"), (5, "NÄCHTE"), (5, "NÄCHTE")]
-    rows.append((6, f"{german} " * 2000 + f"{english} " * 20_000))
+    rows.append((6, f"{german} " * 2000 + f"{english} " * 20_000 + "h" * 10**6))
     predicted = model.predict(with_clashing_columns(table(spark, rows))).select("doc_id", "language.*").collect()
     assert Counter((doc_id, lang, round(score, 2)) for doc_id, lang, score in predicted) == Counter(
         [(1, "und", 0), (2, "und", 0), (3, "und", 0), (None, "en", 1), (5, "de", 0.5), (5, "de", 0.5), (6, "en", 1)]

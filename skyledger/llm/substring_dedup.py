@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.corpus import WORD, row_key
+from skyledger.llm.corpus import limit_arrow_batches, row_key
 from skyledger.llm.words import gram_hashes, merge_spans, slices_of, split_words, starts_run, text_bytes, word_offsets
 from skyledger.operators.shaping import as_lookup
 from skyledger.sources.workspace import staged
@@ -44,6 +44,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, cell_runs:
     within one id do not count, so a repeated row gets the same result each time. A row without an id neither loses
     words nor takes them from others. Other columns are ignored, and an empty table gives an empty result.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(row_key().alias("key"), "text")
     packed = _packed_runs(texts, _shared_runs(texts, window_words, cell_runs), window_words)
     by_cell = packed.repartition("cell").sortWithinPartitions("cell")
@@ -99,11 +100,18 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _packed_runs(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
     """One row per run, with the words that its windows cover as one ``packed`` string."""
 
-    def pack(run: Column) -> Column:
-        return run.withField("packed", F.array_join(F.slice("words", run.start + 1, run.windows + width - 1), " "))
+    def pack(text: bytes, starts: list[int], windows: list[int]) -> list[bytes]:
+        words = text.split()
+        return [b" ".join(words[start : start + count + width - 1]) for start, count in zip(starts, windows)]
 
-    split = texts.join(runs, "key").select("key", "runs", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
-    return split.select("key", F.inline(F.transform("runs", pack))).drop("windows")
+    @F.arrow_udf("array<binary>")
+    def pack_runs(batch: pa.Array, starts: pa.Array, windows: pa.Array) -> pa.Array:
+        strings = map(pack, text_bytes(batch), starts.to_pylist(), windows.to_pylist())
+        return pa.array(list(strings), pa.list_(pa.binary()))
+
+    packed = texts.join(runs, "key").withColumn("words", pack_runs("text", "runs.start", "runs.windows"))
+    rows = packed.select("key", F.inline(F.arrays_zip("runs", "words")))
+    return rows.select("key", "runs.cell", "runs.is_split", "runs.start", F.col("words").cast("string").alias("packed"))
 
 
 def _judge_cells(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

@@ -9,19 +9,22 @@ selection of the template's bigrams that is too large to be left out. Everything
 ids and matches are shuffled.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import row_key, text_or_empty
 from skyledger.llm.license_templates import standard_templates
+from skyledger.llm.running_totals import with_totals_before
 from skyledger.operators.shaping import evaluate_once
 from skyledger.sources.workspace import staged
 
 _WORD = r"[\p{L}\p{N}]+"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"[.!?]\s"
-# Templates with up to this many bigrams in all, some 30 MB, are broadcast. More are joined by a shuffle.
-_BROADCAST_BIGRAMS = 1_000_000
+# Templates are broadcast in blocks of this many bigrams, some 30 MB, plus one template. Each block takes a scan.
+_BLOCK_BIGRAMS = 1_000_000
 # Keeps rounding from tightening a bound.
 _SLACK = 1e-9
 
@@ -38,9 +41,10 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, min_dice:
     empty result.
     """
     templates = standard_templates(docs.sparkSession) if templates is None else templates
-    texts = docs.select(row_key().alias("key"), "text")
-    ranking = F.struct((-F.col("dice")).alias("distance"), "license")
-    closest = _matches(texts, templates, min_dice).groupBy("key", "passage").agg(F.min(ranking).alias("match"))
+    texts, known = docs.select(row_key().alias("key"), "text"), _template_sets(templates)
+    last_block = known.agg(F.max("block")).first()[0] or 0
+    scans = [_closest(_matches(texts, known.where(F.col("block") == n), min_dice)) for n in range(last_block + 1)]
+    closest = _closest(reduce(DataFrame.union, map(staged, scans))) if last_block else scans[0]
     every_document = closest.unionByName(texts.select("key"), allowMissingColumns=True)
     found = every_document.groupBy("key").agg(
         F.min("match").alias("best"), F.sort_array(F.collect_set("match.license")).alias("licenses")
@@ -48,26 +52,30 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, min_dice:
     return found.select("key.doc_id", "best.license", (-F.col("best.distance")).alias("dice"), "licenses")
 
 
-def _matches(texts: DataFrame, templates: DataFrame, min_dice: float) -> DataFrame:
-    """Every ``passage`` of a text with the ``license`` and ``dice`` of each template that it is close enough to."""
-    ratio = min_dice / (2 - min_dice) - _SLACK
-    known = _template_sets(templates)
-    fits = (known.agg(F.sum(F.size("wanted"))).first()[0] or 0) <= _BROADCAST_BIGRAMS
-    as_side = F.broadcast if fits else lambda rows: rows
+def _closest(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("key", "passage").agg(F.min("match").alias("match"))
+
 
-    passages = evaluate_once(_passages(texts), "bigrams", _bigrams(F.col("words"))).drop("words")
-    size = F.size("bigrams")
+def _matches(texts: DataFrame, known: DataFrame, min_dice: float) -> DataFrame:
+    """Every ``passage`` of a text with a ``match`` for each template that it is close enough to; the least is best."""
+    ratio, size = min_dice / (2 - min_dice) - _SLACK, F.size("bigrams")
+    largest = known.agg(F.max(F.size("wanted"))).first()[0] or 0
+    passages = evaluate_once(_passages(texts), "bigrams", _bigrams(F.col("words"))).where(size * ratio <= largest)
     within_bounds = (size >= F.col("wanted_size") * ratio) & (size * ratio <= F.col("wanted_size"))
     probes = passages.withColumn("bigram", F.explode("bigrams"))
-    candidates = probes.join(as_side(_anchors(known, ratio)), "bigram").where(within_bounds)
+    candidates = probes.join(F.broadcast(_anchors(known, ratio)), "bigram").where(within_bounds)
     dice = 2 * F.size(F.array_intersect("bigrams", "wanted")) / (size + F.col("wanted_size"))
-    return candidates.join(as_side(known), "template").withColumn("dice", dice).where(F.col("dice") >= min_dice)
+    close = candidates.join(F.broadcast(known), "template").where(dice >= min_dice)
+    return close.select("key", "passage", F.struct((-dice).alias("distance"), "license").alias("match"))
 
 
 def _template_sets(templates: DataFrame) -> DataFrame:
+    """Each template's ``license``, its ``wanted`` bigrams and the ``block`` in which it is broadcast."""
     named = templates.select("license", "text").dropna().distinct()
     split = evaluate_once(named.withColumn("template", F.xxhash64("license", "text")), "words", _words(_normal_text()))
-    return staged(split.select("template", "license", _bigrams(F.col("words")).alias("wanted")))
+    sets = split.select("template", "license", _bigrams(F.col("words")).alias("wanted"))
+    counted = with_totals_before(sets, {"before": F.size("wanted")}, [], F.shiftright("template", 56), ["template"])
+    return staged(counted.withColumn("block", F.floor(F.col("before") / _BLOCK_BIGRAMS)))
 
 
 def _anchors(known: DataFrame, ratio: float) -> DataFrame:

@@ -27,9 +27,9 @@ def brute_force(text: str, templates: list[tuple], min_dice: float) -> tuple:
     return min(closest)[1], -min(closest)[0], sorted({name for _, name in closest})
 
 
-@pytest.mark.parametrize("min_dice, broadcast_bigrams", [(0.5, 0), (0.8, 1000)])
-def test_pruning_loses_no_match(spark, monkeypatch, min_dice, broadcast_bigrams):
-    monkeypatch.setattr(licenses, "_BROADCAST_BIGRAMS", broadcast_bigrams)
+@pytest.mark.parametrize("min_dice, block_bigrams", [(0.5, 100), (0.8, 1000)])
+def test_pruning_loses_no_match(spark, monkeypatch, min_dice, block_bigrams):
+    monkeypatch.setattr(licenses, "_BLOCK_BIGRAMS", block_bigrams)
     chance = random.Random(0)
 
     def babble(count: int, breaks: list[str]) -> str:

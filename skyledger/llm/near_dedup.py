@@ -14,6 +14,7 @@ No step lists a bucket or a group in one task: buckets are aggregated, and Spark
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.llm.corpus import limit_arrow_batches
 from skyledger.llm.shingles import Similarity
 from skyledger.operators.components import connected_components
 from skyledger.operators.shaping import as_lookup
@@ -34,6 +35,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     An id is one node, so different texts under one id may join their groups. Other columns are ignored, and an empty
     table gives an empty result.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select("doc_id", "text")
     sketches = staged(_sketched(texts, similarity).drop("text"))
     can_link = F.col("doc_id").isNotNull() & (F.col("size") > 0)
@@ -73,7 +75,8 @@ def _shared_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
     ``company`` is the summed size of a document's buckets. It is greatest for the text that the others derive from.
     """
     bands = originals.select(F.col("node").alias("doc_id"), F.explode(similarity.bands("sketch")).alias("bucket"))
-    shared = bands.groupBy("bucket").count().where(F.col("count") > 1)
+    # Counting ids rather than rows keeps the columns of both branches alike, so they share the shuffle of sketches.
+    shared = bands.groupBy("bucket").agg(F.count("doc_id").alias("count")).where(F.col("count") > 1)
     company = F.sum("count").over(Window.partitionBy("doc_id"))
     return bands.join(as_lookup(shared), "bucket").select("bucket", "doc_id", company.alias("company"))
 

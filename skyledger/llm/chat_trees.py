@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from skyledger.llm.chat_template import TURN_END, TURN_START, ChatTokenizer, EncodedTurn, parse_turns, unescape
+from skyledger.llm.corpus import limit_arrow_batches
 from skyledger.llm.vocabulary import ENGLISH, read_ranks
 from skyledger.llm.words import merge_spans
 from skyledger.operators.timelines import Timeline, probe, with_running_sums
@@ -56,6 +57,7 @@ def build_chat_trees(
     Rows are ordered by ``turn``, null last, and ties by role and text. A null role or text is empty, a repeated row is
     a further turn, and a null ``conv_id`` is an id like any other. Other columns are ignored; no rows give no trees.
     """
+    limit_arrow_batches(turns.sparkSession)
     ranks = turns.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
     member = pa.struct({"conv_id": to_arrow_type(turns.schema["conv_id"].dataType), **_PART, "last_node": pa.int32()})
     fields = {"token_ids": pa.int32(), "position_ids": pa.int32(), "loss_mask": pa.bool_(), "nodes": _NODE}
@@ -80,6 +82,7 @@ def read_chat_trees(trees: DataFrame, vocabulary: str = ENGLISH) -> DataFrame:
     Returns ``conv_id``, ``part``, ``is_whole``, the ``formatted`` text, the original ``turns`` and the unescaped
     ``loss_text`` under the mask.
     """
+    limit_arrow_batches(trees.sparkSession)
     ranks = trees.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
     id_type = to_arrow_type(trees.schema["conversations"].dataType.elementType["conv_id"].dataType)
     texts = {"formatted": pa.string(), "turns": _TURNS, "loss_text": pa.string()}

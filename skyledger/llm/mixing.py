@@ -87,7 +87,8 @@ def mixed_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     key = unique_name("key")
     uses = schedule.groupBy(F.col("key").alias(key), "epoch")
     uses = uses.agg(F.sum("n_words").alias("taken"), F.min("slot").alias("slot"))
-    keyed = docs.drop("epoch", "taken", "slot").withColumn(key, _document_key())
+    # With keys of exactly one type, the join reuses the shuffle that removes repeated rows.
+    keyed = docs.drop("epoch", "taken", "slot").withColumn(key, _document_key().cast(uses.schema[key].dataType))
     return keyed.dropDuplicates([key]).join(uses, key).drop(key)
 
 

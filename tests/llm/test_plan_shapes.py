@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from skyledger.llm import corpus, mixing, quality, reports
 from skyledger.llm.decontamination import BenchmarkIndex
 from skyledger.llm.exact_dedup import drop_exact_copies, find_exact_copies
@@ -30,6 +31,12 @@ def test_many_slots_from_few_sources_are_not_broadcast(spark, sample_dir):
     assert set(re.findall(r"BroadcastHashJoin \[(?:coalesce\()?(\w+)", plan)) == {"source"}
 
 
+def test_mixing_shuffles_the_texts_once(spark, sample_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(corpus_pipeline.mix_sources(spark, corpus.documents(spark, sample_dir), sample_dir))
+    assert plan.partition("FileScan")[0].count("Exchange") == 1
+
+
 def test_filters_read_each_text_once_and_shuffle_nothing(spark, sample_dir):
     docs, model = corpus.documents(spark, sample_dir), quality.QualityModel((1.0,) * len(FEATURES), 0.0, 0.0)
     for kept in (model.keep_good(docs), BenchmarkIndex(corpus.benchmark(spark, sample_dir)).drop_contaminated(docs)):

@@ -5,7 +5,8 @@ position that it has in its own conversations, and each turn the intervals of it
 attend only to those and, causally, to itself sees exactly what it would see in the separate conversations.
 
 Sorting conversations by their turns is that depth-first order, so trees are built in one streaming pass. The sort's
-ranges split an opening that many conversations share over as many tasks as it needs.
+ranges split an opening that many conversations share over as many tasks as it needs. A conversation that opens like no
+other is a tree by itself, so it skips the sort and its texts are shuffled only once.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
@@ -22,10 +23,13 @@ from skyledger.llm.chat_template import TURN_END, TURN_START, ChatTokenizer, Enc
 from skyledger.llm.corpus import limit_arrow_batches
 from skyledger.llm.vocabulary import ENGLISH, read_ranks
 from skyledger.llm.words import merge_spans
+from skyledger.operators.shaping import as_lookup
 from skyledger.operators.timelines import Timeline, probe, with_running_sums
+from skyledger.sources.workspace import staged
 
 _BATCH_TOKENS = 1 << 18
 _MARKER_BYTES = len(TURN_START + TURN_END) + 2
+_ORDER = ("is_last", "turn", "role", "text")
 _PART = {"part": pa.int64(), "is_whole": pa.bool_()}
 _INTERVAL = {"start": pa.int32(), "end": pa.int32()}
 _NODE = pa.struct({**_INTERVAL, "ancestors": pa.list_(pa.struct(_INTERVAL)), "n_conversations": pa.int32()})
@@ -54,8 +58,9 @@ def build_chat_trees(
     ``max_tokens`` is a tree of its own. One that even exceeds ``part_bytes`` continues, from the next turn on, in
     further parts with rising numbers. Each is a sequence of its own, so no task has to hold a whole conversation.
 
-    Rows are ordered by ``turn``, null last, and ties by role and text. A null role or text is empty, a repeated row is
-    a further turn, and a null ``conv_id`` is an id like any other. Other columns are ignored; no rows give no trees.
+    Rows are ordered by ``turn``, null last, and ties by role and text; a conversation whose first turn only the text
+    decides may be left unmerged. A null role or text is empty, a repeated row is a further turn, and a null ``conv_id``
+    is an id like any other. Other columns are ignored; no rows give no trees.
     """
     limit_arrow_batches(turns.sparkSession)
     ranks = turns.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
@@ -105,18 +110,42 @@ def read_chat_trees(trees: DataFrame, vocabulary: str = ENGLISH) -> DataFrame:
 def _depth_first(turns: DataFrame, part_bytes: int) -> DataFrame:
     """One row per conversation or part, next to those with which it shares the most opening turns."""
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
-    order = ["is_last", "turn", "role", "text"]
     keyed = turns.select(F.struct("conv_id").alias("key"), F.col("turn").isNull().alias("is_last"), "turn", role, text)
     sized = keyed.withColumn("size", F.octet_length("role") + F.octet_length("text") + _MARKER_BYTES)
-    timeline = replace(Timeline(["key"], order[:2]).fitted(probe(keyed.select("key", *order[:2]))), order=order)
-    part = F.floor((F.col("size_so_far") - F.col("size")) / part_bytes).alias("part")
-    parts = with_running_sums(sized, timeline, ["size"]).groupBy("key", part).agg(
-        (F.sum("size") == F.max("size_total")).alias("is_whole"),
-        F.sort_array(F.collect_list(F.struct(*order))).alias("turns"),
-    )
+    long_keys, sharing_keys = _long_and_sharing(sized, part_bytes)
+    short = sized.join(long_keys, "key", "left_anti")
+    alone, sharing = (_as_wholes(short.join(sharing_keys, "key", how)) for how in ("left_anti", "left_semi"))
+    parts = _in_parts(sized.join(long_keys, "key", "left_semi"), part_bytes)
     path = F.transform("turns", lambda turn: F.xxhash64(turn.role, turn.text))
-    ordered = parts.withColumn("path", path).orderBy("path", "key", "part")
-    return ordered.select(F.struct("key.conv_id", *_PART).alias("name"), "turns.role", "turns.text")
+    ordered = sharing.unionByName(parts).withColumn("path", path).orderBy("path", "key", "part").drop("path")
+    return ordered.unionByName(alone).select(F.struct("key.conv_id", *_PART).alias("name"), "turns.role", "turns.text")
+
+
+def _long_and_sharing(sized: DataFrame, part_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The keys of the conversations beyond ``part_bytes``, and of those that open like another. No text is moved."""
+    first_turn = F.min(F.struct("is_last", "turn", "role", F.xxhash64("role", "text").alias("hash")))
+    outlines = staged(sized.groupBy("key").agg(first_turn["hash"].alias("opening"), F.sum("size").alias("size")))
+    common_openings = outlines.groupBy("opening").count().where(F.col("count") > 1)
+    sharing = outlines.join(as_lookup(common_openings), "opening", "left_semi")
+    return staged(outlines.where(F.col("size") > part_bytes).select("key")), staged(sharing.select("key"))
+
+
+def _as_wholes(sized: DataFrame) -> DataFrame:
+    # Lists do not shrink before the shuffle, so collecting them there as well would only sort the texts twice.
+    gathered = sized.repartition("key").groupBy("key")
+    return gathered.agg(F.lit(0).cast("long").alias("part"), F.lit(True).alias("is_whole"), _in_order())
+
+
+def _in_parts(sized: DataFrame, part_bytes: int) -> DataFrame:
+    numbering = _ORDER[:2]
+    timeline = replace(Timeline(["key"], numbering).fitted(probe(sized.select("key", *numbering))), order=_ORDER)
+    part = F.floor((F.col("size_so_far") - F.col("size")) / part_bytes).alias("part")
+    is_whole = (F.sum("size") == F.max("size_total")).alias("is_whole")
+    return with_running_sums(sized, timeline, ["size"]).groupBy("key", part).agg(is_whole, _in_order())
+
+
+def _in_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns")
 
 
 def _each_conversation(batches: Iterator[pa.RecordBatch]) -> Iterator[Conversation]:

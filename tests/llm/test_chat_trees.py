@@ -14,6 +14,7 @@ from skyledger.llm.chat_template import ChatTokenizer, escape, unescape
 from skyledger.llm.chat_trees import build_chat_trees, read_chat_trees
 from skyledger.llm.reports import chat_round_trip
 from skyledger.llm.vocabulary import ENGLISH, read_ranks
+from skyledger.session import session_settings
 from tests.llm.samples import prose, table, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -108,5 +109,19 @@ def test_shared_turns_are_stored_once(spark):
     assert len(tree.nodes) == len(prefixes)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_lone_sharing_and_long_conversations_side_by_side(spark, broadcast_limit):
+    lone = [(conv_id, turn, "user", " ".join(prose((conv_id, turn), 5))) for conv_id in range(50) for turn in range(3)]
+    openings = [(conv_id, 0, "user", "Hi") for conv_id in (None, 100, 101)]
+    long = [(101, turn, "assistant", " ".join(prose(turn, 10))) for turn in range(1, 100)]
+    rows = lone + openings + long + [(100, 1, "assistant", "Hello")]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        trees = build_chat_trees(table(spark, rows, TURNS), part_bytes=2000)
+        members = [{(member.conv_id, member.part) for member in tree.conversations} for tree in trees.collect()]
+        assert [group for group in members if len(group) > 1] == [{(None, 0), (100, 0), (101, 0)}]
+        report = digest_conversations(read_chat_trees(trees)).collect()
+    assert len(report) == 53 and {row[:5] for row in report} == expected_digests(rows)
+
+
 def test_an_empty_table(spark):
     assert chat_round_trip(table(spark, [], TURNS)).collect() == []

@@ -56,10 +56,12 @@ class Folder:
         return matches[-1].getPath().getName() if matches else None
 
     def file_sizes(self) -> Iterator[int]:
-        """The sizes of the files here, listed only as far as they are asked for."""
+        """The sizes of the data files here, without markers and checksums, listed only as far as they are asked for."""
         listing = self._fs.listStatusIterator(self._root)
         while listing.hasNext():
-            yield listing.next().getLen()
+            entry = listing.next()
+            if not entry.getPath().getName().startswith(("_", ".")):
+                yield entry.getLen()
 
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))

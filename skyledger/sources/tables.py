@@ -23,12 +23,15 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
 
 
-def spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Deal out the rows of a table whose scan would leave most cores idle. Any larger table is left as it is."""
+def spread_if_small(rows: DataFrame, path: str, key: str, task_bytes: int = _SCAN_TASK_BYTES) -> DataFrame:
+    """Deal out the rows of a table whose scan would leave most cores idle. Any larger table is left as it is.
+
+    ``task_bytes`` is how much of a file one scan task is expected to get.
+    """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     sizes = list(islice(Folder(spark, path).file_sizes(), cores))
-    scan_tasks = len(sizes) + sum(sizes) // _SCAN_TASK_BYTES
+    scan_tasks = len(sizes) + sum(sizes) // task_bytes
     parse_tasks = min(cores, sum(sizes) // _PARSE_TASK_BYTES)
     return rows.repartition(parse_tasks, key) if parse_tasks >= 4 * max(scan_tasks, 1) else rows
 

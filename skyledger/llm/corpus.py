@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.sources.tables import table_path
+from skyledger.sources.tables import spread_if_small, table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 _FOLDS = 5
+# Parquet's usual row group, which no scan can split.
+_ROW_GROUP_BYTES = 128 << 20
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -15,6 +17,12 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows, for costly work per text. A corpus with far fewer row groups than cores is dealt out to them."""
+    path = table_path(data_dir, "documents")
+    return spread_if_small(documents(spark, data_dir), path, "doc_id", _ROW_GROUP_BYTES)
+
+
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judgements of some documents: ``doc_id`` and ``quality``, 1 for good and 0 for bad."""
     return spark.read.parquet(table_path(data_dir, "labels"))

@@ -22,12 +22,13 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near duplicates."""
-    return find_near_duplicates(corpus.documents(spark, data_dir))
+    return find_near_duplicates(corpus.spread_documents(spark, data_dir))
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen the held-out ones."""
-    docs = corpus.documents(spark, data_dir).select("doc_id", corpus.is_held_out().alias("held_out"), "text", "lang")
+    held_out = corpus.is_held_out().alias("held_out")
+    docs = corpus.spread_documents(spark, data_dir).select("doc_id", held_out, "text", "lang")
     predicted = train_language_model(docs.where(~F.col("held_out"))).predict(docs)
     return predicted.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score")
 
@@ -35,7 +36,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that earlier ones hold."""
     remaining_words = F.array_join(F.regexp_extract_all("text", F.lit(corpus.WORD), 0), " ")
-    cut = remove_repeated_passages(corpus.documents(spark, data_dir))
+    cut = remove_repeated_passages(corpus.spread_documents(spark, data_dir))
     return cut.select("doc_id", "n_words", "n_removed", _sha256(remaining_words).alias("kept_sha256"))
 
 
@@ -57,7 +58,7 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the training mix takes."""
-    sizes = mixing.document_sizes(corpus.documents(spark, data_dir))
+    sizes = mixing.document_sizes(corpus.spread_documents(spark, data_dir))
     targets = mixing.source_targets(sizes, mixing.cycled_weights(sizes, SOURCE_WEIGHTS))
     return mixing.words_taken(sizes, targets, mixing.schedule_blocks(sizes, targets))
 
@@ -65,7 +66,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is taken from which benchmark items."""
     index = BenchmarkIndex(corpus.benchmark(spark, data_dir))
-    overlaps = index.mark(corpus.documents(spark, data_dir).select("doc_id", "text")).select("doc_id", "overlap.*")
+    docs = corpus.spread_documents(spark, data_dir).select("doc_id", "text")
+    overlaps = index.mark(docs).select("doc_id", "overlap.*")
     return overlaps.select(
         "doc_id",
         "n_words",
@@ -78,7 +80,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, by a model that has not seen the held-out labels."""
-    measured = quality.measure(corpus.documents(spark, data_dir))
+    measured = quality.measure(corpus.spread_documents(spark, data_dir))
     model = quality.train_from_labels(measured, corpus.labels(spark, data_dir).where(~corpus.is_held_out()))
     score = model.score(F.col("features"))
     scored = measured.select("doc_id", corpus.is_held_out().alias("held_out"), score.alias("score"))
@@ -87,12 +89,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document declares."""
-    return scan_licenses(corpus.documents(spark, data_dir))
+    return scan_licenses(corpus.spread_documents(spark, data_dir))
 
 
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents counted by encoded length, with the corpus's size if it is cut at each of those lengths."""
-    return length_histogram(corpus.documents(spark, data_dir))
+    return length_histogram(corpus.spread_documents(spark, data_dir))
 
 
 def _sha256(text: Column) -> Column:

@@ -1,8 +1,10 @@
 """The properties of physical plans on which behaviour at scale depends, and recovery from failed tasks."""
 
 import re
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 import corpus_pipeline
 from skyledger.llm import corpus, mixing, quality, reports
@@ -55,6 +57,16 @@ def test_passage_removal_shuffles_the_texts_once(spark, sample_dir):
     assert plan_of(cut).count("ReadSchema: struct<doc_id:bigint,text:string>") == 1
 
 
+@pytest.mark.parametrize("in_one_file", [True, False])
+def test_only_a_corpus_that_would_leave_cores_idle_is_dealt_out(spark, sample_dir, tmp_path, in_one_file):
+    cores, data_dir = spark.sparkContext.defaultParallelism, str(tmp_path)
+    copies = reduce(DataFrame.union, [corpus.documents(spark, sample_dir)] * 2).repartition(1 if in_one_file else cores)
+    copies.write.parquet(f"{data_dir}/documents.parquet", compression="none")
+    spread = corpus.spread_documents(spark, data_dir)
+    assert ("Exchange" in plan_of(spread)) == (in_one_file and cores >= 4)
+    assert_same_rows(spread, copies)
+
+
 @pytest.mark.parametrize("operator", [find_exact_copies, find_near_duplicates, remove_repeated_passages])
 def test_failed_tasks_change_nothing(spark, sample_dir, operator):
     docs = corpus.documents(spark, sample_dir)

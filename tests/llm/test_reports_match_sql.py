@@ -7,6 +7,9 @@ from skyledger.plans.expected import expected_sql
 from tests.comparison import assert_same_table, run_sql
 
 
-@pytest.mark.parametrize("report", [reports.exact_copies, reports.repeated_passages])
+@pytest.mark.parametrize(
+    "report",
+    [reports.exact_copies, reports.repeated_passages, reports.near_duplicate_groups, reports.benchmark_contamination],
+)
 def test_report_matches_its_sql(spark, sample_dir, report):
     assert_same_table(report(spark, sample_dir), run_sql(expected_sql(report), sample_dir))

@@ -31,6 +31,9 @@ _NAMES = {
     ],
 }
 _NOTICES = ("Licensed under {}.", "Released under {}.", "Distributed under {}.", "This work is licensed under {}.")
+# The tag by which source files name their licence, and common identifiers that are recognised only in it.
+_TAG = "SPDX-License-Identifier: {}"
+_TAG_ONLY = ("0BSD", "BSL-1.0", "EPL-1.0", "EPL-2.0", "LGPL-2.0", "MIT-0", "MPL-1.1", "Zlib")
 
 # The header that the GNU licences recommend, and the name and version that each puts into it.
 _GNU_HEADER = """
@@ -120,8 +123,9 @@ distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """Rows of ``license`` and ``text``: the texts, their opening paragraphs and the one-line notices."""
+    """Rows of ``license`` and ``text``: the texts, their opening paragraphs, one-line notices and tags."""
     rows = {(spdx, part) for spdx, text in TEXTS.items() for part in (text, text.split("\n\n")[0])}
     rows |= {(spdx, notice.format(name)) for spdx, names in _NAMES.items() for name in names for notice in _NOTICES}
+    rows |= {(spdx, _TAG.format(spdx)) for spdx in (*TEXTS, *_NAMES, *_TAG_ONLY)}
     licenses, texts = (F.split(F.lit("\f".join(column)), "\f") for column in zip(*sorted(rows)))
     return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(licenses, texts))).toDF("license", "text")

@@ -21,7 +21,8 @@ from skyledger.operators.shaping import evaluate_once
 from skyledger.sources.workspace import staged
 
 _WORD = r"[\p{L}\p{N}]+"
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+# A line without words ends a paragraph, unless a numbered clause follows, which belongs to the words that introduce it.
+_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n(?![^\p{L}\p{N}]{0,16}\d[.)]\s)"
 _SENTENCE_BREAK = r"[.!?]\s"
 # Templates are broadcast in blocks of this many bigrams, some 30 MB, plus one template. Each block takes a scan.
 _BLOCK_BIGRAMS = 1_000_000

@@ -47,11 +47,16 @@ def test_pruning_loses_no_match(spark, monkeypatch, min_dice, block_bigrams):
 def test_notices_are_found_in_every_form_and_odd_rows_have_none(spark):
     code = "\n".join(" ".join(prose(line, 9)) for line in range(3000))
     commented = "\n".join(f" * {line}" for line in TEXTS["GPL-2.0"].splitlines())
+    spaced_clauses = re.sub(r"\n(?=\d\.)", "\n\n", TEXTS["BSD-3-Clause"]).replace("\n", "\n# ")
     # The copyright holders are made up.
     notices = {
         "MIT License\n\nCopyright (c) 2020 Nobody\n" + TEXTS["MIT"]: ["MIT"],
         f"/*{commented}\n */\n{code}": ["GPL-2.0"],
         TEXTS["BSD-3-Clause"].replace("the copyright holder", "Acme"): ["BSD-3-Clause"],
+        f"{spaced_clauses}\n{code}": ["BSD-3-Clause"],
+        f"// SPDX-License-Identifier: GPL-3.0-or-later\n{code}": ["GPL-3.0"],
+        "# SPDX-License-Identifier: LGPL-2.0": ["LGPL-2.0"],
+        "# SPDX-License-Identifier: Unheard": [],
         f"{code}\nLICENCED UNDER CC-BY-NC 4.0": ["CC-BY-NC-4.0"],
         "(c) Acme. All rights reserved. Released under the MIT licence.": ["LicenseRef-All-Rights-Reserved", "MIT"],
         "They studied at MIT and lost their driving license under the bridge.": [],

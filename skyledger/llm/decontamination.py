@@ -1,18 +1,19 @@
 """Benchmark passages in a corpus, found by one Aho-Corasick automaton in one scan without a shuffle.
 
 Texts and test items are normalised alike: A-Z is lowered, and every other ASCII character that is no letter or digit
-separates words. Each ``window_words`` consecutive words of an item's question or answer are a pattern, and a shorter
-one is a pattern as a whole. Matches are mapped back to offsets in the original text.
+separates words. Each ``window_words`` consecutive words of an item's question or answer are a window, and a shorter
+one is a window as a whole. Matches are mapped back to offsets in the original text.
 
-An automaton takes about ten nodes per byte of benchmark, so it is given at most ``block_bytes`` and one more item. A
-larger benchmark is searched in blocks, one scan each, with the same result.
+The automaton holds each item once, cut into pieces of half a window; overlapping windows would take ten times the
+nodes. Every window contains a whole piece, so the few windows around a match are looked up and none is missed. To
+bound a task's memory, an automaton is given at most ``block_bytes`` and one more item. A larger benchmark is searched
+in blocks, one scan each, with the same result.
 
 Null and blank texts have no words and match nothing, in the corpus and in the benchmark. Texts of any length are
 scanned whole. Every corpus row is judged on its own, repeated or not, whatever its other columns hold. Benchmark
 rows that share an ``item_id`` are one item, and a null id reads as the empty string. An empty benchmark hits nothing.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -44,7 +45,7 @@ class BenchmarkIndex:
         items: DataFrame,
         text_columns: Sequence[str] = ("text",),
         window_words: int = 10,
-        block_bytes: int = 1 << 19,
+        block_bytes: int = 3 << 20,
     ):
         self._window_words = window_words
         context = items.sparkSession.sparkContext
@@ -106,32 +107,47 @@ def _spaced(words: list[bytes]) -> str:
 
 class _Scanner:
     def __init__(self, items: list[tuple[str, bytes]], window_words: int):
-        owners = defaultdict(set)
-        for item_id, text in items:
-            words = text.translate(_NORMAL_BYTES).split()
-            for start in range(max(len(words) - window_words + 1, bool(words))):
-                owners[_spaced(words[start : start + window_words])].add(item_id)
-        self._item_ids = list(owners.values())
-        self._lengths = np.array([pattern.count(" ") - 1 for pattern in owners])
+        self._window_words, self._piece_words = window_words, (window_words + 1) // 2
+        self._owners: dict[bytes, list[str]] = {}
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(owners):
-            self._automaton.add_word(pattern, number)
+        for item_id, text in items:
+            if words := text.translate(_NORMAL_BYTES).split():
+                self._add(item_id, words)
         self._automaton.make_automaton()
 
+    def _add(self, item_id: str, words: list[bytes]) -> None:
+        width = min(self._window_words, len(words))
+        for window in {b" ".join(words[first : first + width]) for first in range(len(words) - width + 1)}:
+            self._owners.setdefault(window, []).append(item_id)
+        step = self._piece_words if width == self._window_words else width
+        for first in range(0, len(words) - step + 1, step):
+            self._automaton.add_word(_spaced(words[first : first + step]), step)
+
+    def _candidates(self, firsts: np.ndarray, ends: np.ndarray, n_words: int) -> Iterator[tuple[int, int]]:
+        """The matches themselves, which may be short items, and the windows whose first whole piece they may be."""
+        yield from zip(firsts.tolist(), ends.tolist())
+        pieces = firsts[ends - firsts == self._piece_words]
+        around = np.unique(np.subtract.outer(pieces, np.arange(self._piece_words)))
+        inside = around[(around >= 0) & (around + self._window_words <= n_words)]
+        yield from zip(inside.tolist(), (inside + self._window_words).tolist())
+
     def overlap(self, text: bytes, earlier: list[dict] | None) -> tuple:
         normal = text.translate(_NORMAL_BYTES)
         words = normal.split()
-        matches = list(self._automaton.iter(_spaced(words))) if self._item_ids else []
+        matches = list(self._automaton.iter(_spaced(words))) if self._owners else []
         if not matches and not earlier:
             return len(words), 0, [], []
         starts, ends = word_offsets(normal)
         spans = [(hit["first_word"], hit["end_word"]) for overlap in earlier or () for hit in overlap["hits"]]
         item_ids = {item_id for overlap in earlier or () for item_id in overlap["item_ids"]}
         if matches:
-            last_spaces, patterns = np.array(matches).T
-            end_words = np.searchsorted(np.cumsum(ends - starts + 1), last_spaces) + 1
-            spans += zip((end_words - self._lengths[patterns]).tolist(), end_words.tolist())
-            item_ids.update(*(self._item_ids[pattern] for pattern in set(patterns.tolist())))
+            last_spaces, lengths = np.array(matches).T
+            end_words, found = np.searchsorted(np.cumsum(ends - starts + 1), last_spaces) + 1, set()
+            for first, end in self._candidates(end_words - lengths, end_words, len(words)):
+                if (window := b" ".join(words[first:end])) in self._owners:
+                    spans.append((first, end))
+                    found.add(window)
+            item_ids.update(*(self._owners[window] for window in found))
         # A byte of the form 10xxxxxx continues a character.
         characters_before = np.append(0, np.cumsum(np.frombuffer(text, np.uint8) >> 6 != 0b10))
         hits = [

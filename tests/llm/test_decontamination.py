@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -65,6 +66,16 @@ def test_odd_rows_with_one_automaton_or_several(spark, block_bytes):
     assert Counter(row.doc_id for row in clean.collect()) == Counter(row[0] for row in expected if not row[2])
 
 
+def test_excerpts_of_every_length_and_alignment(spark):
+    chance = random.Random(0)
+    texts = [prose(length, length) for length in range(1, 24)] + [chance.choices("ab", k=14) for _ in range(8)]
+    excerpts = [words[first:end] for words in texts for end in range(len(words) + 1) for first in range(end)]
+    excerpts += [["before", *words, "after"] for words in excerpts] + [chance.choices("ab", k=40) for _ in range(50)]
+    items, rows = (list(enumerate(map(" ".join, lists))) for lists in (texts, excerpts))
+    marked = BenchmarkIndex(table(spark, items, ITEMS)).mark(table(spark, rows)).select("doc_id", "overlap.*")
+    assert sorted((*row[:3], tuple(row.item_ids)) for row in marked.collect()) == brute_force(rows, items)
+
+
 def test_hits_in_questions_and_answers_point_into_the_original_text(spark):
     items = table(spark, [("q1", "Où est la gare?", "Tout droit.")], "item_id string, question string, answer string")
     text = "\U0001f600 Été -- Où  EST\nla (gare) ... et puis TOUT-droit!"

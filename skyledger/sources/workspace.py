@@ -4,17 +4,20 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.session import session_settings
-from skyledger.sources.filesystem import escape_glob
+from skyledger.sources.filesystem import Folder, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Nothing reads the shuffles behind a written table again, so Spark may free their disk space at once.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# The names of the tables that the innermost result has staged on its way so far.
+_INTERMEDIATES: ContextVar[list[str]] = ContextVar("intermediates")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -41,7 +44,7 @@ def unique_name(purpose: str) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a fresh working folder. It is created by whatever first writes to it."""
-    return f"{shared_root(spark)}/skyledger/{unique_name(purpose)}"
+    return f"{_workspace(spark)}/{unique_name(purpose)}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,11 +55,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, as a Parquet table. That suits many rows, and a join can go by the table's true size."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "staged")
-    with session_settings(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+    return staged_result(rows.sparkSession, lambda: rows)
+
+
+def staged_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, then remove the tables that it staged on the way. Nothing else may read those."""
+    name = unique_name("staged")
+    _INTERMEDIATES.get([]).append(name)
+    return _write_result(spark, compute, f"{_workspace(spark)}/{name}")
+
+
+def resumable_result(spark: SparkSession, compute: Callable[[], DataFrame], folder: str, name: str) -> DataFrame:
+    """Like ``staged_result``, kept in ``folder``. If an earlier run finished a result of that name there, it is reused.
+
+    Every attempt writes a table of its own and names it in a marker at the end, so a broken-off one is never read.
+    """
+    store, marker = Folder(spark, folder), f"{name}.done"
+    if not store.holds(marker):
+        attempt = unique_name(name)
+        _write_result(spark, compute, f"{store.path}/{attempt}")
+        store.create_text(marker, attempt)
+    return spark.read.parquet(escape_glob(f"{store.path}/{store.read_text(marker)}"))
 
 
 @contextmanager
@@ -66,3 +85,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _workspace(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/skyledger"
+
+
+def _write_result(spark: SparkSession, compute: Callable[[], DataFrame], folder: str) -> DataFrame:
+    intermediates: list[str] = []
+    outer = _INTERMEDIATES.set(intermediates)
+    try:
+        rows = compute()
+        with session_settings(spark, _RELEASE_SHUFFLES):
+            rows.write.parquet(folder)
+    finally:
+        _INTERMEDIATES.reset(outer)
+    for name in intermediates:
+        Folder(spark, _workspace(spark)).remove(name)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))

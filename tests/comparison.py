@@ -12,6 +12,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources.filesystem import Folder
+from skyledger.sources.workspace import shared_root
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
@@ -67,6 +70,15 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [execution.physicalPlanDescription() for execution in recent]
 
 
+@contextlib.contextmanager
+def new_staged_tables(spark: SparkSession) -> Iterator[set[str]]:
+    """After the block, the names of the tables that it has left in the working folder."""
+    workspace, left = Folder(spark, f"{shared_root(spark)}/skyledger"), set()
+    before = set(workspace.names())
+    yield left
+    left |= set(workspace.names()) - before
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -6,7 +6,8 @@ attend only to those and, causally, to itself sees exactly what it would see in
 
 Sorting conversations by their turns is that depth-first order, so trees are built in one streaming pass. The sort's
 ranges split an opening that many conversations share over as many tasks as it needs. A conversation that opens like no
-other is a tree by itself, so it skips the sort and its texts are shuffled only once.
+other is a tree by itself, so it skips the sort and its texts are shuffled only once. So are those of a conversation
+that shares nothing but a very common system prompt: every task has enough of them to merge its own.
 """
 
 from collections.abc import Iterator
@@ -23,11 +24,13 @@ from skyledger.llm.chat_template import TURN_END, TURN_START, ChatTokenizer, Enc
 from skyledger.llm.corpus import limit_arrow_batches
 from skyledger.llm.vocabulary import ENGLISH, read_ranks
 from skyledger.llm.words import merge_spans
-from skyledger.operators.shaping import as_lookup
+from skyledger.operators.shaping import as_lookup, shuffle_tasks
 from skyledger.operators.timelines import Timeline, probe, with_running_sums
 from skyledger.sources.workspace import staged
 
 _BATCH_TOKENS = 1 << 18
+# A prompt is very common from this many conversations per task on. Merging task by task repeats it once in as many.
+_CROWD_PER_TASK = 32
 _MARKER_BYTES = len(TURN_START + TURN_END) + 2
 _ORDER = ("is_last", "turn", "role", "text")
 _PART = {"part": pa.int64(), "is_whole": pa.bool_()}
@@ -112,22 +115,50 @@ def _depth_first(turns: DataFrame, part_bytes: int) -> DataFrame:
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
     keyed = turns.select(F.struct("conv_id").alias("key"), F.col("turn").isNull().alias("is_last"), "turn", role, text)
     sized = keyed.withColumn("size", F.octet_length("role") + F.octet_length("text") + _MARKER_BYTES)
-    long_keys, sharing_keys = _long_and_sharing(sized, part_bytes)
+    outlines = _outlines(sized)
+    long_keys = staged(outlines.where(F.col("size") > part_bytes).select("key"))
+    sharing_keys, has_crowds = _sharing_across_tasks(outlines)
     short = sized.join(long_keys, "key", "left_anti")
     alone, sharing = (_as_wholes(short.join(sharing_keys, "key", how)) for how in ("left_anti", "left_semi"))
     parts = _in_parts(sized.join(long_keys, "key", "left_semi"), part_bytes)
     path = F.transform("turns", lambda turn: F.xxhash64(turn.role, turn.text))
     ordered = sharing.unionByName(parts).withColumn("path", path).orderBy("path", "key", "part").drop("path")
-    return ordered.unionByName(alone).select(F.struct("key.conv_id", *_PART).alias("name"), "turns.role", "turns.text")
+    local = alone.withColumn("path", path).sortWithinPartitions("path").drop("path") if has_crowds else alone
+    return ordered.unionByName(local).select(F.struct("key.conv_id", *_PART).alias("name"), "turns.role", "turns.text")
 
 
-def _long_and_sharing(sized: DataFrame, part_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The keys of the conversations beyond ``part_bytes``, and of those that open like another. No text is moved."""
-    first_turn = F.min(F.struct("is_last", "turn", "role", F.xxhash64("role", "text").alias("hash")))
-    outlines = staged(sized.groupBy("key").agg(first_turn["hash"].alias("opening"), F.sum("size").alias("size")))
-    common_openings = outlines.groupBy("opening").count().where(F.col("count") > 1)
-    sharing = outlines.join(as_lookup(common_openings), "opening", "left_semi")
-    return staged(outlines.where(F.col("size") > part_bytes).select("key")), staged(sharing.select("key"))
+def _outlines(sized: DataFrame) -> DataFrame:
+    """Each conversation's ``size`` and three hashes. No text is moved.
+
+    ``opening`` stands for the first turn, ``prompt`` for that and all system turns, and ``question`` for that and the
+    first turn of another role.
+    """
+    content, is_system = F.xxhash64("role", "text"), F.col("role") == "system"
+    turn = F.struct("is_last", "turn", "role", content.alias("hash"))
+    opening = F.min(turn)["hash"]
+    return staged(
+        sized.groupBy("key").agg(
+            F.sum("size").alias("size"),
+            opening.alias("opening"),
+            F.xxhash64(opening, F.bit_xor(F.when(is_system, content))).alias("prompt"),
+            F.xxhash64(opening, F.min(F.when(~is_system, turn))["hash"]).alias("question"),
+        )
+    )
+
+
+def _sharing_across_tasks(outlines: DataFrame) -> tuple[DataFrame, bool]:
+    """The keys of the conversations that need the sort to meet their like, and whether others may share a prompt."""
+
+    def common(rows: DataFrame, column: str, at_least: int) -> DataFrame:
+        return as_lookup(rows.groupBy(column).count().where(F.col("count") >= at_least))
+
+    sharing = staged(outlines.join(common(outlines, "opening", 2), "opening", "left_semi"))
+    crowd = _CROWD_PER_TASK * shuffle_tasks(outlines)
+    if sharing.count() < crowd:
+        return sharing.select("key"), False
+    rare_prompt = sharing.join(common(sharing, "prompt", crowd), "prompt", "left_anti")
+    same_question = sharing.join(common(sharing, "question", 2), "question", "left_semi")
+    return staged(rare_prompt.select("key").union(same_question.select("key"))), True
 
 
 def _as_wholes(sized: DataFrame) -> DataFrame:

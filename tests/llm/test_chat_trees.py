@@ -14,7 +14,9 @@ from skyledger.llm.chat_template import ChatTokenizer, escape, unescape
 from skyledger.llm.chat_trees import build_chat_trees, read_chat_trees
 from skyledger.llm.reports import chat_round_trip
 from skyledger.llm.vocabulary import ENGLISH, read_ranks
+from skyledger.operators.shaping import shuffle_tasks
 from skyledger.session import session_settings
+from tests.comparison import plan_of
 from tests.llm.samples import prose, table, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -123,5 +125,39 @@ def test_lone_sharing_and_long_conversations_side_by_side(spark, broadcast_limit
     assert len(report) == 53 and {row[:5] for row in report} == expected_digests(rows)
 
 
+def chats_under(prompt: str, conv_ids: range) -> list[tuple]:
+    """Conversations that share nothing but their system prompt."""
+    return [
+        (conv_id, turn, role, " ".join(prose((conv_id, turn), 5)) if turn else prompt)
+        for conv_id in conv_ids
+        for turn, role in enumerate(["system", "user", "assistant"])
+    ]
+
+
+def test_very_common_prompts_are_merged_in_each_task_without_a_second_shuffle(spark):
+    rows = chats_under("Be brief.", range(300)) + chats_under("Be kind.", range(300, 600))
+    trees = build_chat_trees(table(spark, rows, TURNS))
+    grown = trees.collect()
+    assert "rangepartitioning" not in plan_of(trees)
+    assert len(grown) <= 2 * shuffle_tasks(trees)
+    assert sum(len(tree.nodes) for tree in grown) == 2 * 600 + len(grown)
+
+
+def test_rarer_openings_still_meet_beside_a_very_common_prompt(spark):
+    rows = chats_under("Be brief.", range(300)) + chats_under("Be kind.", range(300, 320))
+    for conv_id in range(400, 440):
+        second = ("user", "Why?") if conv_id < 420 else ("system", "Today is Monday.")
+        rows += [(conv_id, 0, "system", "Be brief."), (conv_id, 1, *second), (conv_id, 2, "user", f"Tell {conv_id}")]
+    small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1", "spark.sql.shuffle.partitions": "8"}
+    with session_settings(spark, small_tasks):
+        trees = build_chat_trees(table(spark, rows, TURNS))
+        members = [{member.conv_id for member in tree.conversations} for tree in trees.collect()]
+        report = digest_conversations(read_chat_trees(trees)).collect()
+    # Three groups in sorted order are cut at most at the seven borders between tasks. Unsorted, each would be in most.
+    groups = [set(range(first, first + 20)) for first in (300, 400, 420)]
+    assert sum(bool(group & tree) for group in groups for tree in members) <= 3 + 7
+    assert len(report) == 360 and {row[:5] for row in report} == expected_digests(rows)
+
+
 def test_an_empty_table(spark):
     assert chat_round_trip(table(spark, [], TURNS)).collect() == []

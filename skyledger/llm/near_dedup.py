@@ -18,7 +18,7 @@ from skyledger.llm.corpus import limit_arrow_batches
 from skyledger.llm.shingles import Similarity
 from skyledger.operators.components import connected_components
 from skyledger.operators.shaping import as_lookup
-from skyledger.sources.workspace import staged
+from skyledger.sources.workspace import staged, staged_result
 
 _FIRST_LEADERS = 32
 _PREFIX_COLUMNS = ("shingle", "doc_id", "size", "reach")
@@ -36,7 +36,19 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     table gives an empty result.
     """
     limit_arrow_batches(docs.sparkSession)
-    texts = docs.select("doc_id", "text")
+    return staged_result(docs.sparkSession, lambda: _grouped(docs.select("doc_id", "text"), similarity))
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows, with all their columns, of the documents that ``find_near_duplicates`` keeps.
+
+    Rows that share an id are one document, so they stay if any of them is kept.
+    """
+    verdicts = find_near_duplicates(docs, similarity).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    return docs.join(staged(verdicts.where(~F.col("kept")).select("doc_id")), "doc_id", "left_anti")
+
+
+def _grouped(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = staged(_sketched(texts, similarity).drop("text"))
     can_link = F.col("doc_id").isNotNull() & (F.col("size") > 0)
     copies = sketches.where(can_link).groupBy("digest")
@@ -56,15 +68,6 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows, with all their columns, of the documents that ``find_near_duplicates`` keeps.
-
-    Rows that share an id are one document, so they stay if any of them is kept.
-    """
-    verdicts = find_near_duplicates(docs, similarity).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
-    return docs.join(staged(verdicts.where(~F.col("kept")).select("doc_id")), "doc_id", "left_anti")
-
-
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.select("*", similarity.sketch("text").alias("sketch")).select("doc_id", "text", "sketch.*")
 

@@ -6,6 +6,7 @@ columns are called, and every stage turns an empty table into an empty one. Text
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from skyledger.llm.exact_dedup import drop_exact_copies
 from skyledger.llm.near_dedup import drop_near_duplicates
 from skyledger.llm.reports import SOURCE_WEIGHTS
 from skyledger.session import build_session
-from skyledger.sources.workspace import staged
+from skyledger.sources.workspace import resumable_result, staged_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,17 +59,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored as Parquet and read again by the next."""
-    docs = corpus.spread_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, progress_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is stored as Parquet and read again by the next.
+
+    A result is removed once the next is written, so the working folder holds two of them at most. With a
+    ``progress_dir`` all are kept there instead, and a rerun on the same data goes on after the last finished stage.
+    """
+    return _result_of(STAGES, spark, sf_dir, progress_dir)
+
+
+def _result_of(stages: Sequence[tuple], spark: SparkSession, sf_dir: str, progress_dir: str | None) -> DataFrame:
+    if not stages:
+        return corpus.spread_documents(spark, sf_dir)
+    *earlier, (name, stage) = stages
+
+    def compute() -> DataFrame:
+        return stage(spark, _result_of(earlier, spark, sf_dir, progress_dir), sf_dir)
+
+    return resumable_result(spark, compute, progress_dir, name) if progress_dir else staged_result(spark, compute)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data", help="folder with the documents, the labels and the benchmark")
     parser.add_argument("output", help="new folder for the mix")
+    parser.add_argument("--progress", help="folder that keeps each stage's result, so that a rerun can go on from it")
     args = parser.parse_args()
-    run(build_session(), args.data).write.parquet(args.output)
+    run(build_session(), args.data, args.progress).write.parquet(args.output)

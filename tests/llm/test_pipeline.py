@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from skyledger.llm import corpus
 from skyledger.sources.workspace import staged
+from tests.comparison import assert_same_rows, new_staged_tables
 from tests.llm.samples import odd_documents, prose, table, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
@@ -47,5 +48,18 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert max(Counter(row.doc_id for row in mix).values()) == 2
 
 
+def test_a_rerun_goes_on_after_the_last_finished_stage(spark, sample_dir, tmp_path, monkeypatch):
+    with new_staged_tables(spark) as left:
+        in_one_go = corpus_pipeline.run(spark, sample_dir)
+    assert len(left) == 1
+
+    finished, unfinished = corpus_pipeline.STAGES[:3], corpus_pipeline.STAGES[3:]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", finished)
+    corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    not_again = [(name, lambda *_: pytest.fail("a finished stage ran again")) for name, _ in finished]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", not_again + unfinished)
+    assert_same_rows(corpus_pipeline.run(spark, sample_dir, str(tmp_path)), in_one_go)
+
+
 def test_empty_tables_give_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], [])).collect() == []

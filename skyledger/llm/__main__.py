@@ -10,11 +10,13 @@ REPORTS = (
     reports.near_duplicate_groups,
     reports.exact_copies,
     reports.repeated_passages,
+    reports.texts_without_repeats,
     reports.benchmark_contamination,
     reports.quality_scores,
     reports.predicted_languages,
     reports.license_findings,
     reports.source_mix,
+    reports.mix_schedule,
     reports.token_lengths,
     reports.formatted_chats,
 )

@@ -33,10 +33,15 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score")
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the passages that earlier ones hold, and the spans that were cut."""
+    return remove_repeated_passages(corpus.spread_documents(spark, data_dir))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without the passages that earlier ones hold."""
+    """How much of every document repeats earlier ones, and a digest of the rest."""
     remaining_words = F.array_join(F.regexp_extract_all("text", F.lit(corpus.WORD), 0), " ")
-    cut = remove_repeated_passages(corpus.spread_documents(spark, data_dir))
+    cut = texts_without_repeats(spark, data_dir)
     return cut.select("doc_id", "n_words", "n_removed", _sha256(remaining_words).alias("kept_sha256"))
 
 
@@ -56,10 +61,14 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_chat_trees(corpus.conversations(spark, data_dir))
 
 
+def mix_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training mix for a data loader: which words of which documents fill each slot."""
+    return mixing.schedule_blocks(*_sizes_and_targets(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the training mix takes."""
-    sizes = mixing.document_sizes(corpus.spread_documents(spark, data_dir))
-    targets = mixing.source_targets(sizes, mixing.cycled_weights(sizes, SOURCE_WEIGHTS))
+    sizes, targets = _sizes_and_targets(spark, data_dir)
     return mixing.words_taken(sizes, targets, mixing.schedule_blocks(sizes, targets))
 
 
@@ -97,5 +106,10 @@ def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return length_histogram(corpus.spread_documents(spark, data_dir))
 
 
+def _sizes_and_targets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    sizes = mixing.document_sizes(corpus.spread_documents(spark, data_dir))
+    return sizes, mixing.source_targets(sizes, mixing.cycled_weights(sizes, SOURCE_WEIGHTS))
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text, 256)

@@ -1,9 +1,27 @@
-from skyledger.llm import corpus
+from pyspark.sql import functions as F
+
+from skyledger.llm import corpus, reports
 from skyledger.llm.__main__ import main
 from skyledger.llm.chat_trees import read_chat_trees
+from tests.comparison import assert_same_rows
+from tests.llm.samples import prose, table
 
 
 def test_written_chat_trees_can_be_read_back(spark, sample_dir, tmp_path):
     main(["formatted_chats", "--data", sample_dir, "--output", str(tmp_path / "trees")])
     read_back = read_chat_trees(spark.read.parquet(str(tmp_path / "trees")))
     assert sum(len(row.turns) for row in read_back.collect()) == corpus.conversations(spark, sample_dir).count()
+
+
+def test_written_texts_lack_their_repeated_passages(spark, tmp_path):
+    passage = " ".join(prose("passage", 60))
+    table(spark, [(1, passage), (2, f"Before\n{passage} after")]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["texts_without_repeats", "--data", str(tmp_path), "--output", str(tmp_path / "texts")])
+    written = spark.read.parquet(str(tmp_path / "texts"))
+    assert dict(written.select("doc_id", "text").collect()) == {1: passage, 2: "Before\nafter"}
+
+
+def test_the_written_schedule_takes_the_words_that_the_report_counts(spark, sample_dir, tmp_path):
+    main(["mix_schedule", "--data", sample_dir, "--output", str(tmp_path / "schedule")])
+    taken = spark.read.parquet(str(tmp_path / "schedule")).groupBy("key.doc_id").agg(F.sum("n_words"))
+    assert_same_rows(taken, reports.source_mix(spark, sample_dir).where("taken > 0").select("doc_id", "taken"))

@@ -1,7 +1,9 @@
 """Licence notices in documents, recognised by the Dice coefficient of their word bigrams with a template's.
 
-A notice may be a sentence, a line, a paragraph or a whole file, so all of these are compared. Words are runs of letters
-and digits in lower case; spacing, punctuation, comment marks and the spelling of "licence" do not matter.
+A notice may be a sentence, a line, a paragraph or a whole file, so all of these passages are compared. It may also
+begin and end anywhere in a longer text, so each template is compared with every window of as many words as it has.
+Words are runs of letters and digits in lower case; spacing, punctuation, comment marks and the spelling of "licence"
+do not matter.
 
 Two exact bounds leave few templates per passage. With a coefficient of ``d`` or more, the overlap is at least
 ``d / (2 - d)`` of either set. So the sizes can differ by no more than that ratio, and the passage must hold one of any
@@ -26,6 +28,9 @@ _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n(?![^\p{L}\p{N}]{0,16}\d[.)]\s)"
 _SENTENCE_BREAK = r"[.!?]\s"
 # Templates are broadcast in blocks of this many bigrams, some 30 MB, plus one template. Each block takes a scan.
 _BLOCK_BIGRAMS = 1_000_000
+# Matches meet their rivals in cells of this many words, so a text full of notices needs no comparison of all pairs.
+_CELL_WORDS = 64
+_RANK = ("weakness", "distance", "license")
 # Keeps rounding from tightening a bound.
 _SLACK = 1e-9
 
@@ -33,8 +38,10 @@ _SLACK = 1e-9
 def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, min_dice: float = 0.8) -> DataFrame:
     """For each document: ``doc_id``, its best ``license``, that match's ``dice`` and all its ``licenses`` in order.
 
-    ``templates`` has rows of ``license`` and ``text``. Each passage counts for its closest template, if that reaches
-    ``min_dice``. Ties go to the first licence by name. Without a match, as for a null or blank text, ``license`` and
+    ``templates`` has rows of ``license`` and ``text``. Each passage matches its closest template and each window its
+    own, if that reaches ``min_dice``. Where related wordings match in one place, only the strongest match counts: the
+    one with the most shared bigrams, less those that differ. So a licence is not taken for a shorter one that it
+    contains. Ties go to the first licence by name. Without a match, as for a null or blank text, ``license`` and
     ``dice`` are null and the list is empty.
 
     Texts of any length are scanned whole. Rows that agree in id and text are one document, and a null id is an id like
@@ -44,9 +51,11 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, min_dice:
     templates = standard_templates(docs.sparkSession) if templates is None else templates
     texts, known = docs.select(row_key().alias("key"), "text"), _template_sets(templates)
     last_block = known.agg(F.max("block")).first()[0] or 0
-    scans = [_closest(_matches(texts, known.where(F.col("block") == n), min_dice)) for n in range(last_block + 1)]
-    closest = _closest(reduce(DataFrame.union, map(staged, scans))) if last_block else scans[0]
-    every_document = closest.unionByName(texts.select("key"), allowMissingColumns=True)
+    blocks = [known.where(F.col("block") == n) for n in range(last_block + 1)]
+    matches = reduce(DataFrame.union, (staged(_matches(texts, block, min_dice)) for block in blocks))
+    windows, passages = (matches.where(F.col("is_window") == kind).drop("is_window") for kind in (True, False))
+    strongest = _strongest(windows.unionByName(_closest(passages)), known)
+    every_document = strongest.unionByName(texts.select("key"), allowMissingColumns=True)
     found = every_document.groupBy("key").agg(
         F.min("match").alias("best"), F.sort_array(F.collect_set("match.license")).alias("licenses")
     )
@@ -54,27 +63,93 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, min_dice:
 
 
 def _closest(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("key", "passage").agg(F.min("match").alias("match"))
+    return matches.groupBy("key", "start", "end").agg(F.min("match").alias("match"))
+
+
+def _strongest(matches: DataFrame, known: DataFrame) -> DataFrame:
+    """The matches that fit their template best in their place, and that no related licence explains better.
+
+    A rival is related if its template has most of the bigrams of the match's own. Other notices stand side by side.
+    Only a match that counts itself displaces another, so the losers are taken out step by step until none is left.
+    """
+    ranked = matches.select("*", "match.template", F.struct(*(f"match.{name}" for name in _RANK)).alias("rank"))
+    left = staged(_unbeaten(ranked, ranked, F.col("template") == F.col("rival.template")))
+    is_related = 2 * F.size(F.array_intersect("wanted", "rival.wanted")) > F.size("wanted")
+    competes = (F.col("match.license") != F.col("rival.match.license")) & is_related
+    count_before = 0
+    while (count := left.count()) != count_before:
+        worded = left.join(known.select("template", "wanted"), "template")
+        winners = _unbeaten(worded, worded, competes)
+        left, count_before = staged(_unbeaten(worded, winners, competes).drop("wanted")), count
+    return left.select("key", "match")
+
+
+def _unbeaten(matches: DataFrame, others: DataFrame, competes: Column) -> DataFrame:
+    """The matches whose middle lies in no ``rival`` among the others that ``competes`` and has a lesser ``rank``."""
+    cells = F.sequence(F.floor(F.col("start") / _CELL_WORDS), F.floor(F.col("end") / _CELL_WORDS))
+    rivals = others.select(F.struct(*others.columns).alias("rival"), F.explode(cells).alias("cell"))
+    middle = (F.col("start") + F.col("end")) / 2
+    is_near = (F.col("key") == F.col("rival.key")) & (F.floor(middle / _CELL_WORDS) == F.col("cell"))
+    is_covered = (F.col("rival.start") < middle) & (middle < F.col("rival.end"))
+    return matches.join(rivals, is_near & is_covered & (F.col("rival.rank") < F.col("rank")) & competes, "left_anti")
 
 
 def _matches(texts: DataFrame, known: DataFrame, min_dice: float) -> DataFrame:
-    """Every ``passage`` of a text with a ``match`` for each template that it is close enough to; the least is best."""
-    ratio, size = min_dice / (2 - min_dice) - _SLACK, F.size("bigrams")
-    largest = known.agg(F.max(F.size("wanted"))).first()[0] or 0
+    """A ``match`` for each passage and window, from word ``start`` to before ``end``, that is close to a template."""
+    ratio = min_dice / (2 - min_dice) - _SLACK
+    largest, longest = (most or 1 for most in known.agg(F.max(F.size("wanted")), F.max("length")).first())
+    anchors = _anchors(known, ratio)
+    passages = _closest(_scored(_likely_passages(texts, known, anchors, ratio, largest), min_dice))
+    windows = _scored(_likely_windows(texts, known, anchors, ratio, longest), min_dice)
+    return passages.withColumn("is_window", F.lit(False)).union(windows.withColumn("is_window", F.lit(True)))
+
+
+def _scored(candidates: DataFrame, min_dice: float) -> DataFrame:
+    """The candidates whose ``bigrams`` are close enough to the ``wanted`` ones; the least ``match`` is closest."""
+    counted = evaluate_once(candidates, "shared", F.size(F.array_intersect("bigrams", "wanted")))
+    shared, total = F.col("shared"), F.size("bigrams") + F.size("wanted")
+    dice, differing = 2 * shared / total, total - 2 * shared
+    match = F.struct((-dice).alias("distance"), "license", (differing - shared).alias("weakness"), "template")
+    return counted.where(dice >= min_dice).select("key", "start", "end", match.alias("match"))
+
+
+def _likely_passages(texts: DataFrame, known: DataFrame, anchors: DataFrame, ratio: float, largest: int) -> DataFrame:
+    """Each passage with the templates that the two bounds leave for it."""
+    size = F.size("bigrams")
     passages = evaluate_once(_passages(texts), "bigrams", _bigrams(F.col("words"))).where(size * ratio <= largest)
     within_bounds = (size >= F.col("wanted_size") * ratio) & (size * ratio <= F.col("wanted_size"))
-    probes = passages.withColumn("bigram", F.explode("bigrams"))
-    candidates = probes.join(F.broadcast(_anchors(known, ratio)), "bigram").where(within_bounds)
-    dice = 2 * F.size(F.array_intersect("bigrams", "wanted")) / (size + F.col("wanted_size"))
-    close = candidates.join(F.broadcast(known), "template").where(dice >= min_dice)
-    return close.select("key", "passage", F.struct((-dice).alias("distance"), "license").alias("match"))
+    probes = passages.withColumn("end", F.col("start") + F.size("words")).withColumn("bigram", F.explode("bigrams"))
+    return probes.join(F.broadcast(anchors), "bigram").where(within_bounds).join(F.broadcast(known), "template")
+
+
+def _likely_windows(texts: DataFrame, known: DataFrame, anchors: DataFrame, ratio: float, longest: int) -> DataFrame:
+    """Each template with its windows in the stretches of text that hold an anchor and enough of its bigrams.
+
+    Stretches overlap by half and are twice the ``longest`` template, so a window is whole in the one where it begins.
+    """
+    split = evaluate_once(texts, "words", _words(_normal_text())).where(F.size("words") > 1)
+    paired = evaluate_once(split, "in_order", _bigrams_in_order(F.col("words")))
+    cut = paired.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("in_order") - 1, F.lit(longest))))
+    stretches = evaluate_once(cut, "stretch", F.slice("in_order", F.col("offset") + 1, 2 * longest))
+    probes = stretches.select("key", "offset", "stretch", F.explode(F.array_distinct("stretch")).alias("bigram"))
+    anchored = known.join(anchors.groupBy("template").agg(F.collect_list("bigram").alias("anchors")), "template")
+    hits = probes.join(F.broadcast(anchors), "bigram").join(F.broadcast(anchored), "template")
+    last_shift = F.least(F.size("stretch") - F.col("length"), F.lit(longest - 1))
+    holds_enough = F.size(F.array_intersect("stretch", "wanted")) >= F.col("wanted_size") * ratio
+    is_first_hit = F.col("bigram").eqNullSafe(F.array_min(F.array_intersect("stretch", "anchors")))
+    promising = hits.where((last_shift >= 0) & holds_enough & is_first_hit)
+    windows = promising.withColumn("shift", F.explode(F.sequence(F.lit(0), last_shift)))
+    start = F.col("offset") + F.col("shift")
+    placed = windows.withColumns({"start": start, "end": start + F.col("length") + 1})
+    return evaluate_once(placed, "bigrams", F.array_distinct(F.slice("stretch", F.col("shift") + 1, F.col("length"))))
 
 
 def _template_sets(templates: DataFrame) -> DataFrame:
-    """Each template's ``license``, its ``wanted`` bigrams and the ``block`` in which it is broadcast."""
+    """Each template's ``license``, its ``wanted`` bigrams, its ``length`` in bigrams and its broadcast ``block``."""
     named = templates.select("license", "text").dropna().distinct()
     split = evaluate_once(named.withColumn("template", F.xxhash64("license", "text")), "words", _words(_normal_text()))
-    sets = split.select("template", "license", _bigrams(F.col("words")).alias("wanted"))
+    length = F.greatest(F.size("words") - 1, F.lit(0)).alias("length")
+    sets = split.select("template", "license", _bigrams(F.col("words")).alias("wanted"), length)
     counted = with_totals_before(sets, {"before": F.size("wanted")}, [], F.shiftright("template", 56), ["template"])
     return staged(counted.withColumn("block", F.floor(F.col("before") / _BLOCK_BIGRAMS)))
 
@@ -89,7 +164,7 @@ def _anchors(known: DataFrame, ratio: float) -> DataFrame:
 
 
 def _passages(texts: DataFrame) -> DataFrame:
-    """The ``words`` of every sentence, and of every line, paragraph and text that has several parts."""
+    """The ``start`` and ``words`` of every sentence, and of every line, paragraph and text that has several parts."""
 
     def sentences_of(line: Column) -> Column:
         return F.transform(F.split(line, _SENTENCE_BREAK), _words)
@@ -97,17 +172,27 @@ def _passages(texts: DataFrame) -> DataFrame:
     def lines_of(paragraph: Column) -> Column:
         return F.transform(F.split(paragraph, "\n"), sentences_of)
 
-    def compound(wholes: Column, depth: int) -> Column:
-        wholes = F.filter(wholes, lambda parts: F.size(parts) > 1)
+    def level(wholes: Column, depth: int) -> Column:
+        words = wholes
         for _ in range(depth):
-            wholes = F.transform(wholes, F.flatten)
-        return wholes
+            words = F.transform(words, F.flatten)
+        parts = F.transform(wholes, lambda whole: F.size(whole))
+        passages = F.arrays_zip(_starts(words).alias("start"), words.alias("words"), parts.alias("parts"))
+        return F.filter(passages, lambda passage: passage.parts > 1)
 
     nested = evaluate_once(texts, "paragraphs", F.transform(F.split(_normal_text(), _PARAGRAPH_BREAK), lines_of))
     paragraphs = F.col("paragraphs")
     lines = F.flatten(paragraphs)
-    levels = F.concat(F.flatten(lines), compound(lines, 1), compound(paragraphs, 2), compound(F.array(paragraphs), 3))
-    return nested.select("key", F.posexplode(levels).alias("passage", "words"))
+    levels = F.concat(level(F.flatten(lines), 0), level(lines, 1), level(paragraphs, 2), level(F.array(paragraphs), 3))
+    return nested.select("key", F.inline(levels)).drop("parts")
+
+
+def _starts(passages: Column) -> Column:
+    """The number of words before each passage. Appending to a running list instead would take quadratic time."""
+    all_but_last = F.slice(passages, 1, F.size(passages) - 1)
+    countdowns = F.flatten(F.transform(all_but_last, lambda words: F.sequence(F.size(words), F.lit(0))))
+    zeros = F.array_compact(F.transform(countdowns, lambda left, index: F.when(left == 0, index)))
+    return F.concat(F.array(F.lit(0)), F.transform(zeros, lambda index, zeros_before: index - zeros_before))
 
 
 def _normal_text() -> Column:
@@ -120,6 +205,10 @@ def _words(text: Column) -> Column:
 
 
 def _bigrams(words: Column) -> Column:
+    return F.array_distinct(_bigrams_in_order(words))
+
+
+def _bigrams_in_order(words: Column) -> Column:
     pairs = F.greatest(F.size(words) - 1, F.lit(0))
     firsts, seconds = F.slice(words, 1, pairs), F.slice(words, 2, pairs)
-    return F.array_distinct(F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second)))
+    return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))

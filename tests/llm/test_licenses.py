@@ -1,9 +1,12 @@
 import random
 import re
+import textwrap
 from collections import Counter
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.llm import corpus, licenses, reports
 from skyledger.llm.license_templates import TEXTS
@@ -13,15 +16,47 @@ from tests.llm.samples import odd_documents, prose, table, with_clashing_columns
 TEMPLATES = "license string, text string"
 
 
+class Match(NamedTuple):
+    distance: float
+    name: str
+    weakness: int
+    template: int
+    start: int
+    end: int
+
+
 def brute_force(text: str, templates: list[tuple], min_dice: float) -> tuple:
-    def bigrams(passage: str) -> set:
-        return set(pairwise(re.findall(r"\w+", passage)))
-
-    closest, wanted = [], [(name, bigrams(wording)) for name, wording in templates]
-    for passage in [text, *text.split("\n\n"), *text.split("\n"), *re.split(r"\n|\. ", text)]:
-        own = bigrams(passage)
-        scores = [(-2 * len(own & other) / (len(own) + len(other)), name) for name, other in wanted]
-        closest += [min(scores)] * (-min(scores)[0] >= min_dice)
+    words = re.findall(r"\w+", text)
+    wanted = {template: set(pairwise(wording.split())) for _, wording, template in templates}
+
+    def score(name: str, template: int, start: int, end: int) -> Match:
+        own, other = set(pairwise(words[start:end])), wanted[template]
+        shared = len(own & other)
+        return Match(-2 * shared / (len(own) + len(other)), name, len(own ^ other) - shared, template, start, end)
+
+    def rank(match: Match) -> tuple:
+        return match.weakness, match.distance, match.name
+
+    def beats(rival: Match, match: Match) -> bool:
+        return rank(rival) < rank(match) and rival.start < (match.start + match.end) / 2 < rival.end
+
+    def is_related(rival: Match, match: Match) -> bool:
+        own = wanted[match.template]
+        return rival.name != match.name and len(own & wanted[rival.template]) > len(own) / 2
+
+    scores = []
+    for passages in [[text], text.split("\n\n"), text.split("\n"), re.split(r"\n|\. ", text)]:
+        for span in pairwise(accumulate((len(re.findall(r"\w+", passage)) for passage in passages), initial=0)):
+            scores.append(min(score(name, template, *span) for name, _, template in templates))
+    for name, wording, template in templates:
+        length = len(wording.split())
+        scores += [score(name, template, start, start + length) for start in range(len(words) - length + 1)]
+    close = [match for match in scores if -match.distance >= min_dice]
+    aligned = [one for one in close if not any(rival.template == one.template and beats(rival, one) for rival in close)]
+    kept = []
+    for one in sorted(aligned, key=rank):
+        kept += [one] * (not any(beats(rival, one) and is_related(rival, one) for rival in kept))
+    closest = [one[:2] for one in kept]
     if not closest:
         return None, None, []
     return min(closest)[1], -min(closest)[0], sorted({name for _, name in closest})
@@ -39,7 +74,8 @@ def test_pruning_loses_no_match(spark, monkeypatch, min_dice, block_bigrams):
     rows = [(number, babble(chance.randint(1, 40), [" "] * 20 + [". ", "\n", "\n\n"])) for number in range(400)]
     unusable = [(None, "a b"), ("x", None), ("y", "a")]
     found = scan_licenses(table(spark, rows), table(spark, templates + unusable, TEMPLATES), min_dice)
-    expected = [(doc_id, *brute_force(text, templates, min_dice)) for doc_id, text in rows]
+    identified = table(spark, templates, TEMPLATES).select("*", F.xxhash64("license", "text")).collect()
+    expected = [(doc_id, *brute_force(text, identified, min_dice)) for doc_id, text in rows]
     assert sorted(found.collect()) == expected
     assert 20 < sum(row[1] is not None for row in expected) < len(rows)
 
@@ -67,6 +103,39 @@ def test_notices_are_found_in_every_form_and_odd_rows_have_none(spark):
     assert Counter((row.doc_id, tuple(row.licenses)) for row in found) == expected
 
 
+def buried(notice: str, lines_before: int = 200) -> str:
+    """The notice, wrapped anew, amid made-up prose and without a blank line."""
+    lines = [" ".join(prose(line, 9)) for line in range(400)]
+    return "\n".join(lines[:lines_before] + textwrap.wrap(" ".join(notice.split()), 60) + lines[lines_before:])
+
+
+def test_wrapped_licences_are_found_anywhere_in_a_long_document(spark):
+    cases = [(name, lines_before) for name in TEXTS for lines_before in (0, 11, 24, 200, 400)]
+    rows = [(doc_id, buried(TEXTS[name], lines_before)) for doc_id, (name, lines_before) in enumerate(cases)]
+    expected = [(doc_id, name, 1.0, [name]) for doc_id, (name, _) in enumerate(cases)]
+    assert sorted(scan_licenses(table(spark, rows)).collect()) == expected
+
+
+def test_edited_and_adjoining_licences_in_a_long_document_are_told_apart(spark):
+    two, three = (re.sub(r"\n\d\.", "\n *", TEXTS[f"BSD-{clauses}-Clause"]) for clauses in (2, 3))
+    # The copyright holder is made up.
+    reserved = "Copyright the Friends of the Acme Society. All rights reserved."
+    notices = {
+        two: ["BSD-2-Clause"],
+        three.replace("the copyright holder", "Acme"): ["BSD-3-Clause"],
+        reserved + two: ["BSD-2-Clause", "LicenseRef-All-Rights-Reserved"],
+        two + three: ["BSD-2-Clause", "BSD-3-Clause"],
+        TEXTS["MIT"] + TEXTS["ISC"]: ["ISC", "MIT"],
+        "Licensed under the GNU General Public License, version 2." + TEXTS["GPL-3.0"]: ["GPL-2.0", "GPL-3.0"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "Licensed under the Apache License, Version 2.0. " * 3000: ["Apache-2.0"],
+        "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "SPDX-License-Identifier: Unheard": [],
+    }
+    found = scan_licenses(table(spark, list(enumerate(map(buried, notices))))).collect()
+    assert [row.licenses for row in sorted(found)] == list(notices.values())
+
+
 def test_the_sample_corpus_has_a_finding_wherever_it_speaks_of_rights(spark, sample_dir):
     found = reports.license_findings(spark, sample_dir).join(corpus.documents(spark, sample_dir), "doc_id").collect()
     mentions = {row.doc_id for row in found if re.search("license|rights reserved", row.text, re.IGNORECASE)}

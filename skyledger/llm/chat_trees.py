@@ -16,7 +16,8 @@ from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
@@ -33,8 +34,8 @@ _BATCH_TOKENS = 1 << 18
 _CROWD_PER_TASK = 32
 _MARKER_BYTES = len(TURN_START + TURN_END) + 2
 _ORDER = ("is_last", "turn", "role", "text")
-_PART = {"part": pa.int64(), "is_whole": pa.bool_()}
-_INTERVAL = {"start": pa.int32(), "end": pa.int32()}
+_PART = {"part": pa.int64(), "is_whole": pa.bool_(), "previous_part": pa.int64(), "token_offset": pa.int64()}
+_INTERVAL = {"start": pa.int64(), "end": pa.int64()}
 _NODE = pa.struct({**_INTERVAL, "ancestors": pa.list_(pa.struct(_INTERVAL)), "n_conversations": pa.int32()})
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 
@@ -54,12 +55,15 @@ def build_chat_trees(
     * ``token_ids``, ``position_ids`` and ``loss_mask``, of equal length;
     * ``nodes``, one per turn: its tokens from ``start`` to before ``end``, the intervals of its ``ancestors``, and the
       ``n_conversations`` that hold it, by which its loss can be weighted;
-    * ``conversations``: each ``conv_id`` and ``part``, whether that ``is_whole``, and the index of its ``last_node``.
+    * ``conversations``: each ``conv_id`` and ``part``, whether that ``is_whole``, its ``previous_part`` if any, the
+      ``token_offset`` at which it begins in the conversation, and the index of its ``last_node``.
 
     A tree ends before it would exceed ``max_tokens`` or ``max_conversations``, and the next repeats the shared turns.
     Where trees end also depends on the partitioning; what is read back does not. A conversation that is longer than
     ``max_tokens`` is a tree of its own. One that even exceeds ``part_bytes`` continues, from the next turn on, in
-    further parts with rising numbers. Each is a sequence of its own, so no task has to hold a whole conversation.
+    further parts with rising numbers. Each is a tree of its own, so no task has to hold a whole conversation. Its
+    positions go on from ``token_offset``, and its ancestors start at ``-token_offset``: the negative indices stand for
+    the conversation's tokens before this tree, which are found by following ``previous_part``.
 
     Rows are ordered by ``turn``, null last, and ties by role and text; a conversation whose first turn only the text
     decides may be left unmerged. A null role or text is empty, a repeated row is a further turn, and a null ``conv_id``
@@ -68,7 +72,7 @@ def build_chat_trees(
     limit_arrow_batches(turns.sparkSession)
     ranks = turns.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
     member = pa.struct({"conv_id": to_arrow_type(turns.schema["conv_id"].dataType), **_PART, "last_node": pa.int32()})
-    fields = {"token_ids": pa.int32(), "position_ids": pa.int32(), "loss_mask": pa.bool_(), "nodes": _NODE}
+    fields = {"token_ids": pa.int32(), "position_ids": pa.int64(), "loss_mask": pa.bool_(), "nodes": _NODE}
     schema = pa.schema({name: pa.list_(element) for name, element in {**fields, "conversations": member}.items()})
 
     def grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,14 +85,14 @@ def build_chat_trees(
                 rows, tokens = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return _depth_first(turns, part_bytes).mapInArrow(grow_trees, from_arrow_schema(schema))
+    return _depth_first(turns, part_bytes, ranks).mapInArrow(grow_trees, from_arrow_schema(schema))
 
 
 def read_chat_trees(trees: DataFrame, vocabulary: str = ENGLISH) -> DataFrame:
-    """Decode each conversation, or each part of one, from the tokens that its last turn attends to.
+    """Decode each conversation, or each part of one, from the tokens of its tree that its last turn attends to.
 
-    Returns ``conv_id``, ``part``, ``is_whole``, the ``formatted`` text, the original ``turns`` and the unescaped
-    ``loss_text`` under the mask.
+    Returns ``conv_id``, ``part``, ``is_whole``, ``previous_part``, ``token_offset``, the ``formatted`` text, the
+    original ``turns`` and the unescaped ``loss_text`` under the mask.
     """
     limit_arrow_batches(trees.sparkSession)
     ranks = trees.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
@@ -110,7 +114,7 @@ def read_chat_trees(trees: DataFrame, vocabulary: str = ENGLISH) -> DataFrame:
     return needed.mapInArrow(decode_trees, from_arrow_schema(schema))
 
 
-def _depth_first(turns: DataFrame, part_bytes: int) -> DataFrame:
+def _depth_first(turns: DataFrame, part_bytes: int, ranks: Broadcast) -> DataFrame:
     """One row per conversation or part, next to those with which it shares the most opening turns."""
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
     keyed = turns.select(F.struct("conv_id").alias("key"), F.col("turn").isNull().alias("is_last"), "turn", role, text)
@@ -120,11 +124,13 @@ def _depth_first(turns: DataFrame, part_bytes: int) -> DataFrame:
     sharing_keys, has_crowds = _sharing_across_tasks(outlines)
     short = sized.join(long_keys, "key", "left_anti")
     alone, sharing = (_as_wholes(short.join(sharing_keys, "key", how)) for how in ("left_anti", "left_semi"))
-    parts = _in_parts(sized.join(long_keys, "key", "left_semi"), part_bytes)
+    parts = _linked(_in_parts(sized.join(long_keys, "key", "left_semi"), part_bytes), ranks)
+    first, further = parts.where(F.col("part") == 0), parts.where(F.col("part") > 0)
     path = F.transform("turns", lambda turn: F.xxhash64(turn.role, turn.text))
-    ordered = sharing.unionByName(parts).withColumn("path", path).orderBy("path", "key", "part").drop("path")
+    ordered = sharing.unionByName(first).withColumn("path", path).orderBy("path", "key", "part").drop("path")
     local = alone.withColumn("path", path).sortWithinPartitions("path").drop("path") if has_crowds else alone
-    return ordered.unionByName(local).select(F.struct("key.conv_id", *_PART).alias("name"), "turns.role", "turns.text")
+    everything = ordered.unionByName(local).unionByName(further)
+    return everything.select(F.struct("key.conv_id", *_PART).alias("name"), "turns.role", "turns.text")
 
 
 def _outlines(sized: DataFrame) -> DataFrame:
@@ -164,7 +170,9 @@ def _sharing_across_tasks(outlines: DataFrame) -> tuple[DataFrame, bool]:
 def _as_wholes(sized: DataFrame) -> DataFrame:
     # Lists do not shrink before the shuffle, so collecting them there as well would only sort the texts twice.
     gathered = sized.repartition("key").groupBy("key")
-    return gathered.agg(F.lit(0).cast("long").alias("part"), F.lit(True).alias("is_whole"), _in_order())
+    zero, none = F.lit(0).cast("long"), F.lit(None).cast("long")
+    only_part = {"part": zero, "is_whole": F.lit(True), "previous_part": none, "token_offset": zero}
+    return gathered.agg(_in_order()).withColumns(only_part)
 
 
 def _in_parts(sized: DataFrame, part_bytes: int) -> DataFrame:
@@ -175,6 +183,23 @@ def _in_parts(sized: DataFrame, part_bytes: int) -> DataFrame:
     return with_running_sums(sized, timeline, ["size"]).groupBy("key", part).agg(is_whole, _in_order())
 
 
+def _linked(parts: DataFrame, ranks: Broadcast) -> DataFrame:
+    """Add each part's ``previous_part`` and ``token_offset``. Only one count per part meets in the window."""
+
+    @F.arrow_udf("long")
+    def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = ChatTokenizer(ranks.value).encode
+        for batch in batches:
+            counts = [sum(len(encode(turn["role"], turn["text"]).token_ids) for turn in part.as_py()) for part in batch]
+            yield pa.array(counts, pa.int64())
+
+    counted = staged(parts.withColumn("tokens", count_tokens("turns")))
+    in_order = Window.partitionBy("key").orderBy("part")
+    previous, offset = F.lag("part").over(in_order), F.sum("tokens").over(in_order) - F.col("tokens")
+    links = counted.select("key", "part", previous.alias("previous_part"), offset.alias("token_offset"))
+    return counted.drop("tokens").join(as_lookup(links), ["key", "part"])
+
+
 def _in_order() -> Column:
     return F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns")
 
@@ -188,12 +213,16 @@ def _each_conversation(batches: Iterator[pa.RecordBatch]) -> Iterator[Conversati
 class _Tree:
     """A tree that grows along its latest branch, as it does when conversations come in depth-first order."""
 
-    def __init__(self):
+    def __init__(self, token_offset: int = 0):
         self.token_ids, self.position_ids, self.loss_mask, self.nodes, self.conversations = [], [], [], [], []
         self._turns: list[Turn] = []
         self._branch: list[int] = []
+        self._earlier_parts = [(-token_offset, 0)] if token_offset else []
 
-    def shared_turns(self, turns: list[Turn]) -> int:
+    def shared_turns(self, turns: list[Turn], token_offset: int) -> int:
+        """Nothing is shared after a cut, where equal turns may have different pasts."""
+        if token_offset or self._earlier_parts:
+            return 0
         return len(list(takewhile(lambda pair: pair[0] == pair[1], zip(self._turns, turns))))
 
     def add(self, name: dict, turns: list[Turn], unshared: list[EncodedTurn]) -> None:
@@ -206,7 +235,8 @@ class _Tree:
 
     def _extend_branch(self, turn: EncodedTurn) -> None:
         parent = self.nodes[self._branch[-1]] if self._branch else None
-        ancestors = merge_spans([*parent["ancestors"], (parent["start"], parent["end"])]) if parent else []
+        spans = [*parent["ancestors"], (parent["start"], parent["end"])] if parent else self._earlier_parts
+        ancestors = merge_spans(spans)
         position, start = sum(end - start for start, end in ancestors), len(self.token_ids)
         self.token_ids += turn.token_ids
         self.loss_mask += turn.loss_mask
@@ -220,12 +250,14 @@ def _trees(
 ) -> Iterator[_Tree]:
     tree = _Tree()
     for name, turns in conversations:
-        shared = tree.shared_turns(turns)
+        shared = tree.shared_turns(turns, name["token_offset"])
         unshared = [tokenizer.encode(*turn) for turn in turns[shared:]]
         size = len(tree.token_ids) + sum(len(turn.token_ids) for turn in unshared)
-        if tree.conversations and (not shared or size > max_tokens or len(tree.conversations) == max_conversations):
-            yield tree
-            tree, unshared = _Tree(), [tokenizer.encode(*turn) for turn in turns[:shared]] + unshared
+        if not shared or size > max_tokens or len(tree.conversations) == max_conversations:
+            if tree.conversations:
+                yield tree
+            tree = _Tree(name["token_offset"])
+            unshared = [tokenizer.encode(*turn) for turn in turns[:shared]] + unshared
         tree.add(name, turns, unshared)
     if tree.conversations:
         yield tree
@@ -235,7 +267,7 @@ def _decode(tokenizer: ChatTokenizer, token_ids, loss_mask, nodes, conversations
     token_ids, loss_mask = token_ids.values.to_numpy(), loss_mask.values.to_numpy(zero_copy_only=False)
     for member in conversations.as_py():
         last = nodes[member["last_node"]].as_py()
-        seen = np.concatenate([np.arange(part["start"], part["end"]) for part in [*last["ancestors"], last]])
+        seen = np.concatenate([np.arange(max(part["start"], 0), part["end"]) for part in [*last["ancestors"], last]])
         tokens = token_ids[seen].tolist()
         learned = np.flatnonzero(np.diff(loss_mask[seen], prepend=False, append=False)).reshape(-1, 2)
         formatted = tokenizer.decode(tokens)

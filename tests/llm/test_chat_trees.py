@@ -78,6 +78,35 @@ def test_a_conversation_with_most_of_the_rows_is_formatted_in_bounded_parts(spar
     assert {row[:5] for row in digest_conversations(read_chat_trees(trees)).collect()} == expected_digests(rows)
 
 
+def test_positions_and_ancestors_continue_across_parts(spark):
+    # The same turns follow different prompts, and one is so long that part numbers are skipped.
+    texts = ["Go on. " * (400 if turn == 9 else 10) for turn in range(30)]
+    rows = [(3, 0, "system", "Be brief."), (3, 1, "user", "Hi")]
+    for conv_id, prompt in [(1, "Be brief."), (None, "Be witty.")]:
+        rows.append((conv_id, 0, "system", prompt))
+        rows += [(conv_id, turn, ["assistant", "user"][turn % 2], text) for turn, text in enumerate(texts, 1)]
+    trees = build_chat_trees(table(spark, rows, TURNS), part_bytes=500).collect()
+    parts = {(member.conv_id, member.part): (tree, member) for tree in trees for member in tree.conversations}
+
+    def attended(conv_id: int | None, part: int) -> list[tuple]:
+        tree, member = parts[conv_id, part]
+        last = tree.nodes[member.last_node]
+        seen = [index for span in [*last.ancestors, last] for index in range(span.start, span.end)]
+        earlier = attended(conv_id, member.previous_part) if seen[0] < 0 else []
+        own = list(zip(tree.position_ids, tree.token_ids))
+        return [earlier[index] if index < 0 else own[index] for index in seen]
+
+    tokenizer = ChatTokenizer(read_ranks(ENGLISH))
+    for conv_id, turns in in_order(rows).items():
+        tokens = [token for turn in turns for token in tokenizer.encode(*turn).token_ids]
+        assert attended(conv_id, max(part for owner, part in parts if owner == conv_id)) == list(enumerate(tokens))
+    assert len(parts) > 10
+    for tree, member in parts.values():
+        assert member.token_offset == tree.position_ids[0] and (member.previous_part is None) == (member.part == 0)
+        for node in tree.nodes:
+            assert tree.position_ids[node.start] == sum(span.end - span.start for span in node.ancestors)
+
+
 def test_the_template(spark):
     trees = build_chat_trees(table(spark, [(1, 0, "user", "Hi <|x"), (1, 1, "assistant", "Hello")], TURNS))
     formatted = "<|im_start|>user\nHi <\\|x<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n"

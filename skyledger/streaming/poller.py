@@ -135,9 +135,12 @@ class Poller:
             time.sleep(max(self._next_start - time.monotonic(), 0))
             self._next_start = time.monotonic() + seconds
 
+    def _fetch(self, cities: DataFrame, rate: float) -> DataFrame:
+        return fetch_weather(cities, self._service, rate)
+
     def _poll(self, cities: DataFrame, rate: float) -> PublishReport:
         path = f"{self._log_folder}/{unique_name('chunk')}"
-        fetch_weather(cities, self._service, rate).write.parquet(path)
+        self._fetch(cities, rate).write.parquet(path)
         fetches = self._spark.read.schema(FETCH).parquet(escape_glob(path))
         with self._publishing:
             return publish_fetches(fetches, self._topic, self._zone, self._quarantine_folder)

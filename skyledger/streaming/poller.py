@@ -102,7 +102,7 @@ class Poller:
 
     def sweep(self) -> PublishReport:
         """Ask for every city once and publish the answers."""
-        listed = with_place(request_urls(self._cities).drop("url"), ["city_id"])
+        listed = self._numbered_cities()
         count = listed.count()
         rate = self._requests_per_second or max(count / SWEEP_SECONDS, MIN_REQUESTS_PER_SECOND)
         size = math.ceil(rate * self._chunk_seconds)
@@ -129,6 +129,10 @@ class Poller:
         """The responses of all sweeps so far."""
         return self._spark.read.schema(FETCH).parquet(escape_glob(self._log_folder), recursiveFileLookup=True)
 
+    def _numbered_cities(self) -> DataFrame:
+        """The cities of one sweep, each with the ``place`` that decides its chunk."""
+        return with_place(request_urls(self._cities).drop("url"), ["city_id"])
+
     def _await_turn(self, seconds: float) -> None:
         """Wait until the previous chunk has had its time, and claim the next ``seconds``."""
         with self._pacing:

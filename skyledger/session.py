@@ -21,6 +21,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with these SQL settings on top of the given one's, for lazy results that must keep them.
+
+    It shares the cluster, the catalog's tables and the cache, but no temporary views or functions.
+    """
+    derived = spark.newSession()
+    initial = derived.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(key) != value:
+            derived.conf.set(key, value)
+    return derived
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and restore the earlier ones after it.

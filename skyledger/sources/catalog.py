@@ -14,7 +14,7 @@ from skyledger.operators.latest import DEFAULT_ROW_CAP, newest_rows, top_rows
 from skyledger.schemas import ARCHIVE_COLUMNS, ARCHIVE_ROW
 from skyledger.sources.filesystem import Folder, some_file_names
 from skyledger.sources.part_files import DEFAULT_FILE_CAP, PartFiles
-from skyledger.sources.tables import empty_table, stored_readings
+from skyledger.sources.tables import empty_table, scan_stored_readings
 from skyledger.sources.workspace import shared_root, unique_name
 
 DEFAULT_DATABASE = "weather"
@@ -119,7 +119,7 @@ def temporary_table(rows: DataFrame) -> Iterator[str]:
 
 def stored_readings_table(spark: SparkSession, data_dir: str) -> AbstractContextManager[str]:
     """A data folder's archive under a table name. A view only shows file metadata if it selects it."""
-    return temporary_table(stored_readings(spark, data_dir).select("*", "_metadata"))
+    return temporary_table(scan_stored_readings(spark, data_dir).select("*", "_metadata"))
 
 
 def read_archive_table(spark: SparkSession, table: str, row_cap: int | None = None) -> DataFrame:

@@ -63,6 +63,11 @@ class Folder:
             if not entry.getPath().getName().startswith(("_", ".")):
                 yield entry.getLen()
 
+    def total_bytes(self) -> int:
+        """The size of everything at this path, which may also be one file or a pattern; 0 if there is nothing."""
+        matches = self._fs.globStatus(self._root) or []
+        return sum(self._fs.getContentSummary(match.getPath()).getLength() for match in matches)
+
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

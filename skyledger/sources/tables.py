@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.sources.filesystem import Folder
+from skyledger.sources.task_sizes import sized_session
 
 # Spark gives a scan task at least this much of a file, although a tenth of it is already worth a task of JSON parsing.
 _SCAN_TASK_BYTES = 4 << 20
@@ -37,7 +38,15 @@ def spread_if_small(rows: DataFrame, path: str, key: str, task_bytes: int = _SCA
 
 
 def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive table: one row per archived message, unfiltered and without a key."""
+    """The archive table: one row per archived message, unfiltered and without a key.
+
+    The rows belong to a ``sized_session``, so whatever is computed from them runs in small tasks.
+    """
+    return scan_stored_readings(sized_session(spark, table_path(data_dir, "stored_readings")), data_dir)
+
+
+def scan_stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive table in this very session, with the task sizes that it sets."""
     return spark.read.schema(schemas.ARCHIVE_ROW).parquet(table_path(data_dir, "stored_readings"))
 
 

@@ -70,6 +70,22 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [execution.physicalPlanDescription() for execution in recent]
 
 
+@contextlib.contextmanager
+def recorded_task_counts(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the number of tasks in each stage that ran inside it."""
+    tracker, counts = spark.sparkContext.statusTracker(), []
+
+    def job_ids() -> list[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return tracker.getJobIdsForGroup()
+
+    before = max(job_ids(), default=-1)
+    yield counts
+    stages = {stage for job in job_ids() if job > before for stage in tracker.getJobInfo(job).stageIds}
+    found = filter(None, map(tracker.getStageInfo, sorted(stages)))
+    counts += [stage.numCompletedTasks for stage in found if stage.numCompletedTasks]
+
+
 @contextlib.contextmanager
 def new_staged_tables(spark: SparkSession) -> Iterator[set[str]]:
     """After the block, the names of the tables that it has left in the working folder."""

@@ -73,3 +73,7 @@ def test_a_large_archive_still_meets_other_tables_views_and_streams(spark, awkwa
 
 def test_fault_scores_learn_and_compare_in_small_tasks(divided_stages):
     assert divided_stages("reading_fault_scores") >= 4
+
+
+def test_gaps_are_packed_and_judged_in_small_tasks(divided_stages):
+    assert divided_stages("reading_gaps") >= 3

@@ -77,3 +77,7 @@ def test_fault_scores_learn_and_compare_in_small_tasks(divided_stages):
 
 def test_gaps_are_packed_and_judged_in_small_tasks(divided_stages):
     assert divided_stages("reading_gaps") >= 3
+
+
+def test_topic_and_archive_are_paired_in_small_tasks(divided_stages):
+    assert divided_stages("topic_archive_reconciliation") >= 2

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import ARCHIVE_ROW
+from skyledger.session import session_settings
 from skyledger.sources import tables
 from skyledger.sources.archive_folder import ArchiveFolder
 from skyledger.sources.catalog import (
@@ -18,15 +19,18 @@ from skyledger.sources.catalog import (
     working_database,
 )
 from skyledger.sources.packed_files import PackedFiles, restored_archive_folder
-from skyledger.sources.workspace import new_folder, unique_name
+from skyledger.sources.workspace import materialize, new_folder, unique_name
 
 PREVIEW_ROWS = 20
 
+# By default a file counts as 4 MB more than it holds, which starts a task for every 32 of them, however tiny.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def count_table(spark: SparkSession, table: str) -> DataFrame:
     """The rows of an archive table and the non-null values of each column, including newly added files."""
     refresh_archive_table(spark, table)
-    return spark.sql(
+    counts = spark.sql(
         """
         SELECT count(*) AS row_count, count(city_name) AS name_rows, count(temperature) AS temperature_rows,
                count(humidity) AS humidity_rows, count(creation_time) AS time_rows, count(creation_date) AS date_rows
@@ -34,6 +38,8 @@ def count_table(spark: SparkSession, table: str) -> DataFrame:
         """,
         args={"table": table},
     )
+    with session_settings(spark, _SMALL_FILES):
+        return materialize(counts)
 
 
 def archive_table_register(spark: SparkSession, data_dir: str) -> DataFrame:

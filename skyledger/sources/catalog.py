@@ -27,6 +27,10 @@ _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content b
 _VISIBLE_FILES = "pathGlobFilter '[!._]*'"
 # The endings at which Spark's text readers would start to decompress a file.
 _COMPRESSED_NAME = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+_IS_MISNAMED = f"_metadata.file_name RLIKE r'{_COMPRESSED_NAME}'"
+# Spark's CSV reader is set up anew for each file, which takes longer than parsing one of up to this size.
+_SMALL_FILE_BYTES = 64 << 10
+_IS_READ_WHOLE = f"(_metadata.file_size <= {_SMALL_FILE_BYTES} OR {_IS_MISNAMED})"
 _COLUMNAR_ENDINGS = (".parquet", ".orc")
 
 # The CSV parser sets up a buffer per file. At its default size that costs more than parsing a small file.
@@ -68,7 +72,8 @@ def register_archive_table(
     name, fields, misnamed = (qualified_name(database, table + suffix) for suffix in ("", *_RAW_TABLE_SUFFIXES))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
     _drop_keeping_files(spark, [name, fields, misnamed])
-    location, is_misnamed = _location(spark, folder), f"_metadata.file_name RLIKE r'{_COMPRESSED_NAME}'"
+    # Spark lists a table's folder for every statement that names it, so the tables get theirs last.
+    location = _location(spark, f"{spark.catalog.getDatabase(_quoted(database)).locationUri}/{unique_name('empty')}")
     spark.sql(
         f"CREATE TABLE {fields} ({ARCHIVE_FIELDS}) USING csv LOCATION {location} "
         f"OPTIONS ({_VISIBLE_FILES}, multiLine {quoted_line_breaks}, inputBufferSize {_CSV_BUFFER_CHARS})"
@@ -78,25 +83,26 @@ def register_archive_table(
         spark.sql(
             f"CREATE TABLE {misnamed} ({_WHOLE_FILE}) USING binaryFile LOCATION {location} OPTIONS ({_VISIBLE_FILES})"
         )
-        raw_rows += rf"""
-            WHERE NOT {is_misnamed}
-            UNION ALL
-            SELECT inline(array(from_csv(line, '{ARCHIVE_FIELDS}')))
-            FROM (SELECT explode(split(validate_utf8(content), r'\r?\n')) AS line FROM {misnamed} WHERE {is_misnamed})
-            WHERE line RLIKE r'{FILLED_LINE}'
-        """
+        raw_rows += f" WHERE NOT {_IS_READ_WHOLE} UNION ALL {_fields_of_whole_files(misnamed)}"
     spark.sql(f"CREATE VIEW {name} AS SELECT {', '.join(map(typed_field_sql, ARCHIVE_COLUMNS))} FROM ({raw_rows})")
+    for raw_table in [fields] if quoted_line_breaks else [fields, misnamed]:
+        spark.sql(f"ALTER TABLE {raw_table} SET LOCATION {_location(spark, folder)}")
     return name
 
 
 def refresh_archive_table(spark: SparkSession, table: str) -> None:
     """Let a table, and the raw tables behind a registered one, see the files that were added since it was last read."""
-    spark.catalog.refreshTable(table)
     found = spark.catalog.getTable(table)
-    if found.tableType == "VIEW":
-        for raw_table in (qualified_name(found.database, found.name + suffix) for suffix in _RAW_TABLE_SUFFIXES):
-            if spark.catalog.tableExists(raw_table):
-                spark.catalog.refreshTable(raw_table)
+    suffixes = _RAW_TABLE_SUFFIXES if found.tableType == "VIEW" else ()
+    names = [qualified_name(found.database, found.name + suffix) for suffix in suffixes]
+    raw_tables = [name for name in names if spark.catalog.tableExists(name)]
+    # Only a full refresh also renews cached rows.
+    if raw_tables and spark._jsparkSession.sharedState().cacheManager().isEmpty():
+        for name in raw_tables:
+            _forget_files(spark, name)
+    else:
+        for name in (table, *raw_tables):
+            spark.catalog.refreshTable(name)
 
 
 def working_database(spark: SparkSession) -> str:
@@ -180,6 +186,32 @@ def _without_old_rows(table: DataFrame, count: int) -> DataFrame:
     return table.where(F.col("creation_time") >= oldest) if found == count else table
 
 
+def _fields_of_whole_files(files: str) -> str:
+    """SQL for the fields of the small and the misnamed files. Small ones get the lines that Spark's CSV reader sees.
+
+    ``from_csv`` ends a line at U+FFFF, so a CR, which those lines cannot hold, stands in for it.
+    """
+    restored = (rf"replace(parsed.{name}, stand_in, '\uffff') AS {name}" for name in ARCHIVE_COLUMNS)
+    return rf"""
+        SELECT {", ".join(restored)}
+        FROM (
+            SELECT IF({_IS_MISNAMED}, '\uffff', '\r') AS stand_in,
+                   IF({_IS_MISNAMED}, split(validate_utf8(content), r'\r?\n'),
+                      split(string(content), r'\A\ufeff|[\r\n]')) AS file_lines
+            FROM {files} WHERE {_IS_READ_WHOLE}
+        )
+        LATERAL VIEW explode(file_lines) AS line
+        LATERAL VIEW explode(array(from_csv(replace(line, '\uffff', stand_in), '{ARCHIVE_FIELDS}'))) AS parsed
+        WHERE line RLIKE r'{FILLED_LINE}'
+    """
+
+
+def _forget_files(spark: SparkSession, table: str) -> None:
+    """Make the next query list a table's folder. ``refreshTable`` would list it too, only to discard the result."""
+    state = spark._jsparkSession.sessionState()
+    state.catalog().invalidateCachedTable(state.sqlParser().parseTableIdentifier(table))
+
+
 def _drop_keeping_files(spark: SparkSession, names: list[str]) -> None:
     kinds = {name: spark.catalog.getTable(name).tableType for name in names if spark.catalog.tableExists(name)}
     for name, kind in kinds.items():

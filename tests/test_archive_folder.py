@@ -8,13 +8,14 @@ from pyspark.errors import PythonException
 from skyledger.plans.archive.reading import count_table
 from skyledger.plans.boards import serving
 from skyledger.schemas import ARCHIVE_COLUMNS, PACKED_FILE
+from skyledger.session import session_settings
 from skyledger.sources import tables
 from skyledger.sources.archive_folder import WHOLE_FILE_BYTES, ArchiveFolder, pack_folder
 from skyledger.sources.catalog import load_history, register_archive_table, temporary_table
 from skyledger.sources.filesystem import Folder
 from skyledger.sources.packed_files import PackedFiles, restored_archive_folder, unpack_files
 from tests.builders import START, frame, readings, write_files
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, recorded_task_counts
 
 LINE = "Rabat,20.5,70,2024-01-15 10:00:00,2024-01-15T10:00:00.000Z"
 ROW = ("Rabat", 20.5, 70, "2024-01-15 10:00:00", "2024-01-15T10:00:00.000Z")
@@ -117,6 +118,36 @@ def test_the_table_sees_new_files_and_registering_again_keeps_them(spark, tmp_pa
     assert count_table(spark, name).first().row_count == 3
 
 
+def test_many_small_files_are_listed_once_per_raw_table_and_counted_in_few_tasks(spark, tmp_path):
+    folder = write_files(tmp_path, {f"part-{number}.csv": LINE for number in range(640)})
+    listed = getattr(spark._jvm, "org.apache.spark.metrics.source.HiveCatalogMetrics").METRIC_FILES_DISCOVERED()
+    spark.catalog.clearCache()
+    before = listed.getCount()
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}), recorded_task_counts(spark) as tasks:
+        assert count_table(spark, register_archive_table(spark, folder, "registered", "many")).first().row_count == 640
+    assert (listed.getCount() - before, max(tasks)) == (2 * 640, 1)
+
+
+def test_a_cached_table_sees_new_files_and_a_folder_that_another_session_registered(spark, tmp_path):
+    name = register_archive_table(spark, write_files(tmp_path / "a %20+", {"part-a.csv": LINE}), "registered", "kept")
+    spark.catalog.cacheTable(name)
+    assert count_table(spark, name).first().row_count == 1
+    write_files(tmp_path / "a %20+", {"part-b.csv": LINE, "export.gz": LINE})
+    assert count_table(spark, name).first().row_count == 3
+    register_archive_table(spark.newSession(), write_files(tmp_path / "b", {"part-c.csv": LINE}), "registered", "kept")
+    assert count_table(spark, name).first().row_count == 1
+
+
+@pytest.mark.parametrize("blank_lines", [0, 100_000])
+def test_the_table_reads_small_and_large_files_alike(spark, tmp_path, blank_lines):
+    # The damaged text is made up for the test.
+    text = '\ufeffFes,1\r"a,\\"b",2\r\n \t\n,,,,\n\ufeffc\uffffd,3,4,t,d,x\n"cut,5\n'.encode() + b"e\xff,6"
+    folder = write_files(tmp_path, {"part-a.csv": text + b"\n" * blank_lines})
+    table = spark.table(register_archive_table(spark, folder, "registered", "sizes"))
+    expected = [("Fes", 1.0), ('a,"b', 2.0), (), ("\ufeffc\uffffd", 3.0, 4, "t", "d"), ("cut,5",), ("e\ufffd", 6.0)]
+    assert_same_rows(table, readings(spark, expected))
+
+
 def test_a_managed_table_is_not_replaced(spark, folder):
     readings(spark, [ROW]).write.saveAsTable("default.precious")
     with pytest.raises(ValueError, match="not an external table"):

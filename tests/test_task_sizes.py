@@ -81,3 +81,7 @@ def test_gaps_are_packed_and_judged_in_small_tasks(divided_stages):
 
 def test_topic_and_archive_are_paired_in_small_tasks(divided_stages):
     assert divided_stages("topic_archive_reconciliation") >= 2
+
+
+def test_surplus_copies_are_counted_in_small_tasks(divided_stages):
+    assert divided_stages("archive_quality_daily") >= 2

@@ -85,3 +85,7 @@ def test_topic_and_archive_are_paired_in_small_tasks(divided_stages):
 
 def test_surplus_copies_are_counted_in_small_tasks(divided_stages):
     assert divided_stages("archive_quality_daily") >= 2
+
+
+def test_hourly_histograms_are_built_and_ranked_in_small_tasks(divided_stages):
+    assert divided_stages("diurnal_profile") >= 5

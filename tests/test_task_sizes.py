@@ -89,3 +89,7 @@ def test_surplus_copies_are_counted_in_small_tasks(divided_stages):
 
 def test_hourly_histograms_are_built_and_ranked_in_small_tasks(divided_stages):
     assert divided_stages("diurnal_profile") >= 5
+
+
+def test_newest_readings_are_sorted_out_in_small_tasks(divided_stages):
+    assert divided_stages("latest_per_city") >= 1

@@ -93,3 +93,7 @@ def test_hourly_histograms_are_built_and_ranked_in_small_tasks(divided_stages):
 
 def test_newest_readings_are_sorted_out_in_small_tasks(divided_stages):
     assert divided_stages("latest_per_city") >= 1
+
+
+def test_versions_are_found_in_small_tasks(divided_stages):
+    assert divided_stages("reading_change_history") >= 5

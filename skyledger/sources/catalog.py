@@ -103,6 +103,11 @@ def refresh_archive_table(spark: SparkSession, table: str) -> None:
     else:
         for name in (table, *raw_tables):
             spark.catalog.refreshTable(name)
+        # A cached view keeps its earlier list of files even then.
+        if raw_tables and spark.catalog.isCached(table):
+            level = spark.table(table).storageLevel
+            spark.catalog.uncacheTable(table)
+            spark.catalog.cacheTable(table, level)
 
 
 def working_database(spark: SparkSession) -> str:

@@ -70,7 +70,7 @@ def find_gaps(archive: DataFrame, min_seconds: int = HOUR, usual_steps: int = 3)
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each city's history, judged against its own polling rhythm."""
-    return find_gaps(tables.stored_readings(spark, data_dir))
+    return find_gaps(tables.divided_readings(spark, data_dir))
 
 
 def _count_steps(archive: DataFrame, min_seconds: int) -> DataFrame:

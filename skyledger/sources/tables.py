@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.sources.filesystem import Folder
-from skyledger.sources.task_sizes import sized_session
+from skyledger.sources.task_sizes import in_small_tasks, sized_session
 
 # Spark gives a scan task at least this much of a file, although a tenth of it is already worth a task of JSON parsing.
 _SCAN_TASK_BYTES = 4 << 20
@@ -45,6 +45,11 @@ def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_stored_readings(sized_session(spark, table_path(data_dir, "stored_readings")), data_dir)
 
 
+def divided_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``stored_readings`` with large row groups divided, for a job that first sorts or hashes nearly every row."""
+    return in_small_tasks(stored_readings(spark, data_dir), table_path(data_dir, "stored_readings"))
+
+
 def scan_stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive table in this very session, with the task sizes that it sets."""
     return spark.read.schema(schemas.ARCHIVE_ROW).parquet(table_path(data_dir, "stored_readings"))

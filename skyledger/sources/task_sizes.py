@@ -7,14 +7,21 @@ Parquet and 20 times as much in a hash table or a sort, so tasks of that size ho
 import math
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.session import derived_session
 from skyledger.sources.filesystem import Folder
 
 # About a million readings in a file, and a third of that in a shuffle.
 TASK_BYTES = 8 << 20
+# Up to 400 MB in a hash table or a sort. Below that, dealing the rows out again is not worth a shuffle.
+MAX_TASK_ROWS = 2_000_000
+# Neighbours are dealt out together, so most copies of a reading still meet before the next shuffle.
+BLOCK_ROWS = 4096
 
+# Up to this many partitions, Spark by default streams a task's rows into shuffle files instead of sorting them first.
+_STREAMED_PARTITIONS = 200
 # Beyond this many scan tasks a shuffle's blocks would be tiny, so the tasks get larger instead.
 _MAX_SCAN_TASKS = 10_000
 _SHUFFLE_TASKS_PER_SCAN_TASK = 2
@@ -26,7 +33,7 @@ def sized_session(spark: SparkSession, *paths: str) -> SparkSession:
     """A session in which more data at these paths gives more scan and shuffle tasks, not larger ones.
 
     The given session is not changed, and its settings hold where they already ask for smaller tasks. If the data fits
-    one task, it is returned itself. A Parquet row group always stays in one task.
+    one task, it is returned itself. A Parquet row group stays in one task; ``in_small_tasks`` divides it.
     """
     size = sum(Folder(spark, path).total_bytes() for path in paths)
     if size <= TASK_BYTES:
@@ -37,6 +44,21 @@ def sized_session(spark: SparkSession, *paths: str) -> SparkSession:
     return derived_session(spark, settings | {_SHUFFLE_TASKS: str(tasks)})
 
 
+def in_small_tasks(scan: DataFrame, path: str) -> DataFrame:
+    """The rows of a Parquet scan of this path, dealt out again if a task would get more than ``MAX_TASK_ROWS``.
+
+    No setting splits a row group, and one of Spark's default size holds some 15 million readings. The task that reads
+    it then only passes them on. They are dealt by their place in the file, so no key can be hot, and adaptive execution
+    splits or merges the partitions to the session's task size. Counting the rows beforehand reads no column.
+    """
+    if Folder(scan.sparkSession, path).total_bytes() <= TASK_BYTES:
+        return scan
+    if scan.groupBy(F.spark_partition_id()).count().where(F.col("count") > MAX_TASK_ROWS).isEmpty():
+        return scan
+    block = F.hash("_metadata.file_path", F.floor(F.col("_metadata.row_index") / BLOCK_ROWS))
+    return scan.withColumn("_block", block).hint("rebalance", _STREAMED_PARTITIONS, "_block").drop("_block")
+
+
 def _as_bytes(size: str) -> int:
     """A size as Spark's settings write it, such as ``64MB``, ``16m`` or ``4096``."""
     number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()

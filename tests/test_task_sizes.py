@@ -1,15 +1,18 @@
 """A large archive is worked on in more tasks, not in larger ones, with the same results."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.plans import all_jobs
+from skyledger.schemas import WATCHLIST_ENTRY
 from skyledger.session import session_settings
 from skyledger.sources import tables, task_sizes
 from skyledger.sources.filesystem import Folder
 from tests.builders import messages, payload, readings
-from tests.comparison import assert_same_rows, recorded_task_counts
+from tests.comparison import assert_same_rows, plan_of, recorded_plans, recorded_task_counts
 
 JOBS = all_jobs()
 FILES = 6
@@ -51,6 +54,41 @@ def divided_stages(spark, data_dir, monkeypatch):
     return run
 
 
+@pytest.fixture(scope="module")
+def one_group_dir(spark, data_dir, tmp_path_factory) -> str:
+    """The same tables with all readings in one row group. A third of them are copies of one made-up reading."""
+    folder, copies = str(tmp_path_factory.mktemp("one_group")), [("Rabat", 25.0, 50, "2024-03-09 12:00:00")] * 1666
+    archive = tables.stored_readings(spark, data_dir).union(readings(spark, copies))
+    archive.coalesce(1).write.parquet(tables.table_path(folder, "stored_readings"))
+    tables.topic_messages(spark, data_dir).write.parquet(tables.table_path(folder, "topic_messages"))
+    spark.createDataFrame([(1, 1, "Rabat")], WATCHLIST_ENTRY).write.parquet(tables.table_path(folder, "watchlists"))
+    return folder
+
+
+def shrink_tasks(spark, folder: str, monkeypatch) -> None:
+    size = Folder(spark, tables.table_path(folder, "stored_readings")).total_bytes()
+    monkeypatch.setattr(task_sizes, "TASK_BYTES", size // FILES)
+    monkeypatch.setattr(task_sizes, "MAX_TASK_ROWS", 1000)
+    monkeypatch.setattr(task_sizes, "BLOCK_ROWS", 100)
+
+
+@pytest.fixture
+def steps_after_scan(spark, one_group_dir, monkeypatch):
+    """Run a job as if its row group were huge, check its rows, and name the steps that first hold or send readings."""
+
+    def run(name: str) -> set[str]:
+        expected = JOBS[name](spark, one_group_dir).toArrow()
+        shrink_tasks(spark, one_group_dir, monkeypatch)
+        with recorded_plans(spark) as plans:
+            assert_same_rows(JOBS[name](spark, one_group_dir), expected)
+        assert expected.num_rows
+        step = r"(?ms)^ReadSchema: struct<\w.*?^\(\d+\) (Exchange|Sample|Sort|\w+Aggregate)\b"
+        scans = (scan for plan in plans for scan in plan.split("stored_readings.parquet]")[1:])
+        return {found[1] for scan in scans if (found := re.search(step, scan))}
+
+    return run
+
+
 def test_a_sized_session_keeps_the_callers_settings_and_changes_none(spark, data_dir, monkeypatch):
     assert tables.stored_readings(spark, data_dir).sparkSession is spark
     monkeypatch.setattr(task_sizes, "TASK_BYTES", 4096)
@@ -97,3 +135,28 @@ def test_newest_readings_are_sorted_out_in_small_tasks(divided_stages):
 
 def test_versions_are_found_in_small_tasks(divided_stages):
     assert divided_stages("reading_change_history") >= 5
+
+
+def test_a_large_row_group_is_divided_even_where_it_holds_only_copies(spark, one_group_dir, monkeypatch):
+    expected = tables.stored_readings(spark, one_group_dir).toArrow()
+    shrink_tasks(spark, one_group_dir, monkeypatch)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        divided = tables.divided_readings(spark, one_group_dir)
+    assert_same_rows(divided, expected)
+    assert divided.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= task_sizes.MAX_TASK_ROWS
+
+
+def test_filters_and_columns_reach_the_scan_of_a_divided_row_group(spark, one_group_dir, monkeypatch):
+    shrink_tasks(spark, one_group_dir, monkeypatch)
+    humid = tables.divided_readings(spark, one_group_dir).where("humidity > 3").select("city_name")
+    plan = plan_of(humid, "formatted")
+    assert "Exchange" in plan and "GreaterThan(humidity,3)" in plan and "creation_time" not in plan
+
+
+def test_small_row_groups_cost_no_shuffle(spark, data_dir, monkeypatch):
+    shrink_tasks(spark, data_dir, monkeypatch)
+    assert "Exchange" not in plan_of(tables.divided_readings(spark, data_dir))
+
+
+def test_a_large_row_group_is_divided_before_its_times_are_packed(steps_after_scan):
+    assert steps_after_scan("reading_gaps") == {"Exchange"}

@@ -43,7 +43,7 @@ def profile_days(archive: DataFrame) -> DataFrame:
 
 def archive_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily profile of the bad rows in the archive table."""
-    return profile_days(tables.stored_readings(spark, data_dir))
+    return profile_days(tables.divided_readings(spark, data_dir))
 
 
 def measure_placeholders(archive: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from skyledger.operators.readings import local_date, timed_readings, with_event_
 from skyledger.operators.timelines import Timeline, probe, with_earlier_max, with_neighbours
 from skyledger.schemas import ARRIVAL_COLUMNS, READING_COLUMNS
 from skyledger.sources import tables
-from skyledger.sources.task_sizes import sized_session
+from skyledger.sources.task_sizes import in_small_tasks, sized_session
 
 _WORDS_PER_SLICE = 250_000
 
@@ -117,7 +117,9 @@ def reconcile(messages: DataFrame, archive: DataFrame) -> DataFrame:
 def topic_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, whether the archive holds what the topic delivered."""
     sized = sized_session(spark, *(tables.table_path(data_dir, name) for name in ("topic_messages", "stored_readings")))
-    return reconcile(tables.topic_messages(sized, data_dir), tables.scan_stored_readings(sized, data_dir))
+    scan = tables.scan_stored_readings(sized, data_dir)
+    archive = in_small_tasks(scan, tables.table_path(data_dir, "stored_readings"))
+    return reconcile(tables.topic_messages(sized, data_dir), archive)
 
 
 def _arrivals(messages: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def clean_archive(archive: DataFrame, rules: Sequence[NameRule] = DEFAULT_RULES,
 
 def cleaned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive with canonical names, UTC times and sound units, and without placeholders, junk and repeats."""
-    return clean_archive(tables.stored_readings(spark, data_dir))
+    return clean_archive(tables.divided_readings(spark, data_dir))
 
 
 def _city_of_spelling(archive: DataFrame, rules: Sequence[NameRule]) -> DataFrame:

@@ -42,7 +42,7 @@ def write_deduplicated(archive: DataFrame, folder: str) -> Snapshot:
 
 def archive_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the archive table with one reading per city and second, and return the new table."""
-    written = write_deduplicated(tables.stored_readings(spark, data_dir), new_folder(spark, "deduplicated"))
+    written = write_deduplicated(tables.divided_readings(spark, data_dir), new_folder(spark, "deduplicated"))
     return written.read("readings")
 
 

@@ -160,3 +160,10 @@ def test_small_row_groups_cost_no_shuffle(spark, data_dir, monkeypatch):
 
 def test_a_large_row_group_is_divided_before_its_times_are_packed(steps_after_scan):
     assert steps_after_scan("reading_gaps") == {"Exchange"}
+
+
+@pytest.mark.parametrize(
+    "name", ["archive_quality_daily", "archive_deduplicate", "cleaned_readings", "topic_archive_reconciliation"]
+)
+def test_a_large_row_group_is_divided_before_its_copies_are_counted(steps_after_scan, name):
+    assert steps_after_scan(name) == {"Exchange"}

@@ -14,10 +14,14 @@ from skyledger.sources import tables
 _SKETCH_BITS = 14
 
 
-def profile_hours(archive: DataFrame) -> DataFrame:
-    """Per city and hour of the day: the exact 10%, 50% and 90% quantiles of temperature and the median humidity."""
+def profile_hours(archive: DataFrame, probed: DataFrame | None = None) -> DataFrame:
+    """Per city and hour of the day: the exact 10%, 50% and 90% quantiles of temperature and the median humidity.
+
+    A ``probe`` of the same rows may be given as ``probed``, if they can be read more cheaply for that.
+    """
+    probed = probe(archive) if probed is None else probed
     keys, fractions = ["city_name", "hour_of_day"], {"temperature": [0.1, 0.5, 0.9], "humidity": [0.5]}
-    quantiles = exact_quantiles(_by_hour_of_day(archive), _by_hour_of_day(probe(archive)), keys, fractions)
+    quantiles = exact_quantiles(_by_hour_of_day(archive), _by_hour_of_day(probed), keys, fractions)
     return quantiles.select(
         *keys,
         F.col("temperature_count").alias("readings"),
@@ -30,7 +34,7 @@ def profile_hours(archive: DataFrame) -> DataFrame:
 
 def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's typical day, hour by hour."""
-    return profile_hours(tables.stored_readings(spark, data_dir))
+    return profile_hours(tables.divided_readings(spark, data_dir), probe(tables.stored_readings(spark, data_dir)))
 
 
 def estimate_quantiles(archive: DataFrame, rank_error: float = 0.002) -> DataFrame:
@@ -54,7 +58,7 @@ def clip_baselines(archive: DataFrame, deviations: float = 3.0) -> DataFrame:
 
 def clipped_city_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's normal temperature, free of outliers."""
-    return clip_baselines(tables.stored_readings(spark, data_dir))
+    return clip_baselines(tables.divided_readings(spark, data_dir))
 
 
 def estimate_reporting_cities(archive: DataFrame) -> DataFrame:

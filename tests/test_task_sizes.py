@@ -167,3 +167,11 @@ def test_a_large_row_group_is_divided_before_its_times_are_packed(steps_after_sc
 )
 def test_a_large_row_group_is_divided_before_its_copies_are_counted(steps_after_scan, name):
     assert steps_after_scan(name) == {"Exchange"}
+
+
+def test_a_large_row_group_is_probed_in_place_and_divided_before_hourly_histograms_are_built(steps_after_scan):
+    assert steps_after_scan("diurnal_profile") == {"Sample", "Exchange"}
+
+
+def test_a_large_row_group_is_divided_before_histograms_are_built_for_clipping(steps_after_scan):
+    assert steps_after_scan("clipped_city_baselines") == {"Exchange"}

@@ -23,13 +23,14 @@ def newest_readings(spark: SparkSession, data_dir: str, count: int = DEFAULT_ROW
 
 def latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest archived reading of every name, with its place in name order."""
-    latest = newest_per_name(tables.stored_readings(spark, data_dir))
+    latest = newest_per_name(tables.divided_readings(spark, data_dir))
     return with_place(latest.select(*ARCHIVE_COLUMNS), ["city_name"])
 
 
 def latest_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name's newest temperature and humidity as one row per metric, for a bar chart."""
-    return metric_series(newest_per_name(tables.stored_readings(spark, data_dir).select(*READING_COLUMNS)), "city_name")
+    latest = newest_per_name(tables.divided_readings(spark, data_dir).select(*READING_COLUMNS))
+    return metric_series(latest, "city_name")
 
 
 def newest_per_canonical_name(readings: DataFrame, rules: Sequence[NameRule] = DEFAULT_RULES) -> DataFrame:
@@ -43,4 +44,4 @@ def newest_per_canonical_name(readings: DataFrame, rules: Sequence[NameRule] = D
 
 def latest_per_canonical_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The truly newest archived reading of every city, with its spellings collapsed."""
-    return newest_per_canonical_name(tables.stored_readings(spark, data_dir))
+    return newest_per_canonical_name(tables.divided_readings(spark, data_dir))

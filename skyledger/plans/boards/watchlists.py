@@ -34,4 +34,4 @@ def fill_boards(entries: DataFrame, readings: DataFrame, rules: Sequence[NameRul
 
 def watchlist_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's board from the whole archive."""
-    return fill_boards(tables.watchlists(spark, data_dir), tables.stored_readings(spark, data_dir))
+    return fill_boards(tables.watchlists(spark, data_dir), tables.divided_readings(spark, data_dir))

@@ -47,7 +47,7 @@ def rank_hottest(archive: DataFrame, cities: int = 10) -> DataFrame:
 
 def daily_hottest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten hottest cities of each day."""
-    return rank_hottest(tables.stored_readings(spark, data_dir))
+    return rank_hottest(tables.divided_readings(spark, data_dir))
 
 
 def find_heat_spells(archive: DataFrame, hot_from: float = 35.0, min_days: int = 3) -> DataFrame:
@@ -111,7 +111,7 @@ def thin_for_chart(archive: DataFrame) -> DataFrame:
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's temperature history thinned to at most four points a day."""
-    return thin_for_chart(tables.stored_readings(spark, data_dir))
+    return thin_for_chart(tables.divided_readings(spark, data_dir))
 
 
 def _warmest_point() -> Column:

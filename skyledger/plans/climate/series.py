@@ -39,7 +39,7 @@ def fill_hourly_grid(archive: DataFrame, max_age_hours: int = 6) -> DataFrame:
 
 def hourly_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive on an hourly grid, with readings carried forward for up to six hours."""
-    return fill_hourly_grid(tables.stored_readings(spark, data_dir))
+    return fill_hourly_grid(tables.divided_readings(spark, data_dir))
 
 
 def rolling_temperature(archive: DataFrame, window_seconds: int = DAY) -> DataFrame:

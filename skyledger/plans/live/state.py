@@ -40,5 +40,5 @@ def live_stream_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A current-weather table, started from the archive and upserted from the topic."""
     current = CurrentWeather(spark)
-    current.seed(tables.stored_readings(spark, data_dir))
+    current.seed(tables.divided_readings(spark, data_dir))
     return current.drain(replay(spark, data_dir))

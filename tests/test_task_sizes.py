@@ -175,3 +175,20 @@ def test_a_large_row_group_is_probed_in_place_and_divided_before_hourly_histogra
 
 def test_a_large_row_group_is_divided_before_histograms_are_built_for_clipping(steps_after_scan):
     assert steps_after_scan("clipped_city_baselines") == {"Exchange"}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "latest_per_city",
+        "latest_metric_series",
+        "latest_per_canonical_city",
+        "latest_table_upsert",
+        "watchlist_boards",
+        "hourly_series_filled",
+        "daily_hottest_cities",
+        "chart_downsample",
+    ],
+)
+def test_a_large_row_group_is_divided_before_its_greatest_rows_are_sorted_out(steps_after_scan, name):
+    assert steps_after_scan(name) == {"Exchange"}

@@ -97,7 +97,7 @@ def rolling_temperature(archive: DataFrame, window_seconds: int = DAY) -> DataFr
 
 def rolling_day_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading time with its city's trailing 24-hour low, high and mean."""
-    return rolling_temperature(tables.stored_readings(spark, data_dir))
+    return rolling_temperature(tables.divided_readings(spark, data_dir))
 
 
 def smooth_hourly_means(archive: DataFrame, half_life_hours: float = 6.0) -> DataFrame:

@@ -70,7 +70,7 @@ def score_faults(archive: DataFrame) -> DataFrame:
 
 def reading_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived reading scored for wrong units, invented values, stuck sensors and spikes."""
-    return score_faults(tables.stored_readings(spark, data_dir))
+    return score_faults(tables.divided_readings(spark, data_dir))
 
 
 def _with_station(rows: DataFrame) -> DataFrame:

@@ -9,10 +9,16 @@ from skyledger.operators.timelines import Timeline, probe, with_neighbours
 from skyledger.sources import tables
 
 
-def find_spikes(archive: DataFrame, min_jump: float = 10.0, max_distance_seconds: int = 6 * HOUR) -> DataFrame:
-    """The points at least ``min_jump`` degrees, to two decimals, above or below both of their near neighbours."""
+def find_spikes(
+    archive: DataFrame, min_jump: float = 10.0, max_distance_seconds: int = 6 * HOUR, probed: DataFrame | None = None
+) -> DataFrame:
+    """The points at least ``min_jump`` degrees, to two decimals, above or below both of their near neighbours.
+
+    A ``probe`` of the same rows may be given as ``probed``, if they can be read more cheaply for that.
+    """
+    probed = probe(archive) if probed is None else probed
     seconds, temperature = F.col("seconds"), F.col("temperature")
-    timeline = Timeline(["city_name"], ["seconds", "temperature"]).fitted(_points(probe(archive)))
+    timeline = Timeline(["city_name"], ["seconds", "temperature"]).fitted(_points(probed))
     linked = with_neighbours(_points(archive), timeline)
 
     before, after = F.col("previous.temperature"), F.col("next.temperature")
@@ -35,7 +41,7 @@ def find_spikes(archive: DataFrame, min_jump: float = 10.0, max_distance_seconds
 
 def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived temperatures that are ten degrees or more off both neighbours."""
-    return find_spikes(tables.stored_readings(spark, data_dir))
+    return find_spikes(tables.divided_readings(spark, data_dir), probed=probe(tables.stored_readings(spark, data_dir)))
 
 
 def _points(archive: DataFrame) -> DataFrame:

@@ -46,12 +46,14 @@ def archive_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.read("readings")
 
 
-def to_versions(readings: DataFrame) -> DataFrame:
+def to_versions(readings: DataFrame, probed: DataFrame | None = None) -> DataFrame:
     """One row for each stretch in which a city's temperature and humidity stayed the same.
 
     A version is valid from its first poll until the next version's first; the last one has no end.
+    A ``probe`` of the same rows may be given as ``probed``, if they can be read more cheaply for that.
     """
-    timeline = Timeline(["city_name"], _POLL_ORDER).fitted(_polls(probe(readings)))
+    probed = probe(readings) if probed is None else probed
+    timeline = Timeline(["city_name"], _POLL_ORDER).fitted(_polls(probed))
     versions = collapse_runs(
         _polls(readings),
         timeline,
@@ -72,7 +74,7 @@ def to_versions(readings: DataFrame) -> DataFrame:
 
 def reading_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as versions of each city's weather, with their intervals of validity."""
-    return to_versions(tables.stored_readings(spark, data_dir))
+    return to_versions(tables.divided_readings(spark, data_dir), probe(tables.stored_readings(spark, data_dir)))
 
 
 def _polls(readings: DataFrame) -> DataFrame:

@@ -192,3 +192,13 @@ def test_a_large_row_group_is_divided_before_histograms_are_built_for_clipping(s
 )
 def test_a_large_row_group_is_divided_before_its_greatest_rows_are_sorted_out(steps_after_scan, name):
     assert steps_after_scan(name) == {"Exchange"}
+
+
+@pytest.mark.parametrize("name", ["reading_change_history", "temperature_spikes"])
+def test_a_large_row_group_is_probed_in_place_and_divided_before_its_polls_are_grouped(steps_after_scan, name):
+    assert steps_after_scan(name) == {"Sample", "Exchange"}
+
+
+@pytest.mark.parametrize("name", ["rolling_day_temperature", "reading_fault_scores"])
+def test_a_large_row_group_is_divided_before_its_polls_are_grouped(steps_after_scan, name):
+    assert steps_after_scan(name) == {"Exchange"}

rolling_day_temperature: shuffle fewer and narrower rows

Symptom: rolling_day_temperature wrote and read 617 MB of shuffle for 0.05 GB of readings.
Evidence: The window shuffle took 456 MB of that. It sent every per-second row twice (11,616,322 rows), each with eight window inputs and four time columns already worked out.
Fix: Shuffle narrow rows by city and three-day span, in finer partitions, and pair the days inside the task, so only a span's last day travels twice. Readings are still combined per second first, which bounds a busy city's task.
Effect: at 1 GB of input CPU 960 -> 833 s, shuffle 6.41 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 252 MB; at 6 GB of input CPU 4450 -> 3580 s, shuffle 37.74 -> 22.00 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.04 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 921 -> 692 s, shuffle 5.83 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import DAY, HOUR, clock_from_seconds, clock_seconds
 from skyledger.operators.latest import greatest_per_key
 from skyledger.operators.readings import finite_readings, hourly_means, plausible_readings
+from skyledger.operators.shaping import shuffle_tasks
 from skyledger.sources import tables
 
 # After this many half-lives a value's weight is far below what a double can resolve.
 _HALF_LIVES_PER_BLOCK = 128
+# One block of each span is shuffled twice. Longer spans would save little more and give a busy city larger tasks.
+_BLOCKS_PER_SPAN = 3
+# How the figures of single seconds combine into those of a window.
+_COMBINED_BY = {"readings": F.sum, "total": F.sum, "low": F.min, "high": F.max}
 
 
 def fill_hourly_grid(archive: DataFrame, max_age_hours: int = 6) -> DataFrame:
@@ -47,9 +52,9 @@ def rolling_temperature(archive: DataFrame, window_seconds: int = DAY) -> DataFr
 
     A sliding frame would be added up anew for every row, which is quadratic for a busy city. Instead time is cut
     into blocks as long as the window. Every window is then the start of one block plus the end of the block before,
-    and both are running totals. A task holds two blocks of one city at most, with one row per second.
+    and both are running totals. A city is worked on in spans of a few blocks, with one row per second at most.
     """
-    seconds, is_own = F.col("seconds"), F.col("blocks_ago") == 0
+    block, is_own = F.col("block"), F.col("blocks_ago") == 0
     per_second = (
         plausible_readings(archive)
         .groupBy("city_name", clock_seconds(F.col("event_time")).alias("seconds"))
@@ -60,34 +65,36 @@ def rolling_temperature(archive: DataFrame, window_seconds: int = DAY) -> DataFr
             F.max("temperature").alias("high"),
         )
     )
-    placed = per_second.withColumn("blocks_ago", F.explode(F.lit([0, 1]))).withColumns(
-        {"block": F.floor(seconds / window_seconds) + F.col("blocks_ago"), "offset": F.pmod(seconds, window_seconds)}
+    so_far = Window.partitionBy("city_name", "span", "block").rowsBetween(Window.unboundedPreceding, 0)
+    forwards, backwards = so_far.orderBy("offset"), so_far.orderBy(F.desc("offset"), "blocks_ago")
+    placed = (
+        _shuffle_by_span(per_second, window_seconds)
+        .withColumns({f"own_{name}": combine(name).over(forwards) for name, combine in _COMBINED_BY.items()})
+        .withColumn("blocks_ago", F.explode(F.lit([0, 1])))
+        .withColumn("block", block + F.col("blocks_ago"))
+        .where(_span_of(block) == F.col("span"))
     )
-    block = Window.partitionBy("city_name", "block").rowsBetween(Window.unboundedPreceding, 0)
-    forwards, backwards = block.orderBy("offset"), block.orderBy(F.desc("offset"), "blocks_ago")
 
-    def both_parts(aggregate, name: str) -> list[Column]:
-        return [
-            aggregate(F.when(is_own, F.col(name))).over(forwards),
-            aggregate(F.when(~is_own, F.col(name))).over(backwards),
-        ]
+    def both_parts(name: str) -> list[Column]:
+        return [F.col(f"own_{name}"), _COMBINED_BY[name](F.when(~is_own, F.col(name))).over(backwards)]
 
     def added(name: str) -> Column:
-        own, carried = both_parts(F.sum, name)
+        own, carried = both_parts(name)
         return own + F.coalesce(carried, F.lit(0))
 
     windows = placed.select(
         "city_name",
-        "seconds",
+        "block",
+        "offset",
         "blocks_ago",
         added("readings").alias("readings"),
         added("total").alias("total"),
-        F.least(*both_parts(F.min, "low")).alias("min_temperature"),
-        F.greatest(*both_parts(F.max, "high")).alias("max_temperature"),
+        F.least(*both_parts("low")).alias("min_temperature"),
+        F.greatest(*both_parts("high")).alias("max_temperature"),
     )
     return windows.where(is_own).select(
         "city_name",
-        clock_from_seconds(seconds).alias("event_time"),
+        clock_from_seconds(block * window_seconds + F.col("offset")).alias("event_time"),
         "readings",
         "min_temperature",
         "max_temperature",
@@ -95,6 +102,39 @@ def rolling_temperature(archive: DataFrame, window_seconds: int = DAY) -> DataFr
     )
 
 
+def _span_of(block: Column) -> Column:
+    return F.floor(block / _BLOCKS_PER_SPAN)
+
+
+def _shuffle_by_span(per_second: DataFrame, block_seconds: int) -> DataFrame:
+    """Bring each ``span`` of a city together with the block before it; ``block`` and ``offset`` give a row's time.
+
+    A lone reading is its second's low, high and total at once, so only the low is sent.
+    """
+    seconds, has_several = F.col("seconds"), F.col("readings") > 1
+    block = F.floor(seconds / block_seconds)
+    sent = per_second.select(
+        "city_name",
+        F.when(has_several, F.col("total")).alias("total"),
+        F.when(has_several, F.col("high")).alias("high"),
+        "readings",
+        F.explode(F.sequence(_span_of(block), _span_of(block + 1))).alias("span"),
+        "seconds",
+        "low",
+    )
+    # Partitions of half the usual size leave room for a busy city's span. Spark merges small ones and splits none here.
+    return sent.hint("rebalance", 2 * shuffle_tasks(sent), "city_name", "span").select(
+        "city_name",
+        "span",
+        block.alias("block"),
+        F.pmod(seconds, block_seconds).alias("offset"),
+        "readings",
+        F.coalesce("total", "low").alias("total"),
+        "low",
+        F.coalesce("high", "low").alias("high"),
+    )
+
+
 def rolling_day_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading time with its city's trailing 24-hour low, high and mean."""
     return rolling_temperature(tables.divided_readings(spark, data_dir))

@@ -4,6 +4,7 @@ import contextlib
 import io
 import itertools
 import math
+import re
 from collections.abc import Iterator
 from datetime import datetime
 from pathlib import Path
@@ -53,6 +54,13 @@ def plan_of(result: DataFrame, mode: str = "simple") -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame) -> list[float]:
+    """Compute the result and give the rows of each shuffle that it reads, to three digits and largest first."""
+    result.collect()
+    counts = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([^)]+)\)", plan_of(result, "formatted"))
+    return sorted(map(float, counts), reverse=True)
+
+
 @contextlib.contextmanager
 def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
     """After the block, the physical plan of everything that ran inside it, writes and micro-batches included."""

reading_change_history: shuffle the polls once

Symptom: reading_change_history wrote 323 MB and read 482 MB of shuffle for 0.05 GB of readings.
Evidence: A first shuffle of 164 MB only counted identical polls. It removed under 2% of the rows, and the same rows were then shuffled again by city.
Fix: Send the polls straight to their city's slice, timed in whole seconds, and let each version add up its copies; finer partitions leave room for them. Copies are still counted first when the probe finds a group that would swamp a task.
Effect: at 1 GB of input CPU 961 -> 833 s, shuffle 3.24 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 243 -> 336 MB; at 6 GB of input CPU 3779 -> 3643 s, shuffle 19.54 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 4.53 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 966 -> 884 s, shuffle 3.17 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 277 -> 369 MB.

@@ -5,9 +5,11 @@ the window per slice. What crosses a cut is settled by a second window that sees
 other keys stay whole and cost one plain window. Where the cuts fall decides the speed, never the result.
 """
 
+import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -38,7 +40,7 @@ class Timeline:
 
     A ``fitted`` timeline cuts the sequences whose keys hash to one of ``hot_keys``, each at its own quantiles. Any
     other cuts all sequences at every multiple of ``slice_width`` in ``position``, a number that never decreases along
-    the order.
+    the order. With ``partitions`` the slices are dealt to that many, not the session's number; small ones still merge.
     """
 
     keys: Sequence[str]
@@ -46,12 +48,15 @@ class Timeline:
     position: Column | None = None
     slice_width: float = 1.0
     hot_keys: tuple[int, ...] | None = None
+    has_hot_copies: bool = False
+    partitions: int | None = None
 
     def fitted(self, probed: DataFrame) -> "Timeline":
         """This timeline with cuts that suit the data, given the rows that were made from a ``probe`` of it.
 
         A key is hot if it would fill half a task, so their number is bounded by that of the tasks. Its cuts are some
-        of its own probed rows, so its slices are alike in size however it bunches in time.
+        of its own probed rows, so its slices are alike in size however it bunches in time. No cut parts the copies of
+        a row: ``has_hot_copies`` tells that a hot key has a group of them that would fill a tenth of a task.
         """
         point = F.struct(F.xxhash64(*self.keys).alias("_key"), *self.order)
         stride = max(2, math.ceil(PROBED_ROWS_PER_TASK * shuffle_tasks(probed) / _MAX_CUTS))
@@ -60,20 +65,25 @@ class Timeline:
         hot = dict(per_key.where(F.size("points") > PROBED_ROWS_PER_TASK / 2).select("key", thinned).collect())
         listed = F.from_json(F.lit(f"[{','.join(hot.values())}]"), ArrayType(per_key.schema["points"].dataType))
         position = _count_up_to(F.sort_array(F.flatten(listed)), point, PROBED_ROWS_PER_TASK * shuffle_tasks(probed))
-        return replace(self, position=position, slice_width=1.0, hot_keys=tuple(hot))
+        equal_cuts = (len(list(equal)) for cuts in hot.values() for _, equal in groupby(json.loads(cuts)))
+        has_hot_copies = any((count - 1) * stride >= PROBED_ROWS_PER_TASK / 10 for count in equal_cuts)
+        return replace(self, position=position, slice_width=1.0, hot_keys=tuple(hot), has_hot_copies=has_hot_copies)
 
     def cut(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """All rows and those of the hot keys, both shuffled by slice."""
         if self.hot_keys == ():
-            whole = rows.repartition(*self.keys).withColumn(_SLICE, F.lit(0))
+            whole = self._shuffled(rows, self.keys).withColumn(_SLICE, F.lit(0))
             return whole, whole.limit(0)
         is_hot = F.lit(True) if self.hot_keys is None else F.xxhash64(*self.keys).isin(*self.hot_keys)
         numbered = evaluate_once(rows, _SLICE, F.when(is_hot, F.floor(self.position / self.slice_width)).otherwise(0))
         # Stating up front what a later join would infer keeps both branches on one shared shuffle.
         has_keys = " AND ".join(f"{name} IS NOT NULL" for name in self.slice_keys)
-        sliced = numbered.where(has_keys).repartition(*self.slice_keys)
+        sliced = self._shuffled(numbered.where(has_keys), self.slice_keys)
         return sliced, branch_where(sliced, is_hot)
 
+    def _shuffled(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.repartition(*keys) if self.partitions is None else rows.hint("rebalance", self.partitions, *keys)
+
     @property
     def slice_keys(self) -> list[str]:
         return [*self.keys, _SLICE]
@@ -140,7 +150,7 @@ def collapse_runs(rows: DataFrame, timeline: Timeline, state: Sequence[str], tot
 
     ``totals`` maps columns to aggregates that can be applied to their own results, such as ``F.sum`` or ``F.min``.
     A run has its keys, its ``run_no`` from 1, its state, those totals, and ``next_<peek>``: the following run's
-    total ``peek``, null for the last run.
+    total ``peek``, null for the last run. Here rows may tie in the order if their state is equal.
     """
     pieces, hot_pieces = (_pieces(part, timeline, state, totals, peek) for part in timeline.cut(rows))
     joined = pieces.join(_run_seams(hot_pieces, timeline, state, totals, peek), timeline.slice_keys, "left")

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import clock_from_seconds, clock_seconds
 from skyledger.operators.readings import timed_readings
+from skyledger.operators.shaping import shuffle_tasks
 from skyledger.operators.timelines import Timeline, collapse_runs, probe
 from skyledger.schemas import ARCHIVE_ROW
 from skyledger.sources import tables
@@ -14,7 +16,7 @@ _DEDUPLICATED = {
     "readings": Table(f"{ARCHIVE_ROW}, copies bigint, conflicting boolean"),
     "set_aside": Table(ARCHIVE_ROW),
 }
-_POLL_ORDER = ("event_time", "temperature", "humidity")
+_POLL_ORDER = ("seconds", "temperature", "humidity")
 
 
 def write_deduplicated(archive: DataFrame, folder: str) -> Snapshot:
@@ -53,13 +55,18 @@ def to_versions(readings: DataFrame, probed: DataFrame | None = None) -> DataFra
     A ``probe`` of the same rows may be given as ``probed``, if they can be read more cheaply for that.
     """
     probed = probe(readings) if probed is None else probed
-    timeline = Timeline(["city_name"], _POLL_ORDER).fitted(_polls(probed))
+    # Partitions of half the usual size leave room for the copies among the polls.
+    timeline = Timeline(["city_name"], _POLL_ORDER, partitions=2 * shuffle_tasks(readings)).fitted(_polls(probed))
+    polls = _polls(readings)
+    # A version adds up its copies anyway. Counting them first takes a shuffle, which pays only if they swamp a task.
+    if timeline.has_hot_copies:
+        polls = polls.groupBy("city_name", *_POLL_ORDER).agg(F.count("*").alias("polls"))
     versions = collapse_runs(
-        _polls(readings),
+        polls,
         timeline,
         state=["temperature", "humidity"],
-        totals={"polls": F.sum, "event_time": F.min},
-        peek="event_time",
+        totals={"polls": F.sum, "seconds": F.min},
+        peek="seconds",
     )
     return versions.select(
         "city_name",
@@ -67,8 +74,8 @@ def to_versions(readings: DataFrame, probed: DataFrame | None = None) -> DataFra
         "temperature",
         "humidity",
         "polls",
-        F.col("event_time").alias("valid_from"),
-        F.col("next_event_time").alias("valid_to"),
+        clock_from_seconds(F.col("seconds")).alias("valid_from"),
+        clock_from_seconds(F.col("next_seconds")).alias("valid_to"),
     )
 
 
@@ -78,4 +85,10 @@ def reading_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _polls(readings: DataFrame) -> DataFrame:
-    return timed_readings(readings).groupBy("city_name", *_POLL_ORDER).agg(F.count("*").alias("polls"))
+    return timed_readings(readings).select(
+        "city_name",
+        clock_seconds(F.col("event_time")).alias("seconds"),
+        "temperature",
+        "humidity",
+        F.lit(1).alias("polls"),
+    )
